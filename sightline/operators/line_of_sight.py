@@ -21,8 +21,12 @@ def sector_faces(views: Views, fineness: str = "1") -> DataFrame:
 
 
 def without_undersides(faces: DataFrame) -> DataFrame:
-    """Drop bottoms that lie under their own top, which hides all they would and more."""
-    return faces.where(f"NOT (face_no = {BOTTOM} AND z_min < z_max AND NOT isnan(z_max))")
+    """Drop bottoms that lie under their own top, which is steeper and hides all they would.
+
+    Straight above or below the eye the two are equally steep, and both stay.
+    """
+    off_centre = "(x_min + x_max <> 2 * x OR y_min + y_max <> 2 * y)"
+    return faces.where(f"NOT (face_no = {BOTTOM} AND z_min < z_max AND NOT isnan(z_max) AND {off_centre})")
 
 
 def unhidden(targets: DataFrame, blockers: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -25,13 +25,16 @@ class Thinned:
     set_aside: DataFrame | None = None
 
     def restore(self, results: DataFrame) -> DataFrame:
-        """Repeat the rows about each stand-in ``box_id`` for the boxes it stands for."""
+        """Repeat the rows about each stand-in ``box_id`` for the boxes it stands for.
+
+        If box ids repeat between scenes, ``results`` must have the scene columns.
+        """
         if self.set_aside is None:
             return results
         results = checkpoint(results)
         of_stand_ins = results.withColumnRenamed("box_id", "stand_in")
-        repeated = balanced_join(self.set_aside, of_stand_ins, ["stand_in"])
-        return results.unionByName(repeated.drop("stand_in"))
+        keys = [column for column in self.set_aside.columns if column in of_stand_ins.columns]
+        return results.union(balanced_join(self.set_aside, of_stand_ins, keys).selectExpr(*results.columns))
 
 
 def unthinned(boxes: DataFrame) -> Thinned:
@@ -51,5 +54,5 @@ def thin_piles(boxes: DataFrame, scene: Sequence[str] = ("scene_id",)) -> Thinne
     copies = "IF(box_id = stand_in, size - 1, 1L) AS copies"
     return Thinned(
         marked.where(f"NOT {is_spare}").selectExpr(*boxes.columns, copies),
-        marked.where(is_spare).selectExpr("box_id", "stand_in"),
+        marked.where(is_spare).selectExpr(*scene, "box_id", "stand_in"),
     )

@@ -28,7 +28,8 @@ def new_folder(spark: SparkSession) -> str:
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    # Naming the columns afresh sheds join aliases, which Spark mishandles in a checkpoint read twice.
+    return df.toDF(*df.columns).checkpoint()
 
 
 def checkpoint_with(df: DataFrame, *aggregates: str) -> tuple:
