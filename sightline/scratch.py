@@ -28,8 +28,9 @@ def new_folder(spark: SparkSession) -> str:
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage."""
     shared_folder(df.sparkSession)
-    # Naming the columns afresh sheds join aliases, which Spark mishandles in a checkpoint read twice.
-    return df.toDF(*df.columns).checkpoint()
+    # Renaming sheds the aliases of earlier joins. A checkpoint that keeps them holds stale
+    # constraints, on which the optimizer fails once the checkpoint is read twice under a union.
+    return df.toDF(*(f"{name}_" for name in df.columns)).checkpoint().toDF(*df.columns)
 
 
 def checkpoint_with(df: DataFrame, *aggregates: str) -> tuple:
