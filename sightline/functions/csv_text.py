@@ -11,11 +11,11 @@ _FIELD_AFTER_COMMA = r',("?)((?<=")(?:[^"]++|"")*+|[^",]*+)\1'
 
 
 def split_fields(line: str) -> str:
-    """The fields of a line, without their outer quotes. Null if the line is null or badly quoted."""
+    """The fields of a line, without their outer quotes. A null or badly quoted line has none."""
     return (
         f"""CASE WHEN NOT contains({line}, '"') THEN split({line}, ',')"""
         f" WHEN {line} RLIKE r'{_WELL_QUOTED_LINE}'"
-        f" THEN regexp_extract_all(concat(',', {line}), r'{_FIELD_AFTER_COMMA}', 2) END"
+        f" THEN regexp_extract_all(concat(',', {line}), r'{_FIELD_AFTER_COMMA}', 2) ELSE array() END"
     )
 
 

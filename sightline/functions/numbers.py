@@ -5,8 +5,8 @@ import math
 INFINITY = "double('Infinity')"
 NAN = "double('NaN')"
 
-# ASCII decimal text such as -1, +2., .5 or 3E2, with optional spaces around it.
-DECIMAL_PATTERN = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+# ASCII decimal text such as -1, +2., .5 or 3E2, with optional spaces around it, or only spaces.
+_DECIMAL_OR_BLANK = r" *+(?:[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+)?"
 
 
 def literal(value: float) -> str:
@@ -26,15 +26,18 @@ def filled(*values: str) -> str:
     return "(" + " AND ".join(f"{value} IS NOT NULL" for value in values) + ")"
 
 
+def are_decimals(*texts: str) -> str:
+    """Whether all the texts are decimals or blank. One match tests them all."""
+    pattern = rf"\A(?:{_DECIMAL_OR_BLANK},){{{len(texts) - 1}}}{_DECIMAL_OR_BLANK}\z"
+    return f"(concat_ws(',', {', '.join(texts)}) RLIKE r'{pattern}')"
+
+
 def parse_decimal(text: str) -> str:
     """Text as a double: null if blank, and a value that ``is_bad_number`` flags if not a decimal.
 
     A plain cast would let through ``NaN``, ``2.5d`` and hexadecimal floats.
     """
-    return (
-        f"CASE WHEN {text} RLIKE r'{DECIMAL_PATTERN}' THEN try_cast({text} AS DOUBLE)"
-        f" WHEN trim({text}) <> '' THEN {NAN} END"
-    )
+    return f"IF({are_decimals(text)}, try_cast({text} AS DOUBLE), {NAN})"
 
 
 def is_bad_number(parsed: str) -> str:

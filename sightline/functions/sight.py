@@ -77,7 +77,7 @@ def shades_whole(spans: list[Span]) -> str:
 def meets_footprint(blocker: str, target: str) -> str:
     """Whether the sight line to one measured face meets the footprint of another.
 
-    The arguments are the prefixes of the two faces' columns, such as ``"g."`` or ``"target_"``.
+    The arguments are the prefixes of the two faces' columns, such as ``"blocker_"`` and ``""``.
     """
     return touches_rectangle(
         (f"{target}dx", f"{blocker}west", f"{blocker}east"),

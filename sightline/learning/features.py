@@ -7,7 +7,7 @@ from sightline.functions.faces import BOTTOM, TOP
 from sightline.learning.classifier import bounded
 from sightline.operators.box_index import BoxIndex
 from sightline.operators.checks import with_area_fraction
-from sightline.operators.faces import measured_faces, offset_to_middle, solid_boxes
+from sightline.operators.faces import measured_faces, solid_boxes
 from sightline.operators.frames import aggregate
 from sightline.operators.skew import attach
 
@@ -37,9 +37,8 @@ _LOW_STRETCH = (
 FACE_FEATURES = {
     "is_top": f"face_no = {TOP}",
     "is_bottom": f"face_no = {BOTTOM}",
-    "is_far_wall": f"face_no NOT IN ({TOP}, {BOTTOM}) AND dist_sq > own_dist_sq",
     "is_facing": f"{fx.standoff()} > 0",
-    "under_own_top": "dist_sq >= own_dist_sq AND atan2(z_max - z, sqrt(own_dist_sq)) > atan2(dz, sqrt(dist_sq))",
+    "is_under_own_top": "under_top",
     "elevation": "atan2(dz, sqrt(dist_sq))",
     "log_distance": "log1p(sqrt(dist_sq) / typical_side)",
     "face_above_roofs": "asinh((z + dz - typical_roof) / roof_spread)",
@@ -78,8 +77,5 @@ def _scene_figures(boxes: DataFrame) -> DataFrame:
 
 def face_features(pairs: DataFrame, boxes: DataFrame) -> DataFrame:
     """The measured faces of rows that each hold one of the boxes and an eye, with the ``FACE_FEATURES``."""
-    to_middle = [offset_to_middle(f"{axis}_min", f"{axis}_max", axis) for axis in "xy"]
-    own_dist_sq = " + ".join(f"{offset} * {offset}" for offset in to_middle)
-    described = attach(pairs, _scene_figures(boxes), ["scene_id"], "left")
-    faces = measured_faces(described.selectExpr("*", f"{own_dist_sq} AS own_dist_sq"))
+    faces = measured_faces(attach(pairs, _scene_figures(boxes), ["scene_id"], "left"))
     return faces.selectExpr(*pairs.columns, "face_no", *bounded(FACE_FEATURES))

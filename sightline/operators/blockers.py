@@ -3,16 +3,16 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sightline.functions.faces import TOP, area, in_mask, is_measured, mask_of_faces
-from sightline.functions.sight import hides
 from sightline.operators.faces import each_face, measured_faces
-from sightline.operators.frames import ROWS_BEFORE, aggregate, over, union
-from sightline.operators.line_of_sight import sector_faces, unhidden, without_undersides
+from sightline.operators.frames import ROWS_BEFORE, aggregate, over, top_rows, union
+from sightline.operators.line_of_sight import HIDES, blocking_faces, sector_faces, unhidden
 from sightline.operators.sectors import boxes_by_sector, in_own_sector, join_within, pairs_with_sectors
-from sightline.operators.skew import Lookup
+from sightline.operators.skew import Lookup, attach
 from sightline.operators.views import Views
-from sightline.scratch import checkpoint, checkpoint_with
+from sightline.scratch import checkpoint, checkpoint_with, write_through
 
 # Large views get sectors narrower than their average box, so that more boxes fill a whole sector.
 _FINER_WHEN_LARGE = "least(greatest(log10(count(*)) - 3, 1), 6)"
@@ -24,68 +24,93 @@ def _front_blockers(faces: DataFrame, sector: Sequence[str]) -> DataFrame:
     A face behind a top that fills the sector and is at least as steep never is: that top hides all
     it would, from nearer by. What remains of a sector is a short staircase, however deep the scene.
     """
-    order = "dist_sq, steepness DESC, box_id, face_no"
+    window = (["slot", *sector], "dist_sq, steepness DESC, box_id, face_no")
     screen = f"IF(fills_sector AND face_no = {TOP}, steepness, NULL)"
     far_side = "greatest(west * west, east * east) + greatest(south * south, north * north)"
-    ranked = without_undersides(faces).selectExpr(
+    ranked = faces.where("NOT under_top").selectExpr(
         "*",
-        f"row_number() {over(sector, order)} AS priority",
-        f"max({screen}) {over(sector, order, ROWS_BEFORE)} AS screen",
-        f"max_by({far_side}, {screen}) {over(sector, order, ROWS_BEFORE)} AS screen_ends",
+        f"row_number() {over(*window)} AS priority",
+        f"max({screen}) {over(*window, ROWS_BEFORE)} AS screen",
+        f"max_by({far_side}, {screen}) {over(*window, ROWS_BEFORE)} AS screen_ends",
     )
-    return ranked.where("NOT coalesce(screen >= steepness AND screen_ends <= dist_sq, false)")
+    in_front = ranked.where("NOT coalesce(screen >= steepness AND screen_ends <= dist_sq, false)")
+    return blocking_faces(in_front, sector, "box_id", "face_no", "priority")
 
 
-def _with_nearest_blocker(faces: DataFrame, sector: Sequence[str], *kept: str) -> DataFrame:
-    pairs = join_within(in_own_sector(faces), _front_blockers(faces, sector), sector, hides("g.", "f."), "inner")
+def _with_nearest_blocker(targets: DataFrame, faces: DataFrame, sector: Sequence[str], *kept: str) -> DataFrame:
     return aggregate(
-        pairs,
-        [f"f.{column}" for column in (*sector, "box_id", "face_no")],
-        "min_by(g.box_id, g.priority) AS blocker_box_id",
-        "min_by(g.face_no, g.priority) AS blocker_face_no",
-        "min(g.dist_sq) AS blocker_dist_sq",
-        *(f"first(f.{column}) AS {column}" for column in kept),
+        join_within(in_own_sector(targets), _front_blockers(faces, sector), sector, HIDES, "inner"),
+        ["slot", *sector, "box_id", "face_no"],
+        "min_by(blocker_box_id, blocker_priority) AS blocker_box_id",
+        "min_by(blocker_face_no, blocker_priority) AS blocker_face_no",
+        "min(blocker_dist_sq) AS blocker_dist_sq",
+        *(f"first({column}) AS {column}" for column in kept),
     )
 
 
 def nearest_blockers(views: Views) -> DataFrame:
     """Each hidden face with the nearest that hides it; ties go to the steeper, then by box and face."""
-    blocked = _with_nearest_blocker(sector_faces(views, _FINER_WHEN_LARGE), [*views.key, "sector"])
-    return views.thinned.restore(blocked.drop("sector"))
+    faces = sector_faces(views, _FINER_WHEN_LARGE)
+    return views.thinned.restore(_with_nearest_blocker(faces, faces, [*views.key, "sector"]).drop("slot", "sector"))
 
 
 def sole_blockers(views: Views) -> DataFrame:
-    """The faces, with their ``area``, that are hidden by one other box and by nothing else."""
+    """The faces, with their ``area``, that are hidden by one other box, ``sole_box_id``, and no more."""
     sector = [*views.key, "sector"]
-    faces = sector_faces(views, _FINER_WHEN_LARGE).selectExpr("*", f"{area()} AS area")
-    blocked = _with_nearest_blocker(faces, sector, "dx", "dy", "dist_sq", "steepness", "area")
-    by_a_second_box = f"g.box_id <> f.blocker_box_id AND {hides('g.', 'f.')}"
-    alone = join_within(
-        blocked.where("blocker_box_id <> box_id"), without_undersides(faces), sector, by_a_second_box, "left_anti"
+    faces = sector_faces(views, _FINER_WHEN_LARGE).where("NOT under_top").selectExpr("*", f"{area()} AS area")
+    blocked = _with_nearest_blocker(faces, faces, sector, "dx", "dy", "dist_sq", "steepness", "area")
+    suspects = blocked.where("blocker_box_id <> box_id").selectExpr(
+        "* EXCEPT (blocker_box_id, blocker_dist_sq)", "blocker_box_id AS sole_box_id"
     )
-    return views.thinned.restore(alone.selectExpr(*views.key, "box_id", "face_no", "area", "blocker_box_id"))
+    by_a_second_box = f"blocker_box_id <> sole_box_id AND {HIDES}"
+    alone = join_within(suspects, blocking_faces(faces, sector, "box_id"), sector, by_a_second_box, "left_anti")
+    return views.thinned.restore(alone.selectExpr(*views.key, "box_id", "face_no", "area", "sole_box_id"))
 
 
-def faces_hidden_by_box(views: Views) -> DataFrame:
-    """For each view and box, how many faces of other boxes it hides, as ``hidden_faces`` above 0."""
+def _count_hidden_faces(views: Views, pairs: DataFrame, candidates: DataFrame) -> DataFrame:
+    """For each candidate box, the faces of other boxes that it hides and the views in which it does."""
     sector = [*views.key, "sector"]
-    faces = sector_faces(views)
-    of_another_box = f"(g.box_id <> f.box_id OR f.copies > 1) AND {hides('g.', 'f.')}"
-    pairs = join_within(in_own_sector(faces), without_undersides(faces), sector, of_another_box, "inner")
+    targets, blockers = (measured_faces(boxes_by_sector(side, views.key)) for side in (pairs, candidates))
+    of_another_box = f"{HIDES} AND (blocker_box_id <> box_id OR copies > 1)"
+    hidden = join_within(
+        in_own_sector(targets), blocking_faces(blockers.where("NOT under_top"), sector, "box_id"), sector, of_another_box, "inner"
+    )
     box_pairs = aggregate(
-        pairs.selectExpr(
-            *(f"f.{column}" for column in (*views.scene, *sector, "face_no")),
-            "g.box_id",
-            "f.box_id AS target",
-            "f.copies - int(f.box_id = g.box_id) AS copies",
-        ),
-        [*views.scene, *sector, "box_id", "target", "copies"],
-        f"{mask_of_faces()} AS hidden",
+        hidden, ["slot", "scene_id", *views.key, "blocker_box_id", "box_id", "copies"], f"{mask_of_faces()} AS hidden"
     )
-    counts = aggregate(
-        box_pairs, [*views.scene, *views.key, "box_id"], "sum(bit_count(hidden) * copies) AS hidden_faces"
+    per_view = aggregate(
+        box_pairs,
+        ["scene_id", *views.key, "blocker_box_id"],
+        "sum(bit_count(hidden) * (copies - int(blocker_box_id = box_id))) AS faces",
     )
-    return views.thinned.restore(counts)
+    totals = aggregate(per_view, ["scene_id", "blocker_box_id"], "sum(faces) AS hidden_faces", "count(*) AS viewer_count")
+    return totals.withColumnRenamed("blocker_box_id", "box_id")
+
+
+def _could_rank(views: Views, pairs: DataFrame, count: int) -> DataFrame:
+    """The pairs whose box is not provably outside its scene's first ``count``.
+
+    A box cannot hide more faces than its sectors hold. Exact counts for the boxes with the highest
+    such bounds give a score that the ranking will at least reach, and most bounds fall below it.
+    """
+    load = f"sum(6 * copies) {over(['slot'])} AS load"
+    loads = boxes_by_sector(pairs, views.key).selectExpr("scene_id", "box_id", load)
+    bounds = checkpoint(aggregate(loads, ["scene_id", "box_id"], "sum(load) AS at_most"))
+    favourites = top_rows(bounds, ["scene_id"], "at_most DESC, box_id", 20 * count, "place").select("box_id")
+    scores = _count_hidden_faces(views, pairs, attach(pairs, favourites, ["box_id"]))
+    last_place = top_rows(scores, ["scene_id"], "hidden_faces DESC", count, "place").where(f"place = {int(count)}")
+    cut = attach(bounds, last_place.selectExpr("scene_id", "hidden_faces"), ["scene_id"], "left")
+    return attach(pairs, cut.where("at_most >= coalesce(hidden_faces, 0)").select("box_id"), ["box_id"])
+
+
+def worst_occluders(views: Views, count: int) -> DataFrame:
+    """The ``count`` boxes of each scene that hide the most faces of other boxes, over all its views."""
+    pairs = candidates = pairs_with_sectors(views)
+    if views.hot_scenes is not None:
+        large, small = (pairs.join(F.broadcast(views.hot_scenes), "scene_id", how) for how in ("semi", "anti"))
+        candidates = union([small, _could_rank(views, checkpoint(large), count)])
+    totals = views.thinned.restore(_count_hidden_faces(views, pairs, candidates))
+    return top_rows(totals, ["scene_id"], "hidden_faces DESC, box_id", count, "box_rank")
 
 
 def peel_layers(views: Views, peels: int) -> DataFrame:
@@ -94,7 +119,8 @@ def peel_layers(views: Views, peels: int) -> DataFrame:
     pairs = checkpoint(pairs_with_sectors(views).selectExpr("*", "0 AS peeled"))
     layers = [f"layer_{layer_no}" for layer_no in range(1, peels + 1)]
     for layer in layers:
-        remaining = measured_faces(boxes_by_sector(pairs, views.key)).where(f"NOT {in_mask('peeled')}")
+        faces = measured_faces(boxes_by_sector(pairs, views.key))
+        remaining = faces.where(f"NOT {in_mask('peeled')} AND (bit_get(peeled, {TOP}) = 1 OR NOT under_top)")
         uncovered = unhidden(in_own_sector(remaining), remaining, [*views.key, "sector"])
         masks = aggregate(uncovered, pair_key, f"{mask_of_faces()} AS {layer}")
         marked = pairs.join(masks.hint("merge"), pair_key, "left")
@@ -138,6 +164,6 @@ def follow_chains(blocked: DataFrame, view: Sequence[str]) -> DataFrame:
     inner, rows = checkpoint_with(links.join(blockers, [*view, "box_id", "face_no"], "left_semi"), "count(*)")
     longest = reach = 1
     while rows and longest == reach:
-        inner, longest = checkpoint_with(_jump(inner, _by_start(inner, rows, view), view), "max(hops)")
-        reach *= 2
+        inner = write_through(_jump(inner, _by_start(inner, rows, view), view))
+        longest, reach = inner.selectExpr("max(hops)").first()[0], 2 * reach
     return _jump(links, _by_start(inner, rows, view), view)

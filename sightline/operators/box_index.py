@@ -6,19 +6,21 @@ larger ones until no scene has many. A search is one equi-join per level, and on
 whose bounds it touches. It needs no limit on distance and finds no pair twice.
 """
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from sightline.functions.faces import AXES
 from sightline.functions.numbers import filled, literal
-from sightline.operators.frames import aggregate, spread
+from sightline.operators.frames import aggregate, split_code, spread
 from sightline.operators.piles import thin_piles, unthinned
 from sightline.operators.skew import Lookup
 from sightline.scratch import checkpoint, checkpoint_with
 from sightline.settings import PILE_SIZE, TILE_SIZE, TOP_TILES
 
 _TILE = ["scene_id", "tile_x", "tile_y"]
+_BOUNDS = [f"{axis}_{side}" for axis in AXES for side in ("lo", "hi")]
 _MERGED_BOUNDS = (
     *(f"min({axis}_lo) AS {axis}_lo" for axis in AXES),
     *(f"max({axis}_hi) AS {axis}_hi" for axis in AXES),
@@ -57,7 +59,7 @@ class BoxIndex:
             "coalesce(sum(boxes), 0)",
             "coalesce(max(boxes), 0)",
         )
-        may_hold_piles = thin and fullest > PILE_SIZE.of(boxes) ** 2
+        may_hold_piles = thin and fullest > PILE_SIZE.of(boxes)
         self.thinned = thin_piles(boxes) if may_hold_piles else unthinned(boxes)
         self._boxes = Lookup(_place_in_tiles(self.thinned.boxes), box_count)
         self._levels: list[Lookup] = []
@@ -96,15 +98,19 @@ class BoxIndex:
         return self._descend(probes, key, touches, promising, "to_beat").where(may_win)
 
     def _descend(self, probes: DataFrame, key: str, touches: str, choose: Callable, *carried: str) -> DataFrame:
+        numbers = [name for name, kind in probes.dtypes if kind == "double"]
+
         def step_into(level: Lookup) -> Callable[[DataFrame], DataFrame]:
             def step(frontier: DataFrame) -> DataFrame:
                 keys = [column for column in _TILE if column in frontier.columns]
-                return level.onto(frontier if level.is_small else checkpoint(frontier), keys).where(touches)
+                # No probe or bound is null. Telling Spark so keeps the join's code small enough to compile.
+                frontier = (frontier if level.is_small else checkpoint(frontier)).na.fill(math.nan, numbers)
+                return Lookup(level.table.na.fill(math.nan, _BOUNDS), level.rows).onto(frontier, keys).where(touches)
 
             return step
 
         frontier = spread(probes, key)
         for level in self._levels:
             tiles = choose(step_into(level), frontier)
-            frontier = tiles.selectExpr(*probes.columns, *carried, "own_x AS tile_x", "own_y AS tile_y")
-        return step_into(self._boxes)(frontier)
+            frontier = split_code(tiles.selectExpr(*probes.columns, *carried, "own_x AS tile_x", "own_y AS tile_y"))
+        return split_code(step_into(self._boxes)(frontier))

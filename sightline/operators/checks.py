@@ -8,7 +8,7 @@ from sightline.functions.faces import AXES
 from sightline.functions.numbers import filled, first_that_applies
 from sightline.operators.box_index import BoxIndex
 from sightline.operators.faces import SRID, face_centroids, face_distances, measure, measured_faces
-from sightline.operators.frames import aggregate, keep, union
+from sightline.operators.frames import aggregate, union
 from sightline.operators.skew import Lookup
 
 _TARGET_MEASURES = ("dx", "dy", "dz", "dist_sq", "steepness")
@@ -64,7 +64,7 @@ def crossings(usable: DataFrame, index: BoxIndex) -> DataFrame:
     """Each check with every measured face whose footprint its sight line meets."""
     on_the_way = sight.touches_rectangle(sight.to_bounds("x", "target_dx"), sight.to_bounds("y", "target_dy"))
     faces = measured_faces(index.search(_probes(usable), "check_id", on_the_way))
-    return keep(faces, sight.meets_footprint("", "target_"))
+    return faces.where(sight.meets_footprint("", "target_"))
 
 
 def _above_target(usable: DataFrame, index: BoxIndex) -> DataFrame:
@@ -84,7 +84,7 @@ def _above_target(usable: DataFrame, index: BoxIndex) -> DataFrame:
         at_worst=f"IF({far} < target_dist_sq, -{at_least}, NULL)",
     )
     faces = measured_faces(boxes.where("box_id <> target_box_id"))
-    return keep(faces, "dist_sq < target_dist_sq AND steepness > target_steepness")
+    return faces.where("dist_sq < target_dist_sq AND steepness > target_steepness")
 
 
 def answer(usable: DataFrame, index: BoxIndex) -> DataFrame:

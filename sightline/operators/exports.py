@@ -8,7 +8,7 @@ from sightline.functions.numbers import filled, first_that_applies
 from sightline.operators.faces import face_footprints, located, measured_quads
 from sightline.operators.frames import aggregate
 from sightline.operators.horizon import band_of, band_scale, sweep
-from sightline.operators.line_of_sight import unhidden
+from sightline.operators.line_of_sight import BLOCKER_MEASURES, unhidden
 from sightline.operators.numbering import number_rows
 from sightline.operators.sectors import copy_to_sectors, count_sectors, sector_of
 from sightline.operators.skew import attach
@@ -70,7 +70,7 @@ def judge_again(rows: DataFrame) -> DataFrame:
     scale = band_scale(rows, "view_size / 6")
     quads = attach(quads, count_sectors(quads, view).selectExpr(*view, "sectors", f"{scale} AS band_scale"), view)
     swept = sweep(quads.selectExpr("*", f"{band_of('dist_sq')} AS band"), view)
-    footprints = quads.selectExpr(*view, "sectors", "dist_sq", "steepness", "west", "east", "south", "north")
+    footprints = quads.selectExpr(*view, "sectors", *BLOCKER_MEASURES)
     clear = unhidden(swept.selectExpr("*", f"{sector_of()} AS sector"), copy_to_sectors(footprints.distinct()), [*view, "sector"])
     unmeasured = f"NOT {filled(*CORNER_COLUMNS, *VIEWER_COLUMNS)}"
     return attach(lines, clear.selectExpr("quad", "horizon_hidden"), ["quad"], "left").selectExpr(

@@ -5,11 +5,12 @@ null. Every function here works row by row and keeps the columns that it is give
 """
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from sightline.functions import faces as fx
-from sightline.functions.faces import AXES, BOX_COORDINATES, CORNER_COLUMNS
+from sightline.functions.faces import AXES, BOX_COORDINATES, CORNER_COLUMNS, FACE_NUMBERS, TOP
 from sightline.functions.numbers import filled, literal
 from sightline.functions.sight import steepness
 
@@ -92,46 +93,83 @@ def face_footprints(faces: DataFrame) -> DataFrame:
     )
 
 
-def offset_to_middle(one_end: str, other_end: str, axis: str) -> str:
-    """From the eye to the middle of two coordinates."""
-    return f"(({one_end} + {other_end}) * 0.5D - {axis})"
+def _offset(face_no: int, axis: str) -> str:
+    """The column from ``with_distances`` that leads from the eye to a known face's centre."""
+    across, plane = fx.plane_of(face_no)
+    return f"to_{plane}" if axis == across else f"to_{axis}_mid"
 
 
-_DISTANCE_AND_STEEPNESS = ("dx * dx + dy * dy AS dist_sq", f"{steepness('dz', 'dist_sq')} AS steepness")
-
+def with_distances(pairs: DataFrame) -> DataFrame:
+    """Add, to rows of a box and an eye, the squared ground distance ``dist_sq_<n>`` of each face."""
+    ends = [f"{name} - {name[0]} AS to_{name}" for name in BOX_COORDINATES]
+    middles = [f"({axis}_min + {axis}_max) * 0.5D - {axis} AS to_{axis}_mid" for axis in AXES]
+    squares = [
+        " + ".join(f"{_offset(no, axis)} * {_offset(no, axis)}" for axis in "xy") + f" AS dist_sq_{no}"
+        for no in FACE_NUMBERS
+    ]
+    return pairs.selectExpr("*", *ends, *middles, *squares)
 
-def measure(faces: DataFrame) -> DataFrame:
-    """Keep the box faces that their eye can measure, adding what the hiding rules compare.
 
-    That is the offset ``dx, dy, dz`` to the centre, its squared ground distance ``dist_sq``, its
-    ``steepness``, and the footprint ``west, east, south, north`` relative to the eye.
-    """
+def _measure_all_faces(pairs: DataFrame) -> DataFrame:
+    """Do the arithmetic for the six faces at once, so that a face only has to pick its values."""
     # With NaN in place of null no column is nullable, and the joins downstream need no null checks.
-    never_null = faces.na.fill(math.nan, [*BOX_COORDINATES, *AXES])
-    ends = {axis: (fx.corner(1, axis), fx.corner(3, axis)) for axis in AXES}
-    measured = never_null.selectExpr(
+    distances = with_distances(pairs.na.fill(math.nan, [*BOX_COORDINATES, *AXES]))
+    under_top = " + ".join(
+        f"IF(dist_sq_{no} >= dist_sq_{TOP} AND steepness_{no} < steepness_{TOP}, {1 << no}, 0)"
+        for no in FACE_NUMBERS
+        if no != TOP
+    )
+    return distances.selectExpr(
         "*",
-        *(f"{offset_to_middle(*ends[axis], axis)} AS d{axis}" for axis in AXES),
-        *_DISTANCE_AND_STEEPNESS,
-        f"least({', '.join(ends['x'])}) - x AS west",
-        f"greatest({', '.join(ends['x'])}) - x AS east",
-        f"least({', '.join(ends['y'])}) - y AS south",
-        f"greatest({', '.join(ends['y'])}) - y AS north",
+        *(f"{steepness(_offset(no, 'z'), f'dist_sq_{no}')} AS steepness_{no}" for no in FACE_NUMBERS),
+        f"IF(isnan(dist_sq_{TOP} + to_z_max), 0, {under_top}) AS faces_under_top",
+    )
+
+
+def _pick_measures(faces: DataFrame, kept: list[str]) -> DataFrame:
+    def side(axis: str, pick: str) -> str:
+        along = f"{pick}(to_{axis}_min, to_{axis}_max)"
+        return fx.per_face(lambda no: along if axis in fx.axes_along(no) else _offset(no, axis))
+
+    return faces.selectExpr(
+        *kept,
+        *(f"{fx.per_face(partial(_offset, axis=axis))} AS d{axis}" for axis in AXES),
+        f"{fx.per_face('dist_sq_{}'.format)} AS dist_sq",
+        f"{fx.per_face('steepness_{}'.format)} AS steepness",
+        f"{side('x', 'least')} AS west",
+        f"{side('x', 'greatest')} AS east",
+        f"{side('y', 'least')} AS south",
+        f"{side('y', 'greatest')} AS north",
+        f"{fx.in_mask('faces_under_top')} AS under_top",
     )
-    return measured.where("NOT isnan(dx + dy + dz)")
 
 
 def measured_faces(pairs: DataFrame) -> DataFrame:
-    """The measured faces of rows that each hold a box and an eye."""
-    return measure(each_face(pairs))
+    """The faces that can be measured, from rows of a box and an eye, with what the rules compare.
+
+    That is the offset ``dx, dy, dz`` to the centre, its squared ground distance ``dist_sq``, its
+    ``steepness``, and the footprint ``west, east, south, north`` relative to the eye.
+
+    ``under_top`` marks the faces, more than half of all, that are no nearer and less steep than
+    their box's top. The top hides them by line of sight, and by either rule hides whatever they
+    would, so most questions can leave them out before any sort or join.
+    """
+    faces = _pick_measures(each_face(_measure_all_faces(pairs)), [*pairs.columns, "face_no"])
+    return faces.where("NOT isnan(dx + dy + dz)")
+
+
+def measure(faces: DataFrame) -> DataFrame:
+    """``measured_faces`` for rows that already name one ``face_no`` of their box."""
+    return _pick_measures(_measure_all_faces(faces.where(fx.is_measured())), faces.columns)
 
 
 def measured_quads(footprints: DataFrame) -> DataFrame:
-    """``measure`` for free-standing quads from ``face_footprints``, whose eyes are all located."""
+    """The same measures for free-standing quads from ``face_footprints``, with located eyes."""
     return footprints.selectExpr(
         "*",
         *(f"{_mean_of_corners(axis)} - {axis} AS d{axis}" for axis in AXES),
-        *_DISTANCE_AND_STEEPNESS,
+        "dx * dx + dy * dy AS dist_sq",
+        f"{steepness('dz', 'dist_sq')} AS steepness",
         "x_lo - x AS west",
         "x_hi - x AS east",
         "y_lo - y AS south",

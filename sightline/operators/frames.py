@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from sightline.settings import partitions
 
+_MORE_THAN_ANY_PARTITION_COUNT = 2**24
+
 
 def aggregate(df: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
     """``groupBy(keys).agg(...)`` for aggregates written as ``"max(a) AS b"``."""
@@ -33,6 +35,15 @@ def keep(df: DataFrame, condition: str) -> DataFrame:
     return df.selectExpr("*", f"explode(IF({condition}, array(true), NULL)) AS kept").drop("kept")
 
 
+def split_code(df: DataFrame) -> DataFrame:
+    """End a generated function here, without moving any row.
+
+    Spark fuses a chain of joins and generators into one method, and the JVM leaves a method of more
+    than 8000 bytes to its interpreter, which is ten times slower.
+    """
+    return df.coalesce(_MORE_THAN_ANY_PARTITION_COUNT)
+
+
 def over(group: Sequence[str], order: str = "", frame: str = "") -> str:
     """The ``OVER`` clause of a window function."""
     return f"OVER (PARTITION BY {', '.join(group)} {'ORDER BY ' + order if order else ''} {frame})"

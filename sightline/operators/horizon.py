@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sightline.functions.faces import FACE_NUMBERS, coordinate_of, in_mask
-from sightline.operators.faces import measured_faces, offset_to_middle
+from sightline.functions.faces import FACE_NUMBERS, in_mask
+from sightline.operators.faces import measured_faces, with_distances
 from sightline.operators.frames import ROWS_BEFORE, aggregate, over, spread, top_rows
 from sightline.operators.numbering import number_rows
 from sightline.operators.views import Views
@@ -37,11 +37,6 @@ def band_of(dist_sq: str) -> str:
     return f"IF(band_scale = 0, 0L, floor(log2({dist_sq} + 1e-300D) * band_scale))"
 
 
-def _dist_sq_of(face_no: int) -> str:
-    offsets = [offset_to_middle(coordinate_of(face_no, 1, a), coordinate_of(face_no, 3, a), a) for a in "xy"]
-    return " + ".join(f"{offset} * {offset}" for offset in offsets)
-
-
 def faces_to_sweep(views: Views) -> DataFrame:
     """The measured faces of every view, with a ``band`` if any scene is large.
 
@@ -55,7 +50,8 @@ def faces_to_sweep(views: Views) -> DataFrame:
     bands = [f"band_{face_no}" for face_no in FACE_NUMBERS]
     mask = " + ".join(f"IF({band} = band, {1 << face_no}, 0)" for face_no, band in enumerate(bands))
     copies = (
-        scaled.selectExpr("*", *(f"{band_of(_dist_sq_of(no))} AS {band}" for no, band in enumerate(bands)))
+        with_distances(scaled)
+        .selectExpr("*", *(f"{band_of(f'dist_sq_{no}')} AS {band}" for no, band in enumerate(bands)))
         .selectExpr("*", f"explode(array_distinct(array({', '.join(bands)}))) AS band")
         .where("band IS NOT NULL")
         .selectExpr(*scaled.columns, "band", f"{mask} AS in_band")

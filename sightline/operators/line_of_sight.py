@@ -8,32 +8,31 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from sightline.functions.faces import BOTTOM
 from sightline.functions.sight import hides
 from sightline.operators.faces import measured_faces
-from sightline.operators.sectors import boxes_by_sector, in_own_sector, join_within, pairs_with_sectors
+from sightline.operators.sectors import as_blockers, boxes_by_sector, in_own_sector, join_within, pairs_with_sectors
 from sightline.operators.views import Views
 
+BLOCKER_MEASURES = ("dist_sq", "steepness", "west", "east", "south", "north")
+HIDES = hides("blocker_", "")
+
 
 def sector_faces(views: Views, fineness: str = "1") -> DataFrame:
     """The measured faces of every view, in each sector that their box spans."""
     return measured_faces(boxes_by_sector(pairs_with_sectors(views, fineness), views.key))
 
 
-def without_undersides(faces: DataFrame) -> DataFrame:
-    """Drop bottoms that lie under their own top, which is steeper and hides all they would.
-
-    Straight above or below the eye the two are equally steep, and both stay.
-    """
-    off_centre = "(x_min + x_max <> 2 * x OR y_min + y_max <> 2 * y)"
-    return faces.where(f"NOT (face_no = {BOTTOM} AND z_min < z_max AND NOT isnan(z_max) AND {off_centre})")
+def blocking_faces(faces: DataFrame, keys: Sequence[str], *also: str) -> DataFrame:
+    """Measured faces as the right side of ``join_within``, for the test ``HIDES``."""
+    return as_blockers(faces, keys, **{name: name for name in (*BLOCKER_MEASURES, *also) if name not in keys})
 
 
 def unhidden(targets: DataFrame, blockers: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The targets that no blocker with the same keys hides."""
-    return join_within(targets, blockers, keys, hides("g.", "f."), "left_anti")
+    return join_within(targets, blocking_faces(blockers, keys), keys, HIDES, "left_anti")
 
 
 def clear_in_sectors(faces: DataFrame, view: Sequence[str]) -> DataFrame:
     """The box faces, out of their copies by sector, that the rule does not hide."""
-    return unhidden(in_own_sector(faces), without_undersides(faces), [*view, "sector"])
+    exposed = faces.where("NOT under_top")
+    return unhidden(in_own_sector(exposed), exposed, [*view, "sector"])

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from sightline.functions.faces import BOX_COORDINATES
 from sightline.operators.frames import aggregate
-from sightline.operators.skew import Lookup, balanced_join
+from sightline.operators.skew import Lookup, attach
 from sightline.scratch import checkpoint
 from sightline.settings import PILE_SIZE
 
@@ -34,7 +34,7 @@ class Thinned:
         results = checkpoint(results)
         of_stand_ins = results.withColumnRenamed("box_id", "stand_in")
         keys = [column for column in self.set_aside.columns if column in of_stand_ins.columns]
-        return results.union(balanced_join(self.set_aside, of_stand_ins, keys).selectExpr(*results.columns))
+        return results.union(attach(of_stand_ins, self.set_aside, keys).selectExpr(*results.columns))
 
 
 def unthinned(boxes: DataFrame) -> Thinned:

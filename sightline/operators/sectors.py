@@ -60,13 +60,18 @@ def copy_to_sectors(rectangles: DataFrame) -> DataFrame:
     )
 
 
+def in_slots(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring equal keys together under one ``slot`` number, which Spark can sort by radix."""
+    return spread(df.selectExpr("*", f"xxhash64({', '.join(keys)}) AS slot"), "slot")
+
+
 def boxes_by_sector(pairs: DataFrame, view: Sequence[str]) -> DataFrame:
     """Copy rows that hold a box, an eye and its ``sectors``, and bring each sector together.
 
     Shuffling here, before boxes become faces, moves a sixth of the rows.
     """
     copies = copy_to_sectors(pairs.selectExpr("*", *_BOX_EXTENT))
-    return spread(copies.selectExpr(*pairs.columns, "sector", "fills_sector"), *view, "sector")
+    return in_slots(copies.selectExpr(*pairs.columns, "sector", "fills_sector"), [*view, "sector"])
 
 
 def pairs_with_sectors(views: Views, fineness: str = "1") -> DataFrame:
@@ -81,9 +86,21 @@ def in_own_sector(faces: DataFrame) -> DataFrame:
 
 
 def join_within(targets: DataFrame, blockers: DataFrame, keys: Sequence[str], test: str, how: str) -> DataFrame:
-    """Join targets, as ``f``, to the blockers, as ``g``, that have equal keys and pass a test.
+    """Join targets to the blockers that have equal keys and pass a test.
 
-    A merge join spills rather than fails, and an anti join leaves a target at its first blocker.
+    The blockers' other columns must be named ``blocker_*``. A side that is already ``in_slots`` for
+    these keys is not shuffled again. The merge join spills rather than fails, and as an anti join it
+    leaves each target at its first blocker.
     """
-    condition = " AND ".join([*(f"f.{key} = g.{key}" for key in keys), test])
-    return targets.alias("f").join(blockers.hint("merge").alias("g"), F.expr(condition), how)
+    left, right = (side if "slot" in side.columns else in_slots(side, keys) for side in (targets, blockers))
+    right = right.withColumnsRenamed({key: f"blocker_{key}" for key in (*keys, "slot")})
+    # Keys can share a slot. Written as a range, this check does not become part of the sort key.
+    same_keys = (f"{key} >= blocker_{key} AND {key} <= blocker_{key}" for key in keys)
+    joined = left.join(right.hint("merge"), F.expr(" AND ".join(["slot = blocker_slot", test, *same_keys])), how)
+    return joined if "slot" in targets.columns else joined.drop("slot")
+
+
+def as_blockers(df: DataFrame, keys: Sequence[str], **columns: str) -> DataFrame:
+    """The right side for ``join_within``: the keys, and each expression as ``blocker_<name>``."""
+    slot = ["slot"] if "slot" in df.columns else []
+    return df.selectExpr(*keys, *slot, *(f"{value} AS blocker_{name}" for name, value in columns.items()))

@@ -9,7 +9,7 @@ from sightline.functions import faces as fx
 from sightline.functions.faces import AXES, CORNER_COLUMNS
 from sightline.operators.faces import each_face
 from sightline.operators.horizon import faces_to_sweep, sweep
-from sightline.operators.line_of_sight import clear_in_sectors, sector_faces, unhidden
+from sightline.operators.line_of_sight import BLOCKER_MEASURES, clear_in_sectors, sector_faces, unhidden
 from sightline.operators.views import Views
 from sightline.scratch import checkpoint
 from sightline.settings import partitions
@@ -18,8 +18,6 @@ VIEWER_COLUMNS = tuple(f"viewer_{axis}" for axis in AXES)
 # The columns of a report, in the order in which they are exported.
 REPORT_COLUMNS = ("box_id", "face", *CORNER_COLUMNS, *VIEWER_COLUMNS, "visible")
 
-_MEASURES = ("dx", "dy", "dist_sq", "steepness", "west", "east", "south", "north")
-
 
 class Rules(str, Enum):
     """Which hiding rules apply."""
@@ -28,10 +26,10 @@ class Rules(str, Enum):
     LINE_OF_SIGHT = "los"
 
 
-def contenders(views: Views) -> DataFrame:
+def contenders(views: Views, faces: DataFrame) -> DataFrame:
     """The few faces that are above the horizon or could hide one that is, with ``horizon_hidden``."""
-    swept = sweep(faces_to_sweep(views), views.key).where("NOT outclassed")
-    columns = [*views.eyes.columns, "box_id", "copies", "face_no", *_MEASURES, "horizon_hidden"]
+    swept = sweep(faces, views.key).where("NOT outclassed")
+    columns = [*views.eyes.columns, "box_id", "copies", "face_no", "dx", "dy", *BLOCKER_MEASURES, "horizon_hidden"]
     return checkpoint(swept.selectExpr(*columns, f"{fx.area()} AS area"))
 
 
@@ -48,7 +46,7 @@ def clear_of_both_rules(contending: DataFrame, view: Sequence[str]) -> DataFrame
 def seen_faces(views: Views, rules: Rules = Rules.LINE_OF_SIGHT) -> DataFrame:
     """The measured faces that each eye sees, with ``dist_sq``, ``steepness`` and ``area``."""
     if Rules(rules) is Rules.BOTH:
-        seen = clear_of_both_rules(contenders(views), views.key)
+        seen = clear_of_both_rules(contenders(views, faces_to_sweep(views).where("NOT under_top")), views.key)
     else:
         seen = clear_in_sectors(sector_faces(views), views.key).selectExpr("*", f"{fx.area()} AS area")
     columns = [*views.eyes.columns, "box_id", "face_no", "dist_sq", "steepness", "area"]

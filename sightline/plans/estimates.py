@@ -7,7 +7,7 @@ from sightline.functions.times import utc_day
 from sightline.operators.box_index import BoxIndex
 from sightline.operators.faces import each_face, located
 from sightline.operators.frames import aggregate
-from sightline.operators.line_of_sight import sector_faces, unhidden, without_undersides
+from sightline.operators.line_of_sight import sector_faces, unhidden
 from sightline.operators.sectors import in_own_sector
 from sightline.operators.skew import attach
 from sightline.operators.tracks import CLOSE_RANGE, Surroundings, timed_points
@@ -21,8 +21,8 @@ from sightline.sources.tables import read_boxes, read_points, read_viewers
 def approx_occlusion_culling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag most hidden faces cheaply, and never a visible one."""
     views = stored_views(spark, data_dir)
-    faces = sector_faces(views)
-    kept = unhidden(in_own_sector(faces), without_undersides(faces), [*views.key, "sector"])
+    faces = sector_faces(views).where("NOT under_top")
+    kept = unhidden(in_own_sector(faces), faces, [*views.key, "sector"])
     marked = views.mark(views.thinned.restore(kept.selectExpr(*views.key, "box_id", "face_no")), "kept")
     culled = f"{fx.is_measured()} AND NOT {fx.in_mask('kept')} AS culled"
     return each_face(marked).selectExpr("viewer_id", "box_id", FACE, culled)
@@ -37,10 +37,10 @@ def approx_visible_share(spark: SparkSession, data_dir: str, sample_size: int =
     boxes = read_boxes(spark, data_dir)
     sizes = aggregate(each_face(boxes).where(fx.has_corners()), ["scene_id"], "count(*) AS measured_faces")
     eyes = checkpoint(attach(located(read_viewers(spark, data_dir)), sizes, ["scene_id"]))
-    faces = sector_faces(Views(boxes, eyes))
+    faces = sector_faces(Views(boxes, eyes)).where("NOT under_top")
     out_of = f"IF(copies > 1, {sample_size}, greatest(measured_faces, {sample_size}))"
     sample = in_own_sector(faces.where(f"pmod(xxhash64(viewer_id, box_id, face_no), {out_of}) < {sample_size}"))
-    seen = unhidden(sample, without_undersides(faces), ["viewer_id", "sector"])
+    seen = unhidden(sample, faces, ["viewer_id", "sector"])
     estimates = aggregate(seen, ["viewer_id"], f"sum(double(copies) * {out_of}) / {sample_size} AS seen")
     return eyes.join(estimates, "viewer_id", "left").selectExpr(
         "viewer_id", "measured_faces", "least(coalesce(seen, 0D) / measured_faces, 1D) AS seen_share"

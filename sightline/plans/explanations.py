@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sightline.functions.faces import face_name
 from sightline.operators import blockers
-from sightline.operators.frames import aggregate, top_rows
+from sightline.operators.frames import aggregate
 from sightline.plans.common import FACE, stored_views
 
 
@@ -30,19 +30,13 @@ def blocker_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_occluders(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Rank the boxes of each scene that stand in the way of the most faces, over all its viewers."""
-    totals = aggregate(
-        blockers.faces_hidden_by_box(stored_views(spark, data_dir)),
-        ["scene_id", "box_id"],
-        "sum(hidden_faces) AS hidden_faces",
-        "count(*) AS viewer_count",
-    )
-    worst = top_rows(totals, ["scene_id"], "hidden_faces DESC, box_id", count, "box_rank")
+    worst = blockers.worst_occluders(stored_views(spark, data_dir), count)
     return worst.selectExpr("scene_id", "box_rank", "box_id", "hidden_faces", "viewer_count")
 
 
 def removal_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell, for every box at once, what each viewer would newly see if that box alone were gone."""
-    revealed = blockers.sole_blockers(stored_views(spark, data_dir)).selectExpr("viewer_id", "blocker_box_id AS box_id", "area")
+    revealed = blockers.sole_blockers(stored_views(spark, data_dir)).selectExpr("viewer_id", "sole_box_id AS box_id", "area")
     return aggregate(revealed, ["viewer_id", "box_id"], "count(*) AS revealed_faces", "sum(area) AS revealed_area")
 
 

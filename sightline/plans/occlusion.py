@@ -46,7 +46,7 @@ def rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     The classes follow from how many faces each rule set spares, so no face is joined to itself.
     """
     views = stored_views(spark, data_dir)
-    contending = contenders(views)
+    contending = contenders(views, faces_to_sweep(views))
     tallies = union(
         [
             views.eyes.selectExpr("viewer_id", "scene_id"),

@@ -22,7 +22,7 @@ HOT_GROUP_ROWS = Setting("spark.sightline.hotGroupRows", 50_000)
 # A lookup table is broadcast only if it was counted and has no more rows than this.
 BROADCAST_ROWS = Setting("spark.sightline.broadcastRows", 200_000)
 # Equal boxes are judged together once a scene has more of them than this in one place.
-PILE_SIZE = Setting("spark.sightline.pileSize", 32)
+PILE_SIZE = Setting("spark.sightline.pileSize", 500)
 # Side of the smallest tiles of the box index, in scene units. A few box widths is best.
 TILE_SIZE = Setting("spark.sightline.tileSize", 16.0)
 # The box index grows another level while a scene has more tiles than this at the top.

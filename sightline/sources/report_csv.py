@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 
 from sightline.functions.csv_text import field_text, split_fields
 from sightline.functions.faces import CORNER_COLUMNS
-from sightline.functions.numbers import first_that_applies, is_bad_number, parse_decimal
+from sightline.functions.numbers import are_decimals, first_that_applies, is_bad_number
 from sightline.operators.frames import keep
 from sightline.operators.skew import attach
 from sightline.operators.visibility import REPORT_COLUMNS, VIEWER_COLUMNS
 
 _NUMBERS = (*CORNER_COLUMNS, *VIEWER_COLUMNS)
+_PLACES = [f"at_{name}" for name in REPORT_COLUMNS]
 REPORT_SCHEMA = f"box_id BIGINT, face STRING, {', '.join(f'{name} DOUBLE' for name in _NUMBERS)}, visible BOOLEAN"
 
 _BOX_ID_PATTERN = r"\A[0-9]{1,18}\z"
@@ -22,17 +23,17 @@ _VISIBLE_PATTERN = r"(?i)\Atrue\z"
 
 
 def read_headers(lines: DataFrame) -> DataFrame:
-    """For each file with a first line, the ``places`` of the report columns and ``header_ok``.
+    """For each file with a first line, the place of each report column in it, and ``header_ok``.
 
     Of two fields with one name, the last counts.
     """
     headers = lines.where("line_no = 1").selectExpr("file_id", "line_text").distinct()
-    places = ", ".join(f"size(names) - int(array_position(names, '{name}'))" for name in REPORT_COLUMNS)
     return headers.selectExpr(
         "file_id",
         f"reverse({split_fields('line_text')}) AS names",
-        f"array({places}) AS places",
-        "coalesce(array_max(places) < size(names), false) AS header_ok",
+        *(f"size(names) - int(array_position(names, '{name}')) AS at_{name}" for name in REPORT_COLUMNS),
+        f"greatest({', '.join(_PLACES)}) AS last_place",
+        "last_place < size(names) AS header_ok",
     ).drop("names")
 
 
@@ -43,24 +44,25 @@ def body_lines(lines: DataFrame) -> DataFrame:
 
 def parse_lines(body: DataFrame, headers: DataFrame) -> DataFrame:
     """Each line with its report columns, and the ``reason`` for rejecting it or null."""
-    field = {name: f"get(fields, get(places, {place}))" for place, name in enumerate(REPORT_COLUMNS)}
+    field = {name: f"get(fields, at_{name})" for name in REPORT_COLUMNS}
     reason = first_that_applies(
         {
             "no_header": "header_ok IS NULL",
             "bad_header": "NOT header_ok",
             "no_text": "line_text IS NULL",
-            "bad_quoting": "fields IS NULL",
-            "missing_field": "size(fields) <= array_max(places)",
-            "bad_box_id": "box_id IS NULL",
-            **{f"bad_{name}": is_bad_number(name) for name in _NUMBERS},
+            "bad_quoting": "size(fields) = 0",
+            "missing_field": "size(fields) <= last_place",
+            "bad_box_id": f"NOT {field['box_id']} RLIKE r'{_BOX_ID_PATTERN}'",
+            "bad_number": f"NOT {are_decimals(*(field[name] for name in _NUMBERS))}",
+            "number_too_large": is_bad_number(f"greatest(greatest({', '.join(_NUMBERS)}), -least({', '.join(_NUMBERS)}))"),
         }
     )
-    parsed = attach(body, headers, ["file_id"], "left").selectExpr(
+    parsed = attach(body, headers, ["file_id"], "left").na.fill(0, _PLACES).selectExpr(
         "*",
         f"{split_fields('line_text')} AS fields",
-        f"IF({field['box_id']} RLIKE r'{_BOX_ID_PATTERN}', try_cast({field['box_id']} AS BIGINT), NULL) AS box_id",
+        f"try_cast({field['box_id']} AS BIGINT) AS box_id",
         f"{field_text(field['face'])} AS face",
-        *(f"{parse_decimal(field[name])} AS {name}" for name in _NUMBERS),
+        *(f"try_cast({field[name]} AS DOUBLE) AS {name}" for name in _NUMBERS),
         f"{field['visible']} RLIKE r'{_VISIBLE_PATTERN}' AS visible",
         f"{reason} AS reason",
     )
