@@ -8,7 +8,7 @@ from sightline.functions.faces import AXES
 from sightline.functions.numbers import filled, first_that_applies
 from sightline.operators.box_index import BoxIndex
 from sightline.operators.faces import SRID, face_centroids, face_distances, measure, measured_faces
-from sightline.operators.frames import aggregate, union
+from sightline.operators.frames import aggregate, split_code, union
 from sightline.operators.skew import Lookup
 
 _TARGET_MEASURES = ("dx", "dy", "dz", "dist_sq", "steepness")
@@ -52,7 +52,7 @@ def sight_lines(checks: DataFrame, boxes: DataFrame) -> DataFrame:
 def usable_checks(checks: DataFrame, boxes: DataFrame) -> DataFrame:
     """The checks that have a sight line, with their box and the measures of their face."""
     targets = Lookup(boxes, boxes.count()).onto(checks, ["box_id"]).selectExpr("*", f"{fx.face_number()} AS face_no")
-    return measure(targets.where("face_no IS NOT NULL"))
+    return measure(split_code(targets.where("face_no IS NOT NULL")))
 
 
 def _probes(usable: DataFrame) -> DataFrame:

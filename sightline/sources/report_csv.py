@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from sightline.functions.csv_text import field_text, split_fields
 from sightline.functions.faces import CORNER_COLUMNS
 from sightline.functions.numbers import are_decimals, first_that_applies, is_bad_number
-from sightline.operators.frames import keep
+from sightline.operators.frames import keep, split_code
 from sightline.operators.skew import attach
 from sightline.operators.visibility import REPORT_COLUMNS, VIEWER_COLUMNS
 
@@ -57,7 +57,7 @@ def parse_lines(body: DataFrame, headers: DataFrame) -> DataFrame:
             "number_too_large": is_bad_number(f"greatest(greatest({', '.join(_NUMBERS)}), -least({', '.join(_NUMBERS)}))"),
         }
     )
-    parsed = attach(body, headers, ["file_id"], "left").na.fill(0, _PLACES).selectExpr(
+    parsed = split_code(attach(body, headers, ["file_id"], "left").na.fill(0, _PLACES)).selectExpr(
         "*",
         f"{split_fields('line_text')} AS fields",
         f"try_cast({field['box_id']} AS BIGINT) AS box_id",

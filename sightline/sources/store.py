@@ -45,6 +45,10 @@ class Table:
         complete = (f for f in folders if self._files.exists(self._hadoop_path(f"{f}/{_MARKER}")))
         return {int(folder.rsplit("/", 1)[1].split("-")[0]): folder for folder in complete}
 
+    def latest_folder(self) -> str:
+        """Where the files of the last complete part are, for readers outside Spark."""
+        return self.parts()[self.next_part() - 1]
+
     def next_part(self) -> int:
         """The number after the last complete part."""
         return max(self.parts(), default=-1) + 1

@@ -1,12 +1,22 @@
 """Running a statement in DuckDB, and comparing two results regardless of row order."""
 
+from importlib import import_module
+from importlib.util import find_spec
+
 import duckdb
 import numpy as np
 import pyarrow as pa
 
+from sightline.catalogue import JOBS
 from sightline.sources.tables import SCHEMAS, table_path
 
 
+def sql_of(job: str) -> str | None:
+    """The statement that lies beside a job's code, if there is one."""
+    module = f"{JOBS[job].__module__}_sql"
+    return getattr(import_module(module), job.upper(), None) if find_spec(module) else None
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of a statement over the tables of a folder."""
     with duckdb.connect() as connection:
