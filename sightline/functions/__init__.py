@@ -1 +1 @@
-"""Scalar formulas, written as Spark SQL text so that they run in generated JVM code."""
+"""Formulas for one row. Nearly all are Spark SQL text, so that they run in generated JVM code."""

@@ -57,9 +57,10 @@ def enters_box(x: Reach, y: Reach, z: Reach) -> str:
 
 def _holds_part_way(constraints: list[tuple[str, str]]) -> str:
     """Whether ``t * rate < limit`` holds for all the pairs at once, for some ``t`` from 0 to 1."""
-    starts = [f"IF({rate} < 0, {limit} / {rate}, 0D)" for rate, limit in constraints]
-    ends = [f"IF({rate} > 0, {limit} / {rate}, double({rate} < {limit}))" for rate, limit in constraints]
-    return f"(greatest(0D, {', '.join(starts)}) < least(1D, {', '.join(ends)}))"
+    each_alone = " AND ".join(f"({rate} < {limit} OR 0 < {limit})" for rate, limit in constraints)
+    starts = ", ".join(f"IF({rate} < 0, {limit} / {rate}, 0D)" for rate, limit in constraints)
+    ends = ", ".join(f"IF({rate} > 0, {limit} / {rate}, 1D)" for rate, limit in constraints)
+    return f"({each_alone} AND greatest({starts}) < least({ends}))"
 
 
 def shades_part(spans: list[Span]) -> str:

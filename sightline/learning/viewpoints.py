@@ -5,11 +5,8 @@ Each scene is first solved in one task on a weighted summary of bounded size, a
 aggregates, and a scene drops out of them as soon as it has settled.
 """
 
-import sys
-
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from sightline.functions.faces import AXES
@@ -17,9 +14,6 @@ from sightline.operators.frames import aggregate, spread, top_rows, union
 from sightline.operators.skew import attach
 from sightline.scratch import checkpoint, checkpoint_with
 
-# Ship this module's helpers with the task, so that executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 SUMMARY_SIZE = 1000
 _ATTEMPTS = 4
 # A scene has settled once moving its viewpoints would save less than this share of its cost.
@@ -72,7 +66,8 @@ def _seed(positions: DataFrame, count: int, summary_size: int) -> DataFrame:
         return pa.table({"scene_id": summary["scene_id"][:1], "centres": [[dict(zip("xyz", c)) for c in centres]]})
 
     schema = "scene_id BIGINT, centres ARRAY<STRUCT<x: DOUBLE, y: DOUBLE, z: DOUBLE>>"
-    return spread(_summaries(positions, summary_size), "scene_id").groupBy("scene_id").applyInArrow(solve, schema)
+    summaries = spread(checkpoint(_summaries(positions, summary_size)), "scene_id")
+    return summaries.groupBy("scene_id").applyInArrow(solve, schema)
 
 
 def _lloyd_pass(positions: DataFrame, centres: DataFrame, count: int) -> DataFrame:

@@ -1,9 +1,9 @@
 """A pyramid of ground tiles, for joining boxes to many small searches that each have their own eye.
 
 Every box belongs to the one tile under its centre, and every tile records the bounds of what it
-holds, so neither a long wall nor a stray far away is ever copied. Tiles are grouped 16 by 16 into
-larger ones until no scene has many. A search is one equi-join per level, and only follows the tiles
-whose bounds it touches. It needs no limit on distance and finds no pair twice.
+holds, so neither a long wall nor a stray far away is ever copied. In a wide scene, tiles are grouped
+8 by 8 into larger ones until few are left. A search is one equi-join per level, and only follows the
+tiles whose bounds it touches. It needs no limit on distance and finds no pair twice.
 """
 
 import math
@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame
 
 from sightline.functions.faces import AXES
 from sightline.functions.numbers import filled, literal
-from sightline.operators.frames import aggregate, split_code, spread
+from sightline.operators.frames import aggregate, split_code, spread, union
 from sightline.operators.piles import thin_piles, unthinned
 from sightline.operators.skew import Lookup
 from sightline.scratch import checkpoint, checkpoint_with
-from sightline.settings import PILE_SIZE, TILE_SIZE, TOP_TILES
+from sightline.settings import PILE_SIZE, TILE_SIZE, WIDE_SCENE_TILES
 
 _TILE = ["scene_id", "tile_x", "tile_y"]
 _BOUNDS = [f"{axis}_{side}" for axis in AXES for side in ("lo", "hi")]
@@ -41,8 +41,30 @@ def _place_in_tiles(boxes: DataFrame) -> DataFrame:
     )
 
 
-def _most_in_a_scene(tiles: DataFrame) -> int:
-    return tiles.groupBy("scene_id").count().selectExpr("max(count)").first()[0]
+def _under_parents(tiles: DataFrame, has_parent: str) -> DataFrame:
+    """Tiles keyed by their parent, with their ``own`` key aside. A scene's root is tile (0, 0)."""
+    renamed = tiles.withColumnsRenamed({"tile_x": "own_x", "tile_y": "own_y"})
+    parent = (f"IF({has_parent}, shiftright(own_{axis}, 3), 0L) AS tile_{axis}" for axis in "xy")
+    return renamed.selectExpr("scene_id", *parent, "own_x", "own_y", *_BOUNDS, "roof")
+
+
+def _levels_above(leaves: DataFrame, few: int) -> list[Lookup]:
+    """Ever larger tiles over some leaves until no scene has more than a few, top level first."""
+    levels, tiles, most = [], leaves, math.inf
+    while most > few:
+        tiles = checkpoint(aggregate(_under_parents(tiles, "true"), _TILE, *_MERGED_BOUNDS))
+        total, most = tiles.groupBy("scene_id").count().selectExpr("sum(count)", "max(count)").first()
+        levels.insert(0, Lookup(_under_parents(tiles, "true" if most > few else "false"), total))
+    return levels
+
+
+def _touched(frontier: DataFrame, level: Lookup, touches: str) -> DataFrame:
+    """Join probes that have reached a tile to the touched things directly within it."""
+    frontier = frontier if level.is_small else checkpoint(frontier)
+    # Columns that cannot be null keep the code of the join small enough to compile.
+    numbers = [name for name, kind in frontier.dtypes if kind == "double"]
+    within = Lookup(level.table.na.fill(math.nan, _BOUNDS), level.rows)
+    return within.onto(frontier.na.fill(math.nan, numbers), _TILE).where(touches)
 
 
 class BoxIndex:
@@ -53,34 +75,28 @@ class BoxIndex:
     """
 
     def __init__(self, boxes: DataFrame, thin: bool = True):
-        tiles, tile_count, box_count, fullest = checkpoint_with(
-            aggregate(_place_in_tiles(boxes), _TILE, *_MERGED_BOUNDS, "count(*) AS boxes"),
-            "count(*)",
-            "coalesce(sum(boxes), 0)",
-            "coalesce(max(boxes), 0)",
-        )
-        may_hold_piles = thin and fullest > PILE_SIZE.of(boxes)
-        self.thinned = thin_piles(boxes) if may_hold_piles else unthinned(boxes)
-        self._boxes = Lookup(_place_in_tiles(self.thinned.boxes), box_count)
-        self._levels: list[Lookup] = []
-        few = max(TOP_TILES.of(boxes), _FEWEST_TOP_TILES)
-        while True:
-            under_parents = (
-                tiles.drop("boxes")
-                .withColumnsRenamed({"tile_x": "own_x", "tile_y": "own_y"})
-                .selectExpr("*", "shiftright(own_x, 4) AS tile_x", "shiftright(own_y, 4) AS tile_y")
-            )
-            self._levels.insert(0, Lookup(under_parents, tile_count))
-            if tile_count <= few or _most_in_a_scene(tiles) <= few:
-                break
-            tiles, tile_count = checkpoint_with(aggregate(under_parents, _TILE, *_MERGED_BOUNDS), "count(*)")
+        leaves = checkpoint(aggregate(_place_in_tiles(boxes), _TILE, *_MERGED_BOUNDS, "count(*) AS size"))
+        many = WIDE_SCENE_TILES.of(boxes)
+        scenes = aggregate(leaves, ["scene_id"], "count(*) AS tiles", "sum(size) AS size", "max(size) AS fullest")
+        totals = scenes.selectExpr("sum(tiles)", "sum(size)", "max(fullest)", f"count_if(tiles > {many})")
+        leaf_count, box_count, fullest, wide_count = (total or 0 for total in totals.first())
+
+        self.thinned = thin_piles(boxes) if thin and fullest > PILE_SIZE.of(boxes) else unthinned(boxes)
+        self._boxes = Lookup(_place_in_tiles(self.thinned.kept), box_count)
+        self._upper_levels = []
+        if wide_count:
+            self._wide = Lookup(checkpoint(scenes.where(f"tiles > {many}").select("scene_id", "tiles")), wide_count)
+            leaves = self._wide.onto(leaves, ["scene_id"], "left")
+            self._upper_levels = _levels_above(leaves.where("tiles IS NOT NULL"), max(many // 8, _FEWEST_TOP_TILES))
+        self._leaves = Lookup(_under_parents(leaves, "tiles IS NOT NULL" if wide_count else "false"), leaf_count)
 
     def search(self, probes: DataFrame, key: str, touches: str) -> DataFrame:
         """Join each probe, named by ``key``, to the boxes of its scene for which ``touches`` holds.
 
-        If the condition holds for some bounds, it must hold for any that contain them.
+        If the condition holds for some bounds, it must hold for any that contain them. No double of
+        a probe may be null.
         """
-        return self._descend(probes, key, touches, lambda step, frontier: step(frontier))
+        return self._descend(probes, key, touches, lambda frontier, level: _touched(frontier, level, touches))
 
     def search_least(self, probes: DataFrame, key: str, touches: str, at_best: str, at_worst: str) -> DataFrame:
         """``search``, skipping boxes that cannot have a probe's least cost; ties are all kept.
@@ -90,27 +106,25 @@ class BoxIndex:
         """
         may_win = f"coalesce({at_best} <= to_beat, true)"
 
-        def promising(step: Callable, frontier: DataFrame) -> DataFrame:
+        def promising(frontier: DataFrame, level: Lookup) -> DataFrame:
             frontier = checkpoint(frontier.drop("to_beat"))
-            bounds = aggregate(step(frontier), [key], f"min({at_worst}) AS to_beat")
-            return step(spread(frontier, key).join(bounds.hint("merge"), key)).where(may_win)
+            bounds = aggregate(_touched(frontier, level, touches), [key], f"min({at_worst}) AS to_beat")
+            return _touched(spread(frontier, key).join(bounds.hint("merge"), key), level, touches).where(may_win)
 
         return self._descend(probes, key, touches, promising, "to_beat").where(may_win)
 
-    def _descend(self, probes: DataFrame, key: str, touches: str, choose: Callable, *carried: str) -> DataFrame:
-        numbers = [name for name, kind in probes.dtypes if kind == "double"]
-
-        def step_into(level: Lookup) -> Callable[[DataFrame], DataFrame]:
-            def step(frontier: DataFrame) -> DataFrame:
-                keys = [column for column in _TILE if column in frontier.columns]
-                # No probe or bound is null. Telling Spark so keeps the join's code small enough to compile.
-                frontier = (frontier if level.is_small else checkpoint(frontier)).na.fill(math.nan, numbers)
-                return Lookup(level.table.na.fill(math.nan, _BOUNDS), level.rows).onto(frontier, keys).where(touches)
-
-            return step
-
-        frontier = spread(probes, key)
-        for level in self._levels:
-            tiles = choose(step_into(level), frontier)
-            frontier = split_code(tiles.selectExpr(*probes.columns, *carried, "own_x AS tile_x", "own_y AS tile_y"))
-        return split_code(step_into(self._boxes)(frontier))
+    def _descend(
+        self, probes: DataFrame, key: str, touches: str, follow: Callable[[DataFrame, Lookup], DataFrame], *carried: str
+    ) -> DataFrame:
+        def step(frontier: DataFrame, level: Lookup) -> DataFrame:
+            tiles = follow(frontier, level)
+            return split_code(tiles.selectExpr(*probes.columns, *carried, "own_x AS tile_x", "own_y AS tile_y"))
+
+        frontier = spread(probes, key).selectExpr("*", "0L AS tile_x", "0L AS tile_y")
+        if self._upper_levels:
+            at_root = checkpoint(self._wide.onto(frontier, ["scene_id"], "left"))
+            frontier = at_root.where("tiles IS NOT NULL")
+            for level in self._upper_levels:
+                frontier = step(frontier, level)
+            frontier = union([frontier, at_root.where("tiles IS NULL")])
+        return split_code(_touched(step(frontier, self._leaves), self._boxes, touches))

@@ -20,7 +20,7 @@ def touching_pairs(index: BoxIndex) -> DataFrame:
     """Each indexed box with every other that shares a point with it, in columns named ``other_*``."""
     others = (f"{column} AS other_{column}" for column in ("box_id", *BOX_COORDINATES))
     touches = " AND ".join(f"{a}_lo <= other_{a}_max AND other_{a}_min <= {a}_hi" for a in AXES)
-    pairs = index.search(index.thinned.boxes.selectExpr("scene_id", *others), "other_box_id", touches)
+    pairs = index.search(index.thinned.kept.selectExpr("scene_id", *others), "other_box_id", touches)
     return pairs.where("box_id <> other_box_id")
 
 
@@ -63,7 +63,7 @@ def touching_groups(solids: DataFrame) -> DataFrame:
     links = touching_pairs(index).where("box_id < other_box_id")
     edges = links.selectExpr("box_id AS a", "other_box_id AS b", f"xxhash64(scene_id, {contact}) AS district")
     components = connected_components(spread(edges, "district").sortWithinPartitions("district"))
-    labelled = index.thinned.boxes.join(components.withColumnRenamed("node", "box_id"), "box_id", "left")
+    labelled = index.thinned.kept.join(components.withColumnRenamed("node", "box_id"), "box_id", "left")
     members = checkpoint(labelled.selectExpr("scene_id", "box_id", "copies", "coalesce(component, box_id) AS group_id"))
     sizes = aggregate(members, ["group_id"], "sum(copies) AS group_size")
     sized = attach(members, sizes, ["group_id"]).selectExpr("scene_id", "box_id", "group_id", "group_size")

@@ -1,10 +1,7 @@
 """Greedy set cover: few viewers that together see everything that any viewer of their scene sees."""
 
-import sys
-
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from sightline.operators.frames import aggregate, over, spread, union
@@ -12,9 +9,6 @@ from sightline.operators.skew import Lookup, attach, balanced_join
 from sightline.scratch import checkpoint, write_through
 from sightline.settings import HOT_GROUP_ROWS
 
-# Ship this module's helpers with the task, so that executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _PICKS = "scene_id BIGINT, viewer_id BIGINT, new_faces BIGINT"
 
 

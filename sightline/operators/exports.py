@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame
 from sightline.functions import faces as fx
 from sightline.functions.faces import AXES, BOX_COORDINATES, CORNER_COLUMNS
 from sightline.functions.numbers import filled, first_that_applies
-from sightline.operators.faces import face_footprints, located, measured_quads
+from sightline.operators.faces import measured_quads
 from sightline.operators.frames import aggregate
 from sightline.operators.horizon import band_of, band_scale, sweep
 from sightline.operators.line_of_sight import BLOCKER_MEASURES, unhidden
 from sightline.operators.numbering import number_rows
+from sightline.operators.piles import thin_piles
 from sightline.operators.sectors import copy_to_sectors, count_sectors, sector_of
 from sightline.operators.skew import attach
 from sightline.operators.visibility import REPORT_COLUMNS, VIEWER_COLUMNS
@@ -58,25 +59,33 @@ def recover_boxes(rows: DataFrame) -> DataFrame:
     return boxes.selectExpr("file_id", "box_id", *BOX_COORDINATES, "faces", f"faces = 6 AND complete AND {agree} AS consistent")
 
 
+def _clear_by_line_of_sight(lines: DataFrame) -> DataFrame:
+    """The complete lines that the line-of-sight rule spares, with the horizon rule's verdict."""
+    position, view = ["file_id", *AXES], ["view_no"]
+    quads = measured_quads(lines)
+    views = count_sectors(quads, position).selectExpr(
+        "*", "monotonically_increasing_id() AS view_no", f"{band_scale(lines, 'view_size / 6')} AS band_scale"
+    )
+    quads = attach(quads, views, position)
+    swept = sweep(quads.selectExpr("*", f"{band_of('dist_sq')} AS band", f"{sector_of()} AS sector"), view)
+    footprints = quads.selectExpr(*view, "sectors", *BLOCKER_MEASURES).distinct()
+    clear = unhidden(swept, copy_to_sectors(footprints), [*view, "sector"])
+    return clear.selectExpr("file_id", "line_no", "horizon_hidden")
+
+
 def judge_again(rows: DataFrame) -> DataFrame:
     """Add ``visible_los`` and ``visible_both``, taking a file's rows at one position as a scene.
 
-    ``rows`` are read twice, so checkpoint them first.
+    ``rows`` are read several times, so checkpoint them first.
     """
-    view = ["file_id", *AXES]
-    fields = ["file_id", *(f"viewer_{axis} AS {axis}" for axis in AXES), "box_id", *CORNER_COLUMNS]
-    lines = rows.selectExpr("*", f"struct({', '.join(fields)}) AS quad")
-    quads = measured_quads(face_footprints(located(checkpoint(lines.select("quad").distinct()).selectExpr("quad", "quad.*"))))
-    scale = band_scale(rows, "view_size / 6")
-    quads = attach(quads, count_sectors(quads, view).selectExpr(*view, "sectors", f"{scale} AS band_scale"), view)
-    swept = sweep(quads.selectExpr("*", f"{band_of('dist_sq')} AS band"), view)
-    footprints = quads.selectExpr(*view, "sectors", *BLOCKER_MEASURES)
-    clear = unhidden(swept.selectExpr("*", f"{sector_of()} AS sector"), copy_to_sectors(footprints.distinct()), [*view, "sector"])
-    unmeasured = f"NOT {filled(*CORNER_COLUMNS, *VIEWER_COLUMNS)}"
-    return attach(lines, clear.selectExpr("quad", "horizon_hidden"), ["quad"], "left").selectExpr(
+    is_complete = filled(*CORNER_COLUMNS, *VIEWER_COLUMNS)
+    lines = rows.where(is_complete).selectExpr("*", *(f"viewer_{axis} AS {axis}" for axis in AXES))
+    thinned = thin_piles(lines, ["file_id"], [*AXES, "box_id", *CORNER_COLUMNS], "line_no")
+    clear = thinned.restore(_clear_by_line_of_sight(thinned.kept))
+    return rows.join(clear.hint("merge"), ["file_id", "line_no"], "left").selectExpr(
         *rows.columns,
-        f"horizon_hidden <=> false OR {unmeasured} AS visible_both",
-        f"horizon_hidden IS NOT NULL OR {unmeasured} AS visible_los",
+        f"horizon_hidden <=> false OR NOT {is_complete} AS visible_both",
+        f"horizon_hidden IS NOT NULL OR NOT {is_complete} AS visible_los",
     )
 
 

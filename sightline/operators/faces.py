@@ -163,15 +163,15 @@ def measure(faces: DataFrame) -> DataFrame:
     return _pick_measures(_measure_all_faces(faces.where(fx.is_measured())), faces.columns)
 
 
-def measured_quads(footprints: DataFrame) -> DataFrame:
-    """The same measures for free-standing quads from ``face_footprints``, with located eyes."""
-    return footprints.selectExpr(
+def measured_quads(quads: DataFrame) -> DataFrame:
+    """The same measures for free-standing quads of any shape, whose corners and eye are all filled."""
+    return quads.na.fill(math.nan, [*CORNER_COLUMNS, *AXES]).selectExpr(
         "*",
         *(f"{_mean_of_corners(axis)} - {axis} AS d{axis}" for axis in AXES),
         "dx * dx + dy * dy AS dist_sq",
         f"{steepness('dz', 'dist_sq')} AS steepness",
-        "x_lo - x AS west",
-        "x_hi - x AS east",
-        "y_lo - y AS south",
-        "y_hi - y AS north",
+        "least(x1, x2, x3, x4) - x AS west",
+        "greatest(x1, x2, x3, x4) - x AS east",
+        "least(y1, y2, y3, y4) - y AS south",
+        "greatest(y1, y2, y3, y4) - y AS north",
     )

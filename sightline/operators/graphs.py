@@ -1,11 +1,9 @@
 """Connected groups and shortest paths in undirected graphs, given as edges ``a``, ``b``."""
 
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from sightline.operators.frames import aggregate, union
@@ -13,9 +11,6 @@ from sightline.operators.skew import Lookup
 from sightline.scratch import checkpoint, checkpoint_with, write_through
 from sightline.settings import HOT_GROUP_ROWS
 
-# Ship this module's helpers with the task, so that executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _BOTH_WAYS = "inline(array(named_struct('a', a, 'b', b), named_struct('a', b, 'b', a)))"
 
 

@@ -19,40 +19,46 @@ from sightline.settings import PILE_SIZE
 
 @dataclass(frozen=True)
 class Thinned:
-    """The boxes to judge, each with the number of ``copies`` it stands for, and those set aside."""
+    """The rows ``kept`` for judging, each with the number of ``copies`` it stands for, and the others."""
 
-    boxes: DataFrame
+    kept: DataFrame
     set_aside: DataFrame | None = None
+    member: str = "box_id"
 
     def restore(self, results: DataFrame) -> DataFrame:
-        """Repeat the rows about each stand-in ``box_id`` for the boxes it stands for.
+        """Repeat the results about each stand-in for the members that it stands for.
 
-        If box ids repeat between scenes, ``results`` must have the scene columns.
+        If ids repeat between scenes, ``results`` must have the scene columns.
         """
         if self.set_aside is None:
             return results
         results = checkpoint(results)
-        of_stand_ins = results.withColumnRenamed("box_id", "stand_in")
+        of_stand_ins = results.withColumnRenamed(self.member, "stand_in")
         keys = [column for column in self.set_aside.columns if column in of_stand_ins.columns]
         return results.union(attach(of_stand_ins, self.set_aside, keys).selectExpr(*results.columns))
 
 
-def unthinned(boxes: DataFrame) -> Thinned:
-    """Boxes that each stand for themselves."""
-    return Thinned(boxes.selectExpr("*", "1L AS copies"))
+def unthinned(rows: DataFrame) -> Thinned:
+    """Rows that each stand for themselves."""
+    return Thinned(rows.selectExpr("*", "1L AS copies"))
 
 
-def thin_piles(boxes: DataFrame, scene: Sequence[str] = ("scene_id",)) -> Thinned:
-    """Keep the first and last id of every pile. The last stands in for those between."""
-    shaped = boxes.selectExpr("*", f"struct({', '.join((*scene, *BOX_COORDINATES))}) AS shape")
-    shapes = aggregate(shaped, ["shape"], "count(*) AS size", "min(box_id) AS first_id", "max(box_id) AS stand_in")
-    piles = Lookup(shapes.where(f"size > {max(PILE_SIZE.of(boxes), 2)}"))
+def thin_piles(
+    rows: DataFrame,
+    scene: Sequence[str] = ("scene_id",),
+    shape: Sequence[str] = BOX_COORDINATES,
+    member: str = "box_id",
+) -> Thinned:
+    """Keep the first and last ``member`` of every pile. The last stands in for those between."""
+    shaped = rows.selectExpr("*", f"struct({', '.join((*scene, *shape))}) AS pile")
+    sizes = aggregate(shaped, ["pile"], "count(*) AS size", f"min({member}) AS first_id", f"max({member}) AS stand_in")
+    piles = Lookup(sizes.where(f"size > {max(PILE_SIZE.of(rows), 2)}"))
     if not piles.rows:
-        return unthinned(boxes)
-    marked = checkpoint(piles.onto(shaped, ["shape"], "left").drop("shape"))
-    is_spare = "coalesce(box_id > first_id AND box_id < stand_in, false)"
-    copies = "IF(box_id = stand_in, size - 1, 1L) AS copies"
+        return unthinned(rows)
+    marked = checkpoint(piles.onto(shaped, ["pile"], "left").drop("pile"))
+    is_spare = f"coalesce({member} > first_id AND {member} < stand_in, false)"
     return Thinned(
-        marked.where(f"NOT {is_spare}").selectExpr(*boxes.columns, copies),
-        marked.where(is_spare).selectExpr(*scene, "box_id", "stand_in"),
+        marked.where(f"NOT {is_spare}").selectExpr(*rows.columns, f"IF({member} = stand_in, size - 1, 1L) AS copies"),
+        marked.where(is_spare).selectExpr(*scene, member, "stand_in"),
+        member,
     )

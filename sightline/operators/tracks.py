@@ -43,7 +43,7 @@ class Surroundings:
         self._pair = [*points.columns, "box_id"]
         self._in_range = f"dist_sq <= {literal(reach * reach)}"
         pairs = index.search(points, "point_id", f"{nearest_sq('xy')} <= {literal(reach * reach)}")
-        box_columns = [column for column in index.thinned.boxes.columns if column != "scene_id"]
+        box_columns = [column for column in index.thinned.kept.columns if column != "scene_id"]
         self._pairs = checkpoint(pairs.selectExpr(*points.columns, *box_columns))
 
     def _seen(self) -> DataFrame:

@@ -56,7 +56,7 @@ class Views:
     def pairs_to_judge(self, eyes: DataFrame | None = None) -> DataFrame:
         """The thinned boxes with the located eyes, or with ``eyes`` derived from those."""
         eyes = located(self.eyes) if eyes is None else eyes
-        return salted_join(self.thinned.boxes, eyes, self.scene, self.hot_scenes)
+        return salted_join(self.thinned.kept, eyes, self.scene, self.hot_scenes)
 
     def mark(self, faces: DataFrame, mask: str) -> DataFrame:
         """``all_pairs`` with a mask of the box's faces that are among ``faces`` in that view.
@@ -80,5 +80,5 @@ class ViewsFromPosition(Views):
 
     def pairs_to_judge(self, eyes: DataFrame | None = None) -> DataFrame:
         if eyes is None:
-            return with_viewer(self.thinned.boxes, self.position)
+            return with_viewer(self.thinned.kept, self.position)
         return super().pairs_to_judge(eyes)

@@ -7,6 +7,7 @@ from sightline.plans.common import report_rows
 from sightline.scratch import checkpoint
 from sightline.settings import partitions
 from sightline.sources import report_csv
+from sightline.sources.archive import ReportArchive
 from sightline.sources.store import Output
 from sightline.sources.tables import read_table
 
@@ -26,11 +27,11 @@ def distinct_faces(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_report_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export every report again in the standard form: no repeats, sorted, with the usual columns.
 
-    Stores the CSV ``reports``, a folder per file. A long report is several files, in name order.
+    Stores the CSV ``reports``, in which ``ReportArchive`` finds each by its ``file_id``.
     """
     rows = checkpoint(exports.standard_form(report_rows(spark, data_dir)))
     in_order = rows.repartitionByRange(partitions(rows), "file_id", "row_no").sortWithinPartitions("file_id", "row_no")
-    Output(spark, out_dir).csv("reports", folders=["file_id"]).replace(in_order.drop("row_no"))
+    ReportArchive(Output(spark, out_dir), "file_id").add(in_order.drop("row_no"))
     return rows
 
 

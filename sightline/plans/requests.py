@@ -9,6 +9,7 @@ from sightline.operators.views import Views
 from sightline.operators.visibility import Rules, flatten_report, judge, order_report
 from sightline.plans.common import DEFAULT_POSITION
 from sightline.scratch import checkpoint
+from sightline.sources.archive import ReportArchive
 from sightline.sources.store import Output
 from sightline.sources.tables import read_boxes, read_table
 
@@ -37,7 +38,7 @@ def _run_batch(runs: DataFrame, boxes: DataFrame, out: Output, part: int) -> Non
         return judge(Views(boxes, eyes, ["run_id"]), rules)
 
     judged = checkpoint(union(map(judged_under, Rules)))
-    out.csv("reports", folders=["run_id"]).append(order_report(judged, "run_id"), part)
+    ReportArchive(out, "run_id").add(order_report(judged, "run_id"), part)
     counts = aggregate(flatten_report(judged, "run_id"), ["run_id"], "count(*) AS judged", "count_if(visible) AS seen")
     outcomes = runs.join(counts, "run_id", "left").selectExpr(
         "run_id",
@@ -55,9 +56,9 @@ def _run_batch(runs: DataFrame, boxes: DataFrame, out: Output, part: int) -> Non
 def run_view_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Produce the report of every requested run that has none yet, and return all runs' outcomes.
 
-    New requests are first recorded in ``taken_runs``. Their CSV ``reports``, a folder per run, and
-    their rows in ``finished_runs`` follow under the same part number. A restart therefore completes
-    exactly the batch that was stopped, even if the queue has grown since.
+    New requests are first recorded in ``taken_runs``. Their CSV ``reports`` and their rows in
+    ``finished_runs`` follow under the same part number. A restart therefore completes exactly the
+    batch that was stopped, even if the queue has grown since. ``ReportArchive`` finds a run's report.
     """
     out = Output(spark, out_dir)
     taken, finished = out.table("taken_runs"), out.table("finished_runs")

@@ -25,8 +25,8 @@ BROADCAST_ROWS = Setting("spark.sightline.broadcastRows", 200_000)
 PILE_SIZE = Setting("spark.sightline.pileSize", 500)
 # Side of the smallest tiles of the box index, in scene units. A few box widths is best.
 TILE_SIZE = Setting("spark.sightline.tileSize", 16.0)
-# The box index grows another level while a scene has more tiles than this at the top.
-TOP_TILES = Setting("spark.sightline.topTiles", 2048)
+# A scene with more tiles than this is searched through levels of larger tiles.
+WIDE_SCENE_TILES = Setting("spark.sightline.wideSceneTiles", 2048)
 
 
 def partitions(df: DataFrame) -> int:

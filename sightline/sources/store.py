@@ -28,9 +28,9 @@ CSV_OPTIONS = {
 class Table:
     """A stored table with one writer at a time. Use ``replace`` with ``latest``, or ``append`` with ``all``."""
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet", folders: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
         self.spark, self.path = spark, path
-        self._format, self._folders = file_format, list(folders)
+        self._format = file_format
         self._options = CSV_OPTIONS if file_format == "csv" else {}
         self._schema = None
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
@@ -66,8 +66,7 @@ class Table:
     def append(self, df: DataFrame, part: int | None = None) -> None:
         """Add rows. Given a part number, doing it again changes nothing."""
         self._schema = df.schema
-        writer = df.write.format(self._format).options(**self._options).partitionBy(*self._folders)
-        self.publish(writer.save, part)
+        self.publish(df.write.format(self._format).options(**self._options).save, part)
 
     def replace(self, df: DataFrame) -> None:
         """Make ``df`` what ``latest`` returns, in one step."""
@@ -124,9 +123,9 @@ class Output:
         """A Parquet table."""
         return Table(self.spark, f"{self.path}/{name}")
 
-    def csv(self, name: str, folders: Sequence[str] = ()) -> Table:
-        """A CSV table, with a subfolder for each value of the ``folders`` columns."""
-        return Table(self.spark, f"{self.path}/{name}", "csv", folders)
+    def csv(self, name: str) -> Table:
+        """A CSV table."""
+        return Table(self.spark, f"{self.path}/{name}", "csv")
 
     def keyed(self, name: str, *key: str) -> KeyedTable:
         """A Parquet table that is rewritten key by key."""

@@ -14,7 +14,7 @@ TINY_LIMITS = {
     "spark.sightline.broadcastRows": "3",
     "spark.sightline.pileSize": "2",
     "spark.sightline.tileSize": "1.5",
-    "spark.sightline.topTiles": "4",
+    "spark.sightline.wideSceneTiles": "4",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 

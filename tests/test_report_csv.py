@@ -1,12 +1,14 @@
 """Reading and writing CSV reports. The broken lines here are made up for the tests."""
 
 import csv
+from itertools import groupby
 from pathlib import Path
 from urllib.parse import urlparse
 
 from sightline.operators.visibility import REPORT_COLUMNS
 from sightline.plans import exported_reports, reports
-from sightline.sources.store import Output
+from sightline.sources.archive import ReportArchive
+from sightline.sources.store import Output, Table
 from tests.comparing import assert_same_rows
 from tests.tables import HEADER, write_tables
 
@@ -15,15 +17,11 @@ def line(box_id="1", face="top", x1="0", visible="true") -> str:
     return ",".join([box_id, face, x1, *["1"] * 14, visible])
 
 
-def csv_lines(folder: Path) -> list[str]:
-    """The files of a folder in name order, under their one header."""
-    files = [path.read_text().splitlines() for path in sorted(folder.glob("part-*.csv"))]
-    assert {lines[0] for lines in files} == {HEADER}
-    return [HEADER, *(text for lines in files for text in lines[1:])]
-
-
-def latest_folder(spark, out_dir: str, name: str) -> Path:
-    return Path(urlparse(Output(spark, out_dir).csv(name).latest_folder()).path)
+def csv_lines(table: Table) -> list[str]:
+    """The files of a table's latest part in name order, under their one header."""
+    files = [path.read_text().splitlines() for path in sorted(Path(urlparse(table.latest_folder()).path).glob("*.csv"))]
+    (header,) = {lines[0] for lines in files}
+    return [header, *(text for lines in files for text in lines[1:])]
 
 
 def test_lines_are_parsed_or_set_aside_with_a_reason(spark, tmp_path, out_dir):
@@ -58,9 +56,11 @@ def test_lines_are_parsed_or_set_aside_with_a_reason(spark, tmp_path, out_dir):
 def test_the_exported_report_is_whole_ordered_and_replaced_by_a_rerun(spark, awkward_dir, out_dir):
     reports.visibility_at(spark, awkward_dir, out_dir)
     returned = reports.visibility_at(spark, awkward_dir, out_dir, position=(0.1, -1e-7, 1 / 3))
+    header, *lines = csv_lines(Output(spark, out_dir).csv("report"))
+    assert header == HEADER
     written = [
         (int(box_id), face, *(float(n) if n else None for n in numbers), {"true": True, "false": False}[flag])
-        for box_id, face, *numbers, flag in csv.reader(csv_lines(latest_folder(spark, out_dir, "report"))[1:])
+        for box_id, face, *numbers, flag in csv.reader(lines)
     ]
     assert written == sorted(map(tuple, returned.collect()))
     assert {row[14:17] for row in written} == {(0.1, -1e-7, 1 / 3)}
@@ -68,12 +68,23 @@ def test_the_exported_report_is_whole_ordered_and_replaced_by_a_rerun(spark, awk
 
 def test_the_standard_form_survives_a_round_trip(strained_spark, awkward_dir, tmp_path, out_dir):
     first = exported_reports.write_report_csv(strained_spark, awkward_dir, out_dir).toArrow()
+    header, *written = csv_lines(Output(strained_spark, out_dir).csv("reports"))
     lines = [
-        (int(folder.name.removeprefix("file_id=")), line_no, text)
-        for folder in latest_folder(strained_spark, out_dir, "reports").glob("file_id=*")
-        for line_no, text in enumerate(csv_lines(folder), start=1)
+        (int(file_id), line_no, text)
+        for file_id, texts in groupby(written, lambda text: text.split(",")[0])
+        for line_no, text in enumerate([header, *texts], start=1)
     ]
     again_dir = write_tables(tmp_path / "again", report_lines=lines)
     read_back = exported_reports.read_report_csv(strained_spark, again_dir)
     assert_same_rows(read_back.selectExpr("file_id", "line_no - 1 AS row_no", *REPORT_COLUMNS).toArrow(), first)
     assert_same_rows(exported_reports.write_report_csv(strained_spark, again_dir).toArrow(), first)
+
+
+def test_each_report_is_found_again_without_reading_the_others(spark, awkward_dir, out_dir):
+    exported_reports.write_report_csv(spark, awkward_dir, out_dir)
+    rows = exported_reports.write_report_csv(spark, awkward_dir, out_dir).orderBy("row_no").collect()
+    archive = ReportArchive(Output(spark, out_dir), "file_id")
+    for file_id in (1, 2, 12, 99):
+        found = archive.find(file_id, latest_only=True).collect()
+        assert sorted(map(repr, map(tuple, found))) == sorted(repr(row[2:]) for row in rows if row.file_id == file_id)
+    assert len(archive.files(12, latest_only=True)) == 1

@@ -8,6 +8,7 @@ import pytest
 
 from sightline.catalogue import JOBS
 from sightline.plans import box_tables, rendering, rendering_sql, requests
+from sightline.sources.archive import ReportArchive
 from sightline.sources.store import Output, Table
 from sightline.sources.tables import read_boxes, read_viewers
 from sightline.streaming import imports, reports, runner, tracks
@@ -73,8 +74,9 @@ def test_a_queue_that_grows_after_a_stop_gets_one_report_per_run(spark, tmp_path
     requests.run_view_requests(spark, write_tables(tmp_path / "b", boxes=[(1, 1, *UNIT_BOX)], view_runs=runs), out_dir)
     finished = Output(spark, out_dir).table("finished_runs").all().select("run_id", "faces", "reason")
     assert sorted(map(tuple, finished.collect())) == [(1, 6, None), (2, None, "bad_viewer_y"), (3, 6, None)]
-    written = [(path.parent.name, len(path.read_text().splitlines())) for path in Path(out_dir).glob("reports/*/*/*.csv")]
-    assert sorted(written) == [("run_id=1", 7), ("run_id=3", 7)]
+    archive = ReportArchive(Output(spark, out_dir), "run_id")
+    assert [archive.find(run_id).count() for run_id in (1, 2, 3)] == [6, 0, 6]
+    assert archive.reports.all().count() == 12
 
 
 def test_rejected_uploads_keep_their_text(spark, tmp_path, out_dir):

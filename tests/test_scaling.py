@@ -47,8 +47,8 @@ def test_one_large_view_is_spread_over_many_bands(spark):
 def test_a_pile_is_judged_as_two_boxes(spark):
     pile = grid_city(spark, 100).selectExpr("box_id", "scene_id", *(f"0D AS {a}_min" for a in "xyz"), *(f"1D AS {a}_max" for a in "xyz"))
     thinned = ViewsFromPosition(pile, (3, 3, 5)).thinned
-    assert sorted(row.copies for row in thinned.boxes.collect()) == [1, 9999]
-    assert thinned.restore(thinned.boxes.select("box_id")).distinct().count() == 10_000
+    assert sorted(row.copies for row in thinned.kept.collect()) == [1, 9999]
+    assert thinned.restore(thinned.kept.select("box_id")).distinct().count() == 10_000
 
 
 @pytest.mark.parametrize("hot_side", ["left", "right"])
