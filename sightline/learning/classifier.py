@@ -23,7 +23,7 @@ def fit(examples: DataFrame, features: Sequence[str]) -> PipelineModel:
     prior = examples.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label", *(f"0D AS {f}" for f in features))
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     rows = assembler.transform(union([examples.selectExpr("double(label) AS label", *features), prior]))
-    return PipelineModel([assembler, LogisticRegression(maxIter=25, regParam=1e-4, tol=1e-4).fit(rows)])
+    return PipelineModel([assembler, LogisticRegression(maxIter=15, regParam=1e-4, tol=1e-4).fit(rows)])
 
 
 def score(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:

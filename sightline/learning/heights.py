@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame
 from sightline.functions.numbers import finite, literal
 from sightline.operators.frames import aggregate
 from sightline.operators.skew import attach
-from sightline.settings import TILE_SIZE
 
 # How many examples the wider estimate counts for when it is blended with a narrower one.
 _PRIOR_WEIGHT = 1.5
@@ -18,17 +17,16 @@ _COARSE_HEIGHT = (
 )
 
 
-def predict_tops(boxes: DataFrame, examples: DataFrame) -> DataFrame:
+def predict_tops(boxes: DataFrame, examples: DataFrame, block_size: float = 8.0) -> DataFrame:
     """Add ``predicted_z_max`` to boxes, using the tops of the ``examples`` only.
 
     The estimate starts at the median height of all examples, and moves to that of the box's scene,
     district and block in turn, each as far as its number of examples deserves. Boxes on the ground
     and raised ones are kept apart.
     """
-    tile = TILE_SIZE.of(boxes)
     places = ["sign(z_min) AS footing"] + [
         f"floor(({axis}_min + {axis}_max) / 2 / {literal(size)}) AS {name}_{axis}"
-        for name, size in (("district", 2 * tile), ("block", tile / 2))
+        for name, size in (("district", 4 * block_size), ("block", block_size))
         for axis in "xy"
     ]
     known = examples.selectExpr("scene_id", *places, *_COARSE_HEIGHT)

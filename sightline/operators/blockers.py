@@ -124,7 +124,7 @@ def peel_layers(views: Views, peels: int) -> DataFrame:
         uncovered = unhidden(in_own_sector(remaining), remaining, [*views.key, "sector"])
         masks = aggregate(uncovered, pair_key, f"{mask_of_faces()} AS {layer}")
         marked = pairs.join(masks.hint("merge"), pair_key, "left")
-        pairs = checkpoint(marked.selectExpr("* EXCEPT (peeled)", f"peeled | coalesce({layer}, 0) AS peeled"))
+        pairs = write_through(marked.selectExpr("* EXCEPT (peeled)", f"peeled | coalesce({layer}, 0) AS peeled"))
     layer_no = " ".join(f"WHEN {in_mask(layer)} THEN {no}" for no, layer in enumerate(layers, start=1))
     faces = each_face(pairs).where(is_measured())
     return views.thinned.restore(faces.selectExpr(*pair_key, "face_no", f"CASE {layer_no} END AS layer_no"))

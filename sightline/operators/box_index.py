@@ -12,12 +12,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from sightline.functions.faces import AXES
-from sightline.functions.numbers import filled, literal
+from sightline.functions.numbers import filled, finite, literal
 from sightline.operators.frames import aggregate, split_code, spread, union
 from sightline.operators.piles import thin_piles, unthinned
 from sightline.operators.skew import Lookup
 from sightline.scratch import checkpoint, checkpoint_with
-from sightline.settings import PILE_SIZE, TILE_SIZE, WIDE_SCENE_TILES
+from sightline.settings import BOXES_ACROSS_TILE, PILE_SIZE, WIDE_SCENE_TILES
 
 _TILE = ["scene_id", "tile_x", "tile_y"]
 _BOUNDS = [f"{axis}_{side}" for axis in AXES for side in ("lo", "hi")]
@@ -30,14 +30,20 @@ _MERGED_BOUNDS = (
 _FEWEST_TOP_TILES = 4
 
 
-def _place_in_tiles(boxes: DataFrame) -> DataFrame:
-    size = literal(TILE_SIZE.of(boxes))
+def tile_size(boxes: DataFrame) -> float:
+    """A side for tiles: the power of two nearest to a few typical boxes, in whatever units they have."""
+    side = "greatest(abs(x_max - x_min), abs(y_max - y_min))"
+    doublings = boxes.selectExpr(f"avg({finite(f'log2({side})')})").first()[0] or 0.0
+    return 2.0 ** min(round(doublings + math.log2(BOXES_ACROSS_TILE.of(boxes))), 1000)
+
+
+def _place_in_tiles(boxes: DataFrame, size: float) -> DataFrame:
     return boxes.where(filled(*(f"coalesce({a}_min, {a}_max)" for a in AXES))).selectExpr(
         "*",
         *(f"least({a}_min, {a}_max) AS {a}_lo" for a in AXES),
         *(f"greatest({a}_min, {a}_max) AS {a}_hi" for a in AXES),
         f"IF({filled('x_min', 'x_max', 'y_min', 'y_max')}, z_hi, NULL) AS roof",
-        *(f"coalesce(floor(({a}_lo + {a}_hi) / 2 / {size}), 0) AS tile_{a}" for a in "xy"),
+        *(f"coalesce(floor(({a}_lo + {a}_hi) / 2 / {literal(size)}), 0) AS tile_{a}" for a in "xy"),
     )
 
 
@@ -75,14 +81,16 @@ class BoxIndex:
     """
 
     def __init__(self, boxes: DataFrame, thin: bool = True):
-        leaves = checkpoint(aggregate(_place_in_tiles(boxes), _TILE, *_MERGED_BOUNDS, "count(*) AS size"))
+        self.tile_size = tile_size(boxes)
+        placed = _place_in_tiles(boxes, self.tile_size)
+        leaves = checkpoint(aggregate(placed, _TILE, *_MERGED_BOUNDS, "count(*) AS size"))
         many = WIDE_SCENE_TILES.of(boxes)
         scenes = aggregate(leaves, ["scene_id"], "count(*) AS tiles", "sum(size) AS size", "max(size) AS fullest")
         totals = scenes.selectExpr("sum(tiles)", "sum(size)", "max(fullest)", f"count_if(tiles > {many})")
         leaf_count, box_count, fullest, wide_count = (total or 0 for total in totals.first())
 
         self.thinned = thin_piles(boxes) if thin and fullest > PILE_SIZE.of(boxes) else unthinned(boxes)
-        self._boxes = Lookup(_place_in_tiles(self.thinned.kept), box_count)
+        self._boxes = Lookup(_place_in_tiles(self.thinned.kept, self.tile_size), box_count)
         self._upper_levels = []
         if wide_count:
             self._wide = Lookup(checkpoint(scenes.where(f"tiles > {many}").select("scene_id", "tiles")), wide_count)

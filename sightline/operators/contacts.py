@@ -11,7 +11,6 @@ from sightline.operators.frames import aggregate, spread
 from sightline.operators.graphs import connected_components
 from sightline.operators.skew import attach
 from sightline.scratch import checkpoint
-from sightline.settings import TILE_SIZE
 
 _CELLS_PER_BLOCK = 64
 
@@ -58,7 +57,7 @@ def covered_faces(solids: DataFrame) -> DataFrame:
 def touching_groups(solids: DataFrame) -> DataFrame:
     """Each box with the ``group_id`` and ``group_size`` of the structure that it is part of."""
     index = BoxIndex(solids)
-    side = literal(16 * TILE_SIZE.of(solids))
+    side = literal(16 * index.tile_size)
     contact = ", ".join(f"floor(greatest({axis}_min, other_{axis}_min) / {side})" for axis in "xy")
     links = touching_pairs(index).where("box_id < other_box_id")
     edges = links.selectExpr("box_id AS a", "other_box_id AS b", f"xxhash64(scene_id, {contact}) AS district")

@@ -17,6 +17,7 @@ from sightline.functions.faces import FACE_NUMBERS, in_mask
 from sightline.operators.faces import measured_faces, with_distances
 from sightline.operators.frames import ROWS_BEFORE, aggregate, over, spread, top_rows
 from sightline.operators.numbering import number_rows
+from sightline.operators.skew import attach
 from sightline.operators.views import Views
 from sightline.scratch import checkpoint
 from sightline.settings import HOT_GROUP_ROWS
@@ -74,17 +75,44 @@ def _with_standings(faces: DataFrame, group: Sequence[str], order: str) -> DataF
     return led.selectExpr("*", f"max({loser}) {before} AS runner_up")
 
 
-def _inner_standings(faces: DataFrame, view: Sequence[str]) -> DataFrame:
-    """For each band, the leader and runner-up of all nearer bands, from two rows per band."""
+def _best_of_other_boxes(prefix: str = "") -> str:
+    return f"IF({prefix}leader_box <> box_id, {prefix}leader, {prefix}runner_up)"
+
+
+def _sweep_each_band(faces: DataFrame, view: Sequence[str]) -> DataFrame:
+    """``sweep``, as if each band were a view of its own."""
+    group = _sweep_group(faces, view)
+    # Earlier faces at the same distance are never steeper, so they cannot change a verdict. They
+    # could raise the horizon itself, which is therefore read off the first face at that distance.
+    same_distance = over(group, "dist_sq", "RANGE BETWEEN CURRENT ROW AND CURRENT ROW")
+    nearer = (f"first({name}) {same_distance} AS nearer_{name}" for name in _STANDINGS)
+    return (
+        _with_standings(faces, group, "dist_sq, steepness")
+        .selectExpr("*", *nearer)
+        .selectExpr(
+            *faces.columns,
+            f"{_best_of_other_boxes('nearer_')} AS horizon",
+            f"coalesce({_best_of_other_boxes()} > steepness, false) AS horizon_hidden",
+            "coalesce(runner_up > steepness, false) AS outclassed",
+        )
+    )
+
+
+def _add_inner_bands(swept: DataFrame, faces: DataFrame, view: Sequence[str]) -> DataFrame:
+    """Finish the sweep of each band with the two steepest boxes of every band of ``faces`` inside it."""
     band = [*view, "band"]
     boxes = aggregate(faces.where("band_scale > 0"), [*band, "box_id"], "max(steepness) AS steepness")
     best_two = top_rows(boxes, band, "steepness DESC, box_id", 2, "place")
     at_band_start = _with_standings(best_two, view, "band, place").where("place = 1")
-    return at_band_start.selectExpr(*band, *(f"{name} AS inner_{name}" for name in _STANDINGS))
-
-
-def _best_of_other_boxes(prefix: str = "") -> str:
-    return f"IF({prefix}leader_box <> box_id, {prefix}leader, {prefix}runner_up)"
+    inner = at_band_start.selectExpr(*band, *(f"{name} AS inner_{name}" for name in _STANDINGS))
+    rival = _best_of_other_boxes("inner_")
+    final = {
+        "horizon": f"greatest(horizon, {rival})",
+        "horizon_hidden": f"horizon_hidden OR coalesce({rival} > steepness, false)",
+        "outclassed": "outclassed OR coalesce(inner_runner_up > steepness, false)",
+    }
+    columns = (f"{final[name]} AS {name}" if name in final else name for name in swept.columns)
+    return attach(swept, inner, band, "left").selectExpr(*columns)
 
 
 def sweep(faces: DataFrame, view: Sequence[str]) -> DataFrame:
@@ -94,25 +122,16 @@ def sweep(faces: DataFrame, view: Sequence[str]) -> DataFrame:
     ``horizon_hidden`` is the verdict. ``outclassed`` is true only if two nearer boxes are steeper:
     every face that this one could hide by any rule is then below the horizon already.
     """
-    group = _sweep_group(faces, view)
-    # Earlier faces at the same distance are never steeper, so they cannot change a verdict. They
-    # could raise the horizon itself, which is therefore read off the first face at that distance.
-    same_distance = over(group, "dist_sq", "RANGE BETWEEN CURRENT ROW AND CURRENT ROW")
-    swept = _with_standings(faces, group, "dist_sq, steepness").selectExpr(
-        "*", *(f"first({name}) {same_distance} AS nearer_{name}" for name in _STANDINGS)
-    )
-    horizon, rival, second = _best_of_other_boxes("nearer_"), _best_of_other_boxes(), "runner_up"
-    if "band" in group:
-        swept = swept.join(_inner_standings(faces, view).hint("merge"), group, "left")
-        inner = _best_of_other_boxes("inner_")
-        horizon, rival = f"greatest({horizon}, {inner})", f"greatest({rival}, {inner})"
-        second = "greatest(runner_up, inner_runner_up)"
-    return swept.selectExpr(
-        *faces.columns,
-        f"{horizon} AS horizon",
-        f"coalesce({rival} > steepness, false) AS horizon_hidden",
-        f"coalesce({second} > steepness, false) AS outclassed",
-    )
+    swept = _sweep_each_band(faces, view)
+    return _add_inner_bands(swept, faces, view) if "band" in faces.columns else swept
+
+
+def contenders(faces: DataFrame, view: Sequence[str]) -> DataFrame:
+    """``sweep``, keeping only the few faces that are not outclassed, as a checkpoint."""
+    few = checkpoint(_sweep_each_band(faces, view).where("NOT outclassed").drop("horizon"))
+    if "band" in faces.columns:
+        few = checkpoint(_add_inner_bands(few, few, view).where("NOT outclassed"))
+    return few
 
 
 def horizon_steps(views: Views) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from sightline.functions import faces as fx
 from sightline.functions.faces import AXES, CORNER_COLUMNS
 from sightline.operators.faces import each_face
-from sightline.operators.horizon import faces_to_sweep, sweep
+from sightline.operators.horizon import contenders, faces_to_sweep
 from sightline.operators.line_of_sight import BLOCKER_MEASURES, clear_in_sectors, sector_faces, unhidden
 from sightline.operators.views import Views
 from sightline.scratch import checkpoint
@@ -26,11 +26,13 @@ class Rules(str, Enum):
     LINE_OF_SIGHT = "los"
 
 
-def contenders(views: Views, faces: DataFrame) -> DataFrame:
+def contending_faces(views: Views, among: str = "true") -> DataFrame:
     """The few faces that are above the horizon or could hide one that is, with ``horizon_hidden``."""
-    swept = sweep(faces, views.key).where("NOT outclassed")
-    columns = [*views.eyes.columns, "box_id", "copies", "face_no", "dx", "dy", *BLOCKER_MEASURES, "horizon_hidden"]
-    return checkpoint(swept.selectExpr(*columns, f"{fx.area()} AS area"))
+    faces = faces_to_sweep(views).where(among)
+    bands = [column for column in ("band", "band_scale") if column in faces.columns]
+    view = dict.fromkeys([*views.key, *views.scene])
+    narrow = faces.selectExpr(*view, *bands, "box_id", "copies", "face_no", "dx", "dy", *BLOCKER_MEASURES)
+    return contenders(narrow, views.key)
 
 
 def clear_of_both_rules(contending: DataFrame, view: Sequence[str]) -> DataFrame:
@@ -44,13 +46,16 @@ def clear_of_both_rules(contending: DataFrame, view: Sequence[str]) -> DataFrame
 
 
 def seen_faces(views: Views, rules: Rules = Rules.LINE_OF_SIGHT) -> DataFrame:
-    """The measured faces that each eye sees, with ``dist_sq``, ``steepness`` and ``area``."""
+    """The measured faces that each eye sees, with ``dist_sq`` and ``steepness``.
+
+    Under line of sight alone they also have their ``area``.
+    """
+    columns = [*dict.fromkeys([*views.key, *views.scene]), "box_id", "face_no", "dist_sq", "steepness"]
     if Rules(rules) is Rules.BOTH:
-        seen = clear_of_both_rules(contenders(views, faces_to_sweep(views).where("NOT under_top")), views.key)
+        seen = clear_of_both_rules(contending_faces(views, "NOT under_top"), views.key).selectExpr(*columns)
     else:
-        seen = clear_in_sectors(sector_faces(views), views.key).selectExpr("*", f"{fx.area()} AS area")
-    columns = [*views.eyes.columns, "box_id", "face_no", "dist_sq", "steepness", "area"]
-    return views.thinned.restore(seen.selectExpr(*columns))
+        seen = clear_in_sectors(sector_faces(views), views.key).selectExpr(*columns, f"{fx.area()} AS area")
+    return views.thinned.restore(seen)
 
 
 def judge(views: Views, rules: Rules) -> DataFrame:
@@ -70,10 +75,12 @@ def flatten_report(judged: DataFrame, *leading: str) -> DataFrame:
     )
 
 
-def order_report(judged: DataFrame, *leading: str) -> DataFrame:
+def order_report(judged: DataFrame, *leading: str, several_eyes: bool = False) -> DataFrame:
     """The report in one global order: the leading columns, box, face, then viewer position.
 
-    Ranges are cut while a box is still one row. That samples ``judged``, so checkpoint it first.
+    Boxes are sorted while they are still one row, and their faces come out in order by themselves,
+    unless a box can have ``several_eyes``. Sorting samples ``judged``, so checkpoint it first.
     """
     in_ranges = judged.repartitionByRange(partitions(judged), *leading, "box_id")
-    return flatten_report(in_ranges, *leading).sortWithinPartitions(*leading, "box_id", "face", *VIEWER_COLUMNS)
+    report = flatten_report(in_ranges.sortWithinPartitions(*leading, "box_id"), *leading)
+    return report.sortWithinPartitions(*leading, "box_id", "face", *VIEWER_COLUMNS) if several_eyes else report

@@ -14,8 +14,9 @@ from sightline.operators.faces import each_face, located, measured_faces
 from sightline.operators.frames import aggregate, over, union
 from sightline.operators.horizon import faces_to_sweep, horizon_steps, sweep
 from sightline.operators.line_of_sight import clear_in_sectors, sector_faces
+from sightline.operators.skew import Lookup
 from sightline.operators.views import Views
-from sightline.operators.visibility import Rules, clear_of_both_rules, contenders, flatten_report, judge, seen_faces
+from sightline.operators.visibility import Rules, clear_of_both_rules, contending_faces, flatten_report, judge, seen_faces
 from sightline.plans.common import DISTANCE_AND_ANGLE, FACE, distinct_views, stored_views
 from sightline.scratch import checkpoint
 from sightline.sources.tables import read_boxes, read_table, read_viewers
@@ -46,7 +47,7 @@ def rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     The classes follow from how many faces each rule set spares, so no face is joined to itself.
     """
     views = stored_views(spark, data_dir)
-    contending = contenders(views, faces_to_sweep(views))
+    contending = contending_faces(views)
     tallies = union(
         [
             views.eyes.selectExpr("viewer_id", "scene_id"),
@@ -134,12 +135,12 @@ def edit_visibility_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = edits.latest_versions(read_table(spark, data_dir, "box_edits"))
     changes = checkpoint(edits.newer_than_stored(latest, edits.unedited(boxes)))
     edited = changes.selectExpr("box_id", "true AS box_edited")
-    stored = boxes.join(edited, "box_id", "left").selectExpr(
+    touched = Lookup(edits.touched_scenes(changes))
+    stored = touched.onto(boxes, ["scene_id"]).join(edited, "box_id", "left").selectExpr(
         *boxes.columns, "explode(IF(box_edited, array(false), array(false, true))) AS after"
     )
     states = checkpoint(union([stored, edits.standing(changes).selectExpr("*", "true AS after")]))
-    eyes = read_viewers(spark, data_dir).join(edits.touched_scenes(changes), "scene_id", "left_semi")
-    eyes = checkpoint(eyes.selectExpr("*", "explode(array(false, true)) AS after"))
+    eyes = read_viewers(spark, data_dir).selectExpr("*", "explode(array(false, true)) AS after")
     seen = seen_faces(Views(states, eyes, ["viewer_id", "after"], ["scene_id", "after"]))
     balance = aggregate(seen, ["viewer_id", "box_id", "face_no"], "sum(IF(after, 1, -1)) AS gain").where("gain <> 0")
     return balance.join(edited, "box_id", "left").selectExpr(

@@ -6,7 +6,7 @@ from sightline.functions.faces import BOX_COORDINATES
 from sightline.operators import visibility
 from sightline.operators.faces import Position
 from sightline.operators.numbering import number_rows
-from sightline.operators.views import Views, ViewsFromPosition
+from sightline.operators.views import ViewsFromPosition
 from sightline.operators.visibility import Rules, judge
 from sightline.plans.common import DEFAULT_POSITION, distinct_views
 from sightline.scratch import checkpoint
@@ -15,10 +15,10 @@ from sightline.sources.tables import read_boxes, read_table, tidy_boxes
 from sightline.sources.uploads import Uploads
 
 
-def _judge_and_export(views: Views, rules: Rules, out: Output) -> DataFrame:
-    judged = checkpoint(judge(views, rules))
+def _report_from_position(boxes: DataFrame, position: Position, rules: Rules, out: Output) -> DataFrame:
+    judged = checkpoint(judge(ViewsFromPosition(boxes, position), rules))
     out.csv("report").replace(visibility.order_report(judged))
-    return judged
+    return visibility.flatten_report(judged)
 
 
 def visibility_from_viewers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -26,24 +26,23 @@ def visibility_from_viewers(spark: SparkSession, data_dir: str, out_dir: str | N
 
     Stores the CSV ``report``, and returns its rows with ``viewer_id``.
     """
-    views = distinct_views(spark, data_dir)
-    return visibility.flatten_report(_judge_and_export(views, Rules.BOTH, Output(spark, out_dir)), "viewer_id")
+    judged = checkpoint(judge(distinct_views(spark, data_dir), Rules.BOTH))
+    Output(spark, out_dir).csv("report").replace(visibility.order_report(judged, several_eyes=True))
+    return visibility.flatten_report(judged, "viewer_id")
 
 
 def visibility_at(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, position: Position = DEFAULT_POSITION
 ) -> DataFrame:
     """Judge every face under both rules from one position, scene by scene. Stores the CSV ``report``."""
-    views = ViewsFromPosition(read_boxes(spark, data_dir), position)
-    return visibility.flatten_report(_judge_and_export(views, Rules.BOTH, Output(spark, out_dir)))
+    return _report_from_position(read_boxes(spark, data_dir), position, Rules.BOTH, Output(spark, out_dir))
 
 
 def visibility_los_only(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, position: Position = DEFAULT_POSITION
 ) -> DataFrame:
     """Judge every face by line of sight alone from one position. Stores the CSV ``report``."""
-    views = ViewsFromPosition(read_boxes(spark, data_dir), position)
-    return visibility.flatten_report(_judge_and_export(views, Rules.LINE_OF_SIGHT, Output(spark, out_dir)))
+    return _report_from_position(read_boxes(spark, data_dir), position, Rules.LINE_OF_SIGHT, Output(spark, out_dir))
 
 
 def flatten_report(spark: SparkSession, data_dir: str, position: Position = DEFAULT_POSITION) -> DataFrame:

@@ -25,6 +25,12 @@ def new_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/sightline-{uuid.uuid4().hex}"
 
 
+def file_system_of(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system that holds a path, and the path in the form that it takes."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage."""
     shared_folder(df.sparkSession)
@@ -41,9 +47,11 @@ def write_through(df: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """Write ``df`` as a scratch table and read it back, in ``spark`` if given.
 
     A checkpoint inherits the size estimate of its plan, which compounds in a loop of self-joins.
-    A written table starts again from its true size.
+    A written table starts again from its true size. It is removed when the application ends.
     """
     spark = spark or df.sparkSession
     path = new_folder(spark)
     df.write.parquet(path)
+    files, folder = file_system_of(spark, path)
+    files.deleteOnExit(folder)
     return spark.read.schema(df.schema).parquet(path)

@@ -1,12 +1,16 @@
-"""A session for running the jobs. They work in any session; this one plans them a little faster."""
+"""A session for running the jobs. They work in any session, but these settings suit large runs."""
 
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Inferring constraints from the long formulas takes time and finds no filter worth having.
-    "spark.sql.constraintPropagation.enabled": "false",
+    # Let Spark remove each checkpoint once nothing refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams remember every id they have met, which belongs on disk rather than in the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # A streaming job generates more classes per batch than the default cache of 100 can keep.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

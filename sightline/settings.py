@@ -23,8 +23,8 @@ HOT_GROUP_ROWS = Setting("spark.sightline.hotGroupRows", 50_000)
 BROADCAST_ROWS = Setting("spark.sightline.broadcastRows", 200_000)
 # Equal boxes are judged together once a scene has more of them than this in one place.
 PILE_SIZE = Setting("spark.sightline.pileSize", 500)
-# Side of the smallest tiles of the box index, in scene units. A few box widths is best.
-TILE_SIZE = Setting("spark.sightline.tileSize", 16.0)
+# The smallest tiles of the box index are about this many typical boxes wide.
+BOXES_ACROSS_TILE = Setting("spark.sightline.boxesAcrossTile", 4.0)
 # A scene with more tiles than this is searched through levels of larger tiles.
 WIDE_SCENE_TILES = Setting("spark.sightline.wideSceneTiles", 2048)
 

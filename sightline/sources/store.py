@@ -1,8 +1,8 @@
 """Output tables that a stopped job can never leave half written.
 
-A table is a folder of numbered parts, each one ordinary Spark output. A part counts only once a
-marker file is in it, so a reader sees all of a write or none of it. Nothing is overwritten or
-deleted: a replaced part simply stops being read.
+A table is a folder of numbered parts, each one ordinary Spark output. A part counts only once its
+name appears under ``_complete``, so a reader sees all of a write or none of it. Nothing is
+overwritten or deleted: a part that has been replaced simply stops being read.
 """
 
 import uuid
@@ -12,9 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sightline.operators.frames import aggregate
 from sightline.operators.skew import attach
-from sightline.scratch import new_folder
-
-_MARKER = "_COMPLETE"
+from sightline.scratch import file_system_of, new_folder
 
 # CSV with a header and doubled inner quotes, in which text keeps its surrounding spaces.
 CSV_OPTIONS = {
@@ -26,42 +24,38 @@ CSV_OPTIONS = {
 
 
 class Table:
-    """A stored table with one writer at a time. Use ``replace`` with ``latest``, or ``append`` with ``all``."""
+    """A stored table with one writer at a time. Pair ``replace`` with ``latest``, or ``append`` with ``all``."""
 
     def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
         self.spark, self.path = spark, path
         self._format = file_format
         self._options = CSV_OPTIONS if file_format == "csv" else {}
         self._schema = None
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files, self._markers = file_system_of(spark, f"{path}/_complete")
 
     def parts(self) -> dict[int, str]:
         """The folder of each complete part, by ascending number."""
-        root = self._hadoop_path(self.path)
-        if not self._files.exists(root):
-            return {}
-        folders = sorted(status.getPath().toString() for status in self._files.listStatus(root))
-        complete = (f for f in folders if self._files.exists(self._hadoop_path(f"{f}/{_MARKER}")))
-        return {int(folder.rsplit("/", 1)[1].split("-")[0]): folder for folder in complete}
-
-    def latest_folder(self) -> str:
-        """Where the files of the last complete part are, for readers outside Spark."""
-        return self.parts()[self.next_part() - 1]
+        markers = self._files.listStatus(self._markers) if self._files.exists(self._markers) else []
+        names = sorted(marker.getPath().getName() for marker in markers)
+        return {int(name.split("-")[0]): f"{self.path}/{name}" for name in names}
 
     def next_part(self) -> int:
         """The number after the last complete part."""
         return max(self.parts(), default=-1) + 1
 
+    def latest_folder(self) -> str:
+        """Where the files of the last complete part are, for readers outside Spark."""
+        return self.parts()[self.next_part() - 1]
+
     def publish(self, write: Callable[[str], None], part: int | None = None) -> None:
         """Let ``write`` fill a new folder, and make it the given part unless that is there already."""
         if part is None:
             part = self.next_part()
         elif part in self.parts():
             return
-        folder = f"{self.path}/{part:08d}-{uuid.uuid4().hex[:8]}"
-        write(folder)
-        self._files.create(self._hadoop_path(f"{folder}/{_MARKER}")).close()
+        name = f"{part:08d}-{uuid.uuid4().hex[:8]}"
+        write(f"{self.path}/{name}")
+        self._files.create(self._markers.suffix(f"/{name}")).close()
 
     def append(self, df: DataFrame, part: int | None = None) -> None:
         """Add rows. Given a part number, doing it again changes nothing."""
@@ -92,24 +86,35 @@ class Table:
 
 
 class KeyedTable:
-    """A table in which a write replaces all rows of the keys it holds, and costs only as much."""
+    """A table in which a write replaces all rows of the keys that it holds, and costs only as much.
 
-    def __init__(self, table: Table, key: Sequence[str]):
+    Every so many parts the current rows are also saved whole, so that a reader of a long-running
+    stream's table never has to go further back than that.
+    """
+
+    def __init__(self, table: Table, key: Sequence[str], parts_per_snapshot: int = 32):
         self.table, self.key = table, list(key)
+        self._snapshots = Table(table.spark, f"{table.path}/snapshots")
+        self._parts_per_snapshot = parts_per_snapshot
 
     def upsert(self, df: DataFrame, part: int | None = None) -> None:
         """Replace the rows of the keys in ``df``. Given a part number, doing it again changes nothing."""
         part = self.table.next_part() if part is None else part
         self.table.append(df.selectExpr("*", f"{part}L AS part"), part)
+        if part and part % self._parts_per_snapshot == 0:
+            self._snapshots.append(self.current(before=part + 1).selectExpr("*", f"{part}L AS part"), part)
 
-    def current(self, before: int | None = None) -> DataFrame:
+    def current(self, before: float = float("inf")) -> DataFrame:
         """Each key's rows from the last part that has the key, or the last ``before`` a given one."""
-        parts = [part for part in self.table.parts() if before is None or part < before]
-        rows = self.table.read(parts)
-        if len(parts) > 1:
-            rewritten = aggregate(self.table.read(parts[1:]), self.key, "max(part) AS last_part")
-            rows = attach(rows, rewritten, self.key, "left").where("part = coalesce(last_part, part)")
-        return rows.drop("part", "last_part")
+        parts = [part for part in self.table.parts() if part < before]
+        snapshots = [part for part in self._snapshots.parts() if part < before]
+        rows = self._snapshots.read(snapshots[-1:]) if snapshots else self.table.read(parts[:1])
+        if later := [part for part in parts[1:] if part > max(snapshots, default=0)]:
+            changes = self.table.read(later)
+            rewritten = aggregate(changes, self.key, "max(part) AS last_part")
+            marked = attach(rows.unionByName(changes), rewritten, self.key, "left")
+            rows = marked.where("part = coalesce(last_part, part)").selectExpr(*rows.columns)
+        return rows.drop("part")
 
 
 class Output:
@@ -118,14 +123,20 @@ class Output:
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.path = str(path or new_folder(spark))
+        self._tables: dict[str, Table] = {}
+
+    def _open(self, name: str, file_format: str) -> Table:
+        if name not in self._tables:
+            self._tables[name] = Table(self.spark, f"{self.path}/{name}", file_format)
+        return self._tables[name]
 
     def table(self, name: str) -> Table:
         """A Parquet table."""
-        return Table(self.spark, f"{self.path}/{name}")
+        return self._open(name, "parquet")
 
     def csv(self, name: str) -> Table:
         """A CSV table."""
-        return Table(self.spark, f"{self.path}/{name}", "csv")
+        return self._open(name, "csv")
 
     def keyed(self, name: str, *key: str) -> KeyedTable:
         """A Parquet table that is rewritten key by key."""

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from sightline.functions.faces import AXES
 from sightline.operators import meshes
 from sightline.operators.frames import aggregate, union
 from sightline.operators.visibility import VIEWER_COLUMNS
@@ -28,11 +27,11 @@ def _add_up(tallies: DataFrame) -> DataFrame:
 
 
 def start_report_import(lines: DataFrame, out: Output, every: str | None = None) -> StreamingQuery:
-    """Append arriving lines to ``meshes`` or ``rejected_lines``, and their counts to ``tallies``.
+    """Append arriving lines to ``meshes`` or ``rejected_lines``, and keep ``tallies`` and ``markers``.
 
     A line that comes before its header stays in ``waiting_lines`` and is tried again with each batch.
     """
-    headers, waiting = out.table("headers"), out.table("waiting_lines")
+    headers, waiting, tallies = out.table("headers"), out.table("waiting_lines"), out.table("tallies")
 
     def handle(batch: DataFrame, part: int) -> None:
         headers.append(report_csv.read_headers(batch), part)
@@ -51,7 +50,9 @@ def start_report_import(lines: DataFrame, out: Output, every: str | None = None)
             accepted.selectExpr("*", "bigint(visible) AS visible_meshes", "bigint(NOT visible) AS hidden_meshes"),
             rejected.selectExpr("file_id", "1L AS rejected_lines"),
         ]
-        out.table("tallies").append(_add_up(union(counted)), part)
+        tallies.append(_add_up(union(counted)), part)
+        touched = tallies.all().join(tallies.read([part]), "file_id", "left_semi").where("line_no IS NOT NULL")
+        out.keyed("markers", "file_id").upsert(meshes.markers(meshes.first_positions(touched)), part)
 
     return runner.start(lines.dropDuplicates(["file_id", "line_no"]), handle, out, every)
 
@@ -67,7 +68,7 @@ def quarantined_lines(out: Output) -> DataFrame:
 
 def file_markers(out: Output) -> DataFrame:
     """Each file's one viewer marker, which moves if an earlier line arrives late."""
-    return meshes.markers(meshes.first_positions(out.table("tallies").all().where("line_no IS NOT NULL")))
+    return out.keyed("markers", "file_id").current()
 
 
 def file_tallies(out: Output) -> DataFrame:
@@ -81,5 +82,4 @@ def stream_report_import(spark: SparkSession, data_dir: str, out_dir: str | None
     """Replay the report lines as a stream, storing their meshes, and return the tally of each file."""
     out = Output(spark, out_dir)
     start_report_import(runner.replay(data_dir, "report_lines", out), out).awaitTermination()
-    out.table("markers").replace(file_markers(out))
     return file_tallies(out)

@@ -13,7 +13,7 @@ TINY_LIMITS = {
     "spark.sightline.hotGroupRows": "8",
     "spark.sightline.broadcastRows": "3",
     "spark.sightline.pileSize": "2",
-    "spark.sightline.tileSize": "1.5",
+    "spark.sightline.boxesAcrossTile": "0.5",
     "spark.sightline.wideSceneTiles": "4",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
@@ -30,10 +30,10 @@ def spark():
 
 @pytest.fixture(scope="session")
 def strained_spark(spark):
-    """A session with the tiny limits, Spark's own planner defaults and a time zone far from UTC."""
+    """A session with the tiny limits and a time zone far from UTC."""
     session = spark.newSession()
-    others = {"spark.sql.constraintPropagation.enabled": "true", "spark.sql.session.timeZone": "Asia/Kathmandu"}
-    for key, value in (TINY_LIMITS | others).items():
+    session.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
+    for key, value in TINY_LIMITS.items():
         session.conf.set(key, value)
     return session
 

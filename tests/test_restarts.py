@@ -9,7 +9,7 @@ import pytest
 from sightline.catalogue import JOBS
 from sightline.plans import box_tables, rendering, rendering_sql, requests
 from sightline.sources.archive import ReportArchive
-from sightline.sources.store import Output, Table
+from sightline.sources.store import KeyedTable, Output, Table
 from sightline.sources.tables import read_boxes, read_viewers
 from sightline.streaming import imports, reports, runner, tracks
 from tests.comparing import assert_same_rows, run_sql, sql_of
@@ -79,6 +79,15 @@ def test_a_queue_that_grows_after_a_stop_gets_one_report_per_run(spark, tmp_path
     assert archive.reports.all().count() == 12
 
 
+def test_a_keyed_table_reads_the_same_through_its_snapshots(spark, out_dir):
+    table = KeyedTable(Output(spark, out_dir).table("rows"), ["id"], parts_per_snapshot=2)
+    for part in range(6):
+        table.upsert(spark.range(part, 7).selectExpr("id", f"{part} AS written"))
+    for before in range(1, 7):
+        assert sorted(map(tuple, table.current(before).collect())) == [(no, min(no, before - 1)) for no in range(7)]
+    assert not any("/rows/00000000" in path for path in table.current().inputFiles())
+
+
 def test_rejected_uploads_keep_their_text(spark, tmp_path, out_dir):
     uploads = [(1, 1, 1, *"000111", START), (1, 2, 1, "0", "1,5", "n/a", "1", None, "1", START)]
     data_dir = write_tables(tmp_path / "in", box_uploads=uploads * 2)
