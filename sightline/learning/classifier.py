@@ -15,12 +15,16 @@ _SCORE_BINS = 10_000
 
 def bounded(features: dict[str, str]) -> list[str]:
     """Select list for features, made finite so that one stray box cannot wreck a fit."""
-    return [f"greatest(least(nanvl(coalesce(double({f}), 0D), 0D), 20D), -20D) AS {name}" for name, f in features.items()]
+    return [
+        f"greatest(least(nanvl(coalesce(double({f}), 0D), 0D), 20D), -20D) AS {name}" for name, f in features.items()
+    ]
 
 
 def fit(examples: DataFrame, features: Sequence[str]) -> PipelineModel:
     """Fit a model. One neutral example of each label acts as a prior, so any input will do."""
-    prior = examples.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label", *(f"0D AS {f}" for f in features))
+    prior = examples.sparkSession.range(2, numPartitions=1).selectExpr(
+        "double(id) AS label", *(f"0D AS {f}" for f in features)
+    )
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     rows = assembler.transform(union([examples.selectExpr("double(label) AS label", *features), prior]))
     return PipelineModel([assembler, LogisticRegression(maxIter=15, regParam=1e-4, tol=1e-4).fit(rows)])

@@ -20,7 +20,8 @@ _ATTEMPTS = 4
 _SETTLED = 0.005
 
 _SQUARED_GAP = " + ".join(f"pow({axis} - c.{axis}, 2)" for axis in AXES)
-_NEAREST = f"array_min(transform(centres, (c, no) -> struct({_SQUARED_GAP} AS cost, no, c AS centre)))"
+# Ties go by position rather than by number, so that renumbering the centres moves no point.
+_NEAREST = f"array_min(transform(centres, (c, no) -> struct({_SQUARED_GAP} AS cost, c AS centre, no)))"
 
 
 def _k_means(points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> tuple[float, list]:
@@ -58,11 +59,12 @@ def _summaries(positions: DataFrame, size: int) -> DataFrame:
 def _seed(positions: DataFrame, count: int, summary_size: int) -> DataFrame:
     def solve(summary: pa.Table) -> pa.Table:
         summary = summary.sort_by("place")
-        x, y, z, weights, odds, priority = (summary[c].to_numpy() for c in ("x", "y", "z", "weight", "odds", "priority"))
+        points = np.column_stack([summary[axis].to_numpy() for axis in AXES])
+        weights, odds, priority = (summary[name].to_numpy() for name in ("weight", "odds", "priority"))
         if len(summary) == summary_size:
             weights = weights / np.minimum(odds / priority.min(), 1)
         random = np.random.default_rng(0)
-        _, centres = min(_k_means(np.column_stack([x, y, z]), weights, count, random) for _ in range(_ATTEMPTS))
+        _, centres = min(_k_means(points, weights, count, random) for _ in range(_ATTEMPTS))
         return pa.table({"scene_id": summary["scene_id"][:1], "centres": [[dict(zip("xyz", c)) for c in centres]]})
 
     schema = "scene_id BIGINT, centres ARRAY<STRUCT<x: DOUBLE, y: DOUBLE, z: DOUBLE>>"

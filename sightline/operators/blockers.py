@@ -70,11 +70,10 @@ def sole_blockers(views: Views) -> DataFrame:
 def _count_hidden_faces(views: Views, pairs: DataFrame, candidates: DataFrame) -> DataFrame:
     """For each candidate box, the faces of other boxes that it hides and the views in which it does."""
     sector = [*views.key, "sector"]
-    targets, blockers = (measured_faces(boxes_by_sector(side, views.key)) for side in (pairs, candidates))
+    targets = in_own_sector(measured_faces(boxes_by_sector(pairs, views.key)))
+    blockers = measured_faces(boxes_by_sector(candidates, views.key)).where("NOT under_top")
     of_another_box = f"{HIDES} AND (blocker_box_id <> box_id OR copies > 1)"
-    hidden = join_within(
-        in_own_sector(targets), blocking_faces(blockers.where("NOT under_top"), sector, "box_id"), sector, of_another_box, "inner"
-    )
+    hidden = join_within(targets, blocking_faces(blockers, sector, "box_id"), sector, of_another_box, "inner")
     box_pairs = aggregate(
         hidden, ["slot", "scene_id", *views.key, "blocker_box_id", "box_id", "copies"], f"{mask_of_faces()} AS hidden"
     )
@@ -83,7 +82,9 @@ def _count_hidden_faces(views: Views, pairs: DataFrame, candidates: DataFrame) -
         ["scene_id", *views.key, "blocker_box_id"],
         "sum(bit_count(hidden) * (copies - int(blocker_box_id = box_id))) AS faces",
     )
-    totals = aggregate(per_view, ["scene_id", "blocker_box_id"], "sum(faces) AS hidden_faces", "count(*) AS viewer_count")
+    totals = aggregate(
+        per_view, ["scene_id", "blocker_box_id"], "sum(faces) AS hidden_faces", "count(*) AS viewer_count"
+    )
     return totals.withColumnRenamed("blocker_box_id", "box_id")
 
 
@@ -157,7 +158,12 @@ def follow_chains(blocked: DataFrame, view: Sequence[str]) -> DataFrame:
     """
     links = checkpoint(
         blocked.selectExpr(
-            *view, "box_id", "face_no", "blocker_box_id AS front_box_id", "blocker_face_no AS front_face_no", "1 AS hops"
+            *view,
+            "box_id",
+            "face_no",
+            "blocker_box_id AS front_box_id",
+            "blocker_face_no AS front_face_no",
+            "1 AS hops",
         )
     )
     blockers = links.selectExpr(*view, "front_box_id AS box_id", "front_face_no AS face_no").distinct()

@@ -36,7 +36,11 @@ def overlaps(solids: DataFrame) -> DataFrame:
     )
     pairs = touching_pairs(BoxIndex(solids, thin=False)).where("box_id < other_box_id")
     return pairs.where(f"least({', '.join(lengths)}) > 0").selectExpr(
-        "scene_id", "box_id AS box_a", "other_box_id AS box_b", f"{' * '.join(lengths)} AS volume", f"{relation} AS relation"
+        "scene_id",
+        "box_id AS box_a",
+        "other_box_id AS box_b",
+        f"{' * '.join(lengths)} AS volume",
+        f"{relation} AS relation",
     )
 
 
@@ -51,7 +55,9 @@ def covered_faces(solids: DataFrame) -> DataFrame:
     """The faces that one other box covers entirely from outside, with the smallest such box."""
     index = BoxIndex(solids)
     covered = each_face(touching_pairs(index)).where(fx.per_face(_covered_by_other))
-    return index.thinned.restore(aggregate(covered, ["scene_id", "box_id", "face_no"], "min(other_box_id) AS cover_box_id"))
+    return index.thinned.restore(
+        aggregate(covered, ["scene_id", "box_id", "face_no"], "min(other_box_id) AS cover_box_id")
+    )
 
 
 def touching_groups(solids: DataFrame) -> DataFrame:
@@ -76,10 +82,12 @@ def ground_cells(solids: DataFrame, cell_size: float) -> DataFrame:
     """
     size = literal(cell_size)
     cells = solids
-    for a in "xy":
-        first, last = f"floor({a}_min / {size})", f"ceil({a}_max / {size}) - 1"
-        cells = cells.selectExpr("*", f"{last} AS last_{a}", f"explode(sequence({first}, {last}, {_CELLS_PER_BLOCK})) AS block_{a}")
+    for axis in "xy":
+        first, last = f"floor({axis}_min / {size})", f"ceil({axis}_max / {size}) - 1"
+        blocks = f"explode(sequence({first}, {last}, {_CELLS_PER_BLOCK})) AS block_{axis}"
+        cells = cells.selectExpr("*", f"{last} AS last_{axis}", blocks)
     cells = spread(cells, "box_id", "block_x", "block_y")
-    for a in "xy":
-        cells = cells.selectExpr("*", f"explode(sequence(block_{a}, least(block_{a} + {_CELLS_PER_BLOCK - 1}, last_{a}))) AS cell_{a}")
+    for axis in "xy":
+        block_end = f"least(block_{axis} + {_CELLS_PER_BLOCK - 1}, last_{axis})"
+        cells = cells.selectExpr("*", f"explode(sequence(block_{axis}, {block_end})) AS cell_{axis}")
     return cells.selectExpr(*solids.columns, "cell_x", "cell_y")

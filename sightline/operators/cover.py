@@ -30,13 +30,16 @@ def _cover_small_scene(sightings: pa.Table) -> pa.Table:
 
 def _best_viewers(sightings: DataFrame) -> DataFrame:
     gains = aggregate(sightings, ["scene_id", "viewer_id"], "sum(bit_count(seen)) AS gain")
-    return aggregate(gains, ["scene_id"], "min_by(viewer_id, struct(-gain, viewer_id)) AS viewer_id", "max(gain) AS new_faces")
+    return aggregate(
+        gains, ["scene_id"], "min_by(viewer_id, struct(-gain, viewer_id)) AS viewer_id", "max(gain) AS new_faces"
+    )
 
 
 def _still_uncovered(sightings: DataFrame, picks: DataFrame) -> DataFrame:
     covered = attach(sightings, picks.select("viewer_id"), ["viewer_id"]).selectExpr("box_id", "seen AS covered")
     marked = balanced_join(sightings, covered, ["box_id"], "left")
-    return marked.selectExpr("scene_id", "viewer_id", "box_id", "seen & ~coalesce(covered, 0) AS seen").where("seen <> 0")
+    remaining = marked.selectExpr("scene_id", "viewer_id", "box_id", "seen & ~coalesce(covered, 0) AS seen")
+    return remaining.where("seen <> 0")
 
 
 def greedy_cover(sightings: DataFrame) -> DataFrame:
@@ -61,5 +64,9 @@ def greedy_cover(sightings: DataFrame) -> DataFrame:
     # Gains never rise and ties go to the smaller id, so sorting gives back the order of picking.
     in_order = over(["scene_id"], "new_faces DESC, viewer_id")
     return union(picks).selectExpr(
-        "scene_id", f"row_number() {in_order} AS pick_no", "viewer_id", "new_faces", f"sum(new_faces) {in_order} AS covered_faces"
+        "scene_id",
+        f"row_number() {in_order} AS pick_no",
+        "viewer_id",
+        "new_faces",
+        f"sum(new_faces) {in_order} AS covered_faces",
     )

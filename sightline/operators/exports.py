@@ -25,7 +25,9 @@ def distinct_faces(rows: DataFrame) -> DataFrame:
 def standard_form(rows: DataFrame) -> DataFrame:
     """Each file's distinct rows, numbered as ``row_no`` by box, face and viewer position."""
     nulls_last = [key for column in VIEWER_COLUMNS for key in (f"isnull({column})", column)]
-    numbered = number_rows(checkpoint(distinct_faces(rows)), ["file_id"], ["box_id", "face", *nulls_last, "line_no"], "row_no")
+    numbered = number_rows(
+        checkpoint(distinct_faces(rows)), ["file_id"], ["box_id", "face", *nulls_last, "line_no"], "row_no"
+    )
     return numbered.selectExpr("file_id", "row_no", *REPORT_COLUMNS)
 
 
@@ -56,7 +58,9 @@ def recover_boxes(rows: DataFrame) -> DataFrame:
         f"bool_and({filled('face_no', *CORNER_COLUMNS)}) AS complete",
     )
     agree = " AND ".join(f"claimed_{name} <=> {name}" for name in BOX_COORDINATES)
-    return boxes.selectExpr("file_id", "box_id", *BOX_COORDINATES, "faces", f"faces = 6 AND complete AND {agree} AS consistent")
+    return boxes.selectExpr(
+        "file_id", "box_id", *BOX_COORDINATES, "faces", f"faces = 6 AND complete AND {agree} AS consistent"
+    )
 
 
 def _clear_by_line_of_sight(lines: DataFrame) -> DataFrame:
@@ -106,4 +110,6 @@ def changes_between_exports(rows: DataFrame, files: DataFrame) -> DataFrame:
     change = first_that_applies(
         {"added": "before IS NULL", "removed": "now IS NULL", "revealed": "now > before", "hidden": "now < before"}
     )
-    return compared.where("NOT now <=> before").selectExpr(*comparisons.columns, "box_id", "face", f"{change} AS change_type")
+    return compared.where("NOT now <=> before").selectExpr(
+        *comparisons.columns, "box_id", "face", f"{change} AS change_type"
+    )

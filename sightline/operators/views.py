@@ -11,6 +11,8 @@ from sightline.operators.piles import thin_piles, unthinned
 from sightline.operators.skew import JOINED_ROWS, balanced_join, heaviest, salted_join
 from sightline.settings import PILE_SIZE
 
+_SHAPE = f"xxhash64({', '.join(BOX_COORDINATES)}) AS shape"
+
 
 def pair_with_viewers(boxes: DataFrame, eyes: DataFrame) -> DataFrame:
     """One row for each box and each eye of its scene."""
@@ -33,14 +35,15 @@ class Views:
     ):
         self.boxes, self.eyes = boxes, eyes
         self.key, self.scene = list(key), list(scene)
+        self.key_and_scene = list(dict.fromkeys([*key, *scene]))
         load = f"{JOINED_ROWS} + double(pile) * pile * right_rows"
         self.hot_scenes = hot = heaviest(self._scene_sizes(), load)
         has_piles = hot is not None and not hot.where(f"pile > {PILE_SIZE.of(boxes)}").isEmpty()
         self.thinned = thin_piles(boxes, scene) if has_piles else unthinned(boxes)
 
     def _scene_sizes(self) -> DataFrame:
-        shape = f"xxhash64({', '.join(BOX_COORDINATES)}) AS shape"
-        both = union([self.boxes.selectExpr(*self.scene, shape), self.eyes.selectExpr(*self.scene)])
+        """Per scene: its boxes as ``left_rows``, its eyes as ``right_rows``, and its largest ``pile``."""
+        both = union([self.boxes.selectExpr(*self.scene, _SHAPE), self.eyes.selectExpr(*self.scene)])
         return aggregate(
             both.groupBy(*self.scene, "shape").count(),
             self.scene,
@@ -75,6 +78,10 @@ class ViewsFromPosition(Views):
         self.position = position
         super().__init__(boxes, with_viewer(boxes.select("scene_id").distinct(), position), ["scene_id"])
 
+    def _scene_sizes(self) -> DataFrame:
+        shapes = self.boxes.selectExpr("scene_id", _SHAPE).groupBy("scene_id", "shape").count()
+        return aggregate(shapes, self.scene, "sum(count) AS left_rows", "1L AS right_rows", "max(count) AS pile")
+
     def all_pairs(self) -> DataFrame:
         return with_viewer(self.boxes, self.position)
 

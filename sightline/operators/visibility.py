@@ -11,7 +11,6 @@ from sightline.operators.faces import each_face
 from sightline.operators.horizon import contenders, faces_to_sweep
 from sightline.operators.line_of_sight import BLOCKER_MEASURES, clear_in_sectors, sector_faces, unhidden
 from sightline.operators.views import Views
-from sightline.scratch import checkpoint
 from sightline.settings import partitions
 
 VIEWER_COLUMNS = tuple(f"viewer_{axis}" for axis in AXES)
@@ -30,8 +29,9 @@ def contending_faces(views: Views, among: str = "true") -> DataFrame:
     """The few faces that are above the horizon or could hide one that is, with ``horizon_hidden``."""
     faces = faces_to_sweep(views).where(among)
     bands = [column for column in ("band", "band_scale") if column in faces.columns]
-    view = dict.fromkeys([*views.key, *views.scene])
-    narrow = faces.selectExpr(*view, *bands, "box_id", "copies", "face_no", "dx", "dy", *BLOCKER_MEASURES)
+    narrow = faces.selectExpr(
+        *views.key_and_scene, *bands, "box_id", "copies", "face_no", "dx", "dy", *BLOCKER_MEASURES
+    )
     return contenders(narrow, views.key)
 
 
@@ -50,7 +50,7 @@ def seen_faces(views: Views, rules: Rules = Rules.LINE_OF_SIGHT) -> DataFrame:
 
     Under line of sight alone they also have their ``area``.
     """
-    columns = [*dict.fromkeys([*views.key, *views.scene]), "box_id", "face_no", "dist_sq", "steepness"]
+    columns = [*views.key_and_scene, "box_id", "face_no", "dist_sq", "steepness"]
     if Rules(rules) is Rules.BOTH:
         seen = clear_of_both_rules(contending_faces(views, "NOT under_top"), views.key).selectExpr(*columns)
     else:

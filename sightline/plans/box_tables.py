@@ -8,7 +8,7 @@ from sightline.operators import edits, numbering
 from sightline.operators.faces import SRID, located, point
 from sightline.operators.frames import aggregate, union
 from sightline.operators.skew import attach
-from sightline.scratch import checkpoint, checkpoint_with
+from sightline.scratch import checkpoint_with
 from sightline.sources.store import Output
 from sightline.sources.tables import FINITE_BOX, FINITE_EYE, check_schema, read_boxes, read_table
 from sightline.sources.uploads import Uploads
@@ -46,7 +46,9 @@ def load_boxes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     out = Output(spark, out_dir)
     uploads = _uploads(spark, data_dir, out)
     out.table("boxes").replace(uploads.accepted())
-    return uploads.rows.selectExpr(*_UPLOAD_ROW, "scene_id", *BOX_COORDINATES, "bad_column IS NULL AS accepted", "bad_column")
+    return uploads.rows.selectExpr(
+        *_UPLOAD_ROW, "scene_id", *BOX_COORDINATES, "bad_column IS NULL AS accepted", "bad_column"
+    )
 
 
 def load_viewers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -128,7 +130,9 @@ def merge_box_edits(spark: SparkSession, data_dir: str, out_dir: str | None = No
     changes, count = checkpoint_with(edits.newer_than_stored(edits.latest_versions(feed), stored.current()), "count(*)")
     if count:
         stored.upsert(changes.drop("former_scene_id"))
-    return stored.current().where("NOT deleted").selectExpr("box_id AS id", "scene_id", *BOX_COORDINATES, "last_edit_id")
+    return stored.current().where("NOT deleted").selectExpr(
+        "box_id AS id", "scene_id", *BOX_COORDINATES, "last_edit_id"
+    )
 
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,16 +18,20 @@ LOAD_VIEWERS = statement(
 )
 
 ASSIGN_IDS = statement(
-    f"SELECT row_number() OVER (ORDER BY upload_id, row_no) AS id, scene_id, {BOX}, upload_id, row_no FROM accepted_uploads"
+    f"""SELECT row_number() OVER (ORDER BY upload_id, row_no) AS id, scene_id, {BOX}, upload_id, row_no
+        FROM accepted_uploads"""
 )
 
 SAVE_TABLE = statement(f"SELECT box_id AS id, scene_id, {BOX} FROM tidy_boxes")
 
-APPEND_BOXES = statement(f"{_KEPT} UNION ALL SELECT {_NEXT_ID}, scene_id, {BOX}, upload_id, row_no FROM accepted_uploads")
+APPEND_BOXES = statement(
+    f"{_KEPT} UNION ALL SELECT {_NEXT_ID}, scene_id, {BOX}, upload_id, row_no FROM accepted_uploads"
+)
 
 REPLACE_SCENE_BOXES = statement(
     f"""{_KEPT} ANTI JOIN latest USING (scene_id)
-    UNION ALL SELECT {_NEXT_ID}, scene_id, {BOX}, upload_id, row_no FROM accepted_uploads JOIN latest USING (scene_id, upload_id)""",
+    UNION ALL SELECT {_NEXT_ID}, scene_id, {BOX}, upload_id, row_no FROM accepted_uploads
+        JOIN latest USING (scene_id, upload_id)""",
     latest="""SELECT scene_id, upload_id FROM accepted_uploads
         QUALIFY row_number() OVER (PARTITION BY scene_id ORDER BY uploaded_at DESC, upload_id DESC) = 1""",
 )

@@ -81,7 +81,8 @@ def measured(faces_with_eyes: str) -> str:
         CASE WHEN z IS NOT NULL THEN (cx - x) * (cx - x) + (cy - y) * (cy - y) END AS d2,
         sqrt(d2) AS distance_2d,
         atan2(cz - z, distance_2d) AS angle,
-        CASE WHEN d2 > 0 THEN sign(cz - z) * (cz - z) * (cz - z) / d2 WHEN d2 = 0 THEN sign(cz - z) * 1e300 END AS slope,
+        CASE WHEN d2 > 0 THEN sign(cz - z) * (cz - z) * (cz - z) / d2
+            WHEN d2 = 0 THEN sign(cz - z) * 1e300 END AS slope,
         x AS viewer_x, y AS viewer_y, z AS viewer_z
         FROM {faces_with_eyes}"""
 
@@ -118,9 +119,11 @@ _STEPS = {
         FROM viewed_faces f JOIN viewed_faces g ON g.viewer_id = f.viewer_id AND {HIDES}""",
     "fixed_faces": measured("(SELECT *, 3::DOUBLE AS x, 3::DOUBLE AS y, 5::DOUBLE AS z FROM all_faces)"),
     "fixed_verdicts": judged("fixed_faces", "fixed_faces", "scene_id"),
-    "checked_uploads": f"""SELECT DISTINCT *, CASE {each(f"WHEN NOT {IS_NUMBER} THEN '{{0}}'", BOX, " ")} END AS bad_column
+    "checked_uploads": f"""SELECT DISTINCT *,
+        CASE {each(f"WHEN NOT {IS_NUMBER} THEN '{{0}}'", BOX, " ")} END AS bad_column
         FROM box_uploads""",
-    "accepted_uploads": f"""SELECT upload_id, row_no, scene_id, uploaded_at, {each("TRY_CAST({0} AS DOUBLE) AS {0}", BOX)}
+    "accepted_uploads": f"""SELECT upload_id, row_no, scene_id, uploaded_at,
+        {each("TRY_CAST({0} AS DOUBLE) AS {0}", BOX)}
         FROM checked_uploads WHERE bad_column IS NULL""",
     "winning_edits": """SELECT * FROM box_edits
         WHERE box_id IS NOT NULL AND edited_at IS NOT NULL AND op IN ('insert', 'update', 'delete')
@@ -129,8 +132,10 @@ _STEPS = {
         UNION ALL SELECT box_id, scene_id, {each(FINITE, BOX)}, edit_id FROM winning_edits WHERE op <> 'delete'""",
     "merged_faces": measured(f"({faces_of('merged_boxes')}) JOIN tidy_viewers USING (scene_id)"),
     "merged_verdicts": judged("merged_faces", "merged_faces", "viewer_id"),
-    "tidy_checks": f"SELECT DISTINCT check_id, box_id, face, {each(FINITE, 'x, y, z')}, checked_at, seen FROM sight_checks",
-    "usable_checks": f"SELECT * FROM ({measured('tidy_checks JOIN all_faces USING (box_id, face)')}) WHERE d2 IS NOT NULL",
+    "tidy_checks": f"""SELECT DISTINCT check_id, box_id, face, {each(FINITE, 'x, y, z')}, checked_at, seen
+        FROM sight_checks""",
+    "usable_checks": f"""SELECT * FROM ({measured('tidy_checks JOIN all_faces USING (box_id, face)')})
+        WHERE d2 IS NOT NULL""",
     "faces_around_checks": f"""SELECT * FROM (
         {measured("(SELECT check_id, scene_id, x, y, z FROM usable_checks) JOIN all_faces USING (scene_id)")})
         WHERE d2 IS NOT NULL""",
@@ -148,7 +153,8 @@ _STEPS = {
             CASE WHEN field[1] = '"' THEN replace(field[2:-2], '""', '"') ELSE field END
             FOR field IN regexp_extract_all(',' || line_text, ',({_CSV_FIELD})', 1)] END AS fields
         FROM (SELECT DISTINCT * FROM report_lines)""",
-    "header_places": f"""SELECT file_id, {each("len(fields) + 1 - list_position(list_reverse(fields), '{0}') AS at_{0}", REPORT)}
+    "header_places": f"""SELECT file_id,
+        {each("len(fields) + 1 - list_position(list_reverse(fields), '{0}') AS at_{0}", REPORT)}
         FROM split_lines WHERE line_no = 1""",
     "named_fields": f"""SELECT file_id, line_no, {each("fields[at_{0}] AS {0}", REPORT)}
         FROM split_lines JOIN header_places USING (file_id) WHERE line_no > 1""",

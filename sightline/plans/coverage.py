@@ -63,7 +63,9 @@ def unseen_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     has_a_face = " OR ".join(
         filled(*(fx.coordinate_of(face_no, n, axis) for n in (1, 3) for axis in AXES)) for face_no in fx.FACE_NUMBERS
     )
-    reason = first_that_applies({"no_viewer": "watched IS NULL", "no_geometry": f"NOT ({has_a_face})", "obstructed": "true"})
+    reason = first_that_applies(
+        {"no_viewer": "watched IS NULL", "no_geometry": f"NOT ({has_a_face})", "obstructed": "true"}
+    )
     return unseen.selectExpr("scene_id", "box_id", f"{reason} AS reason")
 
 

@@ -3,7 +3,8 @@
 from sightline.plans.common_sql import statement
 
 VIEWER_SUMMARY = statement(
-    """SELECT *, row_number() OVER (PARTITION BY scene_id ORDER BY seen_faces DESC, viewer_id)::INTEGER AS viewer_rank FROM (
+    """SELECT *, row_number() OVER (PARTITION BY scene_id ORDER BY seen_faces DESC, viewer_id)::INTEGER AS viewer_rank
+        FROM (
         SELECT viewer_id, v.scene_id, 6 * (SELECT count(*) FROM boxes b WHERE b.scene_id = v.scene_id) AS faces,
             count(face) AS seen_faces, count(DISTINCT box_id) AS seen_boxes,
             coalesce(sum(area), 0) AS seen_area, max(distance_2d) AS farthest
@@ -29,7 +30,8 @@ VIEWER_OVERLAP = statement(
         count(*) AS shared_faces, count(*) / (a.total + b.total - count(*)) AS jaccard
     FROM counted a JOIN counted b ON a.box_id = b.box_id AND a.face = b.face AND a.viewer_id < b.viewer_id
     GROUP BY 1, 2, 3, 4, 5""",
-    counted="SELECT scene_id, viewer_id, box_id, face, count(*) OVER (PARTITION BY viewer_id) AS total FROM faces_in_sight",
+    counted="""SELECT scene_id, viewer_id, box_id, face, count(*) OVER (PARTITION BY viewer_id) AS total
+        FROM faces_in_sight""",
 )
 
 NEAREST_VISIBLE_FACES = statement(
@@ -41,9 +43,11 @@ NEAREST_VISIBLE_FACES = statement(
 GREEDY_VIEWER_COVER = statement(
     "SELECT scene_id, pick_no, viewer_id, new_faces, len(covered) AS covered_faces FROM picks WHERE pick_no > 0",
     face_sets="SELECT scene_id, viewer_id, list(box_id || face) AS faces FROM faces_in_sight GROUP BY ALL",
-    picks="""SELECT DISTINCT scene_id, 0 AS pick_no, NULL::BIGINT AS viewer_id, 0::BIGINT AS new_faces, []::VARCHAR[] AS covered
+    picks="""SELECT DISTINCT scene_id, 0 AS pick_no, NULL::BIGINT AS viewer_id, 0::BIGINT AS new_faces,
+        []::VARCHAR[] AS covered
         FROM face_sets
-        UNION ALL (SELECT s.scene_id, pick_no + 1, s.viewer_id, len(list_distinct(covered || faces)) - len(covered) AS gain,
+        UNION ALL (SELECT s.scene_id, pick_no + 1, s.viewer_id,
+        len(list_distinct(covered || faces)) - len(covered) AS gain,
             list_distinct(covered || faces)
         FROM picks p JOIN face_sets s ON s.scene_id = p.scene_id WHERE gain > 0
         QUALIFY row_number() OVER (PARTITION BY s.scene_id ORDER BY gain DESC, s.viewer_id) = 1)""",

@@ -54,7 +54,9 @@ def approx_sight_distances(spark: SparkSession, data_dir: str, accuracy: int = 2
     """
     quantiles = f"percentile_approx(sqrt(dist_sq), array(0.5D, 0.9D, 0.99D), {int(accuracy)}) AS quantiles"
     scenes = aggregate(seen_faces(stored_views(spark, data_dir)), ["scene_id"], "count(*) AS sightings", quantiles)
-    return scenes.selectExpr("scene_id", "sightings", "quantiles[0] AS p50", "quantiles[1] AS p90", "quantiles[2] AS p99")
+    return scenes.selectExpr(
+        "scene_id", "sightings", "quantiles[0] AS p50", "quantiles[1] AS p90", "quantiles[2] AS p99"
+    )
 
 
 def approx_face_reach(spark: SparkSession, data_dir: str, reach: float = CLOSE_RANGE) -> DataFrame:

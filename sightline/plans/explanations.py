@@ -36,10 +36,14 @@ def top_occluders(spark: SparkSession, data_dir: str, count: int = 10) -> DataFr
 
 def removal_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell, for every box at once, what each viewer would newly see if that box alone were gone."""
-    revealed = blockers.sole_blockers(stored_views(spark, data_dir)).selectExpr("viewer_id", "sole_box_id AS box_id", "area")
+    revealed = blockers.sole_blockers(stored_views(spark, data_dir)).selectExpr(
+        "viewer_id", "sole_box_id AS box_id", "area"
+    )
     return aggregate(revealed, ["viewer_id", "box_id"], "count(*) AS revealed_faces", "sum(area) AS revealed_area")
 
 
 def occlusion_layers(spark: SparkSession, data_dir: str, peels: int = 4) -> DataFrame:
     """Peel each view for cut-away rendering: what is visible, what shows once that is gone, and so on."""
-    return blockers.peel_layers(stored_views(spark, data_dir), peels).selectExpr("viewer_id", "box_id", FACE, "layer_no")
+    return blockers.peel_layers(stored_views(spark, data_dir), peels).selectExpr(
+        "viewer_id", "box_id", FACE, "layer_no"
+    )

@@ -2,8 +2,10 @@
 
 from sightline.plans.common_sql import statement
 
-_NEAREST = """SELECT viewer_id, box_id, face, blocker_box_id, blocker_face, sqrt(d2) AS blocker_distance FROM hiding_pairs
-    QUALIFY row_number() OVER (PARTITION BY viewer_id, box_id, face ORDER BY d2, slope DESC, blocker_box_id, blocker_face) = 1"""
+_NEAREST = """SELECT viewer_id, box_id, face, blocker_box_id, blocker_face, sqrt(d2) AS blocker_distance
+    FROM hiding_pairs
+    QUALIFY row_number() OVER (PARTITION BY viewer_id, box_id, face ORDER BY d2, slope DESC, blocker_box_id,
+        blocker_face) = 1"""
 
 NEAREST_BLOCKER = statement(_NEAREST)
 
@@ -13,11 +15,13 @@ BLOCKER_CHAINS = statement(
     walks="""SELECT viewer_id, box_id, face, blocker_box_id AS front_box_id, blocker_face AS front_face, 1 AS hops
         FROM nearest_pairs
         UNION ALL SELECT w.viewer_id, w.box_id, w.face, n.blocker_box_id, n.blocker_face, hops + 1
-        FROM walks w JOIN nearest_pairs n ON n.viewer_id = w.viewer_id AND n.box_id = w.front_box_id AND n.face = w.front_face""",
+        FROM walks w JOIN nearest_pairs n
+        ON n.viewer_id = w.viewer_id AND n.box_id = w.front_box_id AND n.face = w.front_face""",
 )
 
 TOP_OCCLUDERS = statement(
-    """SELECT scene_id, row_number() OVER (PARTITION BY scene_id ORDER BY hidden_faces DESC, box_id)::INTEGER AS box_rank,
+    """SELECT scene_id, row_number() OVER (PARTITION BY scene_id ORDER BY hidden_faces DESC,
+        box_id)::INTEGER AS box_rank,
         box_id, hidden_faces, viewer_count
     FROM totals QUALIFY box_rank <= 10""",
     totals="""SELECT scene_id, blocker_box_id AS box_id,
@@ -26,7 +30,8 @@ TOP_OCCLUDERS = statement(
 )
 
 REMOVAL_GAIN = statement(
-    "SELECT viewer_id, culprit AS box_id, count(*) AS revealed_faces, sum(area) AS revealed_area FROM sole GROUP BY ALL",
+    """SELECT viewer_id, culprit AS box_id, count(*) AS revealed_faces, sum(area) AS revealed_area FROM sole
+        GROUP BY ALL""",
     sole="""SELECT viewer_id, area, min(blocker_box_id) AS culprit FROM hiding_pairs
         GROUP BY viewer_id, box_id, face, area HAVING count(DISTINCT blocker_box_id) = 1 AND culprit <> box_id""",
 )

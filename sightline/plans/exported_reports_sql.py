@@ -10,7 +10,8 @@ DISTINCT_FACES = statement(_DISTINCT)
 
 WRITE_REPORT_CSV = statement(
     f"""SELECT file_id, row_number() OVER (PARTITION BY file_id
-        ORDER BY box_id, face, viewer_x NULLS LAST, viewer_y NULLS LAST, viewer_z NULLS LAST, line_no) AS row_no, {REPORT}
+        ORDER BY box_id, face, viewer_x NULLS LAST, viewer_y NULLS LAST, viewer_z NULLS LAST, line_no) AS row_no,
+        {REPORT}
     FROM ({_DISTINCT})"""
 )
 
@@ -19,10 +20,12 @@ REPORT_TO_BOXES = statement(
     FROM recovered JOIN (
         SELECT file_id, r.box_id, count(DISTINCT f.face)::INTEGER AS faces,
             bool_and(coalesce({each("r.{0} = f.{0}", CORNERS, " AND ")}, false)) AS matches
-        FROM report_rows r LEFT JOIN ({faces_of("recovered")}) f ON f.scene_id = file_id AND f.box_id = r.box_id AND f.face = r.face
+        FROM report_rows r LEFT JOIN ({faces_of("recovered")}) f
+        ON f.scene_id = file_id AND f.box_id = r.box_id AND f.face = r.face
         GROUP BY ALL) USING (file_id, box_id)""",
     recovered=f"""SELECT file_id, file_id AS scene_id, box_id,
-        {each("min(list_min([{0}1, {0}2, {0}3, {0}4])) AS {0}_min, max(list_max([{0}1, {0}2, {0}3, {0}4])) AS {0}_max", "x, y, z")}
+        {each("min(list_min([{0}1, {0}2, {0}3, {0}4])) AS {0}_min", "x, y, z")},
+        {each("max(list_max([{0}1, {0}2, {0}3, {0}4])) AS {0}_max", "x, y, z")}
         FROM report_rows GROUP BY file_id, box_id""",
 )
 
@@ -42,6 +45,8 @@ REPORT_DIFF = statement(
     FULL JOIN (SELECT c.*, box_id, face, visible FROM compared c JOIN file_faces f ON f.file_id = previous_file_id) o
     USING (model_id, file_id, previous_file_id, box_id, face) WHERE n.visible IS DISTINCT FROM o.visible""",
     file_faces="SELECT file_id, box_id, face, bool_or(visible) AS visible FROM report_rows GROUP BY ALL",
-    compared="""SELECT model_id, file_id, lag(file_id) OVER (PARTITION BY model_id ORDER BY exported_at, file_id) AS previous_file_id
-        FROM report_files SEMI JOIN file_faces USING (file_id) WHERE exported_at IS NOT NULL QUALIFY previous_file_id IS NOT NULL""",
+    compared="""SELECT model_id, file_id,
+        lag(file_id) OVER (PARTITION BY model_id ORDER BY exported_at, file_id) AS previous_file_id
+        FROM report_files SEMI JOIN file_faces USING (file_id) WHERE exported_at IS NOT NULL
+        QUALIFY previous_file_id IS NOT NULL""",
 )

@@ -13,9 +13,13 @@ FACE_FOOTPRINTS = statement(
     FROM all_faces WHERE cx IS NOT NULL"""
 )
 
-WITH_VIEWER = statement("SELECT scene_id, box_id, face, viewer_x, viewer_y, viewer_z, distance_2d, angle FROM fixed_faces")
+WITH_VIEWER = statement(
+    "SELECT scene_id, box_id, face, viewer_x, viewer_y, viewer_z, distance_2d, angle FROM fixed_faces"
+)
 
-PAIR_WITH_VIEWERS = statement("SELECT scene_id, viewer_id, box_id, face, viewer_x, viewer_y, viewer_z FROM viewed_faces")
+PAIR_WITH_VIEWERS = statement(
+    "SELECT scene_id, viewer_id, box_id, face, viewer_x, viewer_y, viewer_z FROM viewed_faces"
+)
 
 FACE_DISTANCES = statement("SELECT viewer_id, box_id, face, distance_2d FROM viewed_faces")
 

@@ -22,7 +22,9 @@ def face_exposure_time(spark: SparkSession, data_dir: str, reach: float = CLOSE_
     face = ["scene_id", "box_id", "face_no"]
     seen = each_face(_timed_sightings(spark, data_dir, reach)).where(in_mask("seen"))
     per_track = aggregate(seen, [*face, "track_id"], "count(*) AS points", "sum(micros) AS micros")
-    totals = aggregate(per_track, face, "sum(points) AS point_count", "count(*) AS track_count", "sum(micros) AS micros")
+    totals = aggregate(
+        per_track, face, "sum(points) AS point_count", "count(*) AS track_count", "sum(micros) AS micros"
+    )
     return totals.selectExpr(
         "scene_id", "box_id", FACE, "point_count", "track_count", "coalesce(micros, 0) / 1e6D AS exposure_seconds"
     )

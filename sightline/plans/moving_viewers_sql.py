@@ -23,7 +23,8 @@ VIEWPOINT_CLEARANCE = statement(
     """SELECT point_id, scene_id, first(box_id ORDER BY gap, box_id) AS nearest_box_id, sqrt(min(gap)) AS clearance,
         coalesce(bool_or(is_inside), false) AS inside
     FROM located_points LEFT JOIN gaps USING (point_id) GROUP BY ALL""",
-    gaps=f"""SELECT point_id, box_id, {each("pow({0} - least(greatest({0}, {0}_min), {0}_max), 2)", "x, y, z", " + ")} AS gap,
+    gaps=f"""SELECT point_id, box_id,
+        {each("pow({0} - least(greatest({0}, {0}_min), {0}_max), 2)", "x, y, z", " + ")} AS gap,
         {each("{0} > {0}_min AND {0} < {0}_max", "x, y, z", " AND ")} AS is_inside
         FROM located_points JOIN solid_boxes USING (scene_id)""",
 )

@@ -16,7 +16,14 @@ from sightline.operators.horizon import faces_to_sweep, horizon_steps, sweep
 from sightline.operators.line_of_sight import clear_in_sectors, sector_faces
 from sightline.operators.skew import Lookup
 from sightline.operators.views import Views
-from sightline.operators.visibility import Rules, clear_of_both_rules, contending_faces, flatten_report, judge, seen_faces
+from sightline.operators.visibility import (
+    Rules,
+    clear_of_both_rules,
+    contending_faces,
+    flatten_report,
+    judge,
+    seen_faces,
+)
 from sightline.plans.common import DISTANCE_AND_ANGLE, FACE, distinct_views, stored_views
 from sightline.scratch import checkpoint
 from sightline.sources.tables import read_boxes, read_table, read_viewers
@@ -26,7 +33,8 @@ def horizon_occlusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the horizon rule alone: the highest angle of nearer boxes, and whether a face is below it."""
     views = stored_views(spark, data_dir)
     face = ("viewer_id", "box_id", "face_no")
-    measured = views.thinned.restore(sweep(faces_to_sweep(views), views.key).selectExpr(*face, "horizon", "horizon_hidden"))
+    swept = sweep(faces_to_sweep(views), views.key)
+    measured = views.thinned.restore(swept.selectExpr(*face, "horizon", "horizon_hidden"))
     incomplete = views.all_pairs().where(f"NOT {filled(*BOX_COORDINATES, *AXES)}")
     unmeasured = each_face(incomplete).where(f"NOT {fx.is_measured()}").selectExpr(*face, "false AS horizon_hidden")
     return union([measured, unmeasured]).selectExpr(
@@ -37,7 +45,11 @@ def horizon_occlusion(spark: SparkSession, data_dir: str) -> DataFrame:
 def los_occlusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the line-of-sight rule alone, for every stored viewer."""
     return each_face(judge(stored_views(spark, data_dir), Rules.LINE_OF_SIGHT)).selectExpr(
-        "viewer_id", "box_id", FACE, f"{fx.is_measured()} AS measured", f"measured AND NOT {fx.in_mask('seen')} AS los_hidden"
+        "viewer_id",
+        "box_id",
+        FACE,
+        f"{fx.is_measured()} AS measured",
+        f"measured AND NOT {fx.in_mask('seen')} AS los_hidden",
     )
 
 
@@ -48,19 +60,19 @@ def rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     views = stored_views(spark, data_dir)
     contending = contending_faces(views)
+    viewer = ("viewer_id", "scene_id")
     tallies = union(
         [
-            views.eyes.selectExpr("viewer_id", "scene_id"),
-            each_face(views.all_pairs()).selectExpr("viewer_id", "scene_id", "1L AS faces", f"bigint({fx.is_measured()}) AS measured"),
-            contending.where("NOT horizon_hidden").selectExpr("viewer_id", "scene_id", "copies AS above"),
-            clear_in_sectors(sector_faces(views), views.key).selectExpr("viewer_id", "scene_id", "copies AS clear"),
-            clear_of_both_rules(contending, views.key).selectExpr("viewer_id", "scene_id", "copies AS seen"),
+            views.eyes.selectExpr(*viewer),
+            each_face(views.all_pairs()).selectExpr(*viewer, "1L AS faces", f"bigint({fx.is_measured()}) AS measured"),
+            contending.where("NOT horizon_hidden").selectExpr(*viewer, "copies AS above"),
+            clear_in_sectors(sector_faces(views), views.key).selectExpr(*viewer, "copies AS clear"),
+            clear_of_both_rules(contending, views.key).selectExpr(*viewer, "copies AS seen"),
         ]
     )
     totals = (f"coalesce(sum({name}), 0) AS {name}" for name in ("faces", "measured", "above", "clear", "seen"))
-    return aggregate(tallies, ["viewer_id", "scene_id"], *totals).selectExpr(
-        "viewer_id",
-        "scene_id",
+    return aggregate(tallies, viewer, *totals).selectExpr(
+        *viewer,
         "faces - measured AS unmeasured",
         "measured - above - clear + seen AS hidden_by_both",
         "clear - seen AS horizon_only",
@@ -89,7 +101,9 @@ def visibility_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def horizon_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go outward from each viewer and list the faces that raise its horizon."""
-    return horizon_steps(stored_views(spark, data_dir)).selectExpr("viewer_id", "step_no", "box_id", FACE, *DISTANCE_AND_ANGLE)
+    return horizon_steps(stored_views(spark, data_dir)).selectExpr(
+        "viewer_id", "step_no", "box_id", FACE, *DISTANCE_AND_ANGLE
+    )
 
 
 def skyline_by_bearing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,5 +158,9 @@ def edit_visibility_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     seen = seen_faces(Views(states, eyes, ["viewer_id", "after"], ["scene_id", "after"]))
     balance = aggregate(seen, ["viewer_id", "box_id", "face_no"], "sum(IF(after, 1, -1)) AS gain").where("gain <> 0")
     return balance.join(edited, "box_id", "left").selectExpr(
-        "viewer_id", "box_id", FACE, "IF(gain > 0, 'gained', 'lost') AS change_type", "box_edited IS NOT NULL AS box_edited"
+        "viewer_id",
+        "box_id",
+        FACE,
+        "IF(gain > 0, 'gained', 'lost') AS change_type",
+        "box_edited IS NOT NULL AS box_edited",
     )

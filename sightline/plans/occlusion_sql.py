@@ -4,7 +4,8 @@ from sightline.plans.common_sql import judged, measured, statement
 
 HORIZON_OCCLUSION = statement(
     """SELECT viewer_id, box_id, face,
-        (SELECT max(g.angle) FROM viewed_faces g WHERE g.viewer_id = f.viewer_id AND g.box_id <> f.box_id AND g.d2 < f.d2)
+        (SELECT max(g.angle) FROM viewed_faces g
+        WHERE g.viewer_id = f.viewer_id AND g.box_id <> f.box_id AND g.d2 < f.d2)
         AS horizon_angle, horizon_hidden
     FROM viewer_verdicts f"""
 )
@@ -22,22 +23,28 @@ RULE_COMPARISON = statement(
 )
 
 VISIBILITY_ROLLUP = statement(
-    """SELECT coalesce(tidy_kind, 'ALL') AS kind, coalesce(side, 'ALL') AS face, count(DISTINCT scene_id) AS scene_count,
+    """SELECT coalesce(tidy_kind, 'ALL') AS kind, coalesce(side, 'ALL') AS face,
+        count(DISTINCT scene_id) AS scene_count,
         count(*) AS faces, count(*) FILTER (visible) AS visible_faces, visible_faces / faces AS visible_share
     FROM with_kind GROUP BY CUBE (tidy_kind, side) HAVING faces > 0""",
-    with_kind="""SELECT scene_id, face AS side, visible, coalesce(nullif(lower(trim(kind, ' ')), ''), 'unknown') AS tidy_kind
+    with_kind="""SELECT scene_id, face AS side, visible,
+        coalesce(nullif(lower(trim(kind, ' ')), ''), 'unknown') AS tidy_kind
         FROM standard_report LEFT JOIN scenes USING (scene_id)""",
 )
 
 HORIZON_PROFILE = statement(
-    """SELECT viewer_id, row_number() OVER (PARTITION BY viewer_id ORDER BY d2) AS step_no, box_id, face, distance_2d, angle
+    """SELECT viewer_id, row_number() OVER (PARTITION BY viewer_id ORDER BY d2) AS step_no, box_id, face, distance_2d,
+        angle
     FROM (SELECT * FROM viewed_faces WHERE d2 IS NOT NULL QUALIFY coalesce(slope > max(slope) OVER (
-        PARTITION BY viewer_id ORDER BY d2, slope DESC, box_id, face ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true))"""
+        PARTITION BY viewer_id ORDER BY d2, slope DESC, box_id, face
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true))"""
 )
 
 SKYLINE_BY_BEARING = statement(
-    """SELECT viewer_id, bearing, count(*) OVER (PARTITION BY viewer_id, bearing) AS faces, box_id, face, distance_2d, angle
-    FROM (SELECT *, (round(degrees(atan2(cy - y, cx - x)))::INTEGER + 360) % 360 AS bearing FROM viewed_faces WHERE d2 > 0)
+    """SELECT viewer_id, bearing, count(*) OVER (PARTITION BY viewer_id, bearing) AS faces, box_id, face, distance_2d,
+        angle
+    FROM (SELECT *, (round(degrees(atan2(cy - y, cx - x)))::INTEGER + 360) % 360 AS bearing FROM viewed_faces
+        WHERE d2 > 0)
     QUALIFY row_number() OVER (PARTITION BY viewer_id, bearing ORDER BY slope DESC, d2, box_id, face) = 1"""
 )
 
@@ -45,11 +52,14 @@ EYE_HEIGHT_SWEEP = statement(
     """SELECT e.viewer_id, e.lift, count(s.face) AS visible_faces, count(DISTINCT s.box_id) AS visible_boxes,
         count(s.face) - count(low.face) AS gained
     FROM lifted e LEFT JOIN lifted_sight s ON (s.viewer_id, s.lift) = (e.viewer_id, e.lift)
-    LEFT JOIN lifted_sight low ON low.lift = 0 AND low.viewer_id = s.viewer_id AND low.box_id = s.box_id AND low.face = s.face
+    LEFT JOIN lifted_sight low
+        ON low.lift = 0 AND low.viewer_id = s.viewer_id AND low.box_id = s.box_id AND low.face = s.face
     GROUP BY ALL""",
-    lifted="SELECT viewer_id, lift, scene_id, x, y, z + lift AS z FROM located_viewers, (VALUES (0), (2), (8), (32)) t(lift)",
+    lifted="""SELECT viewer_id, lift, scene_id, x, y, z + lift AS z
+        FROM located_viewers, (VALUES (0), (2), (8), (32)) t(lift)""",
     lifted_faces=measured("lifted JOIN all_faces USING (scene_id)"),
-    lifted_sight=f"SELECT * FROM ({judged('lifted_faces', 'lifted_faces', 'viewer_id, lift')}) WHERE visible AND d2 IS NOT NULL",
+    lifted_sight=f"""SELECT * FROM ({judged('lifted_faces', 'lifted_faces', 'viewer_id, lift')})
+        WHERE visible AND d2 IS NOT NULL""",
 )
 
 EDIT_VISIBILITY_CHANGES = statement(

@@ -42,7 +42,9 @@ def learn_seen_faces(
     usable = checkpoint(usable_checks(read_checks(spark, data_dir), boxes))
     is_early = f"unix_micros(checked_at) < {int(training_ends.timestamp() * 1_000_000)}"
     rows = features.check_features(usable, BoxIndex(solid_boxes(boxes))).selectExpr(
-        "*", "seen AS label", f"CASE WHEN seen IS NULL THEN 'unlabelled' WHEN {is_early} THEN 'train' ELSE 'test' END AS data_role"
+        "*",
+        "seen AS label",
+        f"CASE WHEN seen IS NULL THEN 'unlabelled' WHEN {is_early} THEN 'train' ELSE 'test' END AS data_role",
     )
     scored = _fit_and_score(checkpoint(rows), list(features.CHECK_FEATURES), "seen_probability", Output(spark, out_dir))
     return scored.selectExpr("check_id", "data_role", "seen_probability")
@@ -89,6 +91,8 @@ def cluster_viewpoints(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Reduce each scene's recorded eye positions to a few typical viewpoints, stored as ``viewers``."""
     points = checkpoint(located(read_points(spark, data_dir)).selectExpr("point_id", "scene_id", *AXES))
     centres = viewpoints.typical_viewpoints(points, count)
-    listed = centres.selectExpr("scene_id", "posexplode(centres)").selectExpr("scene_id", "col.*", "pos + 1 AS viewpoint_no")
+    listed = centres.selectExpr("scene_id", "posexplode(centres)").selectExpr(
+        "scene_id", "col.*", "pos + 1 AS viewpoint_no"
+    )
     Output(spark, out_dir).table("viewers").replace(assign_ids(listed, ["scene_id", "viewpoint_no"]))
     return viewpoints.with_nearest_viewpoint(points, centres).drop(*AXES)

@@ -8,20 +8,23 @@ _MARKER = f"'Viewer', viewer_x, viewer_y, viewer_z, {'NULL, ' * 9} 0.1::DOUBLE,
 FACE_MESHES = statement(f"SELECT file_id, line_no, {_MESH}, {MATERIAL} AS material FROM report_rows")
 
 VIEWER_MARKERS = statement(
-    """SELECT file_id, min(line_no) AS first_line_no, 'Viewer' AS object_name, viewer_x AS x, viewer_y AS y, viewer_z AS z,
+    """SELECT file_id, min(line_no) AS first_line_no, 'Viewer' AS object_name, viewer_x AS x, viewer_y AS y,
+        viewer_z AS z,
         0.1::DOUBLE AS radius, 'ViewerMaterial' AS material, count(*) AS line_count
     FROM report_rows WHERE viewer_x + viewer_y + viewer_z IS NOT NULL GROUP BY ALL"""
 )
 
 SCENE_MATERIALS = statement(
     f"""SELECT file_id, material, r::DOUBLE AS r, g::DOUBLE AS g, b::DOUBLE AS b, a::DOUBLE AS a, count(*) AS objects
-    FROM (SELECT file_id, {MATERIAL} AS material FROM report_rows UNION ALL SELECT DISTINCT file_id, 'ViewerMaterial' FROM report_rows)
+    FROM (SELECT file_id, {MATERIAL} AS material FROM report_rows UNION ALL SELECT DISTINCT file_id, 'ViewerMaterial'
+        FROM report_rows)
     JOIN (VALUES ('VisibleMaterial', 0, 1, 0, 1), ('NotVisibleMaterial', 1, 0, 0, 1), ('ViewerMaterial', 0, 0, 1, 1))
         t(material, r, g, b, a) USING (material) GROUP BY ALL"""
 )
 
 IMPORT_REPORT_SCENE = statement(
-    f"""SELECT file_id, line_no, 'mesh' AS object_type, {_MESH}, NULL::DOUBLE AS radius, {MATERIAL} AS material FROM report_rows
+    f"""SELECT file_id, line_no, 'mesh' AS object_type, {_MESH}, NULL::DOUBLE AS radius, {MATERIAL} AS material
+        FROM report_rows
     UNION ALL SELECT file_id, line_no, 'marker', {_MARKER} FROM report_rows
     QUALIFY line_no = min(line_no) OVER (PARTITION BY file_id)"""
 )

@@ -6,7 +6,9 @@ VISIBILITY_FROM_VIEWERS = statement(f"SELECT viewer_id, {REPORT} FROM standard_r
 
 VISIBILITY_AT = statement(f"SELECT {REPORT} FROM fixed_verdicts")
 
-VISIBILITY_LOS_ONLY = statement(f"SELECT {REPORT} FROM (SELECT * REPLACE (NOT los_hidden AS visible) FROM fixed_verdicts)")
+VISIBILITY_LOS_ONLY = statement(
+    f"SELECT {REPORT} FROM (SELECT * REPLACE (NOT los_hidden AS visible) FROM fixed_verdicts)"
+)
 
 FLATTEN_REPORT = statement(f"SELECT scene_id, {REPORT} FROM fixed_verdicts")
 
@@ -14,7 +16,10 @@ ORDER_REPORT = statement(f"SELECT {REPORT} FROM fixed_verdicts ORDER BY box_id,
 
 REBUILD_AND_REPORT = statement(
     f"SELECT scene_id AS upload_id, {REPORT} FROM ({judged('uploaded_faces', 'uploaded_faces', 'scene_id')})",
-    numbered=f"""SELECT upload_id AS scene_id, row_number() OVER (PARTITION BY upload_id ORDER BY row_no) AS box_id, {BOX}
+    numbered=f"""SELECT upload_id AS scene_id, row_number() OVER (PARTITION BY upload_id ORDER BY row_no) AS box_id,
+        {BOX}
         FROM accepted_uploads""",
-    uploaded_faces=measured(f"(SELECT *, 3::DOUBLE AS x, 3::DOUBLE AS y, 5::DOUBLE AS z FROM ({faces_of('numbered')}))"),
+    uploaded_faces=measured(
+        f"(SELECT *, 3::DOUBLE AS x, 3::DOUBLE AS y, 5::DOUBLE AS z FROM ({faces_of('numbered')}))"
+    ),
 )

@@ -31,7 +31,11 @@ def sight_line_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
 def answer_sight_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every usable check under both rules, and compare with what the person saw."""
     return checks.answer(*_usable_and_index(spark, data_dir, read_boxes(spark, data_dir))).selectExpr(
-        *_CHECK, "horizon_hidden", "los_hidden", "NOT (horizon_hidden OR los_hidden) AS visible", "visible = seen AS agrees"
+        *_CHECK,
+        "horizon_hidden",
+        "los_hidden",
+        "NOT (horizon_hidden OR los_hidden) AS visible",
+        "visible = seen AS agrees",
     )
 
 

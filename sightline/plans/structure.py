@@ -27,7 +27,10 @@ def scene_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         *(f"{name[2:]}(IF(class = 'solid', {name}, NULL)) AS {name}" for name in BOX_COORDINATES),
     )
     viewers = aggregate(
-        read_viewers(spark, data_dir), ["scene_id"], "count(*) AS viewer_count", f"count_if(NOT {filled(*AXES)}) AS bad_viewers"
+        read_viewers(spark, data_dir),
+        ["scene_id"],
+        "count(*) AS viewer_count",
+        f"count_if(NOT {filled(*AXES)}) AS bad_viewers",
     )
     scenes = read_table(spark, data_dir, "scenes").selectExpr("scene_id", "scene_name", "true AS listed")
     counts = ["box_count", *classes, "viewer_count", "bad_viewers"]

@@ -52,5 +52,6 @@ HEIGHT_GRID = statement(
         first(box_id ORDER BY z_max DESC, box_id) AS top_box_id
     FROM near_cells WHERE 4 * cell_x < x_max AND 4 * cell_y < y_max GROUP BY ALL""",
     near_cells="""SELECT *, unnest(generate_series(floor(y_min / 4)::BIGINT, floor(y_max / 4)::BIGINT)) AS cell_y
-        FROM (SELECT *, unnest(generate_series(floor(x_min / 4)::BIGINT, floor(x_max / 4)::BIGINT)) AS cell_x FROM solid_boxes)""",
+        FROM (SELECT *, unnest(generate_series(floor(x_min / 4)::BIGINT, floor(x_max / 4)::BIGINT)) AS cell_x
+        FROM solid_boxes)""",
 )

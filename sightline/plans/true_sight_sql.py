@@ -17,16 +17,20 @@ _PAIRS = f"""SELECT p.scene_id, p.viewer_id AS viewer_a, q.viewer_id AS viewer_b
 VIEWER_INTERVISIBILITY = statement(f"SELECT *, blockers = 0 AS in_sight FROM ({_PAIRS}) WHERE viewer_a < viewer_b")
 
 VIEWER_RELAY_HOPS = statement(
-    "SELECT * FROM routes QUALIFY row_number() OVER (PARTITION BY viewer_id ORDER BY network_id, hops, next_viewer_id) = 1",
-    links=f"SELECT *, count(DISTINCT viewer_a) OVER (PARTITION BY scene_id) AS longest FROM ({_PAIRS}) WHERE blockers = 0",
-    routes="""SELECT scene_id, viewer_id, viewer_id AS network_id, 0 AS hops, NULL::BIGINT AS next_viewer_id FROM located_viewers
+    """SELECT * FROM routes QUALIFY row_number() OVER (PARTITION BY viewer_id ORDER BY network_id, hops,
+        next_viewer_id) = 1""",
+    links=f"""SELECT *, count(DISTINCT viewer_a) OVER (PARTITION BY scene_id) AS longest FROM ({_PAIRS})
+        WHERE blockers = 0""",
+    routes="""SELECT scene_id, viewer_id, viewer_id AS network_id, 0 AS hops, NULL::BIGINT AS next_viewer_id
+        FROM located_viewers
         UNION SELECT r.scene_id, viewer_b, network_id, hops + 1, viewer_a
         FROM routes r JOIN links ON viewer_a = viewer_id WHERE hops < longest""",
 )
 
 GROUND_VIEWSHED = statement(
     f"""SELECT scene_id, cell_x, cell_y, spot_z, count(*) AS in_range, count(*) FILTER (NOT blocked) AS seen_by FROM (
-        SELECT *, EXISTS (SELECT 1 FROM solid_boxes b WHERE b.scene_id = s.scene_id AND {enters("s.{}", "s.spot_{}")}) AS blocked
+        SELECT *, EXISTS (SELECT 1 FROM solid_boxes b
+        WHERE b.scene_id = s.scene_id AND {enters("s.{}", "s.spot_{}")}) AS blocked
         FROM spots s) GROUP BY ALL""",
     cells="""SELECT v.*, floor(x / 4)::BIGINT + i AS cell_x, floor(y / 4)::BIGINT + j AS cell_y,
         4 * cell_x + 2 AS spot_x, 4 * cell_y + 2 AS spot_y

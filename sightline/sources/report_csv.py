@@ -45,6 +45,7 @@ def body_lines(lines: DataFrame) -> DataFrame:
 def parse_lines(body: DataFrame, headers: DataFrame) -> DataFrame:
     """Each line with its report columns, and the ``reason`` for rejecting it or null."""
     field = {name: f"get(fields, at_{name})" for name in REPORT_COLUMNS}
+    numbers = ", ".join(_NUMBERS)
     reason = first_that_applies(
         {
             "no_header": "header_ok IS NULL",
@@ -54,10 +55,11 @@ def parse_lines(body: DataFrame, headers: DataFrame) -> DataFrame:
             "missing_field": "size(fields) <= last_place",
             "bad_box_id": f"NOT {field['box_id']} RLIKE r'{_BOX_ID_PATTERN}'",
             "bad_number": f"NOT {are_decimals(*(field[name] for name in _NUMBERS))}",
-            "number_too_large": is_bad_number(f"greatest(greatest({', '.join(_NUMBERS)}), -least({', '.join(_NUMBERS)}))"),
+            "number_too_large": is_bad_number(f"greatest(greatest({numbers}), -least({numbers}))"),
         }
     )
-    parsed = split_code(attach(body, headers, ["file_id"], "left").na.fill(0, _PLACES)).selectExpr(
+    with_places = attach(body, headers, ["file_id"], "left").na.fill(0, _PLACES)
+    parsed = split_code(with_places).selectExpr(
         "*",
         f"{split_fields('line_text')} AS fields",
         f"try_cast({field['box_id']} AS BIGINT) AS box_id",
@@ -66,7 +68,9 @@ def parse_lines(body: DataFrame, headers: DataFrame) -> DataFrame:
         f"{field['visible']} RLIKE r'{_VISIBLE_PATTERN}' AS visible",
         f"{reason} AS reason",
     )
-    return parsed.selectExpr("file_id", "line_no", *REPORT_COLUMNS, "reason", "IF(reason IS NULL, NULL, line_text) AS line_text")
+    return parsed.selectExpr(
+        "file_id", "line_no", *REPORT_COLUMNS, "reason", "IF(reason IS NULL, NULL, line_text) AS line_text"
+    )
 
 
 def parse_reports(lines: DataFrame) -> DataFrame:

@@ -16,7 +16,9 @@ class Uploads:
     """
 
     def __init__(self, raw: DataFrame):
-        parsed = raw.distinct().selectExpr("*", *(f"{parse_decimal(name)} AS parsed_{name}" for name in BOX_COORDINATES))
+        parsed = raw.distinct().selectExpr(
+            "*", *(f"{parse_decimal(name)} AS parsed_{name}" for name in BOX_COORDINATES)
+        )
         bad_column = first_that_applies({name: is_bad_number(f"parsed_{name}") for name in BOX_COORDINATES})
         self.rows = checkpoint(
             parsed.selectExpr(

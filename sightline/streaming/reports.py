@@ -54,7 +54,8 @@ def start_report_refresh(
 def current_verdicts(out: Output) -> DataFrame:
     """What ``start_report_refresh`` has stored so far, one row per viewer and face."""
     judged = out.keyed("verdicts", "scene_id").current().where("box_id IS NOT NULL")
-    return flatten_report(judged, "scene_id", "viewer_id").selectExpr("scene_id", "viewer_id", "box_id", "face", "visible")
+    report = flatten_report(judged, "scene_id", "viewer_id")
+    return report.selectExpr("scene_id", "viewer_id", "box_id", "face", "visible")
 
 
 def stream_report_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -20,7 +20,9 @@ from sightline.streaming import runner
 _BOX_HOUR = ["box_id", "hour_start"]
 
 
-def start_track_visibility(points: DataFrame, boxes: DataFrame, out: Output, every: str | None = None) -> StreamingQuery:
+def start_track_visibility(
+    points: DataFrame, boxes: DataFrame, out: Output, every: str | None = None
+) -> StreamingQuery:
     """Append what each arriving point sees to ``point_visibility``, or the point to ``dropped_points``."""
     index = BoxIndex(boxes)
 
@@ -43,7 +45,8 @@ def start_track_visibility(points: DataFrame, boxes: DataFrame, out: Output, eve
 def stream_track_visibility(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replay the track points as a stream, counting the faces and boxes that each sees close by."""
     out = Output(spark, out_dir)
-    start_track_visibility(runner.replay(data_dir, "track_points", out), read_boxes(spark, data_dir), out).awaitTermination()
+    points = runner.replay(data_dir, "track_points", out)
+    start_track_visibility(points, read_boxes(spark, data_dir), out).awaitTermination()
     return out.table("point_visibility").all()
 
 
@@ -51,7 +54,9 @@ def start_current_view(points: DataFrame, boxes: DataFrame, out: Output, every:
     """Keep the faces around each track's latest point in ``current_view``. State is one point per track."""
     index = BoxIndex(boxes)
     latest = aggregate(
-        timed_points(tidy_points(points)), ["track_id"], "max(struct(recorded_at, point_id, scene_id, x, y, z)) AS latest"
+        timed_points(tidy_points(points)),
+        ["track_id"],
+        "max(struct(recorded_at, point_id, scene_id, x, y, z)) AS latest",
     )
 
     def handle(batch: DataFrame, part: int) -> None:
@@ -73,11 +78,14 @@ def current_view(out: Output) -> DataFrame:
 def stream_current_view(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replay the track points as a stream, keeping each moving viewer's latest view for a live display."""
     out = Output(spark, out_dir)
-    start_current_view(runner.replay(data_dir, "track_points", out), read_boxes(spark, data_dir), out).awaitTermination()
+    points = runner.replay(data_dir, "track_points", out)
+    start_current_view(points, read_boxes(spark, data_dir), out).awaitTermination()
     return current_view(out)
 
 
-def start_box_views_hourly(points: DataFrame, boxes: DataFrame, out: Output, every: str | None = None) -> StreamingQuery:
+def start_box_views_hourly(
+    points: DataFrame, boxes: DataFrame, out: Output, every: str | None = None
+) -> StreamingQuery:
     """Keep ``hourly_views`` of each box current.
 
     Distinct tracks cannot be added up, so each batch appends its counts per track to ``track_views``,
@@ -89,7 +97,8 @@ def start_box_views_hourly(points: DataFrame, boxes: DataFrame, out: Output, eve
     def handle(batch: DataFrame, part: int) -> None:
         sightings = Surroundings(batch, index).sightings().selectExpr("*", f"{utc_hour('recorded_at')} AS hour_start")
         track_views.append(aggregate(sightings, [*_BOX_HOUR, "track_id"], "count(*) AS points"), part)
-        touched = track_views.all().join(track_views.read([part]).selectExpr(*_BOX_HOUR).distinct(), _BOX_HOUR, "left_semi")
+        changed = track_views.read([part]).selectExpr(*_BOX_HOUR).distinct()
+        touched = track_views.all().join(changed, _BOX_HOUR, "left_semi")
         totals = aggregate(touched, _BOX_HOUR, "sum(points) AS point_count", "count(DISTINCT track_id) AS track_count")
         out.keyed("hourly_views", *_BOX_HOUR).upsert(totals, part)
 
@@ -104,5 +113,6 @@ def hourly_views(out: Output) -> DataFrame:
 def stream_box_views_hourly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replay the track points as a stream, counting hour by hour the points and tracks that saw each box."""
     out = Output(spark, out_dir)
-    start_box_views_hourly(runner.replay(data_dir, "track_points", out), read_boxes(spark, data_dir), out).awaitTermination()
+    points = runner.replay(data_dir, "track_points", out)
+    start_box_views_hourly(points, read_boxes(spark, data_dir), out).awaitTermination()
     return hourly_views(out)

@@ -9,7 +9,8 @@ STREAM_TRACK_VISIBILITY = statement(
 )
 
 STREAM_CURRENT_VIEW = statement(
-    "SELECT track_id, point_id, recorded_at, box_id, face, NOT los_hidden AS visible FROM close_verdicts WHERE micros_after IS NULL"
+    """SELECT track_id, point_id, recorded_at, box_id, face, NOT los_hidden AS visible FROM close_verdicts
+        WHERE micros_after IS NULL"""
 )
 
 STREAM_BOX_VIEWS_HOURLY = statement(

@@ -1,6 +1,9 @@
 """Sessions and input folders shared by the tests."""
 
+import inspect
 import os
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -22,7 +25,11 @@ TINY_LIMITS = {
 @pytest.fixture(scope="session")
 def spark():
     builder = session_builder("sightline tests").master("local[*]")
-    settings = {"spark.sql.shuffle.partitions": "3", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
+    settings = {
+        "spark.sql.shuffle.partitions": "3",
+        "spark.driver.memory": "6g",
+        "spark.ui.showConsoleProgress": "false",
+    }
     session = builder.config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     return session
@@ -56,3 +63,20 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def out_dir(tmp_path) -> str:
     return str(tmp_path / "out")
+
+
+@pytest.fixture(scope="module")
+def side_by_side(request):
+    """Start a function for the parameters of every selected test that uses a fixture, several at once.
+
+    Alone, a small job spends most of its time planning on one core. Each test waits for its own future.
+    """
+    pool = ThreadPoolExecutor(5)
+
+    def start(fixture: str, run: Callable) -> dict[tuple, Future]:
+        tests = [test for test in request.session.items if fixture in test.fixturenames]
+        cases = [tuple(test.callspec.params[name] for name in inspect.signature(run).parameters) for test in tests]
+        return {case: pool.submit(run, *case) for case in cases}
+
+    yield start
+    pool.shutdown(cancel_futures=True)

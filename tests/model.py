@@ -8,32 +8,39 @@ from sightline.functions.faces import FACE_NAMES
 from tests.tables import corners_of
 
 
-def _segment_meets(end: list, lows: list, highs: list) -> bool:
-    first, last = Fraction(0), Fraction(1)
-    for step, low, high in zip(end, lows, highs):
-        if step:
-            enters, leaves = sorted((low / step, high / step))
-            first, last = max(first, enters), min(last, leaves)
-        elif not low <= 0 <= high:
-            return False
-    return first <= last
+class ExactFace:
+    """A face as an eye measures it."""
+
+    def __init__(self, box_id: int, box: tuple, name: str, eye: tuple):
+        self.box_id, self.name = box_id, name
+        corners = corners_of(box, name)
+        self.offsets = [[Fraction(v) - Fraction(eye[axis]) for v in corners[axis::3]] for axis in range(3)]
+        dx, dy, dz = self.centre = [sum(values) / 4 for values in self.offsets]
+        self.distance_sq = dx * dx + dy * dy
+        self.sine_sq = dz * abs(dz) / (self.distance_sq + dz * dz) if dz else 0
+
+    def overtops(self, target: "ExactFace") -> bool:
+        return self.box_id != target.box_id and self.distance_sq < target.distance_sq and self.sine_sq > target.sine_sq
+
+    def hides(self, target: "ExactFace") -> bool:
+        return self.distance_sq <= target.distance_sq and self.sine_sq > target.sine_sq and self.is_before(target)
+
+    def is_before(self, target: "ExactFace") -> bool:
+        first, last = Fraction(0), Fraction(1)
+        for step, values in zip(target.centre[:2], self.offsets):
+            if step:
+                first, last = max(first, min(v / step for v in values)), min(last, max(v / step for v in values))
+            elif not min(values) <= 0 <= max(values):
+                return False
+        return first <= last
 
 
 def hidden_flags(boxes: dict[int, tuple], eye: tuple) -> dict[tuple[int, str], tuple[bool, bool]]:
     """For each box and face, whether the horizon rule and the line-of-sight rule hide it."""
-    faces = []
-    for box_id, box in boxes.items():
-        for face in FACE_NAMES:
-            values = [[Fraction(v) - Fraction(eye[axis]) for v in corners_of(box, face)[axis::3]] for axis in range(3)]
-            dx, dy, dz = (sum(axis) / 4 for axis in values)
-            sine_sq = dz * abs(dz) / (dx * dx + dy * dy + dz * dz) if dz else 0
-            faces.append((box_id, face, [dx, dy], dx * dx + dy * dy, sine_sq, list(map(min, values)), list(map(max, values))))
+    faces = [ExactFace(box_id, box, name, eye) for box_id, box in boxes.items() for name in FACE_NAMES]
     return {
-        (box_id, face): (
-            any(other != box_id and d < distance and s > sine for other, _, _, d, s, _, _ in faces),
-            any(d <= distance and s > sine and _segment_meets(end, lows, highs) for _, _, _, d, s, lows, highs in faces),
-        )
-        for box_id, face, end, distance, sine, _, _ in faces
+        (face.box_id, face.name): (any(g.overtops(face) for g in faces), any(g.hides(face) for g in faces))
+        for face in faces
     }
 
 

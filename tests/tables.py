@@ -52,25 +52,46 @@ def corners_of(box: tuple, face: str) -> list:
     return [box[axis + 3 * int(digit)] for corner in FACE_CORNERS[face] for axis, digit in enumerate(corner)]
 
 
+_SPECIAL_BOXES = {
+    "a pile": [(1, 4, 4, 0, 6, 5, 6)] * 12,
+    "a pile without tops": [(1, -3, 1, 0, -2, 2, None)] * 5,
+    "a stack": [(1, -6, -6, level, -4, -4, level + 1) for level in range(6)],
+    "a slab": [(1, -20, -20, -1, 20, 20, 0)],
+    "a long wall": [(1, -30, 9, 0, 30, 9.25, 2)],
+    "a stray": [(1, 900, -700, 0, 902, -699, 80)],
+    "a point at the default eye": [(2, 3, 3, 5, 3, 3, 5)],
+    "no coordinates": [(2, *[None] * 6)],
+    "twins but for the sign of zero": [(3, -0.0, 0, 0, 1, 1, 1), (3, *UNIT_BOX)],
+}
+_CANOPY = (400, 1, 2, 2, 7, 4, 4, 8)
+_SPECIAL_EYES = {
+    "inside, under and over the pile": [(5, 4.5, 3), (5, 4.5, -3), (5, 4.5, 20)],
+    "on a corner": [(4, 4, 6)],
+    "far away": [(-400, 0, 25)],
+    "at one place": [(0, 0, 1.5)] * 2,
+    "nowhere": [(1, None, 2), (1, math.nan, 2)],
+}
+
+
 class AwkwardTables:
     """Seeded tables on a coarse grid, where ties, contacts and every kind of dirt are common.
 
-    Scene 1 is large and has a pile, a stack, a slab and strays. Scene 8 has no viewers, scene 9 no boxes.
+    Scene 1 is the large one. The edits empty scene 7. Scene 8 has no viewers, and scene 9 no boxes.
     """
 
     def __init__(self, seed: int):
-        self.random = random.Random(seed)
+        self.dice = random.Random(seed)
         self.boxes = self._boxes()
 
     def write(self, folder: Path) -> str:
         """Write the tables and return their folder."""
-        kinds = ["town", " Town ", "YARD", "", None, "yard", "interior", "terrain"]
+        kinds = {1: "town", 2: " Town ", 3: "YARD", 4: "", 5: None, 6: "yard", 9: "interior", 10: "terrain"}
         return write_tables(
             folder,
-            scenes=[(scene, self.random.choice(["Ørsted", None]), kind) for scene, kind in zip((1, 2, 3, 4, 5, 6, 9, 10), kinds)],
+            scenes=[(scene, self.dice.choice(["Østerby", None]), kind) for scene, kind in kinds.items()],
             boxes=self.boxes,
             viewers=self._viewers(),
-            view_runs=self._resend(self._runs()),
+            view_runs=self._resend([self._run(no) for no in range(1, 41)]),
             box_uploads=self._resend(self._uploads()),
             box_edits=self._resend(self._edits()),
             track_points=self._resend(self._points()),
@@ -80,119 +101,123 @@ class AwkwardTables:
         )
 
     def _sometimes(self, value, others, chance: float = 0.03):
-        return self.random.choice(others) if self.random.random() < chance else value
+        return self.dice.choice(others) if self.dice.random() < chance else value
 
     def _resend(self, rows: list) -> list:
-        rows = rows + self.random.choices(rows, k=len(rows) // 8)
-        return self.random.sample(rows, len(rows))
+        rows = rows + self.dice.choices(rows, k=len(rows) // 8)
+        return self.dice.sample(rows, len(rows))
+
+    def _with_ids(self, rows: list) -> list:
+        return [(row_id, *row) for row_id, row in zip(self.dice.sample(range(1, 400), len(rows)), rows)]
 
     def _box(self, radius: int = 4) -> tuple:
-        low = (self.random.randint(-radius, radius), self.random.randint(-radius, radius), self.random.choice((0, 0, 0, 1, 2, -1)))
-        sides = (self._sometimes(self.random.randint(1, top), (0, -1, -2)) for top in (3, 3, 4))
+        low = [self.dice.randint(-radius, radius) for _ in "xy"] + [self.dice.choice((0, 0, 0, 1, 2, -1))]
+        sides = [self._sometimes(self.dice.randint(1, top), (0, -1, -2)) for top in (3, 3, 4)]
         return (*low, *(start + side for start, side in zip(low, sides)))
 
-    def _dirty(self, values: tuple, chance: float = 0.015) -> tuple:
-        return tuple(self._sometimes(value, _NOT_FINITE, chance) for value in values)
+    def _dirty(self, values: tuple) -> tuple:
+        return tuple(self._sometimes(value, _NOT_FINITE, 0.015) for value in values)
 
     def _eye(self, radius: int = 6) -> tuple:
-        x, y = (self.random.randint(-2 * radius, 2 * radius) / 2 for _ in "xy")
-        return x, y, self.random.choice((-2, 0, 0.5, 1, 2, 3, 5, 9, 30))
+        x, y = (self.dice.randint(-2 * radius, 2 * radius) / 2 for _ in "xy")
+        return x, y, self.dice.choice((-2, 0, 0.5, 1, 2, 3, 5, 9, 30))
 
-    def _as_text(self, value: float, chance: float = 0.03) -> str | None:
-        return self._sometimes(self.random.choice(("{:g}", "{:.1f}", "{:E}")).format(value), _ODD_NUMBERS + _JUNK_NUMBERS, chance)
+    def _as_text(self, values: tuple, chance: float) -> list:
+        texts = [self.dice.choice(("{:g}", "{:.1f}", "{:E}")).format(value) for value in values]
+        return [self._sometimes(text, _ODD_NUMBERS + _JUNK_NUMBERS, chance) for text in texts]
 
     def _boxes(self) -> list:
-        placed = [(1, self._dirty(self._box(18))) for _ in range(110)]
-        placed += [(1, (4, 4, 0, 6, 5, 6))] * 12 + [(1, (-3, 1, 0, -2, 2, None))] * 5
-        placed += [(1, (-6, -6, level, -4, -4, level + 1)) for level in range(6)]
-        placed += [(1, box) for box in ((-20, -20, -1, 20, 20, 0), (-30, 9, 0, 30, 9.25, 2), (900, -700, 0, 902, -699, 80))]
-        placed += [(1, (2, 2, 7, 4, 4, 8)), (2, (3, 3, 5, 3, 3, 5)), (2, (None,) * 6), (3, (-0.0, 0, 0, 1, 1, 1)), (3, UNIT_BOX)]
-        placed += [(scene, self._dirty(self._box())) for scene in range(2, 9) for _ in range(self.random.randint(1, 16))]
-        return [(box_id, scene, *box) for box_id, (scene, box) in zip(self.random.sample(range(1, 400), len(placed)), placed)]
+        boxes = [box for special in _SPECIAL_BOXES.values() for box in special]
+        boxes += [(1, *self._dirty(self._box(18))) for _ in range(110)]
+        boxes += [(scene, *self._dirty(self._box())) for scene in range(2, 9) for _ in range(self.dice.randint(1, 16))]
+        return [*self._with_ids(boxes), _CANOPY]
 
     def _viewers(self) -> list:
-        special = [(5, 4.5, 3), (5, 4.5, -3), (5, 4.5, 20), (4, 4, 6), (-400, 0, 25), (0, 0, 1.5), (0, 0, 1.5), (1, None, 2), (1, math.nan, 2)]
-        placed = [(1, eye) for eye in special] + [(1, self._eye(18)) for _ in range(3)]
-        placed += [(scene, self._dirty(self._eye())) for scene in (2, 3, 4, 5, 6, 7, 9) for _ in range(self.random.randint(1, 7))]
-        return [(no, scene, *eye) for no, (scene, eye) in zip(self.random.sample(range(1, 100), len(placed)), placed)]
-
-    def _runs(self) -> list:
-        rule_sets = ("both", "los", "los", None, "LOS", "")
-        return [
-            (no, self.random.randint(1, 10), self.random.choice(rule_sets), *(self._as_text(v, 0.2) for v in self._eye()), at(no))
-            for no in range(1, 41)
-        ]
+        viewers = [(1, *eye) for special in _SPECIAL_EYES.values() for eye in special]
+        viewers += [(1, *self._eye(18)) for _ in range(3)]
+        for scene in (2, 3, 4, 5, 6, 7, 9):
+            viewers += [(scene, *self._dirty(self._eye())) for _ in range(self.dice.randint(1, 7))]
+        return self._with_ids(viewers)
+
+    def _run(self, no: int) -> tuple:
+        rule_set = self.dice.choice(("both", "los", "los", None, "LOS", ""))
+        return no, self.dice.randint(1, 10), rule_set, *self._as_text(self._eye(), 0.2), at(no)
 
     def _uploads(self) -> list:
-        return [
-            (upload, row_no, self._sometimes(scene, (4, 11)), *map(self._as_text, self._box()), at(upload // 2))
-            for upload, scene, rows in ((1, 1, 60), (2, 2, 8), (3, 2, 9), (4, 3, 1), (5, 12, 7))
-            for row_no in range(1, rows + 1)
-        ] + [(6, 1, 5, "junk", *"00111", at(9))]
+        rows = [
+            (upload, row_no, self._sometimes(scene, (4, 11)), *self._as_text(self._box(), 0.03), at(upload // 2))
+            for upload, scene, length in ((1, 1, 60), (2, 2, 8), (3, 2, 9), (4, 3, 1), (5, 12, 7))
+            for row_no in range(1, length + 1)
+        ]
+        wholly_rejected = [(6, 1, 5, "junk", *"00111", at(9))]
+        pile = [(7, row_no, 6, *"000111", at(9)) for row_no in range(1, 7)]
+        return rows + wholly_rejected + pile
+
+    def _edit(self, no: int, box_id: int, scene: int) -> tuple:
+        op = self._sometimes(self.dice.choice(("insert", "update", "delete")), ("UPDATE", "move", None), 0.1)
+        box = [None] * 6 if op == "delete" else self._dirty(self._box())
+        edited_at = self._sometimes(at(self.dice.randint(0, 5)), [None])
+        return no, self._sometimes(box_id, [None]), self._sometimes(scene, (2, 9), 0.15), op, *box, edited_at, at(no)
 
     def _edits(self) -> list:
-        targets = [box[:2] for box in self.random.sample(self.boxes, 25)] + [(500 + no, no) for no in range(1, 10)]
-        edits = []
-        for no in range(1, 90):
-            box_id, scene = self.random.choice(targets)
-            op = self._sometimes(self.random.choice(("insert", "update", "delete")), ("UPDATE", "move", None), 0.1)
-            box = (None,) * 6 if op == "delete" else self._dirty(self._box())
-            edited_at = self._sometimes(at(self.random.randint(0, 5)), (None,))
-            edits.append((no, self._sometimes(box_id, (None,)), self._sometimes(scene, (2, 9), 0.15), op, *box, edited_at, at(no)))
-        emptied = [box for box in self.boxes if box[1] == 7] + [(507, 7)]
-        return edits + [(100 + no, *box[:2], "delete", *(None,) * 6, at(9), at(9)) for no, box in enumerate(emptied)]
+        targets = [box[:2] for box in self.dice.sample(self.boxes, 25)] + [(500 + no, no) for no in range(1, 10)]
+        emptied = [box_id for box_id, scene, *_ in [*self.boxes, *targets] if scene == 7]
+        deletes = [(100 + no, box_id, 7, "delete", *[None] * 6, at(9), at(9)) for no, box_id in enumerate(emptied)]
+        return [self._edit(no, *self.dice.choice(targets)) for no in range(1, 90)] + deletes
 
     def _points(self) -> list:
         points = []
         for track, length in enumerate((70, 1, 9, 12, 15, 6, 10, 8, 3), start=1):
             (x, y, z), clock = self._eye(), 0
             for _ in range(length):
-                x, y = x + self.random.choice((-1, 0, 0.5, 1)), y + self.random.choice((-1, 0, 1))
-                clock += self.random.choice((0, 1.25, 5, 5, 20, 20, 60, 60.000001, 900))
-                eye = self._dirty((self._sometimes(x, (700, -90)), y, z))
-                points.append((track, self._sometimes(track, (1, 2)), *eye, self._sometimes(at(clock), (None,)), at(clock)))
-        return [(no, *point) for no, point in zip(self.random.sample(range(1, 300), len(points)), points)]
+                x, y = x + self.dice.choice((-1, 0, 0.5, 1)), y + self.dice.choice((-1, 0, 1))
+                clock += self.dice.choice((0, 1.25, 5, 5, 20, 20, 60, 60.000001, 900))
+                scene, eye = self._sometimes(track, (1, 2)), self._dirty((self._sometimes(x, (700, -90)), y, z))
+                points.append((track, scene, *eye, self._sometimes(at(clock), [None]), at(clock)))
+        return self._with_ids(points)
+
+    def _check(self, no: int) -> tuple:
+        box_id = self._sometimes(self.dice.choice(self.boxes)[0], (None, 999))
+        face = self._sometimes(self.dice.choice(FACE_NAMES), ("Top", " left", None))
+        eye = self._dirty(self._eye(self._sometimes(8, [300], 0.1)))
+        return no, box_id, face, *eye, at(30 * no), self.dice.choice((True, False, None))
 
     def _checks(self) -> list:
-        return [
-            (
-                no,
-                self._sometimes(self.random.choice(self.boxes)[0], (None, 999)),
-                self._sometimes(self.random.choice(FACE_NAMES), ("Top", " left", None)),
-                *self._dirty(self._eye(self._sometimes(8, (300,), 0.1))),
-                at(30 * no),
-                self.random.choice((True, False, None)),
-            )
-            for no in range(1, 260)
-        ] + [
-            (1000 + 10 * box[0] + no, box[0], face, 3, 3, z, START, True)
-            for box in self.boxes
-            if box[2:] == (2, 2, 7, 4, 4, 8)
+        straight_up_or_down = [
+            (1000 + no, _CANOPY[0], face, 3, 3, z, START, True)
             for no, (face, z) in enumerate((("bottom", 1), ("bottom", 7.5), ("top", 1), ("bottom", 9)))
         ]
+        return [self._check(no) for no in range(1, 260)] + straight_up_or_down
+
+    def _report_row(self, box_id: int, box: tuple, face: str, eye: tuple) -> dict:
+        fields = [
+            self._sometimes(str(box_id), ("-1", " 2", "9" * 19, "007")),
+            self._sometimes(face, ("Top", "", ' a "b", c ')),
+            *self._as_text((*corners_of(box, face), *eye), 0.004),
+            self.dice.choice(("true", "TRUE", "false", "t", " true", "")),
+        ]
+        return dict(zip(REPORT_COLUMNS, fields))
 
     def _report(self, file_id: int) -> list:
-        columns = list(REPORT_COLUMNS)
+        """Every third file is reordered and has more columns, every fourth is quoted, and file 7 lacks one."""
+        columns, extra = [name for name in REPORT_COLUMNS if (file_id, name) != (7, "viewer_z")], {}
         if file_id % 3 == 0:
-            columns = ["x1", "note", *self.random.sample(columns, len(columns))]
-        if file_id == 7:
-            columns.remove("viewer_z")
+            columns, extra = self.dice.sample(columns, len(columns)), {"x1": "shadowed", "note": 'said "hi", twice'}
 
         def as_line(fields: list) -> str:
-            texts = ["" if field is None else str(field) for field in fields]
-            return ",".join('"' + t.replace('"', '""') + '"' if file_id % 4 == 0 or set(t) & set('",') else t for t in texts)
+            return ",".join(_csv_field(field or "", always_quoted=file_id % 4 == 0) for field in fields)
 
-        lines, eyes = [as_line(columns)], [self._eye(), self._eye()]
-        for box_id in range(1, 30 if file_id == 1 else self.random.randint(3, 6)):
+        lines, eyes = [as_line([*extra, *columns])], [self._eye(), self._eye()]
+        for box_id in range(1, 30 if file_id == 1 else self.dice.randint(3, 6)):
             box = UNIT_BOX if box_id > 24 else self._box()
             for face in FACE_NAMES:
-                numbers = [self._as_text(v, 0.004) for v in (*corners_of(box, face), *self._sometimes(eyes[0], eyes, 0.2))]
-                name = self._sometimes(face, ("Top", "", ' a "b", c '))
-                flag = self.random.choice(("true", "TRUE", "false", "t", " true", ""))
-                row = dict(zip(REPORT_COLUMNS, [self._sometimes(box_id, ("-1", " 2", "9" * 19, "007")), name, *numbers, flag]))
-                fields = [row.get(column, 'said "hi", twice') for column in columns]
-                line = as_line(["shadowed", *fields[1:]] if file_id % 3 == 0 else fields)
-                broken = (None, "", line[: len(line) // 2], line + ',"', line + ',a"b', line + ",more", lines[0], "(9 rows)")
-                lines += [self._sometimes(line, broken, 0.05)] * self._sometimes(1, (2,), 0.1)
-        numbered = [(file_id, line_no, line) for line_no, line in enumerate(lines, start=1)]
-        return {10: numbered[1:], 11: numbered[:1], 14: [(file_id, 1, None), *numbered[1:]]}.get(file_id, numbered)
+                row = self._report_row(box_id, box, face, self._sometimes(eyes[0], eyes, 0.2))
+                line = as_line([*extra.values(), *(row[column] for column in columns)])
+                broken = (None, "", line[:30], line + ',"', line + ',a"b', line + ",more", lines[0], "(9 rows)")
+                lines += [self._sometimes(line, broken, 0.05)] * self._sometimes(1, (2, 4), 0.1)
+        header, *body = [(file_id, line_no, line) for line_no, line in enumerate(lines, start=1)]
+        return {10: body, 11: [header], 14: [(file_id, 1, None), *body]}.get(file_id, [header, *body])
+
+
+def _csv_field(text: str, always_quoted: bool) -> str:
+    return '"' + text.replace('"', '""') + '"' if always_quoted or set(text) & set('",') else text

@@ -33,7 +33,8 @@ def test_culling_is_safe_and_catches_most_of_every_view(setup):
 
 @pytest.mark.parametrize(("sample_size", "error"), [(6000, 1e-12), (2000, 0.03)])
 def test_visible_share(setup, sample_size, error):
-    sql = "SELECT viewer_id, count(*) AS n, avg((NOT los_hidden)::INT) AS truth FROM viewer_verdicts WHERE d2 IS NOT NULL GROUP BY 1"
+    sql = """SELECT viewer_id, count(*) AS n, avg((NOT los_hidden)::INT) AS truth FROM viewer_verdicts
+        WHERE d2 IS NOT NULL GROUP BY 1"""
     rows = beside_truth(estimates.approx_visible_share(*setup, sample_size), sql, setup[1], ["viewer_id"])
     assert (rows.measured_faces == rows.n).all()
     assert (rows.seen_share - rows.truth).abs().max() <= error
@@ -63,7 +64,8 @@ def test_area_fraction(request, session, folder):
     scenes = defaultdict(dict)
     for row in run_sql(statement(f"SELECT scene_id, box_id, [{BOX}] AS box FROM solid_boxes"), data_dir).to_pylist():
         scenes[row["scene_id"]][row["box_id"]] = row["box"]
-    sql = f"SELECT check_id, scene_id, x, y, z, {FACING} AS turned FROM usable_checks SEMI JOIN solid_boxes USING (box_id)"
+    sql = f"""SELECT check_id, scene_id, x, y, z, {FACING} AS turned FROM usable_checks SEMI
+        JOIN solid_boxes USING (box_id)"""
     rows = beside_truth(sight_checks.visible_area_fraction(spark, data_dir), sql, data_dir, ["check_id"])
     assert (rows.facing == rows.turned).all() and (rows[~rows.facing].area_fraction == 0).all()
     errors = []

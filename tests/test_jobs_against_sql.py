@@ -1,7 +1,5 @@
 """Every job against its brute-force SQL: on the sample tables, on awkward ones and on empty ones."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from sightline.catalogue import JOBS
@@ -16,16 +14,8 @@ def setups(spark, strained_spark, small_dir, awkward_dir, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def results(request, setups):
-    """The selected cases, run side by side. Alone, a small job spends its time planning on one core."""
-
-    def run(name: str, setup: str):
-        return JOBS[name](*setups[setup]).toArrow()
-
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(5)
-    yield {(case["name"], case["setup"]): pool.submit(run, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+def results(side_by_side, setups):
+    return side_by_side("results", lambda name, setup: JOBS[name](*setups[setup]).toArrow())
 
 
 @pytest.mark.parametrize("setup", ["sample", "awkward"])

@@ -59,7 +59,8 @@ def test_later_answers_change_no_prediction(spark, awkward_dir, tmp_path):
 
 
 def test_the_surrogate_carries_over_to_unseen_scenes(spark, medium_dir):
-    sql = """SELECT viewer_id, box_id, face, los_hidden, CASE WHEN scene_id % 5 = 0 THEN 'test' ELSE 'train' END AS data_role
+    sql = """SELECT viewer_id, box_id, face, los_hidden,
+        CASE WHEN scene_id % 5 = 0 THEN 'test' ELSE 'train' END AS data_role
         FROM viewer_verdicts WHERE d2 IS NOT NULL"""
     rows = with_truth(predictions.learn_occlusion_surrogate(spark, medium_dir), sql, medium_dir)
     held_out = rows.query("data_role == 'test'")
@@ -78,7 +79,8 @@ def test_heights_beat_the_overall_median(spark, medium_dir):
 
 
 def test_held_out_tops_change_no_prediction_and_missing_ones_are_filled(strained_spark, awkward_dir, tmp_path, out_dir):
-    lift = "SELECT * REPLACE (CASE WHEN id % 10 = 0 AND z_max >= z_min THEN z_max + 50 ELSE z_max END AS z_max) FROM boxes"
+    lift = """SELECT * REPLACE (CASE WHEN id % 10 = 0 AND z_max >= z_min THEN z_max + 50 ELSE z_max END AS z_max)
+        FROM boxes"""
     first = predictions.learn_missing_heights(strained_spark, awkward_dir, out_dir)
     second = predictions.learn_missing_heights(strained_spark, altered_copy(awkward_dir, tmp_path, "boxes", lift))
     assert_same_rows(first.toArrow(), second.toArrow())
@@ -115,7 +117,9 @@ def test_viewpoints_are_settled_and_stored_as_viewers(request, out_dir, session,
 @pytest.mark.parametrize("summary_size", [2, 20])
 def test_a_scene_larger_than_its_summary_still_settles(spark, tmp_path, summary_size):
     places = np.random.default_rng(0).normal(size=(400, 3)) + 30 * np.eye(4, 3)[np.arange(400) % 4]
-    data_dir = write_tables(tmp_path, track_points=[(no, 1, 1, *place, START, START) for no, place in enumerate(places)])
+    data_dir = write_tables(
+        tmp_path, track_points=[(no, 1, 1, *place, START, START) for no, place in enumerate(places)]
+    )
     points = located(read_points(spark, data_dir))
     centres = viewpoints.typical_viewpoints(points, 4, summary_size)
     assert settled_cost(viewpoints.with_nearest_viewpoint(points, centres).toPandas()) <= 1.1 * places.size

@@ -16,62 +16,83 @@ from tests.comparing import assert_same_rows, run_sql, sql_of
 from tests.tables import START, UNIT_BOX, as_table, at, write_tables
 
 
-@contextmanager
-def stopped_while_writing(table: str, part: int):
-    """Make one write fail after its files are there but before they count, and expect the failure."""
-    publish = Table.publish
-
-    def fail_once(self, write, number=None):
-        def write_and_stop(folder: str) -> None:
+# Where to stop each job: while it writes a given part of one of its tables.
+STOPS = {
+    "stream_report_refresh": ("verdicts", 2),
+    "stream_viewer_reports": ("report", 2),
+    "stream_track_visibility": ("point_visibility", 2),
+    "stream_current_view": ("current_view", 2),
+    "stream_box_views_hourly": ("hourly_views", 2),
+    "stream_report_import": ("tallies", 2),
+    "append_boxes": ("boxes", 1),
+    "replace_scene_boxes": ("boxes", 1),
+    "merge_box_edits": ("boxes", 1),
+    "run_view_requests": ("finished_runs", 0),
+}
+
+
+@pytest.fixture(scope="module")
+def stopped_while_writing():
+    """A context in which one write fails after its files are there but before they count."""
+    publish, doomed = Table.publish, set()
+
+    def publish_or_stop(self, write, part=None):
+        def write_and_check(folder: str) -> None:
             write(folder)
-            if self.path.endswith(f"/{table}") and Path(folder).name.startswith(f"{part:08d}"):
+            if folder.rsplit("-", 1)[0] in doomed:
                 raise RuntimeError("stopped on purpose")
 
-        publish(self, write_and_stop, number)
+        publish(self, write_and_check, part)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
-        patch.setattr(Table, "publish", fail_once)
-        yield
+    @contextmanager
+    def stopping(out_dir: str, table: str, part: int):
+        doomed.add(folder := f"{out_dir}/{table}/{part:08d}")
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield
+        doomed.remove(folder)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Table, "publish", publish_or_stop)
+        yield stopping
+
+
+@pytest.fixture(scope="module")
+def resumed(side_by_side, stopped_while_writing, spark, awkward_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("resumed")
 
+    def stop_resume_and_repeat(name: str):
+        out = Output(spark, folder / name)
+        with stopped_while_writing(out.path, *STOPS[name]):
+            JOBS[name](spark, awkward_dir, out.path)
+        table = out.table(STOPS[name][0])
+        return [(JOBS[name](spark, awkward_dir, out.path).toArrow(), table.parts()) for _ in range(2)]
 
-@pytest.mark.parametrize(
-    ("name", "table", "part"),
-    [
-        ("append_boxes", "boxes", 1),
-        ("replace_scene_boxes", "boxes", 1),
-        ("merge_box_edits", "boxes", 1),
-        ("run_view_requests", "finished_runs", 0),
-        ("stream_viewer_reports", "report", 2),
-        ("stream_report_refresh", "verdicts", 2),
-        ("stream_track_visibility", "point_visibility", 2),
-        ("stream_current_view", "current_view", 2),
-        ("stream_box_views_hourly", "hourly_views", 2),
-        ("stream_report_import", "tallies", 2),
-    ],
-)
-def test_a_stopped_job_resumes_and_a_finished_one_adds_nothing(spark, awkward_dir, out_dir, name, table, part):
-    with stopped_while_writing(table, part):
-        JOBS[name](spark, awkward_dir, out_dir)
-    JOBS[name](spark, awkward_dir, out_dir)
-    parts = Output(spark, out_dir).table(table).parts()
-    assert_same_rows(JOBS[name](spark, awkward_dir, out_dir).toArrow(), run_sql(sql_of(name), awkward_dir))
-    assert Output(spark, out_dir).table(table).parts() == parts
-
-
-def test_a_partial_report_is_never_imported_and_a_whole_one_is_reused(spark, awkward_dir, out_dir):
+    return side_by_side("resumed", stop_resume_and_repeat)
+
+
+@pytest.mark.parametrize("name", STOPS)
+def test_a_stopped_job_resumes_and_a_finished_one_adds_nothing(resumed, awkward_dir, name):
+    (rows, parts), (rows_again, parts_again) = resumed[(name,)].result()
+    assert_same_rows(rows, run_sql(sql_of(name), awkward_dir))
+    assert_same_rows(rows_again, rows)
+    assert parts_again == parts
+
+
+def test_only_a_whole_report_is_imported(stopped_while_writing, spark, awkward_dir, out_dir):
     for table in ("report", "markers"):
-        with stopped_while_writing(table, 0):
+        with stopped_while_writing(out_dir, table, 0):
             rendering.boxes_to_scene(spark, awkward_dir, out_dir)
     objects = rendering.boxes_to_scene(spark, awkward_dir, out_dir)
     assert_same_rows(objects.toArrow(), run_sql(rendering_sql.BOXES_TO_SCENE, awkward_dir))
     assert list(Output(spark, out_dir).csv("report").parts()) == [0]
 
 
-def test_a_queue_that_grows_after_a_stop_gets_one_report_per_run(spark, tmp_path, out_dir):
-    runs = [(1, 1, None, None, None, None, START), (2, 1, "los", "0", "x", "0", START), (3, 1, "los", "9", "9", "9", START)]
-    with stopped_while_writing("finished_runs", 0):
-        requests.run_view_requests(spark, write_tables(tmp_path / "a", boxes=[(1, 1, *UNIT_BOX)], view_runs=runs[:2]), out_dir)
-    requests.run_view_requests(spark, write_tables(tmp_path / "b", boxes=[(1, 1, *UNIT_BOX)], view_runs=runs), out_dir)
+def test_a_queue_that_grows_after_a_stop_gets_one_report_per_run(stopped_while_writing, spark, tmp_path, out_dir):
+    runs = [(1, 1, None, None, None, None, START), (2, 1, "los", *"0x0", START), (3, 1, "los", *"999", START)]
+    short, grown = (write_tables(tmp_path / str(n), boxes=[(1, 1, *UNIT_BOX)], view_runs=runs[:n]) for n in (2, 3))
+    with stopped_while_writing(out_dir, "finished_runs", 0):
+        requests.run_view_requests(spark, short, out_dir)
+    requests.run_view_requests(spark, grown, out_dir)
     finished = Output(spark, out_dir).table("finished_runs").all().select("run_id", "faces", "reason")
     assert sorted(map(tuple, finished.collect())) == [(1, 6, None), (2, None, "bad_viewer_y"), (3, 6, None)]
     archive = ReportArchive(Output(spark, out_dir), "run_id")
@@ -114,7 +135,9 @@ def test_streamed_lines_give_the_same_objects_as_whole_files(spark, awkward_dir,
     streamed, whole = Output(spark, tmp_path / "streamed"), Output(spark, tmp_path / "whole")
     imports.stream_report_import(spark, awkward_dir, streamed.path)
     rendering.import_report_scene(spark, awkward_dir, whole.path)
-    assert_same_rows(*(rows.drop("quad").toArrow() for rows in (streamed.table("meshes").all(), whole.table("meshes").latest())))
+    assert_same_rows(
+        *(rows.drop("quad").toArrow() for rows in (streamed.table("meshes").all(), whole.table("meshes").latest()))
+    )
     assert_same_rows(imports.file_markers(streamed).toArrow(), whole.table("markers").latest().toArrow())
     assert_same_rows(imports.quarantined_lines(streamed).toArrow(), whole.table("rejected_lines").latest().toArrow())
 
@@ -129,7 +152,8 @@ def feed_one_by_one(spark, folder: Path, table: str, rows: list[tuple], start):
 
 
 def test_a_late_update_never_undoes_a_delete(spark, tmp_path, out_dir):
-    data_dir, out = write_tables(tmp_path / "in", boxes=[(1, 1, *UNIT_BOX)], viewers=[(1, 1, 3, 3, 5)]), Output(spark, out_dir)
+    data_dir = write_tables(tmp_path / "in", boxes=[(1, 1, *UNIT_BOX)], viewers=[(1, 1, 3, 3, 5)])
+    out = Output(spark, out_dir)
     edits = [(1, 1, 1, "delete", *[None] * 6, at(5), START), (2, 1, 1, "update", *UNIT_BOX, at(1), START)]
 
     def start(feed):
@@ -142,5 +166,7 @@ def test_a_late_update_never_undoes_a_delete(spark, tmp_path, out_dir):
 def test_the_current_view_ignores_late_points_and_can_become_empty(spark, tmp_path, out_dir):
     boxes, out = read_boxes(spark, write_tables(tmp_path / "in", boxes=[(1, 1, *UNIT_BOX)])), Output(spark, out_dir)
     points = [(2, 1, 1, 3, 3, 5, at(5), START), (1, 1, 1, 2, 2, 5, at(1), START), (3, 1, 1, 99, 3, 5, at(9), START)]
-    landed = feed_one_by_one(spark, tmp_path / "landing", "track_points", points, lambda s: tracks.start_current_view(s, boxes, out))
+    landed = feed_one_by_one(
+        spark, tmp_path / "landing", "track_points", points, lambda s: tracks.start_current_view(s, boxes, out)
+    )
     assert [[row.point_id for row in tracks.current_view(out).collect()] for _ in landed] == [[2] * 6, [2] * 6, []]

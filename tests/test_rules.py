@@ -42,10 +42,14 @@ def flags_by_scene(spark, folder, scenes: list[tuple[list, tuple]]) -> list[dict
     """Both rules' flags for scenes that have one eye each, with boxes counted from 1 in each."""
     data_dir = write_tables(
         folder,
-        boxes=[(100 * no + place, no, *box) for no, (boxes, _) in enumerate(scenes) for place, box in enumerate(boxes, 1)],
+        boxes=[
+            (100 * no + place, no, *box) for no, (boxes, _) in enumerate(scenes) for place, box in enumerate(boxes, 1)
+        ],
         viewers=[(no, no, *eye) for no, (_, eye) in enumerate(scenes)],
     )
-    horizon = {(row.box_id, row.face): row.horizon_hidden for row in occlusion.horizon_occlusion(spark, data_dir).collect()}
+    horizon = {
+        (row.box_id, row.face): row.horizon_hidden for row in occlusion.horizon_occlusion(spark, data_dir).collect()
+    }
     report = {(row.box_id, row.face): row.visible for row in reports.visibility_from_viewers(spark, data_dir).collect()}
     flags = [{} for _ in scenes]
     for row in occlusion.los_occlusion(spark, data_dir).collect():

@@ -45,7 +45,9 @@ def test_one_large_view_is_spread_over_many_bands(spark):
 
 
 def test_a_pile_is_judged_as_two_boxes(spark):
-    pile = grid_city(spark, 100).selectExpr("box_id", "scene_id", *(f"0D AS {a}_min" for a in "xyz"), *(f"1D AS {a}_max" for a in "xyz"))
+    pile = grid_city(spark, 100).selectExpr(
+        "box_id", "scene_id", *(f"0D AS {a}_min" for a in "xyz"), *(f"1D AS {a}_max" for a in "xyz")
+    )
     thinned = ViewsFromPosition(pile, (3, 3, 5)).thinned
     assert sorted(row.copies for row in thinned.kept.collect()) == [1, 9999]
     assert thinned.restore(thinned.kept.select("box_id")).distinct().count() == 10_000
@@ -56,7 +58,8 @@ def test_a_hot_key_is_joined_by_many_tasks(strained_spark, hot_side):
     rows = strained_spark.range(3000).selectExpr("id", "IF(id < 2700, 0, id) AS key")
     facts = strained_spark.range(2900).selectExpr("id AS key", "-id AS fact")
     joined = skew.balanced_join(*((rows, facts) if hot_side == "left" else (facts, rows)), ["key"])
-    assert sorted(joined.select("id", "fact").collect()) == sorted(rows.join(facts, "key").select("id", "fact").collect())
+    expected = rows.join(facts, "key")
+    assert sorted(joined.select("id", "fact").collect()) == sorted(expected.select("id", "fact").collect())
     assert largest_share(joined, "spark_partition_id()") < 0.7
 
 
@@ -71,18 +74,22 @@ def test_components_of_a_long_path_and_a_star(strained_spark):
     edges = [*zip(path, path[1:]), *((2500, leaf) for leaf in range(2000, 2500)), (-5, -4)]
     random.Random(1).shuffle(edges)
     components = graphs.connected_components(strained_spark.createDataFrame(edges, "a BIGINT, b BIGINT"))
-    assert dict(components.collect()) == dict.fromkeys(path, 0) | dict.fromkeys(range(2000, 2501), 2000) | {-5: -5, -4: -5}
+    expected = dict.fromkeys(path, 0) | dict.fromkeys(range(2000, 2501), 2000) | {-5: -5, -4: -5}
+    assert dict(components.collect()) == expected
 
 
 @pytest.mark.parametrize("length", [1, 2, 17, 40])
 def test_chains_of_any_length_reach_their_end(spark, length):
-    links = spark.range(1, length + 1).selectExpr("1 AS view", "id AS box_id", "0 AS face_no", "id - 1 AS blocker_box_id", "0 AS blocker_face_no")
+    links = spark.range(1, length + 1).selectExpr(
+        "1 AS view", "id AS box_id", "0 AS face_no", "id - 1 AS blocker_box_id", "0 AS blocker_face_no"
+    )
     ends = blockers.follow_chains(links, ["view"]).select("box_id", "front_box_id", "hops")
     assert sorted(map(tuple, ends.collect())) == [(box_id, 0, box_id) for box_id in range(1, length + 1)]
 
 
 @pytest.mark.parametrize(
-    "name", ["los_occlusion", "horizon_occlusion", "nearest_blocker", "ray_visibility", "box_overlaps", "distinct_faces"]
+    "name",
+    ["los_occlusion", "horizon_occlusion", "nearest_blocker", "ray_visibility", "box_overlaps", "distinct_faces"],
 )
 def test_core_plans_are_equi_joins_in_the_jvm(spark, small_dir, capsys, name):
     JOBS[name](spark, small_dir).explain()
