@@ -9,8 +9,9 @@ from sightline.functions.faces import TOP, area, in_mask, is_measured, mask_of_f
 from sightline.operators.faces import each_face, measured_faces
 from sightline.operators.frames import ROWS_BEFORE, aggregate, over, top_rows, union
 from sightline.operators.line_of_sight import HIDES, blocking_faces, sector_faces, unhidden
-from sightline.operators.sectors import boxes_by_sector, in_own_sector, join_within, pairs_with_sectors
+from sightline.operators.sectors import FAR_SIDE_SQ, boxes_by_sector, in_own_sector, pairs_with_sectors
 from sightline.operators.skew import Lookup, attach
+from sightline.operators.slots import join_within
 from sightline.operators.views import Views
 from sightline.scratch import checkpoint, checkpoint_with, write_through
 
@@ -26,12 +27,11 @@ def _front_blockers(faces: DataFrame, sector: Sequence[str]) -> DataFrame:
     """
     window = (["slot", *sector], "dist_sq, steepness DESC, box_id, face_no")
     screen = f"IF(fills_sector AND face_no = {TOP}, steepness, NULL)"
-    far_side = "greatest(west * west, east * east) + greatest(south * south, north * north)"
     ranked = faces.where("NOT under_top").selectExpr(
         "*",
         f"row_number() {over(*window)} AS priority",
         f"max({screen}) {over(*window, ROWS_BEFORE)} AS screen",
-        f"max_by({far_side}, {screen}) {over(*window, ROWS_BEFORE)} AS screen_ends",
+        f"max_by({FAR_SIDE_SQ}, {screen}) {over(*window, ROWS_BEFORE)} AS screen_ends",
     )
     in_front = ranked.where("NOT coalesce(screen >= steepness AND screen_ends <= dist_sq, false)")
     return blocking_faces(in_front, sector, "box_id", "face_no", "priority")

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 
 from sightline.functions.sight import hides
 from sightline.operators.faces import measured_faces
-from sightline.operators.sectors import as_blockers, boxes_by_sector, in_own_sector, join_within, pairs_with_sectors
+from sightline.operators.sectors import boxes_by_sector, copy_boxes, in_own_sector, own_sector, pairs_with_sectors
+from sightline.operators.skew import attach
+from sightline.operators.slots import as_blockers, in_slots, join_within
 from sightline.operators.views import Views
 
 BLOCKER_MEASURES = ("dist_sq", "steepness", "west", "east", "south", "north")
@@ -36,3 +38,15 @@ def clear_in_sectors(faces: DataFrame, view: Sequence[str]) -> DataFrame:
     """The box faces, out of their copies by sector, that the rule does not hide."""
     exposed = faces.where("NOT under_top")
     return unhidden(in_own_sector(exposed), exposed, [*view, "sector"])
+
+
+def clear_among(some_faces: DataFrame, pairs: DataFrame, view: Sequence[str], is_sparse: str) -> DataFrame:
+    """Which of some measured faces of the ``pairs`` are not hidden by any of their faces.
+
+    In the views for which ``is_sparse`` holds, sectors without such a face are not even shuffled.
+    """
+    sector = [*view, "sector"]
+    targets = some_faces.where("NOT under_top").selectExpr("*", f"{own_sector(some_faces)} AS sector")
+    wanted = targets.where(is_sparse).selectExpr(*sector, "true AS wanted").distinct()
+    boxes = attach(copy_boxes(pairs), wanted, sector, "left").where(f"wanted OR NOT ({is_sparse})")
+    return unhidden(targets, measured_faces(in_slots(boxes, sector)).where("NOT under_top"), sector)

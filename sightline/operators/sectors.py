@@ -4,20 +4,28 @@ All sight lines of a view start at its eye, so a line can only meet boxes that s
 The circle is cut into equal sectors and each box is copied to those it spans. A sector is made
 about as wide as the average box looks from that eye, so a box has about two copies whether the
 scene is small, vast or far away, and a vast scene is spread over thousands of join keys.
+
+From high above, most faces are visible and would each be tested against a whole sector. But shadows
+are short from there. So a large view's sectors are also cut into rings, a few shadows deep, and a box
+is copied only as far out as it could hide the lowest thing in the scene.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from sightline.operators.frames import aggregate, spread
+from sightline.functions.numbers import INFINITY
+from sightline.operators.frames import aggregate
+from sightline.operators.slots import in_slots
 from sightline.operators.views import Views
 from sightline.scratch import checkpoint
+from sightline.settings import HOT_GROUP_ROWS
 
 # Bearings are in turns. The margin absorbs their rounding, since an exact test always follows.
 _MARGIN = "1e-9D"
 _NARROWEST_SECTOR = "1e-7D"
+# Rings cover this many doublings of squared distance inward from the rim, and are never finer than this.
+_RING_DOUBLINGS, _MOST_RINGS_PER_DOUBLING = 20, 64
 
 _BOX_EXTENT = (
     "least(x_min, x_max) - x AS west",
@@ -25,6 +33,8 @@ _BOX_EXTENT = (
     "least(y_min, y_max) - y AS south",
     "greatest(y_min, y_max) - y AS north",
 )
+_NEAR_SIDE_SQ = "(pow(greatest(west, -east, 0D), 2) + pow(greatest(south, -north, 0D), 2))"
+FAR_SIDE_SQ = "(greatest(west * west, east * east) + greatest(south * south, north * north))"
 
 # The two corners that bound a rectangle as the eye sees it, in anticlockwise order.
 _ARC = (
@@ -43,10 +53,50 @@ def sector_of(dx: str = "dx", dy: str = "dy") -> str:
     return f"pmod(floor(atan2({dy}, {dx}) / (2 * pi()) * sectors), sectors)"
 
 
-def count_sectors(rectangles: DataFrame, view: Sequence[str], fineness: str = "1") -> DataFrame:
+def _ring_of(dist_sq: str) -> str:
+    """The ring that holds a squared distance: 0 at the rim and beyond, and less further in."""
+    within_rim = f"least(greatest({dist_sq} / rim_sq, pow(2, -{_RING_DOUBLINGS})), 1D)"
+    return f"IF(ring_scale = 0, 0L, floor(log2({within_rim}) * ring_scale))"
+
+
+def own_sector(faces: DataFrame) -> str:
+    """The ``sector`` that holds a measured face's centre. Where there are rings, each has its own numbers."""
+    return sector_of() + (f" + sectors * {_ring_of('dist_sq')}" if "ring_scale" in faces.columns else "")
+
+
+def in_own_sector(faces: DataFrame) -> DataFrame:
+    """Each face once, out of its copies."""
+    return faces.where(f"{own_sector(faces)} <=> sector")
+
+
+def count_sectors(rectangles: DataFrame, view: Sequence[str], fineness: str = "1", *also: str) -> DataFrame:
     """Each view's ``view_size``, and ``sectors`` such that its average rectangle spans ``fineness``."""
     sectors = f"ceil({fineness} / greatest(avg(arc), {_NARROWEST_SECTOR})) AS sectors"
-    return aggregate(rectangles.selectExpr(*view, *_ARC), view, sectors, "count(*) AS view_size")
+    return aggregate(rectangles.selectExpr("*", *_ARC), view, sectors, "count(*) AS view_size", *also)
+
+
+def _count_sectors_and_rings(boxes: DataFrame, view: Sequence[str], fineness: str) -> DataFrame:
+    """``count_sectors``, with ``ring_scale`` rings per doubling of squared distance; 0 for none."""
+    counted = count_sectors(
+        boxes,
+        view,
+        fineness,
+        f"max({FAR_SIDE_SQ}) AS rim_sq",
+        "max(z - least(z_min, z_max)) AS deepest",
+        "avg(z - greatest(z_min, z_max)) AS usual_drop",
+        "avg(arc) * 2 * pi() AS usual_girth",
+    )
+    ring_depth = "4 * log2(deepest / usual_drop + usual_girth)"
+    is_worth_it = f"view_size > {HOT_GROUP_ROWS.of(boxes) // 4} AND usual_drop > 0 AND rim_sq > 0"
+    scale = f"IF({is_worth_it}, floor(1 / greatest({ring_depth}, 1 / {_MOST_RINGS_PER_DOUBLING})), 0) AS ring_scale"
+    return counted.selectExpr("* EXCEPT (usual_drop, usual_girth)", scale)
+
+
+def pairs_with_sectors(views: Views, fineness: str = "1", rings: bool = True) -> DataFrame:
+    """The boxes and eyes to judge, with the division into sectors that suits each view."""
+    count = _count_sectors_and_rings if rings and views.hot_scenes is not None else count_sectors
+    eyes = count(views.pairs_to_judge().selectExpr("*", *_BOX_EXTENT), views.eyes.columns, fineness)
+    return views.pairs_to_judge(checkpoint(eyes.na.fill(0)))
 
 
 def copy_to_sectors(rectangles: DataFrame) -> DataFrame:
@@ -60,47 +110,21 @@ def copy_to_sectors(rectangles: DataFrame) -> DataFrame:
     )
 
 
-def in_slots(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Bring equal keys together under one ``slot`` number, which Spark can sort by radix."""
-    return spread(df.selectExpr("*", f"xxhash64({', '.join(keys)}) AS slot"), "slot")
+def copy_boxes(pairs: DataFrame) -> DataFrame:
+    """``copy_to_sectors`` for rows that each hold a box, an eye and its ``sectors``."""
+    boxes = pairs.selectExpr("*", *_BOX_EXTENT)
+    if "ring_scale" not in pairs.columns:
+        return copy_to_sectors(boxes).selectExpr(*pairs.columns, "sector", "fills_sector")
+    reaching = boxes.selectExpr(
+        "*",
+        f"IF(z > greatest(z_min, z_max), deepest / (z - greatest(z_min, z_max)), {INFINITY}) AS stretch",
+        f"{_ring_of(f'{_NEAR_SIDE_SQ} * (1 - {_MARGIN})')} AS first_ring",
+        f"{_ring_of(f'{FAR_SIDE_SQ} * stretch * stretch * (1 + {_MARGIN})')} AS last_ring",
+    )
+    copies = copy_to_sectors(reaching).selectExpr("*", "explode(sequence(first_ring, last_ring)) AS ring")
+    return copies.selectExpr(*pairs.columns, "sector + sectors * ring AS sector", "fills_sector")
 
 
 def boxes_by_sector(pairs: DataFrame, view: Sequence[str]) -> DataFrame:
-    """Copy rows that hold a box, an eye and its ``sectors``, and bring each sector together.
-
-    Shuffling here, before boxes become faces, moves a sixth of the rows.
-    """
-    copies = copy_to_sectors(pairs.selectExpr("*", *_BOX_EXTENT))
-    return in_slots(copies.selectExpr(*pairs.columns, "sector", "fills_sector"), [*view, "sector"])
-
-
-def pairs_with_sectors(views: Views, fineness: str = "1") -> DataFrame:
-    """The boxes and eyes to judge, with the number of ``sectors`` that suits each view."""
-    extents = views.pairs_to_judge().selectExpr("*", *_BOX_EXTENT)
-    return views.pairs_to_judge(checkpoint(count_sectors(extents, views.eyes.columns, fineness)))
-
-
-def in_own_sector(faces: DataFrame) -> DataFrame:
-    """Each face once: the copy in the sector of its centre."""
-    return faces.where(f"{sector_of()} <=> sector")
-
-
-def join_within(targets: DataFrame, blockers: DataFrame, keys: Sequence[str], test: str, how: str) -> DataFrame:
-    """Join targets to the blockers that have equal keys and pass a test.
-
-    The blockers' other columns must be named ``blocker_*``. A side that is already ``in_slots`` for
-    these keys is not shuffled again. The merge join spills rather than fails, and as an anti join it
-    leaves each target at its first blocker.
-    """
-    left, right = (side if "slot" in side.columns else in_slots(side, keys) for side in (targets, blockers))
-    right = right.withColumnsRenamed({key: f"blocker_{key}" for key in (*keys, "slot")})
-    # Keys can share a slot. Written as a range, this check does not become part of the sort key.
-    same_keys = (f"{key} >= blocker_{key} AND {key} <= blocker_{key}" for key in keys)
-    joined = left.join(right.hint("merge"), F.expr(" AND ".join(["slot = blocker_slot", test, *same_keys])), how)
-    return joined if "slot" in targets.columns else joined.drop("slot")
-
-
-def as_blockers(df: DataFrame, keys: Sequence[str], **columns: str) -> DataFrame:
-    """The right side for ``join_within``: the keys, and each expression as ``blocker_<name>``."""
-    slot = ["slot"] if "slot" in df.columns else []
-    return df.selectExpr(*keys, *slot, *(f"{value} AS blocker_{name}" for name, value in columns.items()))
+    """``copy_boxes``, with each sector brought together before its boxes become six times as many faces."""
+    return in_slots(copy_boxes(pairs), [*view, "sector"])

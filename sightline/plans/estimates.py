@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from sightline.functions import faces as fx
 from sightline.functions.times import utc_day
 from sightline.operators.box_index import BoxIndex
-from sightline.operators.faces import each_face, located
+from sightline.operators.faces import each_face, located, measured_faces
 from sightline.operators.frames import aggregate
-from sightline.operators.line_of_sight import sector_faces, unhidden
-from sightline.operators.sectors import in_own_sector
+from sightline.operators.line_of_sight import clear_among
+from sightline.operators.sectors import pairs_with_sectors
 from sightline.operators.skew import attach
 from sightline.operators.tracks import CLOSE_RANGE, Surroundings, timed_points
 from sightline.operators.views import Views
@@ -37,11 +37,12 @@ def approx_visible_share(spark: SparkSession, data_dir: str, sample_size: int =
     boxes = read_boxes(spark, data_dir)
     sizes = aggregate(each_face(boxes).where(fx.has_corners()), ["scene_id"], "count(*) AS measured_faces")
     eyes = checkpoint(attach(located(read_viewers(spark, data_dir)), sizes, ["scene_id"]))
-    faces = sector_faces(Views(boxes, eyes)).where("NOT under_top")
+    views = Views(boxes, eyes)
+    pairs = pairs_with_sectors(views)
     out_of = f"IF(copies > 1, {sample_size}, greatest(measured_faces, {sample_size}))"
-    sample = in_own_sector(faces.where(f"pmod(xxhash64(viewer_id, box_id, face_no), {out_of}) < {sample_size}"))
-    seen = unhidden(sample, faces, ["viewer_id", "sector"])
-    estimates = aggregate(seen, ["viewer_id"], f"sum(double(copies) * {out_of}) / {sample_size} AS seen")
+    is_drawn = f"pmod(xxhash64(viewer_id, box_id, face_no), {out_of}) < {sample_size}"
+    seen = clear_among(measured_faces(pairs).where(is_drawn), pairs, views.key, f"measured_faces > {sample_size}")
+    estimates = aggregate(seen, views.key, f"sum(double(copies) * {out_of}) / {sample_size} AS seen")
     return eyes.join(estimates, "viewer_id", "left").selectExpr(
         "viewer_id", "measured_faces", "least(coalesce(seen, 0D) / measured_faces, 1D) AS seen_share"
     )
