@@ -16,7 +16,7 @@ from sightline.operators.views import Views
 from sightline.scratch import checkpoint, checkpoint_with, write_through
 
 # Large views get sectors narrower than their average box, so that more boxes fill a whole sector.
-_FINER_WHEN_LARGE = "least(greatest(log10(count(*)) - 3, 1), 6)"
+_FINER_WHEN_LARGE = "greatest(log10(count(*)) / 2 - 1, 1)"
 
 
 def _front_blockers(faces: DataFrame, sector: Sequence[str]) -> DataFrame:
