@@ -67,9 +67,9 @@ def _clear_by_line_of_sight(lines: DataFrame) -> DataFrame:
     """The complete lines that the line-of-sight rule spares, with the horizon rule's verdict."""
     position, view = ["file_id", *AXES], ["view_no"]
     quads = measured_quads(lines)
-    views = count_sectors(quads, position).selectExpr(
-        "*", "monotonically_increasing_id() AS view_no", f"{band_scale(lines, 'view_size / 6')} AS band_scale"
-    )
+    counted = count_sectors(quads, position, "1", "try_divide(1, stddev_pop(log2(dist_sq))) AS remoteness")
+    scale = band_scale(lines, "view_size / 6", "remoteness")
+    views = counted.selectExpr("*", "monotonically_increasing_id() AS view_no", f"{scale} AS band_scale")
     quads = attach(quads, views, position)
     swept = sweep(quads.selectExpr("*", f"{band_of('dist_sq')} AS band", f"{sector_of()} AS sector"), view)
     footprints = quads.selectExpr(*view, "sectors", *BLOCKER_MEASURES).distinct()

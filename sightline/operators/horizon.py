@@ -17,7 +17,6 @@ from sightline.functions.faces import FACE_NUMBERS, in_mask
 from sightline.operators.faces import measured_faces, with_distances
 from sightline.operators.frames import ROWS_BEFORE, aggregate, over, spread, top_rows
 from sightline.operators.numbering import number_rows
-from sightline.operators.skew import attach
 from sightline.operators.views import Views
 from sightline.scratch import checkpoint
 from sightline.settings import HOT_GROUP_ROWS
@@ -25,12 +24,14 @@ from sightline.settings import HOT_GROUP_ROWS
 _STANDINGS = ("leader_box", "leader", "runner_up")
 
 
-def band_scale(df: DataFrame, boxes: str) -> str:
+def band_scale(df: DataFrame, boxes: str, remoteness: str) -> str:
     """Bands per doubling of squared distance for a view of so many boxes; 0 for a small view.
 
     It grows with the root of the view's size, which keeps both the bands and their number modest.
+    From afar a scene fills only one part in ``remoteness`` of a doubling, so it grows with that too.
     """
-    return f"coalesce(floor(8 * sqrt({boxes} / {HOT_GROUP_ROWS.of(df)})), 0)"
+    for_size = f"floor(8 * sqrt({boxes} / {HOT_GROUP_ROWS.of(df)}))"
+    return f"coalesce({for_size} * floor(least(greatest({remoteness}, 1D), 1e9D)), 0)"
 
 
 def band_of(dist_sq: str) -> str:
@@ -38,6 +39,21 @@ def band_of(dist_sq: str) -> str:
     return f"IF(band_scale = 0, 0L, floor(log2({dist_sq} + 1e-300D) * band_scale))"
 
 
+def _with_band_scale(pairs: DataFrame, views: Views) -> DataFrame:
+    layouts = aggregate(
+        views.thinned.kept.join(F.broadcast(views.hot_scenes), views.scene, "left_semi"),
+        views.scene,
+        "count(*) AS scene_size",
+        "avg(x_min) AS middle_x",
+        "avg(y_min) AS middle_y",
+        "sqrt(var_pop(x_min) + var_pop(y_min)) AS radius",
+    )
+    scale = band_scale(pairs, "scene_size", "try_divide(hypot(x - middle_x, y - middle_y), radius)")
+    # There is a layout for each hot scene only, and that list is bounded.
+    placed = pairs.join(F.broadcast(checkpoint(layouts)), views.scene, "left")
+    return placed.selectExpr(*pairs.columns, f"{scale} AS band_scale")
+
+
 def faces_to_sweep(views: Views) -> DataFrame:
     """The measured faces of every view, with a ``band`` if any scene is large.
 
@@ -46,8 +62,7 @@ def faces_to_sweep(views: Views) -> DataFrame:
     pairs = views.pairs_to_judge()
     if views.hot_scenes is None:
         return measured_faces(spread(pairs, *views.key))
-    sized = pairs.join(F.broadcast(views.hot_scenes), views.scene, "left")
-    scaled = sized.selectExpr(*pairs.columns, f"{band_scale(pairs, 'left_rows')} AS band_scale")
+    scaled = _with_band_scale(pairs, views)
     bands = [f"band_{face_no}" for face_no in FACE_NUMBERS]
     mask = " + ".join(f"IF({band} = band, {1 << face_no}, 0)" for face_no, band in enumerate(bands))
     copies = (
@@ -112,7 +127,7 @@ def _add_inner_bands(swept: DataFrame, faces: DataFrame, view: Sequence[str]) ->
         "outclassed": "outclassed OR coalesce(inner_runner_up > steepness, false)",
     }
     columns = (f"{final[name]} AS {name}" if name in final else name for name in swept.columns)
-    return attach(swept, inner, band, "left").selectExpr(*columns)
+    return swept.join(inner, band, "left").selectExpr(*columns)
 
 
 def sweep(faces: DataFrame, view: Sequence[str]) -> DataFrame:

@@ -55,11 +55,13 @@ def salted_join(
     The salt is a hash of the row, so a task that is run again deals its rows the same way.
     For an outer join, ``right`` must have at most one row per key.
     """
-    if hot is None:
-        return spread(left, *keys).join(right, list(keys), how)
-    left = _salt(left, keys, hot, "left_rows >= right_rows")
-    right = _salt(right, keys, hot, "right_rows > left_rows")
-    return spread(left, *keys, "salt").join(right, [*keys, "salt"], how).drop("salt")
+    on = list(keys)
+    if hot is not None:
+        left = _salt(left, keys, hot, "left_rows >= right_rows")
+        right = _salt(right, keys, hot, "right_rows > left_rows")
+        on.append("salt")
+    # Left to itself, Spark may broadcast one side and leave all the work to the other's few tasks.
+    return spread(left, *on).join(right.hint("merge"), on, how).drop("salt")
 
 
 def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

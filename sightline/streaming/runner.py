@@ -4,6 +4,7 @@ Spark saves which input makes up each batch and presents the same batch again af
 handler writes its tables under the batch's part number, and a part that is already there is skipped.
 """
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,8 @@ def replay(data_dir: str, table: str, out: Output, batches: int = REPLAY_BATCHES
     rows = read_table(out.spark, data_dir, table)
     staged = out.table("arrivals")
     staged.append(rows.repartition(batches * partitions(rows)), part=0)
-    return watch_folder(out.spark, staged.parts()[0], table, partitions(rows))
+    files = len(staged.latest().inputFiles())
+    return watch_folder(out.spark, staged.latest_folder(), table, math.ceil(files / batches))
 
 
 def start(

@@ -9,8 +9,11 @@ import pytest
 from sightline import scratch
 from sightline.catalogue import JOBS
 from sightline.operators import blockers, graphs, numbering, sectors, skew
+from sightline.operators.faces import measured_faces
 from sightline.operators.horizon import faces_to_sweep
+from sightline.operators.line_of_sight import clear_in_sectors
 from sightline.operators.views import ViewsFromPosition
+from tests.comparing import assert_same_rows
 
 
 def grid_city(spark, side: int):
@@ -38,12 +41,24 @@ def test_one_view_is_spread_over_many_sectors_with_few_copies(spark, position):
     assert largest_share(copies, "sector") < 0.02
 
 
-def test_one_large_view_is_spread_over_many_bands(spark):
-    faces = faces_to_sweep(ViewsFromPosition(grid_city(spark, 300), (600, 600, 2)))
+@pytest.mark.parametrize("position", [(600, 600, 2), (-500_000, 300_000, 10)], ids=["inside", "far away"])
+def test_one_large_view_is_spread_over_many_bands(spark, position):
+    faces = faces_to_sweep(ViewsFromPosition(grid_city(spark, 300), position))
     assert faces.count() == 6 * 300**2
     assert largest_share(faces, "band") < 0.1
 
 
+def test_rings_keep_sectors_shallow_from_above_and_change_no_verdict(spark):
+    views = ViewsFromPosition(grid_city(spark, 240), (-100, -100, 900))
+    plain, ringed = (
+        sectors.boxes_by_sector(sectors.pairs_with_sectors(views, rings=r), views.key) for r in (False, True)
+    )
+    assert ringed.count() < 2 * plain.count()
+    assert largest_share(ringed, "sector") < largest_share(plain, "sector") / 10
+    seen = [clear_in_sectors(measured_faces(boxes), views.key).select("box_id", "face_no") for boxes in (plain, ringed)]
+    assert_same_rows(*(faces.toArrow() for faces in seen))
+
+
 def test_a_pile_is_judged_as_two_boxes(spark):
     pile = grid_city(spark, 100).selectExpr(
         "box_id", "scene_id", *(f"0D AS {a}_min" for a in "xyz"), *(f"1D AS {a}_max" for a in "xyz")
