@@ -16,7 +16,7 @@ from sightline.functions.numbers import filled, finite, literal
 from sightline.operators.frames import aggregate, split_code, spread, union
 from sightline.operators.piles import thin_piles, unthinned
 from sightline.operators.skew import Lookup
-from sightline.scratch import checkpoint
+from sightline.scratch import checkpoint, checkpoint_with
 from sightline.settings import BOXES_ACROSS_TILE, PILE_SIZE, WIDE_SCENE_TILES
 
 _TILE = ["scene_id", "tile_x", "tile_y"]
@@ -64,13 +64,21 @@ def _levels_above(leaves: DataFrame, few: int) -> list[Lookup]:
     return levels
 
 
+def _never_null(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Declare that some doubles are filled, which keeps the code of a join small enough to compile."""
+    return df.na.fill(math.nan, [name for name, kind in df.dtypes if kind == "double" and name in columns])
+
+
 def _touched(frontier: DataFrame, level: Lookup, touches: str) -> DataFrame:
-    """Join probes that have reached a tile to the touched things directly within it."""
-    frontier = frontier if level.is_small else checkpoint(frontier)
-    # Columns that cannot be null keep the code of the join small enough to compile.
-    numbers = [name for name, kind in frontier.dtypes if kind == "double"]
-    within = Lookup(level.table.na.fill(math.nan, _BOUNDS), level.rows)
-    return within.onto(frontier.na.fill(math.nan, numbers), _TILE).where(touches)
+    """Join probes that have reached a tile to the touched things directly within it.
+
+    Whichever side is small is broadcast, so a few probes never make a large index shuffle.
+    """
+    within = _never_null(level.table, _BOUNDS)
+    if level.is_small:
+        return Lookup(within, level.rows).onto(_never_null(frontier, frontier.columns), _TILE).where(touches)
+    frontier, rows = checkpoint_with(frontier, "count(*)")
+    return Lookup(_never_null(frontier, frontier.columns), rows).onto(within, _TILE).where(touches)
 
 
 class BoxIndex:

@@ -26,13 +26,13 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(partitions(df), *keys)
 
 
-def keep(df: DataFrame, condition: str) -> DataFrame:
-    """``where`` for a condition on costly computed columns.
+def keep(df: DataFrame, condition: str, columns: Sequence[str]) -> DataFrame:
+    """``where`` and ``select`` for columns that are costly to compute.
 
     Catalyst pushes a filter below a projection by pasting in the formula of each column it names,
-    which would parse a line once per field. A generator drops the same rows and stays in place.
+    which would parse a line once per field. No filter can be pushed into a generator's output.
     """
-    return df.selectExpr("*", f"explode(IF({condition}, array(true), NULL)) AS kept").drop("kept")
+    return df.selectExpr(f"inline(IF({condition}, array(struct({', '.join(columns)})), NULL))")
 
 
 def split_code(df: DataFrame) -> DataFrame:

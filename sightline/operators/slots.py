@@ -8,9 +8,22 @@ from pyspark.sql import functions as F
 from sightline.operators.frames import spread
 
 
+def _slot_of(keys: Sequence[str]) -> str:
+    """One number for all the keys, which Spark can sort by radix."""
+    return f"xxhash64({', '.join(keys)}) AS slot"
+
+
 def in_slots(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Bring equal keys together under one ``slot`` number, which Spark can sort by radix."""
-    return spread(df.selectExpr("*", f"xxhash64({', '.join(keys)}) AS slot"), "slot")
+    """Bring equal keys together, for both sides of ``join_within`` to be derived from.
+
+    Rows travel packed whole. Otherwise each side would prune other columns and get its own shuffle.
+    """
+    packed = df.selectExpr("struct(*) AS packed", _slot_of(keys))
+    return spread(packed, "slot").selectExpr("slot", "inline(array(packed))")
+
+
+def _slotted(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return df if "slot" in df.columns else spread(df.selectExpr("*", _slot_of(keys)), "slot")
 
 
 def as_blockers(df: DataFrame, keys: Sequence[str], **columns: str) -> DataFrame:
@@ -25,8 +38,8 @@ def join_within(targets: DataFrame, blockers: DataFrame, keys: Sequence[str], te
     A side that is already ``in_slots`` for these keys is not shuffled again. The merge join spills
     rather than fails, and as an anti join it leaves each target at its first blocker.
     """
-    left, right = (side if "slot" in side.columns else in_slots(side, keys) for side in (targets, blockers))
-    right = right.withColumnsRenamed({key: f"blocker_{key}" for key in (*keys, "slot")})
+    left = _slotted(targets, keys)
+    right = _slotted(blockers, keys).withColumnsRenamed({key: f"blocker_{key}" for key in (*keys, "slot")})
     # Keys can share a slot. Written as a range, this check does not become part of the sort key.
     same_keys = (f"{key} >= blocker_{key} AND {key} <= blocker_{key}" for key in keys)
     joined = left.join(right.hint("merge"), F.expr(" AND ".join(["slot = blocker_slot", test, *same_keys])), how)

@@ -8,7 +8,8 @@ from sightline.functions.faces import BOX_COORDINATES, mask_of_faces
 from sightline.operators.faces import Position, located, with_viewer
 from sightline.operators.frames import aggregate, union
 from sightline.operators.piles import thin_piles, unthinned
-from sightline.operators.skew import JOINED_ROWS, balanced_join, heaviest, salted_join
+from sightline.operators.skew import JOINED_ROWS, attach, balanced_join, heaviest, salted_join
+from sightline.scratch import checkpoint
 from sightline.settings import PILE_SIZE
 
 _SHAPE = f"xxhash64({', '.join(BOX_COORDINATES)}) AS shape"
@@ -19,6 +20,11 @@ def pair_with_viewers(boxes: DataFrame, eyes: DataFrame) -> DataFrame:
     return balanced_join(boxes, eyes, ["scene_id"])
 
 
+def in_scenes_of(boxes: DataFrame, rows: DataFrame) -> DataFrame:
+    """A checkpoint of the boxes in the scenes that some rows name, so that the others are never shuffled."""
+    return checkpoint(attach(boxes, rows.select("scene_id").distinct(), ["scene_id"]))
+
+
 class Views:
     """The input of every hiding rule. Each row of ``eyes`` is one view, named by the ``key`` columns.
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sightline.functions.faces import AXES
 from sightline.functions.numbers import first_that_applies, is_bad_number, literal, parse_decimal
 from sightline.operators.frames import aggregate, union
-from sightline.operators.views import Views
+from sightline.operators.views import Views, in_scenes_of
 from sightline.operators.visibility import Rules, flatten_report, judge, order_report
 from sightline.plans.common import DEFAULT_POSITION
 from sightline.scratch import checkpoint
@@ -68,5 +68,6 @@ def run_view_requests(spark: SparkSession, data_dir: str, out_dir: str | None =
     if not taken.parts() or not waiting.isEmpty():
         taken.append(waiting)
     for part in sorted(taken.parts().keys() - finished.parts().keys()):
-        _run_batch(taken.read([part]), read_boxes(spark, data_dir), out, part)
+        runs = taken.read([part])
+        _run_batch(runs, in_scenes_of(read_boxes(spark, data_dir), runs), out, part)
     return finished.all().drop("reason")

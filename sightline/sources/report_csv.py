@@ -80,9 +80,9 @@ def parse_reports(lines: DataFrame) -> DataFrame:
 
 def accepted(parsed: DataFrame) -> DataFrame:
     """The good lines, as typed report rows."""
-    return keep(parsed, "reason IS NULL").selectExpr("file_id", "line_no", *REPORT_COLUMNS)
+    return keep(parsed, "reason IS NULL", ["file_id", "line_no", *REPORT_COLUMNS])
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
     """The bad lines, with their text and the reason."""
-    return keep(parsed, "reason IS NOT NULL").selectExpr("file_id", "line_no", "line_text", "reason")
+    return keep(parsed, "reason IS NOT NULL", ["file_id", "line_no", "line_text", "reason"])

@@ -5,8 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sightline.operators import edits
 from sightline.operators.frames import union
-from sightline.operators.skew import Lookup
-from sightline.operators.views import Views
+from sightline.operators.views import Views, in_scenes_of
 from sightline.operators.visibility import Rules, flatten_report, judge
 from sightline.scratch import checkpoint
 from sightline.sources.store import Output
@@ -18,7 +17,8 @@ def start_viewer_reports(viewers: DataFrame, boxes: DataFrame, out: Output, ever
     """Judge each arriving viewer against its whole scene, and append its rows to ``report``."""
 
     def handle(batch: DataFrame, part: int) -> None:
-        out.table("report").append(flatten_report(judge(Views(boxes, batch), Rules.BOTH), "viewer_id"), part)
+        judged = judge(Views(in_scenes_of(boxes, batch), batch), Rules.BOTH)
+        out.table("report").append(flatten_report(judged, "viewer_id"), part)
 
     return runner.start(tidy_viewers(viewers), handle, out, every)
 
@@ -43,10 +43,10 @@ def start_report_refresh(
         out.table("invalid_edits").append(edits.invalid_edits(batch), part)
         changes = checkpoint(edits.newer_than_stored(edits.latest_versions(batch), stored.current(before=part)))
         stored.upsert(changes.drop("former_scene_id"), part)
-        touched = Lookup(edits.touched_scenes(changes))
-        their_boxes = checkpoint(touched.onto(edits.standing(stored.current()), ["scene_id"]))
+        touched = edits.touched_scenes(changes)
+        judged = judge(Views(in_scenes_of(edits.standing(stored.current()), touched), viewers), Rules.BOTH)
         # A row with only a scene id replaces the old verdicts even if the scene has lost its last box.
-        verdicts.upsert(union([judge(Views(their_boxes, viewers), Rules.BOTH), touched.table]), part)
+        verdicts.upsert(union([judged, touched]), part)
 
     return runner.start(feed.dropDuplicates(["edit_id"]), handle, out, every)
 

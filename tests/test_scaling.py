@@ -8,11 +8,14 @@ import pytest
 
 from sightline import scratch
 from sightline.catalogue import JOBS
+from sightline.functions.sight import nearest_sq
 from sightline.operators import blockers, graphs, numbering, sectors, skew
+from sightline.operators.box_index import BoxIndex, tile_size
 from sightline.operators.faces import measured_faces
 from sightline.operators.horizon import faces_to_sweep
 from sightline.operators.line_of_sight import clear_in_sectors
 from sightline.operators.views import ViewsFromPosition
+from sightline.settings import BROADCAST_ROWS, WIDE_SCENE_TILES
 from tests.comparing import assert_same_rows
 
 
@@ -78,6 +81,29 @@ def test_a_hot_key_is_joined_by_many_tasks(strained_spark, hot_side):
     assert largest_share(joined, "spark_partition_id()") < 0.7
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 300, 10**6], ids=["neither", "probes", "index"])
+def test_the_index_finds_the_same_boxes_whichever_side_is_broadcast(spark, broadcast_rows):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_ROWS.key, broadcast_rows)
+    session.conf.set(WIDE_SCENE_TILES.key, 16)
+    probes = session.range(20).selectExpr("id", "1L AS scene_id", "id * 13.5D - 9 AS x", "id * id * 0.75D AS y")
+    found = BoxIndex(grid_city(session, 60)).search(probes, "id", f"{nearest_sq('xy')} <= 25")
+    boxes = grid_city(session, 60).collect()
+    expected = [
+        (p.id, b.box_id)
+        for p in probes.collect()
+        for b in boxes
+        if max(b.x_min - p.x, p.x - b.x_max, 0) ** 2 + max(b.y_min - p.y, p.y - b.y_max, 0) ** 2 <= 25
+    ]
+    assert sorted(map(tuple, found.select("id", "box_id").collect())) == expected
+
+
+def test_tiles_follow_the_units_of_the_boxes(spark):
+    boxes = grid_city(spark, 3)
+    shrunk = boxes.selectExpr(*(f"{name} / 1024 AS {name}" for name in ("x_min", "x_max", "y_min", "y_max")))
+    assert tile_size(boxes) == 1024 * tile_size(shrunk) == 16
+
+
 def test_rows_are_numbered_across_slices(strained_spark):
     rows = strained_spark.range(1000).selectExpr("IF(id % 5 = 0, id % 3, 1) AS team", "id * 37 % 1000 AS score")
     numbered = numbering.number_rows(rows, ["team"], ["-score"], "n").toPandas()
@@ -113,6 +139,13 @@ def test_core_plans_are_equi_joins_in_the_jvm(spark, small_dir, capsys, name):
     assert not re.search("CartesianProduct|NestedLoop|EvalPython|InArrow|InPandas|SinglePartition", plan)
 
 
+def test_both_sides_of_the_sector_join_share_one_shuffle(spark, small_dir, capsys):
+    verdicts = JOBS["los_occlusion"](spark, small_dir)
+    verdicts.collect()
+    verdicts.explain()
+    assert re.search(r"ReusedExchange \[packed", capsys.readouterr().out)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
