@@ -55,19 +55,21 @@ def enters_box(x: Reach, y: Reach, z: Reach) -> str:
     return "(" + " AND ".join(tests) + ")"
 
 
-def _holds_part_way(constraints: list[tuple[str, str]]) -> str:
-    """Whether ``t * rate < limit`` holds for all the pairs at once, for some ``t`` from 0 to 1."""
-    each_alone = " AND ".join(f"({rate} < {limit} OR 0 < {limit})" for rate, limit in constraints)
-    starts = ", ".join(f"IF({rate} < 0, {limit} / {rate}, 0D)" for rate, limit in constraints)
-    ends = ", ".join(f"IF({rate} > 0, {limit} / {rate}, 1D)" for rate, limit in constraints)
-    return f"({each_alone} AND greatest({starts}) < least({ends}))"
+def _limits(spans: list[Span]) -> list[tuple[str, str]]:
+    """A rectangle shrunk towards the eye by a factor t overlaps a box if ``t * rate < limit`` for all these."""
+    return [pair for start, end, low, high in spans for pair in ((start, high), (f"(-{end})", f"(-{low})"))]
+
+
+def lies_between(spans: list[Span]) -> str:
+    """Whether a box reaches into the bounds around the eye and a rectangle: a quick first test."""
+    return " AND ".join(f"({rate} < {limit} OR 0 < {limit})" for rate, limit in _limits(spans))
 
 
 def shades_part(spans: list[Span]) -> str:
     """Whether a box blocks the sight line to some point of a rectangle."""
-    return _holds_part_way(
-        [pair for start, end, low, high in spans for pair in ((start, high), (f"(-{end})", f"(-{low})"))]
-    )
+    starts = ", ".join(f"IF({rate} < 0, {limit} / {rate}, 0D)" for rate, limit in _limits(spans))
+    ends = ", ".join(f"IF({rate} > 0, {limit} / {rate}, 1D)" for rate, limit in _limits(spans))
+    return f"({lies_between(spans)} AND greatest({starts}) < least({ends}))"
 
 
 def shades_whole(spans: list[Span]) -> str:

@@ -117,16 +117,18 @@ def worst_occluders(views: Views, count: int) -> DataFrame:
 def peel_layers(views: Views, peels: int) -> DataFrame:
     """Each measured face with the ``layer_no`` of the peel that uncovers it, or null if none does."""
     pair_key = [*views.key, "box_id"]
-    pairs = checkpoint(pairs_with_sectors(views).selectExpr("*", "0 AS peeled"))
-    layers = [f"layer_{layer_no}" for layer_no in range(1, peels + 1)]
-    for layer in layers:
-        faces = measured_faces(boxes_by_sector(pairs, views.key))
+    untouched = pairs_with_sectors(views)
+    pairs = write_through(untouched.selectExpr("*", "0 AS peeled", "CAST(array() AS ARRAY<INT>) AS layers"))
+    for _ in range(peels):
+        faces = measured_faces(boxes_by_sector(pairs.drop("layers").where("bit_count(peeled) < 6"), views.key))
         remaining = faces.where(f"NOT {in_mask('peeled')} AND (bit_get(peeled, {TOP}) = 1 OR NOT under_top)")
         uncovered = unhidden(in_own_sector(remaining), remaining, [*views.key, "sector"])
-        masks = aggregate(uncovered, pair_key, f"{mask_of_faces()} AS {layer}")
-        marked = pairs.join(masks.hint("merge"), pair_key, "left")
-        pairs = write_through(marked.selectExpr("* EXCEPT (peeled)", f"peeled | coalesce({layer}, 0) AS peeled"))
-    layer_no = " ".join(f"WHEN {in_mask(layer)} THEN {no}" for no, layer in enumerate(layers, start=1))
+        masks = aggregate(uncovered, pair_key, f"{mask_of_faces()} AS layer")
+        marked = pairs.join(masks.hint("merge"), pair_key, "left").na.fill(0, ["layer"])
+        pairs = write_through(
+            marked.selectExpr(*untouched.columns, "peeled | layer AS peeled", "array_append(layers, layer) AS layers")
+        )
+    layer_no = " ".join(f"WHEN {in_mask(f'layers[{place}]')} THEN {place + 1}" for place in range(peels))
     faces = each_face(pairs).where(is_measured())
     return views.thinned.restore(faces.selectExpr(*pair_key, "face_no", f"CASE {layer_no} END AS layer_no"))
 

@@ -11,8 +11,9 @@ _DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    # A streaming job generates more classes per batch than the default cache of 100 can keep.
+    # Streams and loops run the same plans over and over. Let them reuse the code compiled for those.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 
