@@ -14,7 +14,7 @@ from sightline.functions.faces import AXES, BOX_COORDINATES, CORNER_COLUMNS, FAC
 from sightline.functions.numbers import filled, literal
 from sightline.functions.sight import steepness
 
-# The reference system that labels stored geometry. All measuring is planar regardless.
+# The coordinate system that labels stored geometry. All measuring is planar regardless.
 SRID = 4326
 
 Position = tuple[float, float, float]

@@ -1,8 +1,8 @@
-"""Piles: many equal boxes in one place.
+"""Piles, which are many equal boxes, and stacks, which are many boxes on one footprint.
 
 No spatial key can split a pile, and comparing its members with each other is quadratic. But they
 all get the same verdicts, and two of them hide whatever any number would. So two are judged, and
-the second one's results are copied to the rest.
+the second one's results are copied to the rest. Of a stack, only the highest boxes can be seen.
 """
 
 from collections.abc import Sequence
@@ -11,11 +11,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from sightline.functions.faces import BOX_COORDINATES
-from sightline.operators.frames import aggregate
+from sightline.functions.numbers import filled
+from sightline.operators.frames import aggregate, top_rows
 from sightline.operators.skew import Lookup, attach
 from sightline.scratch import checkpoint
 from sightline.settings import PILE_SIZE
 
+FOOTPRINT = ("x_min", "y_min", "x_max", "y_max")
+
 
 @dataclass(frozen=True)
 class Thinned:
@@ -62,3 +65,23 @@ def thin_piles(
         marked.where(is_spare).selectExpr(*scene, member, "stand_in"),
         member,
     )
+
+
+def mark_overtopped(boxes: DataFrame, scene: Sequence[str]) -> DataFrame:
+    """Add ``overtopped`` for the boxes of a tall stack whose every face is below that of its top two."""
+    stack = [*scene, *FOOTPRINT]
+    tall = boxes.groupBy(*stack).count().where(f"count > {PILE_SIZE.of(boxes)}")
+    members = attach(boxes.where(filled("z_min", "z_max")), tall, stack)
+    top_two = top_rows(members, stack, "z_max DESC, z_min DESC", 2, "place")
+    ceilings = aggregate(top_two, stack, "min(z_max) AS top_limit", "min(z_min + z_max) AS wall_limit")
+    is_lower = "coalesce(greatest(z_min, z_max) < top_limit AND z_min + z_max < wall_limit, false)"
+    return attach(boxes, ceilings, stack, "left").selectExpr(*boxes.columns, f"{is_lower} AS overtopped")
+
+
+def drop_overtopped(pairs: DataFrame) -> DataFrame:
+    """Leave out the marked boxes, which line of sight hides and which hide nothing that others do not.
+
+    They stay for an eye straight above or below a face's centre, to which all heights are equally steep.
+    """
+    is_plumb = " AND ".join(f"{a} IN ({a}_min, ({a}_min + {a}_max) * 0.5D, {a}_max)" for a in "xy")
+    return pairs.where(f"NOT overtopped OR {is_plumb}").drop("overtopped")

@@ -1,18 +1,20 @@
 """Views: eyes together with the boxes of their scenes."""
 
 from collections.abc import Sequence
+from copy import copy
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from sightline.functions.faces import BOX_COORDINATES, mask_of_faces
+from sightline.functions.faces import mask_of_faces
 from sightline.operators.faces import Position, located, with_viewer
 from sightline.operators.frames import aggregate, union
-from sightline.operators.piles import thin_piles, unthinned
+from sightline.operators.piles import FOOTPRINT, drop_overtopped, mark_overtopped, thin_piles, unthinned
 from sightline.operators.skew import JOINED_ROWS, attach, balanced_join, heaviest, salted_join
 from sightline.scratch import checkpoint
 from sightline.settings import PILE_SIZE
 
-_SHAPE = f"xxhash64({', '.join(BOX_COORDINATES)}) AS shape"
+_SHAPE = f"xxhash64({', '.join(FOOTPRINT)}) AS shape"
 
 
 def pair_with_viewers(boxes: DataFrame, eyes: DataFrame) -> DataFrame:
@@ -29,7 +31,7 @@ class Views:
     """The input of every hiding rule. Each row of ``eyes`` is one view, named by the ``key`` columns.
 
     Building it counts the scenes once, to learn which are too large for one task and whether any
-    holds a pile of equal boxes. Plans for data with neither stay plain.
+    has many boxes on one spot. Plans for data with neither stay plain.
     """
 
     def __init__(
@@ -42,20 +44,20 @@ class Views:
         self.boxes, self.eyes = boxes, eyes
         self.key, self.scene = list(key), list(scene)
         self.key_and_scene = list(dict.fromkeys([*key, *scene]))
-        load = f"{JOINED_ROWS} + double(pile) * pile * right_rows"
+        load = f"{JOINED_ROWS} + double(stack) * stack * right_rows"
         self.hot_scenes = hot = heaviest(self._scene_sizes(), load)
-        has_piles = hot is not None and not hot.where(f"pile > {PILE_SIZE.of(boxes)}").isEmpty()
-        self.thinned = thin_piles(boxes, scene) if has_piles else unthinned(boxes)
+        self._has_stacks = hot is not None and not hot.where(f"stack > {PILE_SIZE.of(boxes)}").isEmpty()
+        self.thinned = thin_piles(boxes, scene) if self._has_stacks else unthinned(boxes)
 
     def _scene_sizes(self) -> DataFrame:
-        """Per scene: its boxes as ``left_rows``, its eyes as ``right_rows``, and its largest ``pile``."""
+        """Per scene: its boxes as ``left_rows``, its eyes as ``right_rows``, and its tallest ``stack``."""
         both = union([self.boxes.selectExpr(*self.scene, _SHAPE), self.eyes.selectExpr(*self.scene)])
         return aggregate(
             both.groupBy(*self.scene, "shape").count(),
             self.scene,
             "sum(IF(shape IS NULL, 0, count)) AS left_rows",
             "sum(IF(shape IS NULL, count, 0)) AS right_rows",
-            "max(IF(shape IS NULL, 0, count)) AS pile",
+            "max(IF(shape IS NULL, 0, count)) AS stack",
         )
 
     def all_pairs(self) -> DataFrame:
@@ -64,9 +66,20 @@ class Views:
 
     def pairs_to_judge(self, eyes: DataFrame | None = None) -> DataFrame:
         """The thinned boxes with the located eyes, or with ``eyes`` derived from those."""
+        pairs = self._pair_kept_boxes(eyes)
+        return drop_overtopped(pairs) if "overtopped" in pairs.columns else pairs
+
+    def _pair_kept_boxes(self, eyes: DataFrame | None) -> DataFrame:
         eyes = located(self.eyes) if eyes is None else eyes
         return salted_join(self.thinned.kept, eyes, self.scene, self.hot_scenes)
 
+    def without_overtopped(self) -> "Views":
+        """The same views with tall stacks cut down to their top, for finding the seen faces only."""
+        pruned = copy(self)
+        if self._has_stacks:
+            pruned.thinned = replace(self.thinned, kept=mark_overtopped(self.thinned.kept, self.scene))
+        return pruned
+
     def mark(self, faces: DataFrame, mask: str) -> DataFrame:
         """``all_pairs`` with a mask of the box's faces that are among ``faces`` in that view.
 
@@ -86,12 +99,10 @@ class ViewsFromPosition(Views):
 
     def _scene_sizes(self) -> DataFrame:
         shapes = self.boxes.selectExpr("scene_id", _SHAPE).groupBy("scene_id", "shape").count()
-        return aggregate(shapes, self.scene, "sum(count) AS left_rows", "1L AS right_rows", "max(count) AS pile")
+        return aggregate(shapes, self.scene, "sum(count) AS left_rows", "1L AS right_rows", "max(count) AS stack")
 
     def all_pairs(self) -> DataFrame:
         return with_viewer(self.boxes, self.position)
 
-    def pairs_to_judge(self, eyes: DataFrame | None = None) -> DataFrame:
-        if eyes is None:
-            return with_viewer(self.thinned.kept, self.position)
-        return super().pairs_to_judge(eyes)
+    def _pair_kept_boxes(self, eyes: DataFrame | None) -> DataFrame:
+        return with_viewer(self.thinned.kept, self.position) if eyes is None else super()._pair_kept_boxes(eyes)

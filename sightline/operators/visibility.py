@@ -50,6 +50,7 @@ def seen_faces(views: Views, rules: Rules = Rules.LINE_OF_SIGHT) -> DataFrame:
 
     Under line of sight alone they also have their ``area``.
     """
+    views = views.without_overtopped()
     columns = [*views.key_and_scene, "box_id", "face_no", "dist_sq", "steepness"]
     if Rules(rules) is Rules.BOTH:
         seen = clear_of_both_rules(contending_faces(views, "NOT under_top"), views.key).selectExpr(*columns)

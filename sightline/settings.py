@@ -21,7 +21,7 @@ class Setting:
 HOT_GROUP_ROWS = Setting("spark.sightline.hotGroupRows", 50_000)
 # A lookup table is broadcast only if it was counted and has no more rows than this.
 BROADCAST_ROWS = Setting("spark.sightline.broadcastRows", 200_000)
-# Equal boxes are judged together once a scene has more of them than this in one place.
+# More boxes than this on one footprint are thinned out before they are judged.
 PILE_SIZE = Setting("spark.sightline.pileSize", 500)
 # The smallest tiles of the box index are about this many typical boxes wide.
 BOXES_ACROSS_TILE = Setting("spark.sightline.boxesAcrossTile", 4.0)

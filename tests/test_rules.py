@@ -115,6 +115,19 @@ def test_random_scenes_match_the_exact_model(request, tmp_path, session):
         assert flags == hidden_flags(dict(enumerate(boxes, start=1)), eye), (boxes, eye)
 
 
+def test_stacks_match_the_exact_model(strained_spark, tmp_path):
+    dice = random.Random(0)
+
+    def scene() -> tuple[list, tuple]:
+        stack = [(0, 0, dice.randint(-3, 3), 2, 1, dice.randint(-2, 5)) for _ in range(7)]
+        others = [tuple(dice.randint(-3, 3) for _ in range(6)) for _ in range(2)]
+        return stack + others, (dice.randint(-1, 3), dice.randint(-2, 4) / 2, dice.randint(-4, 8))
+
+    scenes = [scene() for _ in range(200)]
+    for (boxes, eye), flags in zip(scenes, flags_by_scene(strained_spark, tmp_path, scenes)):
+        assert flags == hidden_flags(dict(enumerate(boxes, start=1)), eye), (boxes, eye)
+
+
 def test_position_must_be_finite(spark, four_boxes):
     with pytest.raises(ValueError, match="finite"):
         reports.visibility_at(spark, four_boxes, position=(0, float("nan"), 0))

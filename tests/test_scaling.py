@@ -71,6 +71,21 @@ def test_a_pile_is_judged_as_two_boxes(spark):
     assert thinned.restore(thinned.kept.select("box_id")).distinct().count() == 10_000
 
 
+def test_a_stack_is_judged_by_its_top_two_unless_the_eye_is_plumb(spark):
+    stack = grid_city(spark, 40).selectExpr(
+        "box_id",
+        "scene_id",
+        "0D AS x_min",
+        "0D AS y_min",
+        "2D AS x_max",
+        "2D AS y_max",
+        "z_min",
+        "box_id + 1D AS z_max",
+    )
+    for position, judged in (((3, 3, 5), 2), ((1, 2, 5), 1600)):
+        assert ViewsFromPosition(stack, position).without_overtopped().pairs_to_judge().count() == judged
+
+
 @pytest.mark.parametrize("hot_side", ["left", "right"])
 def test_a_hot_key_is_joined_by_many_tasks(strained_spark, hot_side):
     rows = strained_spark.range(3000).selectExpr("id", "IF(id < 2700, 0, id) AS key")
