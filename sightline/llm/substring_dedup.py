@@ -154,8 +154,10 @@ def _repeated_spans(texts: DataFrame, width: int) -> DataFrame:
     suspect = stored(_suspect_stretches(segments, width, anchor_width))
     unique = _unique_spans(_small_buckets(suspect, width, anchor_width), width)
     # Unique ranges lie inside suspect ones, so their sorted ends open and close the repeated ranges in turn.
-    ends = union([suspect.selectExpr(*_KEY, "start", f"length(bytes) - {width - 1}L AS windows"), unique])
-    ends = aggregate(ends, _KEY, "sort_array(flatten(collect_list(array(start, start + windows)))) AS ends")
+    # Repeated rows share a key, and their suspect ranges must count once.
+    whole = suspect.selectExpr(*_KEY, "start", f"length(bytes) - {width - 1}L AS windows", "true AS is_suspect")
+    each_range = "collect_set(struct(is_suspect, array(start, start + windows) AS ends))"
+    ends = aggregate(union([whole, unique]), _KEY, f"sort_array(flatten({each_range}.ends)) AS ends")
     covered = f"struct(ends[2 * i] AS start, ends[2 * i + 1] + {width - 1} AS stop)"
     spans = let(
         "zip_with(opening, closing, (a, b) -> struct(a.start AS start, b.stop AS stop))",
