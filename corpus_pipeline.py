@@ -25,8 +25,10 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the lines that a source repeats on many pages, and bring ``n_chars`` up to date."""
-    cleaned = drop_boilerplate(docs).withColumn("n_chars", F.length("text").cast("BIGINT"))
-    return cleaned.select(*_columns_of(docs))
+    cleaned = F.col("document").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        cleaned = cleaned.withField("n_chars", F.coalesce(F.length("text").cast("BIGINT"), "document.n_chars"))
+    return drop_boilerplate(_beside_document(docs)).select(F.inline(F.array(cleaned)))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +38,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring the sources to their weights. A document comes back once for each use, under its own id."""
-    return mix_sources(docs, cycling_weights(SOURCE_WEIGHTS)).documents().select(*_columns_of(docs))
+    uses = mix_sources(_beside_document(docs), cycling_weights(SOURCE_WEIGHTS)).documents()
+    return uses.select(F.inline(F.array(F.col("document").withField("text", F.col("text")))))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,8 +47,9 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return pack(docs).selectExpr(*PIECE_COLUMNS, "bucket", "batch_no", "ids")
 
 
-def _columns_of(docs: DataFrame) -> list[str]:
-    return [f"`{name.replace('`', '``')}`" for name in docs.columns]
+def _beside_document(docs: DataFrame) -> DataFrame:
+    """What an operator reads, and the other columns in a struct, where its results cannot replace them."""
+    return docs.select("doc_id", "source", "text", F.struct("*").withField("text", F.lit("")).alias("document"))
 
 
 STAGES = [
