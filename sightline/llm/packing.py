@@ -8,17 +8,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from sightline.llm.batches import binary_array, by_bytes, utf8
+from sightline.llm.batches import binary_array, by_bytes, flat_bytes, utf8
 from sightline.llm.rows import join_groups, running_totals, stored
-from sightline.llm.tokens import ID_BYTES, encoder, share_tokenizer
+from sightline.llm.tokens import ID_BYTES, TEXT_BYTES_AT_ONCE, encoder, share_tokenizer
 from sightline.operators.frames import aggregate
 from sightline.scratch import checkpoint
 
-_TEXT_BYTES_AT_ONCE = 4 << 20
-
 
 def binary_pieces(doc_tokens: np.ndarray, top_bucket: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The document, start and bucket of each piece, longest first. A piece has ``2 ** bucket`` tokens."""
@@ -40,9 +39,9 @@ def _decompose(docs: DataFrame, top_bucket: int, end_id: int, tokenizer_path: st
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(definition.value)
         filled = np.zeros(top_bucket + 1, np.int64)
-        for batch in by_bytes(batches, "text", _TEXT_BYTES_AT_ONCE):
-            encoded = [encode(text.as_py()) + end for text in batch["text"]]
-            doc_tokens = np.array([len(ids) // ID_BYTES for ids in encoded])
+        for batch in by_bytes(batches, "text", TEXT_BYTES_AT_ONCE):
+            ids, offsets = flat_bytes(pc.binary_join_element_wise(encode(batch["text"]), end, b""))
+            doc_tokens = np.diff(offsets) // ID_BYTES
             doc, start, bucket = binary_pieces(doc_tokens, top_bucket)
             so_far = filled + np.cumsum(bucket[:, None] == np.arange(top_bucket + 1), axis=0)
             filled = so_far[-1]
@@ -50,7 +49,7 @@ def _decompose(docs: DataFrame, top_bucket: int, end_id: int, tokenizer_path: st
                 {
                     "doc_id": batch["doc_id"].take(doc),
                     "start": start,
-                    "ids": binary_array(b"".join(encoded), ID_BYTES << bucket),
+                    "ids": binary_array(ids, ID_BYTES << bucket),
                     "doc_tokens": doc_tokens[doc],
                     "bucket": bucket.astype(np.int32),
                     "task": np.full(len(doc), TaskContext.get().partitionId()),

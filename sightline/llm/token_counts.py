@@ -3,12 +3,13 @@
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sightline.llm.batches import utf8
+from sightline.llm.batches import by_bytes, utf8
 from sightline.llm.rows import running_totals
-from sightline.llm.tokens import ID_BYTES, encoder, share_tokenizer
+from sightline.llm.tokens import ID_BYTES, TEXT_BYTES_AT_ONCE, encoder, share_tokenizer
 from sightline.operators.frames import aggregate
 from sightline.scratch import checkpoint_with
 
@@ -20,8 +21,8 @@ def with_token_counts(docs: DataFrame, tokenizer_path: str | None = None) -> Dat
     @F.arrow_udf("BIGINT")
     def encoded_length(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode = encoder(definition.value)
-        for texts in batches:
-            yield pa.array([len(encode(text.as_py())) // ID_BYTES for text in texts], pa.int64())
+        for batch in by_bytes((pa.record_batch({"text": texts}) for texts in batches), "text", TEXT_BYTES_AT_ONCE):
+            yield pc.divide(pc.binary_length(encode(batch["text"])), ID_BYTES)
 
     return docs.withColumn("n_tokens", encoded_length(utf8("text")))
 

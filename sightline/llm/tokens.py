@@ -2,19 +2,30 @@
 
 import json
 import os
-import struct
 from collections.abc import Callable
+from itertools import batched
 from pathlib import Path
+from string import punctuation
 
-import regex
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
+from sightline.llm.batches import binary_array, decoded, flat_bytes
+
+# From an array of texts to the array of their ids.
+Encoder = Callable[[pa.Array], pa.Array]
+
 ID_BYTES = 4
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
+# The more text is encoded at once, the more of its words repeat. It takes about eight times this much memory.
+TEXT_BYTES_AT_ONCE = 32 << 20
 
-_REMEMBERED_WORDS = 1_000_000
+_WORDS_AT_ONCE = 500
+_LATIN_1_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 # A tokenizer with these two steps lowers the case, drops white space and encodes each word on its own.
 _WORD_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORD_BY_WORD = {
@@ -42,53 +53,73 @@ def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
     return spark.sparkContext.broadcast(file.read_text(encoding="utf-8"))
 
 
-def encoder(definition: str) -> Callable[[bytes], bytes]:
-    """A function from a UTF-8 text to all of its ids, with no special token added."""
+def encoder(definition: str) -> Encoder:
+    """A function from UTF-8 texts, none of them null, to all of their ids, with no special token added."""
+    # Spark runs a task on every core already.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    steps = json.loads(definition)
-    added_tokens_are_plain = not any(
-        token["normalized"] or regex.search(r"\s", token["content"]) for token in steps["added_tokens"]
+    if _goes_word_by_word(json.loads(definition)):
+        return _WordEncoder(tokenizer).encode_texts
+    return lambda texts: _encode_whole(tokenizer, texts)
+
+
+def _goes_word_by_word(steps: dict) -> bool:
+    return (
+        all(steps[name] == step for name, step in _WORD_BY_WORD.items())
+        and bool(steps["model"].get("end_of_word_suffix"))
+        and all(
+            not token["normalized"] and token["content"][0] in punctuation and len(token["content"].split()) == 1
+            for token in steps["added_tokens"]
+        )
     )
-    if added_tokens_are_plain and all(steps[name] == step for name, step in _WORD_BY_WORD.items()):
-        ids_of = _WordIds(tokenizer).__getitem__
-        return lambda text: b"".join(map(ids_of, text.split()))
-    return lambda text: _encode(tokenizer, text.decode(errors="replace"))
 
 
-def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+def _ids(tokenizer: Tokenizer, text: str | tuple[str, ...]) -> np.ndarray:
+    (encoding,) = tokenizer.encode_batch_fast([text], is_pretokenized=isinstance(text, tuple), add_special_tokens=False)
+    return np.array(encoding.ids, "<u4")
+
+
+def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    return pa.array([_ids(tokenizer, text).tobytes() for text in decoded(texts)], pa.binary())
 
 
-def _encode(tokenizer: Tokenizer, text: str) -> bytes:
-    return _packed(tokenizer.encode(text, add_special_tokens=False).ids)
+def _each_once(encode: Encoder, strings: pa.Array) -> pa.Array:
+    distinct = strings.dictionary_encode()
+    return encode(distinct.dictionary).take(distinct.indices)
 
 
-class _WordIds(dict):
-    """The ids of each word met lately. Looking words up is about eight times faster than encoding whole texts."""
+class _WordEncoder:
+    """Encodes each distinct word of a batch once, which is about ten times faster than encoding its texts."""
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
-        self._merge = tokenizer.model.tokenize
-        self._parts = regex.compile(_WORD_PARTS).findall
-        # Printable Latin-1 is normalised already, so such a word can go straight to the merges.
+        self._merges = Tokenizer(tokenizer.model)
+        self._merges.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        vocabulary, suffix = tokenizer.get_vocab(), tokenizer.model.end_of_word_suffix
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
         special = {token.content[0] for token in tokenizer.get_added_tokens_decoder().values()}
-        printable = {chr(code) for code in (*range(0x21, 0x7F), *range(0xA1, 0x100))}
-        self._is_plain = (printable - special).issuperset
-        byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self._spelling = {ord(char): byte_level.pre_tokenize_str(char)[0][0] for char in printable}
-
-    def __missing__(self, raw: bytes) -> bytes:
-        word = raw.decode(errors="replace")
-        if not self._is_plain(word):
-            ids = _encode(self._tokenizer, word)
-        elif (parts := [word.lower()] if word.isalpha() else self._parts(word.lower())) == [word]:
-            spelled = word if word.isascii() else word.translate(self._spelling)
-            ids = _packed([token.id for token in self._merge(spelled)])
-        else:
-            ids = b"".join([self[part.encode()] for part in parts])
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        self[raw] = ids
-        return ids
+        marks = "".join(f"\\{mark}" for mark in punctuation if mark not in special)
+        self._plain_word = f"^(?P<letters>[{_LATIN_1_LETTERS}]*)(?P<marks>[{marks}]*)$"
+
+    def encode_texts(self, texts: pa.Array) -> pa.Array:
+        words = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
+        ids, offsets = flat_bytes(_each_once(self._encode_words, words.values))
+        return binary_array(ids, np.diff(offsets[words.offsets.to_numpy()]))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Most words are plain letters and then punctuation. Those two parts can go straight to the merges."""
+        plain = pc.extract_regex(words, self._plain_word)
+        parts = (_each_once(self._merge, pc.utf8_lower(part.fill_null(""))) for part in plain.flatten())
+        others = _encode_whole(self._tokenizer, words.filter(plain.is_null()).view(pa.binary()))
+        return pc.replace_with_mask(pc.binary_join_element_wise(*parts, b""), plain.is_null(), others)
+
+    def _merge(self, parts: pa.Array) -> pa.Array:
+        is_filled = pc.binary_length(parts).to_numpy() > 0
+        chunks = batched(parts.filter(is_filled).to_numpy(zero_copy_only=False), _WORDS_AT_ONCE)
+        ids = np.concatenate([np.empty(0, "<u4"), *(_ids(self._merges, chunk) for chunk in chunks)])
+        counts = np.zeros(len(parts), int)
+        counts[is_filled] = np.diff(np.flatnonzero(self._ends_word[ids]), prepend=-1)
+        return binary_array(ids, ID_BYTES * counts)
