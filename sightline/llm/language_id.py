@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightline.llm.batches import decoded, utf8
-from sightline.llm.rows import stored
-from sightline.operators.frames import aggregate, spread, top_rows
+from sightline.llm.rows import join_groups, stored
+from sightline.operators.frames import aggregate, spread
 from sightline.scratch import checkpoint
 
 UNDETERMINED = "und"
@@ -32,7 +32,7 @@ class Training:
 
     longest_gram: int = 4
     ridge: float = 0.01
-    # Labelled documents are drawn at random, from each language in turn, up to this many.
+    # Labelled documents are drawn at random, about equally from all languages, up to this many.
     max_examples: int = 12_000
     # The first so many of them are the landmarks, described by the n-grams that most landmarks have.
     landmarks: int = 256
@@ -119,12 +119,17 @@ class LanguageModel:
 
 
 def _examples(labelled: DataFrame, limit: int) -> DataFrame:
-    """A sample that takes from each language in turn, with ``example_no`` in that order. Only its texts move."""
-    usable = labelled.where(r"doc_id IS NOT NULL AND lang IS NOT NULL AND text RLIKE r'\p{L}'")
-    drawn = usable.selectExpr("doc_id", "lang", "xxhash64(doc_id) AS draw")
-    in_turn = top_rows(drawn, ["lang"], "draw", limit, "turn").orderBy("turn", "lang").limit(limit)
-    chosen = checkpoint(aggregate(in_turn, ["doc_id", "lang"], "min(turn) AS turn"))
-    texts = usable.select("doc_id", "lang", utf8("text").alias("text")).join(F.broadcast(chosen), ["doc_id", "lang"])
+    """A sample that takes about equally from all languages, as far as they last. Only its texts are shuffled.
+
+    A document's ``turn`` is its expected rank in a shuffle of its language, so no language has to be sorted.
+    """
+    named = labelled.where("doc_id IS NOT NULL AND lang IS NOT NULL").select("doc_id", "lang", "text")
+    sizes = aggregate(named, ["lang"], "count(*) AS size")
+    usable = named.where(r"text RLIKE r'\p{L}'")
+    turn = f"(shiftrightunsigned(xxhash64(doc_id), 1) / {2**63}D) * size AS turn"
+    drawn = join_groups(usable.drop("text"), sizes, ["lang"], "size").selectExpr("doc_id", "lang", turn)
+    chosen = checkpoint(drawn.orderBy("turn", "lang").limit(limit).distinct())
+    texts = usable.withColumn("text", utf8("text")).join(F.broadcast(chosen), ["doc_id", "lang"])
     return stored(aggregate(spread(texts, "turn", "lang"), ["turn", "lang"], "min(text) AS text"))
 
 
