@@ -12,6 +12,7 @@ from sightline.plans import (
     explanations,
     exported_reports,
     geometry,
+    handover,
     moving_viewers,
     occlusion,
     predictions,
@@ -39,6 +40,7 @@ _MODULES = (
     structure,
     exported_reports,
     rendering,
+    handover,
     estimates,
     predictions,
     live_reports,
@@ -56,3 +58,6 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     and not name.startswith("_")
     and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
 }
+
+# Jobs that start from the path of some files instead.
+FILE_JOBS: dict[str, Callable[..., DataFrame]] = {"import_csv_files": handover.import_csv_files}

@@ -7,15 +7,19 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from sightline.catalogue import JOBS
+from sightline.catalogue import FILE_JOBS, JOBS
 from sightline.session import session_builder
 from sightline.sources.store import Output
 
+_COMMANDS = JOBS | FILE_JOBS
+
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     default = parameter.default
     if parameter.name == "position":
         shape = {"type": float, "nargs": 3, "metavar": ("X", "Y", "Z")}
+    elif parameter.name == "scene":
+        shape = {"type": int, "metavar": "ID"}
     elif isinstance(default, tuple):
         shape = {"type": type(default[0]), "nargs": "+"}
     else:
@@ -27,13 +31,16 @@ def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of its parameters."""
     parser = argparse.ArgumentParser(prog="sightline", description="Line-of-sight analytics over scenes of boxes.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in _COMMANDS.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        command.add_argument("--data-dir", required=True, help="folder of the input tables")
+        if name in FILE_JOBS:
+            command.add_argument("--path", required=True, help="a file, or a folder of files")
+        else:
+            command.add_argument("--data-dir", required=True, help="folder of the input tables")
         command.add_argument("--out-dir", required=True, help="folder for the job's tables and its result")
         for parameter in inspect.signature(job).parameters.values():
-            if parameter.name not in ("spark", "data_dir", "out_dir"):
+            if parameter.name not in ("spark", "data_dir", "path", "out_dir"):
                 _add_option(command, parameter)
     return parser
 
@@ -44,7 +51,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     name = options.pop("job")
     spark = spark or session_builder(f"sightline {name}").getOrCreate()
     result = Output(spark, options["out_dir"]).table("result")
-    if "out_dir" not in inspect.signature(JOBS[name]).parameters:
+    if "out_dir" not in inspect.signature(_COMMANDS[name]).parameters:
         del options["out_dir"]
-    result.replace(JOBS[name](spark, **options))
+    result.replace(_COMMANDS[name](spark, **options))
     print(result.latest_folder())

@@ -4,7 +4,7 @@ Nothing that decides a verdict takes a root or a trigonometric function, and the
 do not divide. Exact ties in the input, which are common among boxes on a grid, stay exact ties.
 """
 
-from itertools import combinations
+from itertools import combinations, permutations
 
 from sightline.functions.numbers import INFINITY
 
@@ -55,6 +55,20 @@ def enters_box(x: Reach, y: Reach, z: Reach) -> str:
     return "(" + " AND ".join(tests) + ")"
 
 
+def may_touch(spans: list[Span]) -> str:
+    """Holds if the sight line to any point within some bounds touches an obstacle, on the given axes.
+
+    These are the very products of the exact tests at their extremes, so rounding cannot lose a case.
+    """
+
+    def products(ends: Span, sides: Span) -> str:
+        return ", ".join(f"{end} * {side}" for end in ends[:2] for side in sides[2:])
+
+    tests = [f"least(0D, {start}) <= {high} AND {low} <= greatest(0D, {end})" for start, end, low, high in spans]
+    tests += [f"least({products(a, b)}) <= greatest({products(b, a)})" for a, b in permutations(spans, 2)]
+    return "(" + " AND ".join(tests) + ")"
+
+
 def _limits(spans: list[Span]) -> list[tuple[str, str]]:
     """A rectangle shrunk towards the eye by a factor t overlaps a box if ``t * rate < limit`` for all these."""
     return [pair for start, end, low, high in spans for pair in ((start, high), (f"(-{end})", f"(-{low})"))]

@@ -1,21 +1,16 @@
 """k-means over the eye positions of every scene at once.
 
-Each scene is first solved in one task on a weighted summary of bounded size, a lightweight coreset
-(Bachem, Lucic and Krause, 2018). Lloyd passes over all positions then finish the job as ordinary
-aggregates, and a scene drops out of them as soon as it has settled.
+Centres are seeded by k-means++ (Arthur and Vassilvitskii, 2007) and improved by Lloyd passes. Both are
+ordinary aggregates over all positions, and a scene drops out of the passes as soon as it has settled.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from sightline.functions.faces import AXES
-from sightline.operators.frames import aggregate, spread, top_rows, union
-from sightline.operators.skew import attach
+from sightline.operators.frames import aggregate, union
+from sightline.operators.skew import Lookup, attach
 from sightline.scratch import checkpoint, checkpoint_with
 
-SUMMARY_SIZE = 1000
-_ATTEMPTS = 4
 # A scene has settled once moving its viewpoints would save less than this share of its cost.
 _SETTLED = 0.005
 
@@ -24,61 +19,29 @@ _SQUARED_GAP = " + ".join(f"pow({axis} - c.{axis}, 2)" for axis in AXES)
 _NEAREST = f"array_min(transform(centres, (c, no) -> struct({_SQUARED_GAP} AS cost, c AS centre, no)))"
 
 
-def _k_means(points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> tuple[float, list]:
-    """One attempt from a k-means++ start: its cost and centres."""
-    centres, odds = points[:0], weights
-    while len(centres) < count and 0 < odds.sum() < np.inf:
-        centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
-        gaps = ((points[:, None] - centres) ** 2).sum(axis=2)
-        odds = weights * gaps.min(axis=1)
-    cost = np.inf
-    while (lowered := weights @ gaps.min(axis=1)) < cost:
-        cost, shares = lowered, (gaps.argmin(axis=1) == np.arange(len(centres))[:, None]) * weights
-        shares = shares[shares.any(axis=1)]
-        centres = shares @ points / shares.sum(axis=1, keepdims=True)
-        gaps = ((points[:, None] - centres) ** 2).sum(axis=2)
-    return cost, centres.tolist()
-
-
-def _summaries(positions: DataFrame, size: int) -> DataFrame:
-    """Up to ``size`` positions per scene, drawn with ``odds`` that favour those far from the mean."""
-    means = aggregate(
-        positions, ["scene_id"], "sum(weight) AS total", *(f"sum(weight * {a}) / sum(weight) AS mean_{a}" for a in AXES)
-    )
-    gap = " + ".join(f"pow({axis} - mean_{axis}, 2)" for axis in AXES)
-    placed = attach(positions, means, ["scene_id"]).selectExpr("*", f"{gap} AS gap")
-    spreads = aggregate(placed, ["scene_id"], "sum(weight * gap) AS spread")
-    drawn = attach(placed, spreads, ["scene_id"]).selectExpr(
-        *positions.columns,
-        "weight * (1 / total + nanvl(coalesce(try_divide(gap, spread), 0D), 1D)) AS odds",
-        "odds / ((pmod(xxhash64(x, y, z), 1000000000000) + 1) / 1e12D) AS priority",
-    )
-    return top_rows(drawn, ["scene_id"], "priority DESC, x, y, z", size, "place")
-
+def _drawn(odds: str, draw: int) -> str:
+    """The aggregate that draws one position in proportion to its odds: the winner of a race of exponential clocks."""
+    uniform = f"(pmod(xxhash64(x, y, z, {draw}), 1000000000000) + 0.5D) / 1e12D"
+    return f"array(max_by(struct(x, y, z), struct({odds} / -ln({uniform}), x, y, z)))"
 
-def _seed(positions: DataFrame, count: int, summary_size: int) -> DataFrame:
-    def solve(summary: pa.Table) -> pa.Table:
-        summary = summary.sort_by("place")
-        points = np.column_stack([summary[axis].to_numpy() for axis in AXES])
-        weights, odds, priority = (summary[name].to_numpy() for name in ("weight", "odds", "priority"))
-        if len(summary) == summary_size:
-            weights = weights / np.minimum(odds / priority.min(), 1)
-        random = np.random.default_rng(0)
-        _, centres = min(_k_means(points, weights, count, random) for _ in range(_ATTEMPTS))
-        return pa.table({"scene_id": summary["scene_id"][:1], "centres": [[dict(zip("xyz", c)) for c in centres]]})
 
-    schema = "scene_id BIGINT, centres ARRAY<STRUCT<x: DOUBLE, y: DOUBLE, z: DOUBLE>>"
-    summaries = spread(checkpoint(_summaries(positions, summary_size)), "scene_id")
-    return summaries.groupBy("scene_id").applyInArrow(solve, schema)
+def _seed(positions: DataFrame, count: int) -> Lookup:
+    """Draw each further centre from all positions, by their squared distance from the centres so far."""
+    seeded = Lookup(aggregate(positions, ["scene_id"], f"{_drawn('weight', 0)} AS centres"))
+    for draw in range(1, count):
+        weighed = seeded.onto(positions, ["scene_id"]).selectExpr("*", f"weight * {_NEAREST}.cost AS odds")
+        drawn = aggregate(weighed, ["scene_id", "centres"], f"{_drawn('odds', draw)} AS drawn")
+        seeded = Lookup(checkpoint(drawn.selectExpr("scene_id", "array_union(centres, drawn) AS centres")), seeded.rows)
+    return seeded
 
 
-def _lloyd_pass(positions: DataFrame, centres: DataFrame, count: int) -> DataFrame:
+def _lloyd_pass(positions: DataFrame, centres: Lookup, count: int) -> DataFrame:
     """Each scene's ``centres`` that have points, whether it has ``settled``, and its ``moved`` centres.
 
     A scene that is short of a centre gets one at the position that is worst served.
     """
     clusters = aggregate(
-        attach(positions, centres, ["scene_id"]).selectExpr(*positions.columns, f"inline(array({_NEAREST}))"),
+        centres.onto(positions, ["scene_id"]).selectExpr(*positions.columns, f"inline(array({_NEAREST}))"),
         ["scene_id", "centre"],
         "sum(weight) AS size",
         "sum(weight * cost) AS cost",
@@ -103,16 +66,16 @@ def _lloyd_pass(positions: DataFrame, centres: DataFrame, count: int) -> DataFra
     )
 
 
-def typical_viewpoints(points: DataFrame, count: int, summary_size: int = SUMMARY_SIZE) -> DataFrame:
+def typical_viewpoints(points: DataFrame, count: int) -> DataFrame:
     """The ``centres`` of each scene's located points: ``count``, or one per position if there are fewer."""
     positions = checkpoint(aggregate(points, ["scene_id", *AXES], "double(count(*)) AS weight"))
-    centres, finished = _seed(positions, count, summary_size), []
+    centres, finished = _seed(positions, count), []
     while True:
         scenes, unsettled = checkpoint_with(_lloyd_pass(positions, centres, count), "count_if(NOT settled)")
         finished.append(scenes.where("settled").selectExpr("scene_id", "centres"))
         if not unsettled:
             return union(finished)
-        centres = scenes.where("NOT settled").selectExpr("scene_id", "moved AS centres")
+        centres = Lookup(scenes.where("NOT settled").selectExpr("scene_id", "moved AS centres"), unsettled)
 
 
 def with_nearest_viewpoint(points: DataFrame, centres: DataFrame) -> DataFrame:

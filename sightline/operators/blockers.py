@@ -6,14 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightline.functions.faces import TOP, area, in_mask, is_measured, mask_of_faces
-from sightline.operators.faces import each_face, measured_faces
+from sightline.operators.crowds import Meeting, Sectors
+from sightline.operators.faces import each_face
 from sightline.operators.frames import ROWS_BEFORE, aggregate, over, top_rows, union
-from sightline.operators.line_of_sight import HIDES, blocking_faces, sector_faces, unhidden
-from sightline.operators.sectors import FAR_SIDE_SQ, boxes_by_sector, in_own_sector, pairs_with_sectors
+from sightline.operators.line_of_sight import (
+    EXPOSED,
+    HIDES,
+    HIDES_CELL,
+    blocking_faces,
+    clear_in_sectors,
+    face_meetings,
+)
+from sightline.operators.sectors import FAR_SIDE_SQ, copy_boxes, pairs_with_sectors
 from sightline.operators.skew import Lookup, attach
 from sightline.operators.slots import join_within
 from sightline.operators.views import Views
 from sightline.scratch import checkpoint, checkpoint_with, write_through
+from sightline.settings import SECTOR_BOXES
 
 # Large views get sectors narrower than their average box, so that more boxes fill a whole sector.
 _FINER_WHEN_LARGE = "greatest(log10(count(*)) / 2 - 1, 1)"
@@ -27,7 +36,7 @@ def _front_blockers(faces: DataFrame, sector: Sequence[str]) -> DataFrame:
     """
     window = (["slot", *sector], "dist_sq, steepness DESC, box_id, face_no")
     screen = f"IF(fills_sector AND face_no = {TOP}, steepness, NULL)"
-    ranked = faces.where("NOT under_top").selectExpr(
+    ranked = faces.selectExpr(
         "*",
         f"row_number() {over(*window)} AS priority",
         f"max({screen}) {over(*window, ROWS_BEFORE)} AS screen",
@@ -37,81 +46,112 @@ def _front_blockers(faces: DataFrame, sector: Sequence[str]) -> DataFrame:
     return blocking_faces(in_front, sector, "box_id", "face_no", "priority")
 
 
-def _with_nearest_blocker(targets: DataFrame, faces: DataFrame, sector: Sequence[str], *kept: str) -> DataFrame:
+def _with_nearest_blocker(meeting: Meeting, *also: str) -> DataFrame:
+    targets, blockers, keys = meeting
+    in_order = _front_blockers(blockers, keys)
+    rounds = [(targets, in_order)]
+    if "cell" in keys:
+        # In a crowd, the first few blockers settle nearly every face, which then need not meet the others.
+        first, others = (in_order.where(f"priority {test} {SECTOR_BOXES.of(targets) // 6}") for test in ("<=", ">"))
+        rounds = [(targets, first), (join_within(targets, first, keys, HIDES, "left_anti"), others)]
     return aggregate(
-        join_within(in_own_sector(targets), _front_blockers(faces, sector), sector, HIDES, "inner"),
-        ["slot", *sector, "box_id", "face_no"],
+        union(join_within(*sides, keys, HIDES, "inner") for sides in rounds),
+        ["slot", *keys, "box_id", "face_no"],
         "min_by(blocker_box_id, blocker_priority) AS blocker_box_id",
         "min_by(blocker_face_no, blocker_priority) AS blocker_face_no",
         "min(blocker_dist_sq) AS blocker_dist_sq",
-        *(f"first({column}) AS {column}" for column in kept),
+        *also,
     )
 
 
+def _fine_meetings(views: Views, targets: str) -> list[Meeting]:
+    return face_meetings(Sectors.of(views, pairs_with_sectors(views, _FINER_WHEN_LARGE)), targets)
+
+
 def nearest_blockers(views: Views) -> DataFrame:
     """Each hidden face with the nearest that hides it; ties go to the steeper, then by box and face."""
-    faces = sector_faces(views, _FINER_WHEN_LARGE)
-    return views.thinned.restore(_with_nearest_blocker(faces, faces, [*views.key, "sector"]).drop("slot", "sector"))
+    blocked = union(map(_with_nearest_blocker, _fine_meetings(views, "true")))
+    return views.thinned.restore(blocked.drop("slot", "sector", "cell"))
 
 
-def sole_blockers(views: Views) -> DataFrame:
-    """The faces, with their ``area``, that are hidden by one other box, ``sole_box_id``, and no more."""
-    sector = [*views.key, "sector"]
-    faces = sector_faces(views, _FINER_WHEN_LARGE).where("NOT under_top").selectExpr("*", f"{area()} AS area")
-    blocked = _with_nearest_blocker(faces, faces, sector, "dx", "dy", "dist_sq", "steepness", "area")
+def _hidden_by_one_box(meeting: Meeting) -> DataFrame:
+    measures = (f"first({name}) AS {name}" for name in ("dx", "dy", "dist_sq", "steepness"))
+    blocked = _with_nearest_blocker(meeting, *measures, f"first({area()}) AS area")
     suspects = blocked.where("blocker_box_id <> box_id").selectExpr(
         "* EXCEPT (blocker_box_id, blocker_dist_sq)", "blocker_box_id AS sole_box_id"
     )
-    by_a_second_box = f"blocker_box_id <> sole_box_id AND {HIDES}"
-    alone = join_within(suspects, blocking_faces(faces, sector, "box_id"), sector, by_a_second_box, "left_anti")
+    blockers = blocking_faces(meeting.blockers, meeting.keys, "box_id")
+    return join_within(suspects, blockers, meeting.keys, f"blocker_box_id <> sole_box_id AND {HIDES}", "left_anti")
+
+
+def sole_blockers(views: Views) -> DataFrame:
+    """The faces, with their ``area``, that are hidden by one other box, ``sole_box_id``, and no more."""
+    alone = union(map(_hidden_by_one_box, _fine_meetings(views, EXPOSED)))
     return views.thinned.restore(alone.selectExpr(*views.key, "box_id", "face_no", "area", "sole_box_id"))
 
 
-def _count_hidden_faces(views: Views, pairs: DataFrame, candidates: DataFrame) -> DataFrame:
-    """For each candidate box, the faces of other boxes that it hides and the views in which it does."""
-    sector = [*views.key, "sector"]
-    targets = in_own_sector(measured_faces(boxes_by_sector(pairs, views.key)))
-    blockers = measured_faces(boxes_by_sector(candidates, views.key)).where("NOT under_top")
+def _hidden_masks(targets: DataFrame, blockers: DataFrame, keys: list[str], mask_no: str, bit: str) -> DataFrame:
+    """The ``faces`` that boxes hide. A face is one bit of a mask, so it counts once however often a box hides it."""
     of_another_box = f"{HIDES} AND (blocker_box_id <> box_id OR copies > 1)"
-    hidden = join_within(targets, blocking_faces(blockers, sector, "box_id"), sector, of_another_box, "inner")
-    box_pairs = aggregate(
-        hidden, ["slot", "scene_id", *views.key, "blocker_box_id", "box_id", "copies"], f"{mask_of_faces()} AS hidden"
-    )
-    per_view = aggregate(
-        box_pairs,
-        ["scene_id", *views.key, "blocker_box_id"],
-        "sum(bit_count(hidden) * (copies - int(blocker_box_id = box_id))) AS faces",
+    hidden = join_within(targets, blocking_faces(blockers, keys, "box_id"), keys, of_another_box, "inner")
+    masks = aggregate(
+        hidden.selectExpr("*", f"{mask_no} AS mask_no", "copies - int(blocker_box_id = box_id) AS others"),
+        ["slot", "scene_id", *keys, "blocker_box_id", "mask_no", "others"],
+        f"bit_or(shiftleft(1L, {bit})) AS hidden",
     )
-    totals = aggregate(
-        per_view, ["scene_id", "blocker_box_id"], "sum(faces) AS hidden_faces", "count(*) AS viewer_count"
-    )
-    return totals.withColumnRenamed("blocker_box_id", "box_id")
+    return masks.selectExpr("scene_id", *keys, "blocker_box_id AS box_id", "bit_count(hidden) * others AS faces")
+
+
+def _hidden_in_cells(targets: DataFrame, blockers: DataFrame, cell: list[str]) -> DataFrame:
+    """``_hidden_masks`` in crowded sectors. A cell that a box hides whole is counted without listing its faces."""
+    of_box = ["slot", *cell, "box_id"]
+    blockers = blockers.selectExpr("*", f"bool_or({HIDES_CELL}) {over(of_box)} AS hides_cell")
+    whole = blockers.where("hides_cell").select(*of_box, "scene_id", "cell_faces").distinct()
+    whole = whole.join(aggregate(targets, of_box, "count(*) AS own_faces"), of_box, "left")
+    partly = _hidden_masks(targets, blockers.where("NOT hides_cell"), cell, "place DIV 64", "int(place % 64)")
+    return union([partly, whole.selectExpr("*", "cell_faces - coalesce(own_faces, 0) AS faces").where("faces > 0")])
+
+
+def _count_hidden_faces(meetings: list[Meeting], view: Sequence[str], only: Lookup | None = None) -> DataFrame:
+    """For each box, or ``only`` some, the faces of other boxes that it hides and the views in which it does."""
+    if only:
+        meetings = [meeting._replace(blockers=only.onto(meeting.blockers, ["box_id"])) for meeting in meetings]
+    ordinary, *crowded = meetings
+    counts = union([_hidden_masks(*ordinary, "box_id", "face_no"), *(_hidden_in_cells(*cells) for cells in crowded)])
+    per_view = aggregate(counts, ["scene_id", *view, "box_id"], "sum(faces) AS faces")
+    return aggregate(per_view, ["scene_id", "box_id"], "sum(faces) AS hidden_faces", "count(*) AS viewer_count")
 
 
-def _could_rank(views: Views, pairs: DataFrame, count: int) -> DataFrame:
-    """The pairs whose box is not provably outside its scene's first ``count``.
+def _count_contenders(sectors: Sectors, view: Sequence[str], count: int) -> DataFrame:
+    """``_count_hidden_faces`` for the boxes that are not provably outside their scene's first ``count``.
 
-    A box cannot hide more faces than its sectors hold. Exact counts for the boxes with the highest
-    such bounds give a score that the ranking will at least reach, and most bounds fall below it.
+    A box cannot hide more faces than its sectors hold, or in a crowded sector, the cells that it may hide.
+    Exact counts for the boxes with the highest such bounds give a score that the ranking will at least
+    reach, and most bounds fall below it.
     """
-    load = f"sum(6 * copies) {over(['slot'])} AS load"
-    loads = boxes_by_sector(pairs, views.key).selectExpr("scene_id", "box_id", load)
-    bounds = checkpoint(aggregate(loads, ["scene_id", "box_id"], "sum(load) AS at_most"))
+    meetings = face_meetings(sectors, "true", walls=None)
+    loads = [sectors.ordinary.selectExpr("scene_id", "box_id", f"sum(6 * copies) {over(['slot'])} AS load")]
+    for _, blockers, cell in meetings[1:]:
+        loads.append(blockers.selectExpr("slot", *cell, "scene_id", "box_id", "cell_faces AS load").distinct())
+    bounds = checkpoint(aggregate(union(loads), ["scene_id", "box_id"], "sum(load) AS at_most"))
     favourites = top_rows(bounds, ["scene_id"], "at_most DESC, box_id", 20 * count, "place").select("box_id")
-    scores = _count_hidden_faces(views, pairs, attach(pairs, favourites, ["box_id"]))
+    scores = _count_hidden_faces(meetings, view, Lookup(favourites))
     last_place = top_rows(scores, ["scene_id"], "hidden_faces DESC", count, "place").where(f"place = {int(count)}")
     cut = attach(bounds, last_place.selectExpr("scene_id", "hidden_faces"), ["scene_id"], "left")
-    return attach(pairs, cut.where("at_most >= coalesce(hidden_faces, 0)").select("box_id"), ["box_id"])
+    contenders = cut.where("at_most >= coalesce(hidden_faces, 0)").select("box_id")
+    return _count_hidden_faces(meetings, view, Lookup(contenders))
 
 
 def worst_occluders(views: Views, count: int) -> DataFrame:
     """The ``count`` boxes of each scene that hide the most faces of other boxes, over all its views."""
-    pairs = candidates = pairs_with_sectors(views)
+    pairs, totals = pairs_with_sectors(views), []
     if views.hot_scenes is not None:
-        large, small = (pairs.join(F.broadcast(views.hot_scenes), "scene_id", how) for how in ("semi", "anti"))
-        candidates = union([small, _could_rank(views, checkpoint(large), count)])
-    totals = views.thinned.restore(_count_hidden_faces(views, pairs, candidates))
-    return top_rows(totals, ["scene_id"], "hidden_faces DESC, box_id", count, "box_rank")
+        hot_scenes = F.broadcast(views.hot_scenes.select("scene_id"))
+        large, pairs = (pairs.join(hot_scenes, "scene_id", how) for how in ("semi", "anti"))
+        totals.append(_count_contenders(Sectors.of(views, checkpoint(large)), views.key, count))
+    small = Sectors(copy_boxes(pairs), views.key, may_be_crowded=False)
+    totals.append(_count_hidden_faces(face_meetings(small, "true"), views.key))
+    return top_rows(views.thinned.restore(union(totals)), ["scene_id"], "hidden_faces DESC, box_id", count, "box_rank")
 
 
 def peel_layers(views: Views, peels: int) -> DataFrame:
@@ -120,9 +160,8 @@ def peel_layers(views: Views, peels: int) -> DataFrame:
     untouched = pairs_with_sectors(views)
     pairs = write_through(untouched.selectExpr("*", "0 AS peeled", "CAST(array() AS ARRAY<INT>) AS layers"))
     for _ in range(peels):
-        faces = measured_faces(boxes_by_sector(pairs.drop("layers").where("bit_count(peeled) < 6"), views.key))
-        remaining = faces.where(f"NOT {in_mask('peeled')} AND (bit_get(peeled, {TOP}) = 1 OR NOT under_top)")
-        uncovered = unhidden(in_own_sector(remaining), remaining, [*views.key, "sector"])
+        sectors = Sectors.of(views, pairs.drop("layers").where("bit_count(peeled) < 6"))
+        uncovered = clear_in_sectors(sectors, f"NOT {in_mask('peeled')} AND (bit_get(peeled, {TOP}) = 1 OR {EXPOSED})")
         masks = aggregate(uncovered, pair_key, f"{mask_of_faces()} AS layer")
         marked = pairs.join(masks.hint("merge"), pair_key, "left").na.fill(0, ["layer"])
         pairs = write_through(

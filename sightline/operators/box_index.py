@@ -1,57 +1,99 @@
-"""A pyramid of ground tiles, for joining boxes to many small searches that each have their own eye.
+"""A packed tree of bounding boxes, for joining boxes to many small searches that each have their own eye.
 
-Every box belongs to the one tile under its centre, and every tile records the bounds of what it
-holds, so neither a long wall nor a stray far away is ever copied. In a wide scene, tiles are grouped
-8 by 8 into larger ones until few are left. A search is one equi-join per level, and only follows the
-tiles whose bounds it touches. It needs no limit on distance and finds no pair twice.
+Each scene's boxes are sorted along a space-filling curve, in units of that scene's typical box, and cut into
+tiles of a fixed number of boxes (Kamel and Faloutsos, 1993). So no tile is ever full, whatever the units, the
+density or the height of a stack. Every tile records the bounds of what it holds, and no box is ever copied.
+In a wide scene, tiles are grouped into larger ones until few are left. A search is one equi-join per level,
+and only follows the tiles whose bounds it touches. It needs no limit on distance and finds no pair twice.
 """
 
 import math
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from sightline.functions.faces import AXES
-from sightline.functions.numbers import filled, finite, literal
+from sightline.functions.numbers import filled, finite
 from sightline.operators.frames import aggregate, split_code, spread, union
+from sightline.operators.numbering import number_rows
 from sightline.operators.piles import thin_piles, unthinned
 from sightline.operators.skew import Lookup
 from sightline.scratch import checkpoint, checkpoint_with
-from sightline.settings import BOXES_ACROSS_TILE, PILE_SIZE, WIDE_SCENE_TILES
+from sightline.settings import PILE_SIZE, SECTOR_BOXES, TILE_BOXES, WIDE_SCENE_TILES
 
-_TILE = ["scene_id", "tile_x", "tile_y"]
+_TILE = ["scene_id", "tile"]
+_TILES_PER_PARENT = 32
 _BOUNDS = [f"{axis}_{side}" for axis in AXES for side in ("lo", "hi")]
 _MERGED_BOUNDS = (
     *(f"min({axis}_lo) AS {axis}_lo" for axis in AXES),
     *(f"max({axis}_hi) AS {axis}_hi" for axis in AXES),
     "max(roof) AS roof",
 )
-# However far tiles are merged, the four that meet at the origin stay apart.
-_FEWEST_TOP_TILES = 4
+_WIDTH = "greatest(x_hi - x_lo, y_hi - y_lo)"
+# Blocks and the strips within them are this many typical boxes across.
+_BLOCK, _STRIP = 32, 4
+# The curve runs through 2 ** 14 blocks on each axis before it starts anew.
+_CURVE_BITS = 14
+# Every 7-bit number with two zeros put between each two of its bits.
+_SPREAD_BITS = "array(" + ", ".join(f"{int(f'{value:b}', 8)}L" for value in range(128)) + ")"
 
 
-def tile_size(boxes: DataFrame) -> float:
-    """A side for tiles: the power of two nearest to a few typical boxes, in whatever units they have."""
-    side = "greatest(abs(x_max - x_min), abs(y_max - y_min))"
-    doublings = boxes.selectExpr(f"avg({finite(f'log2({side})')})").first()[0] or 0.0
-    return 2.0 ** min(round(doublings + math.log2(BOXES_ACROSS_TILE.of(boxes))), 1000)
-
-
-def _place_in_tiles(boxes: DataFrame, size: float) -> DataFrame:
+def _with_bounds(boxes: DataFrame) -> DataFrame:
     return boxes.where(filled(*(f"coalesce({a}_min, {a}_max)" for a in AXES))).selectExpr(
         "*",
         *(f"least({a}_min, {a}_max) AS {a}_lo" for a in AXES),
         *(f"greatest({a}_min, {a}_max) AS {a}_hi" for a in AXES),
         f"IF({filled('x_min', 'x_max', 'y_min', 'y_max')}, z_hi, NULL) AS roof",
-        *(f"coalesce(floor(({a}_lo + {a}_hi) / 2 / {literal(size)}), 0) AS tile_{a}" for a in "xy"),
     )
 
 
+def _typical(length: str) -> str:
+    return f"coalesce(pow(2, avg({finite(f'log2({length})')})), 1D)"
+
+
+def _place_in_tiles(bounded: DataFrame, scenes: Lookup, largest_scene: int) -> DataFrame:
+    """Number the tiles along a Z-order curve through blocks, and up and down the strips of each block.
+
+    Long walls and slabs come last, where they stretch no other tile.
+    """
+    placed = scenes.onto(bounded, ["scene_id"]).selectExpr(
+        *bounded.columns,
+        f"greatest(floor(log(6, try_divide({_WIDTH}, usual_width))), 0) AS oversize",
+        *(f"try_divide({axis}_lo + {axis}_hi, 2 * usual_width) AS at_{axis}" for axis in "xy"),
+        "try_divide(z_lo, usual_height) + 1 AS at_z",
+        f"{_SPREAD_BITS} AS spread_bits",
+    )
+    blocks = [f"floor(at_{axis} / {_BLOCK} + 0.5D)" for axis in AXES]
+    curve = " | ".join(
+        f"shiftleft(get(spread_bits, int(shiftright({block}, {bit}) & 127)), {3 * bit + place})"
+        for place, block in enumerate(blocks)
+        for bit in range(0, _CURVE_BITS, 7)
+    )
+    on_curve = placed.selectExpr(
+        *bounded.columns,
+        "oversize",
+        f"xxhash64({', '.join(f'shiftright({block}, {_CURVE_BITS})' for block in blocks)}) AS stretch",
+        f"{curve} AS curve",
+        f"floor(at_z / {_STRIP}) AS layer",
+        f"floor(at_x / {_STRIP}) AS strip",
+        "IF(strip % 2 = 0, at_y, -at_y) AS along",
+    )
+    order = ["oversize", "stretch", "curve", "layer", "strip", "along", *_BOUNDS, "box_id"]
+    numbered = number_rows(on_curve, ["scene_id"], order, "place", largest_scene)
+    return numbered.selectExpr(*bounded.columns, f"(place - 1) DIV {TILE_BOXES.of(bounded)} AS tile")
+
+
+def _has_pile(leaves: DataFrame) -> bool:
+    """Equal boxes are neighbours on the curve, so all but two of a pile's tiles have the same bounds."""
+    most_alike = leaves.groupBy("scene_id", *_BOUNDS).count().selectExpr("max(count)").first()[0]
+    return (most_alike + 2) * TILE_BOXES.of(leaves) > PILE_SIZE.of(leaves)
+
+
 def _under_parents(tiles: DataFrame, has_parent: str) -> DataFrame:
-    """Tiles keyed by their parent, with their ``own`` key aside. A scene's root is tile (0, 0)."""
-    renamed = tiles.withColumnsRenamed({"tile_x": "own_x", "tile_y": "own_y"})
-    parent = (f"IF({has_parent}, shiftright(own_{axis}, 3), 0L) AS tile_{axis}" for axis in "xy")
-    return renamed.selectExpr("scene_id", *parent, "own_x", "own_y", *_BOUNDS, "roof")
+    """Tiles keyed by their parent, with their ``own_tile`` aside. A scene's root is tile 0."""
+    parent = f"IF({has_parent}, own_tile DIV {_TILES_PER_PARENT}, 0L) AS tile"
+    return tiles.withColumnRenamed("tile", "own_tile").selectExpr("scene_id", parent, "own_tile", *_BOUNDS, "roof")
 
 
 def _levels_above(leaves: DataFrame, few: int) -> list[Lookup]:
@@ -89,21 +131,25 @@ class BoxIndex:
     """
 
     def __init__(self, boxes: DataFrame, thin: bool = True):
-        self.tile_size = tile_size(boxes)
-        placed = _place_in_tiles(boxes, self.tile_size)
-        leaves = checkpoint(aggregate(placed, _TILE, *_MERGED_BOUNDS, "count(*) AS size"))
-        many = WIDE_SCENE_TILES.of(boxes)
-        scenes = aggregate(leaves, ["scene_id"], "count(*) AS tiles", "sum(size) AS size", "max(size) AS fullest")
-        totals = scenes.selectExpr("sum(tiles)", "sum(size)", "max(fullest)", f"count_if(tiles > {many})")
-        leaf_count, box_count, fullest, wide_count = (total or 0 for total in totals.first())
-
-        self.thinned = thin_piles(boxes) if thin and fullest > PILE_SIZE.of(boxes) else unthinned(boxes)
-        self._boxes = Lookup(_place_in_tiles(self.thinned.kept, self.tile_size), box_count)
+        bounded, many = _with_bounds(boxes), WIDE_SCENE_TILES.of(boxes)
+        sizes = ["count(*) AS size", f"ceil(count(*) / {TILE_BOXES.of(boxes)}) AS tiles"]
+        units = [f"{_typical(_WIDTH)} AS usual_width", f"{_typical('z_hi - z_lo')} AS usual_height"]
+        counts = ["count(*)", "sum(tiles)", "sum(size)", "max(size)", f"count_if(tiles > {many})"]
+        scenes, *totals = checkpoint_with(aggregate(bounded, ["scene_id"], *sizes, *units), *counts)
+        scene_count, leaf_count, box_count, largest_scene, wide_count = (total or 0 for total in totals)
+        self.may_crowd_sectors = largest_scene > SECTOR_BOXES.of(boxes)
+
+        placed = checkpoint(_place_in_tiles(bounded, Lookup(scenes, scene_count), largest_scene))
+        leaves = checkpoint(aggregate(placed, _TILE, *_MERGED_BOUNDS))
+        has_pile = thin and largest_scene > PILE_SIZE.of(boxes) and _has_pile(leaves)
+        thinned = thin_piles(placed) if has_pile else unthinned(placed)
+        self.thinned = replace(thinned, kept=thinned.kept.select(*boxes.columns, "copies"))
+        self._boxes = Lookup(thinned.kept, box_count)
         self._upper_levels = []
         if wide_count:
             self._wide = Lookup(checkpoint(scenes.where(f"tiles > {many}").select("scene_id", "tiles")), wide_count)
             leaves = self._wide.onto(leaves, ["scene_id"], "left")
-            self._upper_levels = _levels_above(leaves.where("tiles IS NOT NULL"), max(many // 8, _FEWEST_TOP_TILES))
+            self._upper_levels = _levels_above(leaves.where("tiles IS NOT NULL"), max(many // 8, 1))
         self._leaves = Lookup(_under_parents(leaves, "tiles IS NOT NULL" if wide_count else "false"), leaf_count)
 
     def search(self, probes: DataFrame, key: str, touches: str) -> DataFrame:
@@ -134,9 +180,9 @@ class BoxIndex:
     ) -> DataFrame:
         def step(frontier: DataFrame, level: Lookup) -> DataFrame:
             tiles = follow(frontier, level)
-            return split_code(tiles.selectExpr(*probes.columns, *carried, "own_x AS tile_x", "own_y AS tile_y"))
+            return split_code(tiles.selectExpr(*probes.columns, *carried, "own_tile AS tile"))
 
-        frontier = spread(probes, key).selectExpr("*", "0L AS tile_x", "0L AS tile_y")
+        frontier = spread(probes, key).selectExpr("*", "0L AS tile")
         if self._upper_levels:
             at_root = checkpoint(self._wide.onto(frontier, ["scene_id"], "left"))
             frontier = at_root.where("tiles IS NOT NULL")

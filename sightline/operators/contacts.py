@@ -13,6 +13,7 @@ from sightline.operators.skew import attach
 from sightline.scratch import checkpoint
 
 _CELLS_PER_BLOCK = 64
+_TILES_PER_DISTRICT = 256
 
 
 def touching_pairs(index: BoxIndex) -> DataFrame:
@@ -63,10 +64,9 @@ def covered_faces(solids: DataFrame) -> DataFrame:
 def touching_groups(solids: DataFrame) -> DataFrame:
     """Each box with the ``group_id`` and ``group_size`` of the structure that it is part of."""
     index = BoxIndex(solids)
-    side = literal(16 * index.tile_size)
-    contact = ", ".join(f"floor(greatest({axis}_min, other_{axis}_min) / {side})" for axis in "xy")
     links = touching_pairs(index).where("box_id < other_box_id")
-    edges = links.selectExpr("box_id AS a", "other_box_id AS b", f"xxhash64(scene_id, {contact}) AS district")
+    district = f"xxhash64(scene_id, tile DIV {_TILES_PER_DISTRICT}) AS district"
+    edges = links.selectExpr("box_id AS a", "other_box_id AS b", district)
     components = connected_components(spread(edges, "district").sortWithinPartitions("district"))
     labelled = index.thinned.kept.join(components.withColumnRenamed("node", "box_id"), "box_id", "left")
     members = checkpoint(labelled.selectExpr("scene_id", "box_id", "copies", "coalesce(component, box_id) AS group_id"))

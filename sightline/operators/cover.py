@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from sightline.operators.frames import aggregate, over, spread, union
-from sightline.operators.skew import Lookup, attach, balanced_join
+from sightline.operators.skew import Lookup, attach
 from sightline.scratch import checkpoint, write_through
 from sightline.settings import HOT_GROUP_ROWS
 
@@ -28,39 +28,54 @@ def _cover_small_scene(sightings: pa.Table) -> pa.Table:
     return pa.table({"scene_id": sightings["scene_id"][: len(picked)], "viewer_id": picked, "new_faces": gains})
 
 
-def _best_viewers(sightings: DataFrame) -> DataFrame:
-    gains = aggregate(sightings, ["scene_id", "viewer_id"], "sum(bit_count(seen)) AS gain")
-    return aggregate(
-        gains, ["scene_id"], "min_by(viewer_id, struct(-gain, viewer_id)) AS viewer_id", "max(gain) AS new_faces"
-    )
+def _newly_covered(sightings: DataFrame, picks: DataFrame, covered: DataFrame) -> DataFrame:
+    """The boxes of which the picked viewers see faces not ``covered`` yet, with the mask of those ``added``."""
+    theirs = attach(sightings, picks.select("viewer_id"), ["viewer_id"]).join(covered, "box_id", "left").na.fill(0)
+    return theirs.selectExpr("box_id", "covered", "seen & ~covered AS added").where("added <> 0")
+
+
+def _gains(sightings: DataFrame, faces: str, boxes: str) -> DataFrame:
+    """What each viewer would add to the cover: its ``gain`` in faces, and the number of ``boxes`` that have them."""
+    return aggregate(sightings, ["scene_id", "viewer_id"], f"sum({faces}) AS gain", f"sum({boxes}) AS boxes")
+
+
+def _large_scenes(gains: DataFrame) -> Lookup:
+    sizes = aggregate(gains, ["scene_id"], "sum(boxes) AS size")
+    return Lookup(sizes.where(f"size > {HOT_GROUP_ROWS.of(gains)}").drop("size"))
 
 
-def _still_uncovered(sightings: DataFrame, picks: DataFrame) -> DataFrame:
-    covered = attach(sightings, picks.select("viewer_id"), ["viewer_id"]).selectExpr("box_id", "seen AS covered")
-    marked = balanced_join(sightings, covered, ["box_id"], "left")
+def _pick_while_large(sightings: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """Make one pick per pass in each scene that is too large for a task. Returns the picks, and what they leave."""
+    gains = checkpoint(_gains(sightings, "bit_count(seen)", "1"))
+    large = _large_scenes(gains)
+    if not large.rows:
+        return [], sightings
+    of_large = write_through(large.onto(sightings, ["scene_id"]))
+    picks, covered = [], sightings.selectExpr("box_id", "seen AS covered").limit(0)
+    while large.rows:
+        gains = large.onto(gains, ["scene_id"])
+        best = "min_by(viewer_id, struct(-gain, viewer_id)) AS viewer_id", "max(gain) AS new_faces"
+        picks.append(checkpoint(aggregate(gains, ["scene_id"], *best)))
+        news = Lookup(_newly_covered(of_large, picks[-1], covered))
+        affected = news.onto(of_large, ["box_id"]).where("seen & added <> 0")
+        losses = _gains(affected, "-bit_count(seen & added)", "-int(seen & ~(covered | added) = 0)")
+        gains = write_through(_gains(union([gains, losses]), "gain", "boxes").where("gain > 0"))
+        masks = union([covered, news.table.selectExpr("box_id", "added AS covered")])
+        covered = write_through(aggregate(masks, ["box_id"], "bit_or(covered) AS covered"))
+        large = _large_scenes(gains)
+    marked = attach(sightings, covered, ["box_id"], "left")
     remaining = marked.selectExpr("scene_id", "viewer_id", "box_id", "seen & ~coalesce(covered, 0) AS seen")
-    return remaining.where("seen <> 0")
+    return picks, remaining.where("seen <> 0")
 
 
 def greedy_cover(sightings: DataFrame) -> DataFrame:
     """The picks of each scene in order, from rows of ``viewer_id``, ``box_id`` and the mask ``seen``.
 
-    A large scene makes one pick per pass, by aggregates and joins. As soon as what is left of a
-    scene is small, which for most is at once, a single task finishes it.
+    A large scene keeps each viewer's gain, and a pick subtracts only what it covers. As soon as what is
+    left of a scene is small, which for most is at once, a single task finishes it.
     """
-    picks = []
-    while True:
-        sightings = write_through(sightings)
-        sizes = sightings.groupBy("scene_id").count()
-        large = Lookup(sizes.where(f"count > {HOT_GROUP_ROWS.of(sightings)}"))
-        sized = large.onto(sightings, ["scene_id"], "left")
-        small = spread(sized.where("count IS NULL"), "scene_id")
-        picks.append(small.groupBy("scene_id").applyInArrow(_cover_small_scene, _PICKS))
-        if not large.rows:
-            break
-        sightings = checkpoint(sized.where("count IS NOT NULL").drop("count"))
-        picks.append(checkpoint(_best_viewers(sightings)))
-        sightings = _still_uncovered(sightings, picks[-1])
+    picks, remaining = _pick_while_large(write_through(sightings))
+    picks.append(spread(remaining, "scene_id").groupBy("scene_id").applyInArrow(_cover_small_scene, _PICKS))
     # Gains never rise and ties go to the smaller id, so sorting gives back the order of picking.
     in_order = over(["scene_id"], "new_faces DESC, viewer_id")
     return union(picks).selectExpr(

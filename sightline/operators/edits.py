@@ -5,6 +5,11 @@ from pyspark.sql import DataFrame
 from sightline.functions.faces import BOX_COORDINATES
 from sightline.functions.numbers import finite, first_that_applies
 from sightline.operators.frames import top_rows
+from sightline.operators.numbering import number_rows
+from sightline.scratch import checkpoint
+
+# The ends of time, in microseconds: since always, and until never.
+ALWAYS, NEVER = f"{-(2**63) + 1}L", f"{2**63 - 1}L"
 
 _PROBLEM = first_that_applies(
     {
@@ -28,9 +33,10 @@ def unedited(boxes: DataFrame) -> DataFrame:
     return boxes.selectExpr("*", "bigint(NULL) AS last_edit_id", "timestamp(NULL) AS edited_at", "false AS deleted")
 
 
-def latest_versions(edits: DataFrame) -> DataFrame:
-    """The version of each box that its latest valid edit asks for."""
-    latest = top_rows(edits.where(f"{_PROBLEM} IS NULL"), ["box_id"], "edited_at DESC, edit_id DESC", 1, "place")
+def latest_versions(edits: DataFrame, *within: str) -> DataFrame:
+    """The version of each box that its latest valid edit asks for, overall or ``within`` other columns' values."""
+    valid = edits.where(f"{_PROBLEM} IS NULL")
+    latest = top_rows(valid, ["box_id", *within], "edited_at DESC, edit_id DESC", 1, "place")
     return latest.selectExpr(
         "box_id",
         "scene_id",
@@ -59,3 +65,22 @@ def touched_scenes(changes: DataFrame) -> DataFrame:
     """The scenes that the rows from ``newer_than_stored`` take a box from or put one in."""
     scenes = changes.selectExpr("explode(array(former_scene_id, IF(deleted, NULL, scene_id))) AS scene_id")
     return scenes.where("scene_id IS NOT NULL").distinct()
+
+
+def all_versions(boxes: DataFrame, edits: DataFrame) -> DataFrame:
+    """Every shape that a box has had, from ``since`` up to ``until``. Of the edits of one instant, the last counts."""
+    versions = unedited(boxes).unionByName(latest_versions(edits, "edited_at"))
+    timed = checkpoint(versions.selectExpr("*", f"coalesce(unix_micros(edited_at), {ALWAYS}) AS since"))
+    numbered = checkpoint(number_rows(timed, ["box_id"], ["since"], "version_no"))
+    following = numbered.selectExpr("box_id", "version_no - 1 AS version_no", "since AS next_since")
+    return numbered.where("NOT deleted").join(following, ["box_id", "version_no"], "left").selectExpr(
+        "box_id", "scene_id", *BOX_COORDINATES, "last_edit_id", "since", f"coalesce(next_since, {NEVER}) AS until"
+    )
+
+
+def period_as_times(prefix: str) -> list[str]:
+    """Select list for ``since`` and ``until`` as the timestamps ``<prefix>_from`` and ``_until``, null if open."""
+    return [
+        f"timestamp_micros(nullif(since, {ALWAYS})) AS {prefix}_from",
+        f"timestamp_micros(nullif(until, {NEVER})) AS {prefix}_until",
+    ]

@@ -93,7 +93,7 @@ def face_footprints(faces: DataFrame) -> DataFrame:
     )
 
 
-def _offset(face_no: int, axis: str) -> str:
+def centre_offset(face_no: int, axis: str) -> str:
     """The column from ``with_distances`` that leads from the eye to a known face's centre."""
     across, plane = fx.plane_of(face_no)
     return f"to_{plane}" if axis == across else f"to_{axis}_mid"
@@ -104,14 +104,14 @@ def with_distances(pairs: DataFrame) -> DataFrame:
     ends = [f"{name} - {name[0]} AS to_{name}" for name in BOX_COORDINATES]
     middles = [f"({axis}_min + {axis}_max) * 0.5D - {axis} AS to_{axis}_mid" for axis in AXES]
     squares = [
-        " + ".join(f"{_offset(no, axis)} * {_offset(no, axis)}" for axis in "xy") + f" AS dist_sq_{no}"
+        " + ".join(f"{centre_offset(no, axis)} * {centre_offset(no, axis)}" for axis in "xy") + f" AS dist_sq_{no}"
         for no in FACE_NUMBERS
     ]
     return pairs.selectExpr("*", *ends, *middles, *squares)
 
 
-def _measure_all_faces(pairs: DataFrame) -> DataFrame:
-    """Do the arithmetic for the six faces at once, so that a face only has to pick its values."""
+def measure_all_faces(pairs: DataFrame) -> DataFrame:
+    """``with_distances`` and each ``steepness_<n>``, so that a face only has to pick its values."""
     # With NaN in place of null no column is nullable, and the joins downstream need no null checks.
     distances = with_distances(pairs.na.fill(math.nan, [*BOX_COORDINATES, *AXES]))
     under_top = " + ".join(
@@ -121,7 +121,7 @@ def _measure_all_faces(pairs: DataFrame) -> DataFrame:
     )
     return distances.selectExpr(
         "*",
-        *(f"{steepness(_offset(no, 'z'), f'dist_sq_{no}')} AS steepness_{no}" for no in FACE_NUMBERS),
+        *(f"{steepness(centre_offset(no, 'z'), f'dist_sq_{no}')} AS steepness_{no}" for no in FACE_NUMBERS),
         f"IF(isnan(dist_sq_{TOP} + to_z_max), 0, {under_top}) AS faces_under_top",
     )
 
@@ -129,11 +129,11 @@ def _measure_all_faces(pairs: DataFrame) -> DataFrame:
 def _pick_measures(faces: DataFrame, kept: list[str]) -> DataFrame:
     def side(axis: str, pick: str) -> str:
         along = f"{pick}(to_{axis}_min, to_{axis}_max)"
-        return fx.per_face(lambda no: along if axis in fx.axes_along(no) else _offset(no, axis))
+        return fx.per_face(lambda no: along if axis in fx.axes_along(no) else centre_offset(no, axis))
 
     return faces.selectExpr(
         *kept,
-        *(f"{fx.per_face(partial(_offset, axis=axis))} AS d{axis}" for axis in AXES),
+        *(f"{fx.per_face(partial(centre_offset, axis=axis))} AS d{axis}" for axis in AXES),
         f"{fx.per_face('dist_sq_{}'.format)} AS dist_sq",
         f"{fx.per_face('steepness_{}'.format)} AS steepness",
         f"{side('x', 'least')} AS west",
@@ -154,13 +154,13 @@ def measured_faces(pairs: DataFrame) -> DataFrame:
     their box's top. The top hides them by line of sight, and by either rule hides whatever they
     would, so most questions can leave them out before any sort or join.
     """
-    faces = _pick_measures(each_face(_measure_all_faces(pairs)), [*pairs.columns, "face_no"])
+    faces = _pick_measures(each_face(measure_all_faces(pairs)), [*pairs.columns, "face_no"])
     return faces.where("NOT isnan(dx + dy + dz)")
 
 
 def measure(faces: DataFrame) -> DataFrame:
     """``measured_faces`` for rows that already name one ``face_no`` of their box."""
-    return _pick_measures(_measure_all_faces(faces.where(fx.is_measured())), faces.columns)
+    return _pick_measures(measure_all_faces(faces.where(fx.is_measured())), faces.columns)
 
 
 def measured_quads(quads: DataFrame) -> DataFrame:

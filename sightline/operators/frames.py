@@ -45,8 +45,9 @@ def split_code(df: DataFrame) -> DataFrame:
 
 
 def over(group: Sequence[str], order: str = "", frame: str = "") -> str:
-    """The ``OVER`` clause of a window function."""
-    return f"OVER (PARTITION BY {', '.join(group)} {'ORDER BY ' + order if order else ''} {frame})"
+    """The ``OVER`` clause of a window function. Without a group, one task gets all rows, so they must be few."""
+    partitioning = f"PARTITION BY {', '.join(group)}" if group else ""
+    return f"OVER ({partitioning} {'ORDER BY ' + order if order else ''} {frame})"
 
 
 ROWS_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"

@@ -8,20 +8,44 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from sightline.functions.sight import hides
+from sightline.functions.sight import hides, may_touch, touches_rectangle
+from sightline.operators.crowds import CellRule, Meeting, Sectors
 from sightline.operators.faces import measured_faces
-from sightline.operators.sectors import boxes_by_sector, copy_boxes, in_own_sector, own_sector, pairs_with_sectors
+from sightline.operators.frames import union
+from sightline.operators.sectors import copy_boxes, in_own_sector, own_sector, pairs_with_sectors
 from sightline.operators.skew import attach
-from sightline.operators.slots import as_blockers, in_slots, join_within
+from sightline.operators.slots import as_blockers, join_within
 from sightline.operators.views import Views
 
 BLOCKER_MEASURES = ("dist_sq", "steepness", "west", "east", "south", "north")
 HIDES = hides("blocker_", "")
-
-
-def sector_faces(views: Views, fineness: str = "1") -> DataFrame:
-    """The measured faces of every view, in each sector that their box spans."""
-    return measured_faces(boxes_by_sector(pairs_with_sectors(views, fineness), views.key))
+EXPOSED = "NOT under_top"
+
+_CELL_BOUNDS = [
+    "sum(copies) AS cell_faces",
+    *(f"{end}({name}) AS cell_{end}_{name}" for name in ("dx", "dy", "dist_sq", "steepness") for end in ("min", "max")),
+]
+_MAY_HIDE_CELL = "steepness > cell_min_steepness AND dist_sq <= cell_max_dist_sq AND " + may_touch(
+    [("cell_min_dx", "cell_max_dx", "west", "east"), ("cell_min_dy", "cell_max_dy", "south", "north")]
+)
+# The shadow of a footprint is convex, so it holds a cell if it holds the cell's corners.
+HIDES_CELL = "steepness > cell_max_steepness AND dist_sq <= cell_min_dist_sq AND " + " AND ".join(
+    touches_rectangle((f"cell_{x_end}_dx", "west", "east"), (f"cell_{y_end}_dy", "south", "north"))
+    for x_end in ("min", "max")
+    for y_end in ("min", "max")
+)
+
+
+def face_meetings(sectors: Sectors, targets: str, blockers: str = EXPOSED, walls: str | None = "true") -> list[Meeting]:
+    """The measured faces that pass ``targets``, each with the faces that pass ``blockers`` and may hide it.
+
+    Blockers behind two different boxes that hide the target and pass ``walls`` may be missing.
+    """
+    return sectors.meetings(
+        lambda boxes: in_own_sector(measured_faces(boxes).where(targets)),
+        lambda boxes: measured_faces(boxes).where(blockers),
+        CellRule(["dz", "dist_sq"], _CELL_BOUNDS, _MAY_HIDE_CELL, walls and f"{walls} AND {HIDES_CELL}"),
+    )
 
 
 def blocking_faces(faces: DataFrame, keys: Sequence[str], *also: str) -> DataFrame:
@@ -34,19 +58,19 @@ def unhidden(targets: DataFrame, blockers: DataFrame, keys: Sequence[str]) -> Da
     return join_within(targets, blocking_faces(blockers, keys), keys, HIDES, "left_anti")
 
 
-def clear_in_sectors(faces: DataFrame, view: Sequence[str]) -> DataFrame:
-    """The box faces, out of their copies by sector, that the rule does not hide."""
-    exposed = faces.where("NOT under_top")
-    return unhidden(in_own_sector(exposed), exposed, [*view, "sector"])
+def clear_in_sectors(sectors: Sectors, among: str = EXPOSED, targets: str = "true") -> DataFrame:
+    """Of the faces that pass ``among``, those that pass ``targets`` and that none of the others hides."""
+    return union(unhidden(*meeting) for meeting in face_meetings(sectors, f"({among}) AND ({targets})", among))
 
 
-def clear_among(some_faces: DataFrame, pairs: DataFrame, view: Sequence[str], is_sparse: str) -> DataFrame:
-    """Which of some measured faces of the ``pairs`` are not hidden by any of their faces.
+def clear_among(views: Views, is_wanted: str, is_sparse: str) -> DataFrame:
+    """The wanted faces that no face at all hides.
 
-    In the views for which ``is_sparse`` holds, sectors without such a face are not even shuffled.
+    In the views for which ``is_sparse`` holds, sectors without a wanted face are not even shuffled.
+    That changes no result.
     """
-    sector = [*view, "sector"]
-    targets = some_faces.where("NOT under_top").selectExpr("*", f"{own_sector(some_faces)} AS sector")
-    wanted = targets.where(is_sparse).selectExpr(*sector, "true AS wanted").distinct()
-    boxes = attach(copy_boxes(pairs), wanted, sector, "left").where(f"wanted OR NOT ({is_sparse})")
-    return unhidden(targets, measured_faces(in_slots(boxes, sector)).where("NOT under_top"), sector)
+    pairs, sector = pairs_with_sectors(views), [*views.key, "sector"]
+    faces = measured_faces(pairs.where(is_sparse)).where(f"{EXPOSED} AND ({is_wanted})")
+    wanted = faces.selectExpr(*views.key, f"{own_sector(faces)} AS sector", "true AS wanted").distinct()
+    copies = attach(copy_boxes(pairs), wanted, sector, "left").where(f"wanted OR NOT ({is_sparse})")
+    return clear_in_sectors(Sectors(copies, views.key, views.hot_scenes is not None), targets=is_wanted)

@@ -6,17 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightline.operators.frames import ROWS_SO_FAR, aggregate, over
-from sightline.operators.skew import has_hot_group
 from sightline.scratch import checkpoint
-from sightline.settings import partitions
+from sightline.settings import HOT_GROUP_ROWS, partitions
 
 
-def number_rows(df: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+def number_rows(
+    df: DataFrame, group: Sequence[str], order: Sequence[str], name: str, largest_group: int | None = None
+) -> DataFrame:
     """Number each group's rows 1, 2, 3... by ascending ``order`` expressions, which must not tie.
 
-    ``df`` is read more than once, so checkpoint it first if it is costly.
+    Groups are counted unless the size of the largest is given. ``df`` is read more than once, so
+    checkpoint it first if it is costly.
     """
-    if has_hot_group(df, group):
+    if largest_group is None:
+        largest_group = df.groupBy(*group).count().selectExpr("coalesce(max(count), 0)").first()[0]
+    if largest_group > HOT_GROUP_ROWS.of(df):
         return _number_in_slices(df, group, order, name)
     return df.selectExpr("*", f"bigint(row_number() {over(group, ', '.join(order))}) AS {name}")
 

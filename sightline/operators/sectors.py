@@ -59,9 +59,9 @@ def _ring_of(dist_sq: str) -> str:
     return f"IF(ring_scale = 0, 0L, floor(log2({within_rim}) * ring_scale))"
 
 
-def own_sector(faces: DataFrame) -> str:
+def own_sector(faces: DataFrame, dx: str = "dx", dy: str = "dy", dist_sq: str = "dist_sq") -> str:
     """The ``sector`` that holds a measured face's centre. Where there are rings, each has its own numbers."""
-    return sector_of() + (f" + sectors * {_ring_of('dist_sq')}" if "ring_scale" in faces.columns else "")
+    return sector_of(dx, dy) + (f" + sectors * {_ring_of(dist_sq)}" if "ring_scale" in faces.columns else "")
 
 
 def in_own_sector(faces: DataFrame) -> DataFrame:

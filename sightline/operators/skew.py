@@ -23,12 +23,6 @@ def heaviest(groups: DataFrame, load: str) -> DataFrame | None:
     return groups.sparkSession.createDataFrame(listed, groups.schema) if listed.num_rows else None
 
 
-def has_hot_group(df: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether some group has too many rows for one task."""
-    largest = df.groupBy(*keys).count().selectExpr("coalesce(max(count), 0)").first()[0]
-    return largest > HOT_GROUP_ROWS.of(df)
-
-
 def hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys that would swamp a task of the join, with ``left_rows`` and ``right_rows``."""
     sides = union([left.selectExpr(*keys, "true AS on_left"), right.selectExpr(*keys, "false AS on_left")])
@@ -48,12 +42,18 @@ def _salt(df: DataFrame, keys: Sequence[str], hot: DataFrame, is_larger_side: st
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], hot: DataFrame | None, how: str = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    hot: DataFrame | None,
+    how: str = "inner",
+    distinct: bool = False,
 ) -> DataFrame:
     """Join, dealing the larger side of each hot key into shards and copying the smaller to all.
 
     The salt is a hash of the row, so a task that is run again deals its rows the same way.
-    For an outer join, ``right`` must have at most one row per key.
+    For an outer join, ``right`` must have at most one row per key. With ``distinct``, repeated
+    rows of ``left`` are dropped within the join's own shuffle.
     """
     on = list(keys)
     if hot is not None:
@@ -61,7 +61,8 @@ def salted_join(
         right = _salt(right, keys, hot, "right_rows > left_rows")
         on.append("salt")
     # Left to itself, Spark may broadcast one side and leave all the work to the other's few tasks.
-    return spread(left, *on).join(right.hint("merge"), on, how).drop("salt")
+    left = spread(left, *on)
+    return (left.distinct() if distinct else left).join(right.hint("merge"), on, how).drop("salt")
 
 
 def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -79,11 +80,11 @@ class Lookup:
         self.rows = rows
         self.is_small = rows <= BROADCAST_ROWS.of(table)
 
-    def onto(self, df: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-        """``df`` with the columns of the matching rows of the table."""
+    def onto(self, df: DataFrame, keys: Sequence[str], how: str = "inner", distinct: bool = False) -> DataFrame:
+        """``df``, or its ``distinct`` rows, with the columns of the matching rows of the table."""
         if self.is_small:
-            return df.join(F.broadcast(self.table), list(keys), how)
-        return balanced_join(df, self.table, keys, how)
+            return (df.distinct() if distinct else df).join(F.broadcast(self.table), list(keys), how)
+        return salted_join(df, self.table, keys, hot_keys(df, self.table, keys), how, distinct)
 
 
 def attach(df: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -22,8 +22,13 @@ def in_slots(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return spread(packed, "slot").selectExpr("slot", "inline(array(packed))")
 
 
+def with_slot(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Name the slot of each row, and leave it to Spark to shuffle only the rows and columns that get used."""
+    return df.selectExpr("*", _slot_of(keys))
+
+
 def _slotted(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return df if "slot" in df.columns else spread(df.selectExpr("*", _slot_of(keys)), "slot")
+    return df if "slot" in df.columns else spread(with_slot(df, keys), "slot")
 
 
 def as_blockers(df: DataFrame, keys: Sequence[str], **columns: str) -> DataFrame:

@@ -8,12 +8,13 @@ from sightline.functions.faces import AXES, mask_of_faces
 from sightline.functions.numbers import filled, first_that_applies, literal
 from sightline.functions.sight import farthest_sq, nearest_sq
 from sightline.operators.box_index import BoxIndex
+from sightline.operators.crowds import Sectors
 from sightline.operators.faces import measured_faces
 from sightline.operators.frames import aggregate
 from sightline.operators.intervals import merge_intervals
-from sightline.operators.line_of_sight import clear_in_sectors
+from sightline.operators.line_of_sight import EXPOSED, clear_in_sectors
 from sightline.operators.numbering import number_rows
-from sightline.operators.sectors import boxes_by_sector
+from sightline.operators.sectors import copy_boxes
 from sightline.scratch import checkpoint
 from sightline.settings import HOT_GROUP_ROWS
 
@@ -47,8 +48,9 @@ class Surroundings:
         self._pairs = checkpoint(pairs.selectExpr(*points.columns, *box_columns))
 
     def _seen(self) -> DataFrame:
-        boxes = boxes_by_sector(self._pairs.selectExpr("*", f"{_CLOSE_SECTORS} AS sectors"), ["point_id"])
-        clear = clear_in_sectors(measured_faces(boxes).where(self._in_range), ["point_id"])
+        copies = copy_boxes(self._pairs.selectExpr("*", f"{_CLOSE_SECTORS} AS sectors"))
+        sectors = Sectors(copies, ["point_id"], self._index.may_crowd_sectors)
+        clear = clear_in_sectors(sectors, f"{EXPOSED} AND {self._in_range}")
         return aggregate(clear, self._pair, f"{mask_of_faces()} AS seen")
 
     def sightings(self) -> DataFrame:

@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame
 from sightline.functions.faces import mask_of_faces
 from sightline.operators.faces import Position, located, with_viewer
 from sightline.operators.frames import aggregate, union
-from sightline.operators.piles import FOOTPRINT, drop_overtopped, mark_overtopped, thin_piles, unthinned
+from sightline.operators.piles import drop_overtopped, mark_overtopped, thin_piles, unthinned
 from sightline.operators.skew import JOINED_ROWS, attach, balanced_join, heaviest, salted_join
 from sightline.scratch import checkpoint
 from sightline.settings import PILE_SIZE
 
-_SHAPE = f"xxhash64({', '.join(FOOTPRINT)}) AS shape"
+# Boxes of about the same size and place on the ground share a shape. The odd shift keeps round numbers off its edges.
+_SCALE = "pow(2, floor(log2(greatest(abs(x_max - x_min), abs(y_max - y_min))) + 0.37D))"
+_SPOT = ", ".join(f"floor(try_divide({axis}_min + {axis}_max, {_SCALE}) + 0.37D)" for axis in "xy")
+_SHAPE = f"xxhash64({_SCALE}, {_SPOT}) AS shape"
 
 
 def pair_with_viewers(boxes: DataFrame, eyes: DataFrame) -> DataFrame:
@@ -31,7 +34,8 @@ class Views:
     """The input of every hiding rule. Each row of ``eyes`` is one view, named by the ``key`` columns.
 
     Building it counts the scenes once, to learn which are too large for one task and whether any
-    has many boxes on one spot. Plans for data with neither stay plain.
+    has many boxes on one spot. Plans for data with neither stay plain. Without ``thin``, every box
+    of a pile is judged for itself.
     """
 
     def __init__(
@@ -40,6 +44,7 @@ class Views:
         eyes: DataFrame,
         key: Sequence[str] = ("viewer_id",),
         scene: Sequence[str] = ("scene_id",),
+        thin: bool = True,
     ):
         self.boxes, self.eyes = boxes, eyes
         self.key, self.scene = list(key), list(scene)
@@ -47,7 +52,7 @@ class Views:
         load = f"{JOINED_ROWS} + double(stack) * stack * right_rows"
         self.hot_scenes = hot = heaviest(self._scene_sizes(), load)
         self._has_stacks = hot is not None and not hot.where(f"stack > {PILE_SIZE.of(boxes)}").isEmpty()
-        self.thinned = thin_piles(boxes, scene) if self._has_stacks else unthinned(boxes)
+        self.thinned = thin_piles(boxes, scene) if thin and self._has_stacks else unthinned(boxes)
 
     def _scene_sizes(self) -> DataFrame:
         """Per scene: its boxes as ``left_rows``, its eyes as ``right_rows``, and its tallest ``stack``."""

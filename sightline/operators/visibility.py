@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame
 
 from sightline.functions import faces as fx
 from sightline.functions.faces import AXES, CORNER_COLUMNS
+from sightline.functions.numbers import INFINITY
+from sightline.operators.crowds import Sectors
 from sightline.operators.faces import each_face
 from sightline.operators.horizon import contenders, faces_to_sweep
-from sightline.operators.line_of_sight import BLOCKER_MEASURES, clear_in_sectors, sector_faces, unhidden
+from sightline.operators.line_of_sight import BLOCKER_MEASURES, clear_in_sectors, unhidden
 from sightline.operators.views import Views
-from sightline.settings import partitions
+from sightline.settings import HOT_GROUP_ROWS, partitions
 
 VIEWER_COLUMNS = tuple(f"viewer_{axis}" for axis in AXES)
 # The columns of a report, in the order in which they are exported.
@@ -41,8 +43,12 @@ def clear_of_both_rules(contending: DataFrame, view: Sequence[str]) -> DataFrame
     If the horizon rule spares a face, whatever else hides it is at exactly its distance or belongs
     to its own box. Two small equi-joins then stand in for the whole spatial join.
     """
-    above = contending.where("NOT horizon_hidden")
-    return unhidden(unhidden(above, contending, [*view, "dist_sq"]), contending, [*view, "box_id"])
+    # A plumb eye has a whole stack at distance 0. But nothing hides what is straight above it, so
+    # those faces get rings of their own, and what is straight below it hides nothing.
+    own_ring = f"IF(steepness < {INFINITY}, dist_sq, -1D - abs(double(box_id))) AS ring"
+    above = contending.where("NOT horizon_hidden").selectExpr("*", own_ring)
+    in_rings = contending.where(f"steepness > -{INFINITY}").selectExpr("*", "dist_sq AS ring")
+    return unhidden(unhidden(above, in_rings, [*view, "ring"]), contending, [*view, "box_id"])
 
 
 def seen_faces(views: Views, rules: Rules = Rules.LINE_OF_SIGHT) -> DataFrame:
@@ -55,7 +61,7 @@ def seen_faces(views: Views, rules: Rules = Rules.LINE_OF_SIGHT) -> DataFrame:
     if Rules(rules) is Rules.BOTH:
         seen = clear_of_both_rules(contending_faces(views, "NOT under_top"), views.key).selectExpr(*columns)
     else:
-        seen = clear_in_sectors(sector_faces(views), views.key).selectExpr(*columns, f"{fx.area()} AS area")
+        seen = clear_in_sectors(Sectors.of(views)).selectExpr(*columns, f"{fx.area()} AS area")
     return views.thinned.restore(seen)
 
 
@@ -80,8 +86,10 @@ def order_report(judged: DataFrame, *leading: str, several_eyes: bool = False) -
     """The report in one global order: the leading columns, box, face, then viewer position.
 
     Boxes are sorted while they are still one row, and their faces come out in order by themselves,
-    unless a box can have ``several_eyes``. Sorting samples ``judged``, so checkpoint it first.
+    unless a box can have ``several_eyes``. Sorting samples ``judged``, so checkpoint it first. A report
+    small enough for one task is not divided, and so becomes one file.
     """
-    in_ranges = judged.repartitionByRange(partitions(judged), *leading, "box_id")
+    tasks = min(partitions(judged), 1 + 6 * judged.count() // HOT_GROUP_ROWS.of(judged))
+    in_ranges = judged.repartitionByRange(tasks, *leading, "box_id")
     report = flatten_report(in_ranges.sortWithinPartitions(*leading, "box_id"), *leading)
     return report.sortWithinPartitions(*leading, "box_id", "face", *VIEWER_COLUMNS) if several_eyes else report

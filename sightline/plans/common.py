@@ -22,10 +22,16 @@ def stored_views(spark: SparkSession, data_dir: str) -> Views:
     return Views(read_boxes(spark, data_dir), read_viewers(spark, data_dir))
 
 
-def distinct_views(spark: SparkSession, data_dir: str) -> Views:
+def distinct_views(spark: SparkSession, data_dir: str, scene: int | None = None) -> Views:
     """One view for each stored position in a scene, named by the smallest viewer id there."""
-    positions = aggregate(read_viewers(spark, data_dir), ["scene_id", *AXES], "min(viewer_id) AS viewer_id")
-    return Views(read_boxes(spark, data_dir), positions)
+    positions = aggregate(read_viewers(spark, data_dir, scene), ["scene_id", *AXES], "min(viewer_id) AS viewer_id")
+    return Views(read_boxes(spark, data_dir, scene), positions)
+
+
+def with_scene_kind(per_scene: DataFrame, data_dir: str) -> DataFrame:
+    """Add to a few rows per scene its ``kind``, trimmed and in lower case, or "unknown" if it has none."""
+    listed = per_scene.join(read_table(per_scene.sparkSession, data_dir, "scenes"), "scene_id", "left")
+    return listed.selectExpr(*per_scene.columns, "coalesce(nullif(lower(trim(kind)), ''), 'unknown') AS kind")
 
 
 def report_rows(spark: SparkSession, data_dir: str) -> DataFrame:

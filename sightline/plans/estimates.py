@@ -3,48 +3,47 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sightline.functions import faces as fx
+from sightline.functions.numbers import literal
 from sightline.functions.times import utc_day
 from sightline.operators.box_index import BoxIndex
-from sightline.operators.faces import each_face, located, measured_faces
+from sightline.operators.culling import unculled_faces
+from sightline.operators.faces import each_face, located
 from sightline.operators.frames import aggregate
 from sightline.operators.line_of_sight import clear_among
-from sightline.operators.sectors import pairs_with_sectors
 from sightline.operators.skew import attach
 from sightline.operators.tracks import CLOSE_RANGE, Surroundings, timed_points
 from sightline.operators.views import Views
-from sightline.operators.visibility import Rules, judge, seen_faces
+from sightline.operators.visibility import seen_faces
 from sightline.plans.common import FACE, stored_views
 from sightline.scratch import checkpoint
 from sightline.sources.tables import read_boxes, read_points, read_viewers
 
 
-def approx_occlusion_culling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag at least nine in ten hidden faces for a renderer to drop, and never a visible one.
+def approx_occlusion_culling(spark: SparkSession, data_dir: str, recall: float = 0.9) -> DataFrame:
+    """Flag most hidden faces cheaply for a renderer to drop, and never a visible one.
 
-    The sector join already leaves a face at its first blocker. Trying fewer blockers saves little
-    and misses too much from some eyes, so every hidden face is in fact flagged.
+    At least the share ``recall`` of every viewer's hidden faces is flagged. That is certain, not just likely.
     """
-    faces = each_face(judge(stored_views(spark, data_dir), Rules.LINE_OF_SIGHT))
-    return faces.selectExpr("viewer_id", "box_id", FACE, f"{fx.is_measured()} AND NOT {fx.in_mask('seen')} AS culled")
+    views = stored_views(spark, data_dir)
+    faces = each_face(views.mark(unculled_faces(views.without_overtopped(), recall), "kept"))
+    return faces.selectExpr("viewer_id", "box_id", FACE, f"{fx.is_measured()} AND NOT {fx.in_mask('kept')} AS culled")
 
 
-def approx_visible_share(spark: SparkSession, data_dir: str, sample_size: int = 6000) -> DataFrame:
+def approx_visible_share(spark: SparkSession, data_dir: str, tolerance: float = 0.03) -> DataFrame:
     """Estimate the share of its scene that each viewer sees, by judging a sample of the faces.
 
-    All faces can still hide. Scenes with at most ``sample_size`` faces are judged exactly; in others
-    the standard error is at most ``1 / sqrt(sample_size)``. Piles are always judged, as they weigh much.
+    One rule serves scenes of every size: draw as many faces as keep three standard errors within
+    ``tolerance``. All faces can still hide. A face that stands for a pile is always drawn, as it weighs much.
     """
     boxes = read_boxes(spark, data_dir)
     sizes = aggregate(each_face(boxes).where(fx.has_corners()), ["scene_id"], "count(*) AS measured_faces")
-    eyes = checkpoint(attach(located(read_viewers(spark, data_dir)), sizes, ["scene_id"]))
-    views = Views(boxes, eyes)
-    pairs = pairs_with_sectors(views)
-    out_of = f"IF(copies > 1, {sample_size}, greatest(measured_faces, {sample_size}))"
-    is_drawn = f"pmod(xxhash64(viewer_id, box_id, face_no), {out_of}) < {sample_size}"
-    seen = clear_among(measured_faces(pairs).where(is_drawn), pairs, views.key, f"measured_faces > {sample_size}")
-    estimates = aggregate(seen, views.key, f"sum(double(copies) * {out_of}) / {sample_size} AS seen")
+    draws = f"ceil(measured_faces / (1 + measured_faces * {literal((tolerance / 3) ** 2)})) AS draws"
+    eyes = checkpoint(attach(located(read_viewers(spark, data_dir)), sizes.selectExpr("*", draws), ["scene_id"]))
+    is_drawn = "copies > 1 OR pmod(xxhash64(viewer_id, box_id, face_no), measured_faces) < draws"
+    seen = clear_among(Views(boxes, eyes), is_drawn, is_sparse="draws < 4 * sectors AND 2 * draws < measured_faces")
+    estimates = aggregate(seen, ["viewer_id"], "sum(copies / IF(copies > 1, measured_faces, draws)) AS share")
     return eyes.join(estimates, "viewer_id", "left").selectExpr(
-        "viewer_id", "measured_faces", "least(coalesce(seen, 0D) / measured_faces, 1D) AS seen_share"
+        "viewer_id", "measured_faces", "least(round(coalesce(share, 0D), 12), 1D) AS seen_share"
     )
 
 

@@ -31,7 +31,7 @@ def write_report_csv(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     rows = checkpoint(exports.standard_form(report_rows(spark, data_dir)))
     in_order = rows.repartitionByRange(partitions(rows), "file_id", "row_no").sortWithinPartitions("file_id", "row_no")
-    ReportArchive(Output(spark, out_dir), "file_id").add(in_order.drop("row_no"))
+    ReportArchive(Output(spark, out_dir), "file_id").replace(in_order)
     return rows
 
 

@@ -10,10 +10,12 @@ from sightline.functions.faces import AXES, BOX_COORDINATES
 from sightline.functions.numbers import filled
 from sightline.functions.sight import angle_of
 from sightline.operators import edits
+from sightline.operators.crowds import Sectors
 from sightline.operators.faces import each_face, located, measured_faces
 from sightline.operators.frames import aggregate, over, union
+from sightline.operators.history import periods_in_view
 from sightline.operators.horizon import faces_to_sweep, horizon_steps, sweep
-from sightline.operators.line_of_sight import clear_in_sectors, sector_faces
+from sightline.operators.line_of_sight import clear_in_sectors
 from sightline.operators.skew import Lookup
 from sightline.operators.views import Views
 from sightline.operators.visibility import (
@@ -24,8 +26,9 @@ from sightline.operators.visibility import (
     judge,
     seen_faces,
 )
-from sightline.plans.common import DISTANCE_AND_ANGLE, FACE, distinct_views, stored_views
+from sightline.plans.common import DISTANCE_AND_ANGLE, FACE, distinct_views, stored_views, with_scene_kind
 from sightline.scratch import checkpoint
+from sightline.sources.store import Output
 from sightline.sources.tables import read_boxes, read_table, read_viewers
 
 
@@ -66,7 +69,7 @@ def rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
             views.eyes.selectExpr(*viewer),
             each_face(views.all_pairs()).selectExpr(*viewer, "1L AS faces", f"bigint({fx.is_measured()}) AS measured"),
             contending.where("NOT horizon_hidden").selectExpr(*viewer, "copies AS above"),
-            clear_in_sectors(sector_faces(views), views.key).selectExpr(*viewer, "copies AS clear"),
+            clear_in_sectors(Sectors.of(views)).selectExpr(*viewer, "copies AS clear"),
             clear_of_both_rules(contending, views.key).selectExpr(*viewer, "copies AS seen"),
         ]
     )
@@ -86,12 +89,10 @@ def visibility_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     views = distinct_views(spark, data_dir)
     report = flatten_report(judge(views, Rules.BOTH), "scene_id")
     per_scene = aggregate(report, ["scene_id", "face"], "count(*) AS judged", "count_if(visible) AS seen")
-    with_kind = per_scene.join(read_table(spark, data_dir, "scenes"), "scene_id", "left").selectExpr(
-        *per_scene.columns, "coalesce(nullif(lower(trim(kind)), ''), 'unknown') AS kind"
-    )
     totals = ("count(DISTINCT scene_id) AS scene_count", "sum(judged) AS faces", "sum(seen) AS visible_faces")
     return (
-        with_kind.cube("kind", "face")
+        with_scene_kind(per_scene, data_dir)
+        .cube("kind", "face")
         .agg(*map(F.expr, totals))
         .where("faces > 0")
         .na.fill("ALL", ["kind", "face"])
@@ -164,3 +165,16 @@ def edit_visibility_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         "IF(gain > 0, 'gained', 'lost') AS change_type",
         "box_edited IS NOT NULL AS box_edited",
     )
+
+
+def visibility_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replay the edit log, and tell from when until when each viewer had each face in its line of sight.
+
+    A period includes its start and not its end. A null start is before all edits, and a null end means that
+    the period lasts. Stores ``box_versions``, every shape of every box with the period in which it held.
+    """
+    versions = checkpoint(edits.all_versions(read_boxes(spark, data_dir), read_table(spark, data_dir, "box_edits")))
+    stored = versions.selectExpr("* EXCEPT (since, until)", *edits.period_as_times("valid"))
+    Output(spark, out_dir).table("box_versions").replace(stored)
+    periods = periods_in_view(versions.drop("last_edit_id"), read_viewers(spark, data_dir))
+    return periods.selectExpr("viewer_id", "box_id", FACE, "period_no", *edits.period_as_times("seen"))

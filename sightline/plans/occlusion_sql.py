@@ -1,6 +1,6 @@
 """The hiding rules and their comparisons, by brute force in DuckDB SQL."""
 
-from sightline.plans.common_sql import judged, measured, statement
+from sightline.plans.common_sql import BOX, FINITE, HIDES, each, faces_of, judged, measured, statement
 
 HORIZON_OCCLUSION = statement(
     """SELECT viewer_id, box_id, face,
@@ -69,3 +69,29 @@ EDIT_VISIBILITY_CHANGES = statement(
     seen_before="SELECT viewer_id, box_id, face FROM faces_in_sight",
     seen_after="SELECT viewer_id, box_id, face FROM merged_verdicts WHERE d2 IS NOT NULL AND NOT los_hidden",
 )
+
+# Every scene is judged anew at each instant at which a box that was ever in it is edited.
+VISIBILITY_HISTORY = statement(
+    """SELECT viewer_id, box_id, face,
+        row_number() OVER (PARTITION BY viewer_id, box_id, face ORDER BY min(state_no)) AS period_no,
+        first(instant ORDER BY state_no) AS seen_from, last(next_instant ORDER BY state_no) AS seen_until
+    FROM (SELECT *, state_no - row_number() OVER (PARTITION BY viewer_id, box_id, face ORDER BY state_no) AS spell
+        FROM seen_in_states) GROUP BY viewer_id, box_id, face, spell""",
+    box_log=f"""SELECT *, NULL::TIMESTAMPTZ AS edited_at, NULL::BIGINT AS edit_id, 'insert' AS op FROM tidy_boxes
+        UNION ALL SELECT box_id, scene_id, {each(FINITE, BOX)}, edited_at, edit_id, op FROM box_edits
+        WHERE box_id IS NOT NULL AND edited_at IS NOT NULL AND op IN ('insert', 'update', 'delete')""",
+    ever_there="SELECT DISTINCT scene_id AS place, box_id FROM box_log",
+    scene_states="""SELECT *, row_number() OVER (ORDER BY place, instant NULLS FIRST) AS state_no,
+            lead(instant) OVER (PARTITION BY place ORDER BY instant NULLS FIRST) AS next_instant
+        FROM (SELECT DISTINCT place, edited_at AS instant FROM ever_there JOIN box_log USING (box_id))""",
+    state_boxes=f"""SELECT state_no AS scene_id, box_id, {BOX} FROM (
+        SELECT * FROM scene_states JOIN ever_there USING (place) JOIN box_log USING (box_id)
+        WHERE edited_at IS NULL OR edited_at <= instant
+        QUALIFY row_number() OVER (PARTITION BY state_no, box_id ORDER BY edited_at DESC NULLS LAST, edit_id DESC) = 1
+        ) WHERE op <> 'delete' AND scene_id = place""",
+    state_viewers="""SELECT state_no AS scene_id, state_no, instant, next_instant, viewer_id, x, y, z
+        FROM scene_states JOIN located_viewers ON place = located_viewers.scene_id""",
+    state_faces=measured(f"({faces_of('state_boxes')}) JOIN state_viewers USING (scene_id)"),
+    seen_in_states=f"""SELECT * FROM state_faces f WHERE d2 IS NOT NULL AND NOT EXISTS (
+        SELECT 1 FROM state_faces g WHERE g.state_no = f.state_no AND g.viewer_id = f.viewer_id AND {HIDES})""",
+)

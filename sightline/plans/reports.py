@@ -21,39 +21,54 @@ def _report_from_position(boxes: DataFrame, position: Position, rules: Rules, ou
     return visibility.flatten_report(judged)
 
 
-def visibility_from_viewers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Judge every face under both rules from each stored viewer position of its scene.
+def visibility_from_viewers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, scene: int | None = None
+) -> DataFrame:
+    """Judge every face under both rules from each stored viewer position of its scene, in all scenes or one.
 
     Stores the CSV ``report``, and returns its rows with ``viewer_id``.
     """
-    judged = checkpoint(judge(distinct_views(spark, data_dir), Rules.BOTH))
+    judged = checkpoint(judge(distinct_views(spark, data_dir, scene), Rules.BOTH))
     Output(spark, out_dir).csv("report").replace(visibility.order_report(judged, several_eyes=True))
     return visibility.flatten_report(judged, "viewer_id")
 
 
 def visibility_at(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, position: Position = DEFAULT_POSITION
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    position: Position = DEFAULT_POSITION,
+    scene: int | None = None,
 ) -> DataFrame:
-    """Judge every face under both rules from one position, scene by scene. Stores the CSV ``report``."""
-    return _report_from_position(read_boxes(spark, data_dir), position, Rules.BOTH, Output(spark, out_dir))
+    """Judge every face under both rules from one position, in each scene or in one. Stores the CSV ``report``."""
+    return _report_from_position(read_boxes(spark, data_dir, scene), position, Rules.BOTH, Output(spark, out_dir))
 
 
 def visibility_los_only(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, position: Position = DEFAULT_POSITION
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    position: Position = DEFAULT_POSITION,
+    scene: int | None = None,
 ) -> DataFrame:
-    """Judge every face by line of sight alone from one position. Stores the CSV ``report``."""
-    return _report_from_position(read_boxes(spark, data_dir), position, Rules.LINE_OF_SIGHT, Output(spark, out_dir))
+    """Judge every face by line of sight alone from one position, in each scene or in one. Stores the CSV ``report``."""
+    boxes = read_boxes(spark, data_dir, scene)
+    return _report_from_position(boxes, position, Rules.LINE_OF_SIGHT, Output(spark, out_dir))
 
 
-def flatten_report(spark: SparkSession, data_dir: str, position: Position = DEFAULT_POSITION) -> DataFrame:
+def flatten_report(
+    spark: SparkSession, data_dir: str, position: Position = DEFAULT_POSITION, scene: int | None = None
+) -> DataFrame:
     """Give the report from one position as a flat table with ``scene_id``, unsorted and unstored."""
-    judged = judge(ViewsFromPosition(read_boxes(spark, data_dir), position), Rules.BOTH)
+    judged = judge(ViewsFromPosition(read_boxes(spark, data_dir, scene), position), Rules.BOTH)
     return visibility.flatten_report(judged, "scene_id")
 
 
-def order_report(spark: SparkSession, data_dir: str, position: Position = DEFAULT_POSITION) -> DataFrame:
+def order_report(
+    spark: SparkSession, data_dir: str, position: Position = DEFAULT_POSITION, scene: int | None = None
+) -> DataFrame:
     """Give the report from one position sorted by box and face, for a sink of the caller's own."""
-    judged = judge(ViewsFromPosition(read_boxes(spark, data_dir), position), Rules.BOTH)
+    judged = judge(ViewsFromPosition(read_boxes(spark, data_dir, scene), position), Rules.BOTH)
     return visibility.order_report(checkpoint(judged))
 
 

@@ -2,11 +2,24 @@
 
 from sightline.plans.common_sql import FACING, enters, statement
 
-RAY_VISIBILITY = statement(
-    f"""SELECT *, facing AND NOT blocked AS visible FROM (
-        SELECT viewer_id, box_id, face, {FACING} AS facing,
-            EXISTS (SELECT 1 FROM solid_boxes b WHERE b.scene_id = f.scene_id AND {enters("f.{}", "f.c{}")}) AS blocked
-        FROM viewed_faces f SEMI JOIN solid_boxes USING (box_id) WHERE d2 IS NOT NULL)"""
+_RAYS = f"""SELECT *, facing AND NOT blocked AS visible FROM (
+    SELECT viewer_id, box_id, face, {FACING} AS facing,
+        EXISTS (SELECT 1 FROM solid_boxes b WHERE b.scene_id = f.scene_id AND {enters("f.{}", "f.c{}")}) AS blocked
+    FROM viewed_faces f SEMI JOIN solid_boxes USING (box_id) WHERE d2 IS NOT NULL)"""
+
+RAY_VISIBILITY = statement(_RAYS)
+
+RULE_ACCURACY = statement(
+    """SELECT coalesce(kind, 'ALL') AS kind, rule_set, count(*) AS cases,
+        count(*) FILTER (said AND truth) AS true_visible, count(*) FILTER (NOT said AND NOT truth) AS true_hidden,
+        count(*) FILTER (said AND NOT truth) AS false_visible, count(*) FILTER (truth AND NOT said) AS false_hidden,
+        avg((said = truth)::INT) AS accuracy, avg(truth::INT) FILTER (said) AS visible_precision,
+        avg(said::INT) FILTER (truth) AS visible_recall
+    FROM compared GROUP BY rule_set, ROLLUP (compared.kind)""",
+    traced=_RAYS,
+    compared="""SELECT coalesce(nullif(lower(trim(s.kind, ' ')), ''), 'unknown') AS kind, t.visible AS truth,
+        unnest(['los', 'both']) AS rule_set, unnest([NOT v.los_hidden, v.visible]) AS said
+        FROM traced t JOIN viewer_verdicts v USING (viewer_id, box_id, face) LEFT JOIN scenes s USING (scene_id)""",
 )
 
 _PAIRS = f"""SELECT p.scene_id, p.viewer_id AS viewer_a, q.viewer_id AS viewer_b,

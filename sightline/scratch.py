@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,15 +45,27 @@ def checkpoint_with(df: DataFrame, *aggregates: str) -> tuple:
     return saved, *saved.selectExpr(*aggregates).collect()[0]
 
 
-def write_through(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Write ``df`` as a scratch table and read it back, in ``spark`` if given.
+def write_through(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a scratch table and read it back.
 
     A checkpoint inherits the size estimate of its plan, which compounds in a loop of self-joins.
     A written table starts again from its true size. It is removed when the application ends.
     """
-    spark = spark or df.sparkSession
+    spark = df.sparkSession
     path = new_folder(spark)
     df.write.parquet(path)
     files, folder = file_system_of(spark, path)
     files.deleteOnExit(folder)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def scratch_table(df: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """``df`` as a new scratch table, read in the given session, which is removed on leaving the context."""
+    path = new_folder(spark)
+    files, folder = file_system_of(spark, path)
+    df.write.parquet(path)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        files.delete(folder, True)

@@ -23,8 +23,10 @@ HOT_GROUP_ROWS = Setting("spark.sightline.hotGroupRows", 50_000)
 BROADCAST_ROWS = Setting("spark.sightline.broadcastRows", 200_000)
 # More boxes than this on one footprint are thinned out before they are judged.
 PILE_SIZE = Setting("spark.sightline.pileSize", 500)
-# The smallest tiles of the box index are about this many typical boxes wide.
-BOXES_ACROSS_TILE = Setting("spark.sightline.boxesAcrossTile", 4.0)
+# A sector with more boxes than this is divided into cells.
+SECTOR_BOXES = Setting("spark.sightline.sectorBoxes", 1500)
+# The smallest tiles of the box index hold this many boxes.
+TILE_BOXES = Setting("spark.sightline.tileBoxes", 16)
 # A scene with more tiles than this is searched through levels of larger tiles.
 WIDE_SCENE_TILES = Setting("spark.sightline.wideSceneTiles", 2048)
 

@@ -1,40 +1,73 @@
 """Many CSV reports, packed into few files and found again through an index.
 
-A file for each report would mean millions of tiny files. Here the reports lie one after another in
-sorted files, each row led by its report's id, and ``report_index`` has the range of ids in each file.
+A file for each report would mean millions of tiny files. Here the reports lie one after another in sorted
+files of the standard 18 columns. Beside them, ``_index`` has each report's range of rows in each file.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 
-from sightline.operators.frames import aggregate
+from sightline.operators.frames import aggregate, union
+from sightline.operators.visibility import REPORT_COLUMNS
+from sightline.scratch import checkpoint, file_system_of
 from sightline.sources.report_csv import REPORT_SCHEMA
 from sightline.sources.store import CSV_OPTIONS, Output
 
+# A row's number within its partition is in the lower 33 bits of this id.
+_PLACE = f"monotonically_increasing_id() % {2**33}L AS place"
+_INDEX_SCHEMA = "report_id BIGINT, file_no INT, first_row BIGINT, last_row BIGINT, part INT"
+
 
 class ReportArchive:
-    """The tables ``reports`` and ``report_index`` of an output folder, for reports named by ``key``."""
+    """The table ``reports`` of an output folder, for reports named by the column ``key``."""
 
     def __init__(self, out: Output, key: str):
-        self.reports, self.index = out.csv("reports"), out.table("report_index")
-        self._key, self._schema = key, f"{key} BIGINT, {REPORT_SCHEMA}"
+        self.reports, self._key = out.csv("reports"), key
 
     def add(self, rows: DataFrame, part: int | None = None) -> None:
-        """Store report rows that are sorted by the key. Given a part number, doing it again changes nothing."""
+        """Store more reports, sorted by the key. Given a part number, doing it again changes nothing."""
+        self._store(rows, part, replaces=False)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Store reports, sorted by the key, in place of all earlier ones."""
+        self._store(rows, None, replaces=True)
+
+    def _store(self, rows: DataFrame, part: int | None, replaces: bool) -> None:
         part = self.reports.next_part() if part is None else part
-        self.reports.append(rows, part)
-        written = self.reports.read([part], self._schema).selectExpr(self._key, "_metadata.file_name")
-        ranges = aggregate(written, ["file_name"], f"min({self._key}) AS first_id", f"max({self._key}) AS last_id")
-        self.index.append(ranges.selectExpr(f"{part} AS part", "*"), part)
-
-    def files(self, report_id: int, latest_only: bool = False) -> list[str]:
-        """The files that may hold a report, in the order of its rows."""
-        index = self.index.latest() if latest_only else self.index.all()
-        covering = index.where(f"{int(report_id)} BETWEEN first_id AND last_id").select("part", "file_name")
-        folders = self.reports.parts()
-        return [f"{folders[part]}/{name}" for part, name in sorted(covering.collect())]
-
-    def find(self, report_id: int, latest_only: bool = False) -> DataFrame:
-        """The 18 columns of one report. Use ``latest_only`` where each part replaces the one before."""
-        reader = self.reports.spark.read.options(**CSV_OPTIONS).schema(self._schema)
-        rows = reader.csv(self.files(report_id, latest_only)).where(f"{self._key} = {int(report_id)}")
-        return rows.drop(self._key).na.fill("", ["face"])
+
+        def write(folder: str) -> None:
+            # Each partition becomes the file of its number. The checkpoint keeps files and index in step.
+            placed = checkpoint(rows.selectExpr("*", "spark_partition_id() AS file_no", _PLACE))
+            placed.select(*REPORT_COLUMNS).write.options(**CSV_OPTIONS, maxRecordsPerFile=0).csv(folder)
+            ranges = aggregate(placed, [self._key, "file_no"], "min(place) AS first_row", "max(place) AS last_row")
+            index = ranges.withColumnRenamed(self._key, "report_id").selectExpr("*", f"{part} AS part")
+            index.sortWithinPartitions("report_id").write.parquet(f"{folder}/_index/ranges")
+
+        self.reports.publish(write, part, {"replaces": replaces})
+
+    def _current_parts(self) -> Iterator[tuple[int, str]]:
+        for part, folder in reversed(self.reports.parts().items()):
+            yield part, folder
+            if self.reports.note(part)["replaces"]:
+                return
+
+    def locate(self, report_id: int) -> list[tuple[str, int, int]]:
+        """The files that hold a report, in order, each with its first and last row there, counted from 0."""
+        spark, folders = self.reports.spark, dict(self._current_parts())
+        index = spark.read.schema(_INDEX_SCHEMA).parquet(*(f"{folder}/_index/ranges" for folder in folders.values()))
+        located = []
+        for row in index.where(f"report_id = {int(report_id)}").orderBy("part", "file_no").collect():
+            files, pattern = file_system_of(spark, f"{folders[row.part]}/part-{row.file_no:05d}-*.csv")
+            located.append((files.globStatus(pattern)[0].getPath().toString(), row.first_row, row.last_row))
+        return located
+
+    def find(self, report_id: int) -> DataFrame:
+        """The 18 columns of one report, in the order in which they were stored. An unknown id has no rows."""
+        # With multiLine a file is one partition, so its rows can be counted. A union keeps the order of files.
+        reader = self.reports.spark.read.options(**CSV_OPTIONS, multiLine=True).schema(REPORT_SCHEMA)
+        pieces = [
+            reader.csv(path).selectExpr("*", _PLACE).where(f"place BETWEEN {first} AND {last}")
+            for path, first, last in self.locate(report_id)
+        ]
+        return union(pieces or [reader.csv([])]).drop("place").na.fill("", ["face"])

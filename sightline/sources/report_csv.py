@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from sightline.functions.csv_text import field_text, split_fields
 from sightline.functions.faces import CORNER_COLUMNS
 from sightline.functions.numbers import are_decimals, first_that_applies, is_bad_number
-from sightline.operators.frames import keep, split_code
-from sightline.operators.skew import attach
+from sightline.operators.frames import keep, split_code, union
+from sightline.operators.skew import Lookup
 from sightline.operators.visibility import REPORT_COLUMNS, VIEWER_COLUMNS
 
 _NUMBERS = (*CORNER_COLUMNS, *VIEWER_COLUMNS)
@@ -37,13 +37,8 @@ def read_headers(lines: DataFrame) -> DataFrame:
     ).drop("names")
 
 
-def body_lines(lines: DataFrame) -> DataFrame:
-    """The lines after the headers, each once however often it was resent."""
-    return lines.where("line_no > 1").distinct()
-
-
-def parse_lines(body: DataFrame, headers: DataFrame) -> DataFrame:
-    """Each line with its report columns, and the ``reason`` for rejecting it or null."""
+def parse_lines(body: DataFrame, headers: DataFrame, resent: bool = False) -> DataFrame:
+    """Each line, once even if lines are ``resent``, with its report columns and the ``reason`` to reject it or null."""
     field = {name: f"get(fields, at_{name})" for name in REPORT_COLUMNS}
     numbers = ", ".join(_NUMBERS)
     reason = first_that_applies(
@@ -58,7 +53,7 @@ def parse_lines(body: DataFrame, headers: DataFrame) -> DataFrame:
             "number_too_large": is_bad_number(f"greatest(greatest({numbers}), -least({numbers}))"),
         }
     )
-    with_places = attach(body, headers, ["file_id"], "left").na.fill(0, _PLACES)
+    with_places = Lookup(headers).onto(body, ["file_id"], "left", distinct=resent).na.fill(0, _PLACES)
     parsed = split_code(with_places).selectExpr(
         "*",
         f"{split_fields('line_text')} AS fields",
@@ -73,9 +68,9 @@ def parse_lines(body: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
-def parse_reports(lines: DataFrame) -> DataFrame:
+def parse_reports(lines: DataFrame, resent: bool = True) -> DataFrame:
     """``parse_lines`` for whole files."""
-    return parse_lines(body_lines(lines), read_headers(lines))
+    return parse_lines(lines.where("line_no > 1"), read_headers(lines), resent)
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -86,3 +81,11 @@ def accepted(parsed: DataFrame) -> DataFrame:
 def rejected(parsed: DataFrame) -> DataFrame:
     """The bad lines, with their text and the reason."""
     return keep(parsed, "reason IS NOT NULL", ["file_id", "line_no", "line_text", "reason"])
+
+
+def as_file_pieces(report: DataFrame, files: DataFrame) -> DataFrame:
+    """For ``write_files``: a header for each of the ``files``, then the lines of its ``file_name`` by box and face."""
+    fields = ", ".join(f"coalesce(string({column}), '')" for column in REPORT_COLUMNS)
+    lines = report.selectExpr("file_name", "struct(box_id, face) AS place", f"concat_ws(',', {fields}) AS text")
+    headers = files.selectExpr("file_name", f"'{','.join(REPORT_COLUMNS)}' AS text")
+    return union([lines, headers]).selectExpr("file_name", "place", r"binary(concat(text, '\n')) AS content")

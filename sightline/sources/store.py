@@ -5,8 +5,10 @@ name appears under ``_complete``, so a reader sees all of a write or none of it.
 overwritten or deleted: a part that has been replaced simply stops being read.
 """
 
+import json
 import uuid
 from collections.abc import Callable, Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,7 +49,14 @@ class Table:
         """Where the files of the last complete part are, for readers outside Spark."""
         return self.parts()[self.next_part() - 1]
 
-    def publish(self, write: Callable[[str], None], part: int | None = None) -> None:
+    def latest_file(self, name: str) -> str:
+        """The path of a file in the last complete part that has one of that name."""
+        for folder in reversed(self.parts().values()):
+            if self._files.exists(file_system_of(self.spark, f"{folder}/{name}")[1]):
+                return f"{folder}/{name}"
+        raise FileNotFoundError(f"No part of {self.path} has a file {name}.")
+
+    def publish(self, write: Callable[[str], None], part: int | None = None, note: dict | None = None) -> None:
         """Let ``write`` fill a new folder, and make it the given part unless that is there already."""
         if part is None:
             part = self.next_part()
@@ -55,16 +64,30 @@ class Table:
             return
         name = f"{part:08d}-{uuid.uuid4().hex[:8]}"
         write(f"{self.path}/{name}")
+        if note is not None:
+            with closing(self._files.create(self._note_file(f"{self.path}/{name}"))) as stream:
+                stream.write(json.dumps(note).encode())
         self._files.create(self._markers.suffix(f"/{name}")).close()
 
-    def append(self, df: DataFrame, part: int | None = None) -> None:
+    def _note_file(self, folder: str):
+        return file_system_of(self.spark, f"{folder}/_note.json")[1]
+
+    def note(self, part: int) -> dict | None:
+        """What the writer of a complete part noted about it, such as the parameters that it was made with."""
+        file = self._note_file(self.parts()[part])
+        if not self._files.exists(file):
+            return None
+        with closing(self._files.open(file)) as stream:
+            return json.loads(stream.readAllBytes())
+
+    def append(self, df: DataFrame, part: int | None = None, note: dict | None = None) -> None:
         """Add rows. Given a part number, doing it again changes nothing."""
         self._schema = df.schema
-        self.publish(df.write.format(self._format).options(**self._options).save, part)
+        self.publish(df.write.format(self._format).options(**self._options).save, part, note)
 
-    def replace(self, df: DataFrame) -> None:
+    def replace(self, df: DataFrame, note: dict | None = None) -> None:
         """Make ``df`` what ``latest`` returns, in one step."""
-        self.append(df)
+        self.append(df, note=note)
 
     def read(self, parts: Sequence[int], schema: str | None = None) -> DataFrame:
         """The rows of some complete parts."""

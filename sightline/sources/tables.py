@@ -75,14 +75,25 @@ def tidy_points(points: DataFrame) -> DataFrame:
     return points.selectExpr("point_id", "track_id", "scene_id", *FINITE_EYE, "recorded_at")
 
 
-def read_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tidied boxes."""
-    return tidy_boxes(read_table(spark, data_dir, "boxes"))
+def table_digest(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A checksum of a table's rows, in any order, by which a resumed job notices that its input has changed."""
+    rows = read_table(spark, data_dir, name)
+    values = ", ".join(f"{column} IS NULL, {column}" for column in rows.columns)
+    return str(rows.selectExpr(f"sum(CAST(xxhash64({values}) AS DECIMAL(28)))").first()[0])
 
 
-def read_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tidied viewers."""
-    return tidy_viewers(read_table(spark, data_dir, "viewers"))
+def _of_scene(rows: DataFrame, scene: int | None) -> DataFrame:
+    return rows if scene is None else rows.where(f"scene_id = {int(scene)}")
+
+
+def read_boxes(spark: SparkSession, data_dir: str, scene: int | None = None) -> DataFrame:
+    """The tidied boxes of all scenes, or of one."""
+    return tidy_boxes(_of_scene(read_table(spark, data_dir, "boxes"), scene))
+
+
+def read_viewers(spark: SparkSession, data_dir: str, scene: int | None = None) -> DataFrame:
+    """The tidied viewers of all scenes, or of one."""
+    return tidy_viewers(_of_scene(read_table(spark, data_dir, "viewers"), scene))
 
 
 def read_points(spark: SparkSession, data_dir: str) -> DataFrame:

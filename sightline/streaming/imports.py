@@ -7,7 +7,9 @@ from sightline.operators import meshes
 from sightline.operators.frames import aggregate, union
 from sightline.operators.visibility import VIEWER_COLUMNS
 from sightline.scratch import checkpoint
+from sightline.settings import partitions
 from sightline.sources import report_csv
+from sightline.sources.buckets import BucketedTable
 from sightline.sources.store import Output
 from sightline.streaming import runner
 
@@ -26,39 +28,49 @@ def _add_up(tallies: DataFrame) -> DataFrame:
     )
 
 
-def start_report_import(lines: DataFrame, out: Output, every: str | None = None) -> StreamingQuery:
+def _by_file(out: Output, name: str, buckets: int = 1) -> BucketedTable:
+    return BucketedTable(out.table(name), "file_id", buckets)
+
+
+def start_report_import(
+    lines: DataFrame, out: Output, every: str | None = None, buckets: int | None = None
+) -> StreamingQuery:
     """Append arriving lines to ``meshes`` or ``rejected_lines``, and keep ``tallies`` and ``markers``.
 
-    A line that comes before its header stays in ``waiting_lines`` and is tried again with each batch.
+    A line that comes before its header stays in ``waiting_lines``. What is known about the files lies in
+    ``buckets``, by default one per shuffle partition, and a batch reads only those of its own files.
     """
-    headers, waiting, tallies = out.table("headers"), out.table("waiting_lines"), out.table("tallies")
+    headers, waiting, tallies = (
+        _by_file(out, name, buckets or partitions(lines)) for name in ("headers", "waiting_lines", "tallies")
+    )
 
     def handle(batch: DataFrame, part: int) -> None:
-        headers.append(report_csv.read_headers(batch), part)
-        body = batch.where("line_no > 1")
-        if part > 1:
-            body = body.unionByName(waiting.read([part - 1]).drop("reason"))
-        parsed = checkpoint(report_csv.parse_lines(body, headers.all()))
+        touched = tallies.buckets_of(batch)
+        headers.rewrite(headers.with_stored(report_csv.read_headers(batch), touched, part), touched, part)
+        body = waiting.with_stored(batch.where("line_no > 1"), touched, part)
+        parsed = checkpoint(report_csv.parse_lines(body, headers.read(touched)))
         accepted, refused = report_csv.accepted(parsed), report_csv.rejected(parsed)
         rejected = refused.where("reason <> 'no_header'")
         out.table("meshes").append(meshes.face_meshes(accepted, ["file_id", "line_no"]), part)
         out.table("rejected_lines").append(rejected, part)
-        waiting.append(refused.where("reason = 'no_header'"), part)
+        waiting.rewrite(refused.where("reason = 'no_header'").drop("reason"), touched, part)
         counted = [
             batch.select("file_id"),
-            headers.read([part]),
+            headers.read(touched),
             accepted.selectExpr("*", "bigint(visible) AS visible_meshes", "bigint(NOT visible) AS hidden_meshes"),
             rejected.selectExpr("file_id", "1L AS rejected_lines"),
         ]
-        tallies.append(_add_up(union(counted)), part)
-        touched = tallies.all().join(tallies.read([part]), "file_id", "left_semi").where("line_no IS NOT NULL")
-        out.keyed("markers", "file_id").upsert(meshes.markers(meshes.first_positions(touched)), part)
+        tallies.rewrite(_add_up(tallies.with_stored(_add_up(union(counted)), touched, part)), touched, part)
+        of_batch = tallies.read(touched).join(batch.select("file_id").distinct(), "file_id", "left_semi")
+        markers = meshes.markers(meshes.first_positions(of_batch.where("line_no IS NOT NULL")))
+        out.keyed("markers", "file_id").upsert(markers, part)
 
     return runner.start(lines.dropDuplicates(["file_id", "line_no"]), handle, out, every)
 
 
 def _still_waiting(out: Output) -> DataFrame:
-    return out.table("waiting_lines").read([out.table("tallies").next_part() - 1])
+    waiting = _by_file(out, "waiting_lines").read(before=out.table("tallies").next_part())
+    return waiting.selectExpr("*", "'no_header' AS reason")
 
 
 def quarantined_lines(out: Output) -> DataFrame:
@@ -74,7 +86,7 @@ def file_markers(out: Output) -> DataFrame:
 def file_tallies(out: Output) -> DataFrame:
     """What has been imported from each file so far. Lines that wait for a header count as rejected."""
     waiting = _still_waiting(out).selectExpr("file_id", "1L AS rejected_lines")
-    totals = _add_up(union([out.table("tallies").all(), waiting]))
+    totals = _add_up(union([_by_file(out, "tallies").read(), waiting]))
     return totals.selectExpr("file_id", "header_ok", *_COUNTS, "line_no AS marker_line_no")
 
 

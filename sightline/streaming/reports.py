@@ -8,10 +8,14 @@ from sightline.operators.frames import union
 from sightline.operators.views import Views, in_scenes_of
 from sightline.operators.visibility import Rules, flatten_report, judge
 from sightline.scratch import checkpoint
+from sightline.settings import HOT_GROUP_ROWS
+from sightline.sources.buckets import BucketedTable
 from sightline.sources.store import Output
 from sightline.sources.tables import read_boxes, read_viewers, tidy_viewers
 from sightline.streaming import runner
 
+_MOST_BUCKETS = 2**16
+
 
 def start_viewer_reports(viewers: DataFrame, boxes: DataFrame, out: Output, every: str | None = None) -> StreamingQuery:
     """Judge each arriving viewer against its whole scene, and append its rows to ``report``."""
@@ -26,31 +30,52 @@ def start_viewer_reports(viewers: DataFrame, boxes: DataFrame, out: Output, ever
 def stream_viewer_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replay the viewers as a stream, extending the stored ``report`` with each one's verdicts."""
     out = Output(spark, out_dir)
-    start_viewer_reports(runner.replay(data_dir, "viewers", out), read_boxes(spark, data_dir), out).awaitTermination()
+    viewers = runner.replay(data_dir, "viewers", out, against=["boxes"])
+    start_viewer_reports(viewers, read_boxes(spark, data_dir), out).awaitTermination()
     return out.table("report").all()
 
 
 def start_report_refresh(
     feed: DataFrame, boxes: DataFrame, viewers: DataFrame, out: Output, every: str | None = None
 ) -> StreamingQuery:
-    """Merge arriving edits into ``boxes``, and judge the scenes they touch again into ``verdicts``."""
-    stored, verdicts = out.keyed("boxes", "box_id"), out.keyed("verdicts", "scene_id")
-    stored.upsert(edits.unedited(boxes), part=0)
+    """Merge arriving edits into ``boxes``, and judge the scenes they touch again into ``verdicts``.
+
+    The boxes are stored in buckets twice, by id and as ``scene_boxes`` by scene. A batch reads only the
+    buckets of the boxes that it edits and of the scenes that it touches.
+    """
+    count = min(1 + boxes.count() // HOT_GROUP_ROWS.of(boxes), _MOST_BUCKETS)
+    by_id = BucketedTable(out.table("boxes"), "box_id", count)
+    by_scene = BucketedTable(out.table("scene_boxes"), "scene_id", count)
+    by_id.rewrite(edits.unedited(boxes), [], part=0)
+    by_scene.rewrite(boxes, [], part=0)
+    verdicts = out.keyed("verdicts", "scene_id")
     if not verdicts.table.parts():
         verdicts.upsert(judge(Views(boxes, viewers), Rules.BOTH), part=0)
 
     def handle(batch: DataFrame, part: int) -> None:
         out.table("invalid_edits").append(edits.invalid_edits(batch), part)
-        changes = checkpoint(edits.newer_than_stored(edits.latest_versions(batch), stored.current(before=part)))
-        stored.upsert(changes.drop("former_scene_id"), part)
+        id_buckets = by_id.buckets_of(batch)
+        changes = checkpoint(edits.newer_than_stored(edits.latest_versions(batch), by_id.read(id_buckets, part)))
         touched = edits.touched_scenes(changes)
-        judged = judge(Views(in_scenes_of(edits.standing(stored.current()), touched), viewers), Rules.BOTH)
+        scene_buckets = by_scene.buckets_of(touched)
+        for table, buckets, new_rows in (
+            (by_id, id_buckets, changes.drop("former_scene_id")),
+            (by_scene, scene_buckets, edits.standing(changes)),
+        ):
+            unchanged = table.read(buckets, part).join(changes, "box_id", "left_anti")
+            table.rewrite(unchanged.unionByName(new_rows), buckets, part)
+        judged = judge(Views(in_scenes_of(by_scene.read(scene_buckets), touched), viewers), Rules.BOTH)
         # A row with only a scene id replaces the old verdicts even if the scene has lost its last box.
         verdicts.upsert(union([judged, touched]), part)
 
     return runner.start(feed.dropDuplicates(["edit_id"]), handle, out, every)
 
 
+def current_boxes(out: Output) -> DataFrame:
+    """The boxes as ``start_report_refresh`` has them now."""
+    return edits.standing(BucketedTable(out.table("boxes"), "box_id").read())
+
+
 def current_verdicts(out: Output) -> DataFrame:
     """What ``start_report_refresh`` has stored so far, one row per viewer and face."""
     judged = out.keyed("verdicts", "scene_id").current().where("box_id IS NOT NULL")
@@ -61,6 +86,6 @@ def current_verdicts(out: Output) -> DataFrame:
 def stream_report_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replay the box edits as a stream, keeping the stored ``boxes`` and ``verdicts`` current."""
     out = Output(spark, out_dir)
-    feed = runner.replay(data_dir, "box_edits", out)
+    feed = runner.replay(data_dir, "box_edits", out, against=["boxes", "viewers"])
     start_report_refresh(feed, read_boxes(spark, data_dir), read_viewers(spark, data_dir), out).awaitTermination()
     return current_verdicts(out)

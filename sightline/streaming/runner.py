@@ -5,15 +5,15 @@ handler writes its tables under the batch's part number, and a part that is alre
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from sightline.scratch import write_through
+from sightline.scratch import checkpoint, scratch_table
 from sightline.settings import partitions
 from sightline.sources.store import Output
-from sightline.sources.tables import SCHEMAS, read_table
+from sightline.sources.tables import SCHEMAS, read_table, table_digest
 
 REPLAY_BATCHES = 3
 
@@ -23,16 +23,28 @@ def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch:
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay(data_dir: str, table: str, out: Output, batches: int = REPLAY_BATCHES) -> DataFrame:
+def replay(
+    data_dir: str, table: str, out: Output, against: Sequence[str] = (), batches: int = REPLAY_BATCHES
+) -> DataFrame:
     """A stored table as a stream of several batches, to backfill a streaming job.
 
-    Rows are dealt out in no particular order. They are staged once, so a stopped replay resumes.
+    Rows are dealt out in no particular order and staged, so a stopped replay resumes. A later run stages
+    the rows that the table has gained. Results cannot be taken back, so ``ValueError`` is raised if it has
+    lost any, or if one of the tables that the rows are judged ``against`` has changed.
     """
-    rows = read_table(out.spark, data_dir, table)
-    staged = out.table("arrivals")
-    staged.append(rows.repartition(batches * partitions(rows)), part=0)
+    rows, staged = read_table(out.spark, data_dir, table), out.table("arrivals")
+    digests = {name: table_digest(out.spark, data_dir, name) for name in against}
+    if staged.parts():
+        if staged.note(0) != digests:
+            raise ValueError(f"{out.path} was made from other {' or '.join(against)}. Use a new output folder.")
+        if not staged.all().exceptAll(rows).isEmpty():
+            raise ValueError(f"{out.path} holds rows that {table} no longer has. Use a new output folder.")
+        rows = checkpoint(rows.exceptAll(staged.all()))
+    if not staged.parts() or not rows.isEmpty():
+        staged.append(rows.repartition(batches * partitions(rows)), note=digests)
     files = len(staged.latest().inputFiles())
-    return watch_folder(out.spark, staged.latest_folder(), table, math.ceil(files / batches))
+    complete = ",".join(folder.rsplit("/", 1)[1] for folder in staged.parts().values())
+    return watch_folder(out.spark, f"{staged.path}/{{{complete}}}", table, math.ceil(files / batches))
 
 
 def start(
@@ -46,7 +58,8 @@ def start(
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         # Handlers read a batch several times, but its state must be updated once. Reading it back
         # in the job's own session also brings back adaptive execution, which stateful streams turn off.
-        handle(write_through(batch, out.spark), batch_id + 1)
+        with scratch_table(batch, out.spark) as rows:
+            handle(rows, batch_id + 1)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

@@ -8,16 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sightline.functions.faces import face_name, in_mask
-from sightline.functions.times import utc_hour
+from sightline.functions.times import utc_day, utc_hour
 from sightline.operators.box_index import BoxIndex
 from sightline.operators.faces import each_face
 from sightline.operators.frames import aggregate, union
 from sightline.operators.tracks import POINT_PROBLEM, Surroundings, timed_points
+from sightline.scratch import checkpoint
+from sightline.sources.buckets import BucketedTable
 from sightline.sources.store import Output
 from sightline.sources.tables import read_boxes, tidy_points
 from sightline.streaming import runner
 
 _BOX_HOUR = ["box_id", "hour_start"]
+_DAY_BUCKETS = 2**16
 
 
 def start_track_visibility(
@@ -45,7 +48,7 @@ def start_track_visibility(
 def stream_track_visibility(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replay the track points as a stream, counting the faces and boxes that each sees close by."""
     out = Output(spark, out_dir)
-    points = runner.replay(data_dir, "track_points", out)
+    points = runner.replay(data_dir, "track_points", out, against=["boxes"])
     start_track_visibility(points, read_boxes(spark, data_dir), out).awaitTermination()
     return out.table("point_visibility").all()
 
@@ -78,7 +81,7 @@ def current_view(out: Output) -> DataFrame:
 def stream_current_view(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replay the track points as a stream, keeping each moving viewer's latest view for a live display."""
     out = Output(spark, out_dir)
-    points = runner.replay(data_dir, "track_points", out)
+    points = runner.replay(data_dir, "track_points", out, against=["boxes"])
     start_current_view(points, read_boxes(spark, data_dir), out).awaitTermination()
     return current_view(out)
 
@@ -88,17 +91,17 @@ def start_box_views_hourly(
 ) -> StreamingQuery:
     """Keep ``hourly_views`` of each box current.
 
-    Distinct tracks cannot be added up, so each batch appends its counts per track to ``track_views``,
-    and the hours of the boxes that it touched are totalled from there again.
+    Distinct tracks cannot be added up, so ``track_views`` keeps the counts per track, in a bucket for each
+    day. A batch merges its own into the days that it touches, and totals its boxes' hours from there again.
     """
-    index = BoxIndex(boxes)
-    track_views = out.table("track_views")
+    index, per_track = BoxIndex(boxes), [*_BOX_HOUR, "track_id"]
+    track_views = BucketedTable(out.table("track_views"), utc_day("hour_start"), _DAY_BUCKETS)
 
     def handle(batch: DataFrame, part: int) -> None:
         sightings = Surroundings(batch, index).sightings().selectExpr("*", f"{utc_hour('recorded_at')} AS hour_start")
-        track_views.append(aggregate(sightings, [*_BOX_HOUR, "track_id"], "count(*) AS points"), part)
-        changed = track_views.read([part]).selectExpr(*_BOX_HOUR).distinct()
-        touched = track_views.all().join(changed, _BOX_HOUR, "left_semi")
+        counts = checkpoint(aggregate(sightings, per_track, "count(*) AS points"))
+        days = track_views.merge(counts, lambda rows: aggregate(rows, per_track, "sum(points) AS points"), part)
+        touched = days.join(counts.selectExpr(*_BOX_HOUR).distinct(), _BOX_HOUR, "left_semi")
         totals = aggregate(touched, _BOX_HOUR, "sum(points) AS point_count", "count(DISTINCT track_id) AS track_count")
         out.keyed("hourly_views", *_BOX_HOUR).upsert(totals, part)
 
@@ -113,6 +116,6 @@ def hourly_views(out: Output) -> DataFrame:
 def stream_box_views_hourly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replay the track points as a stream, counting hour by hour the points and tracks that saw each box."""
     out = Output(spark, out_dir)
-    points = runner.replay(data_dir, "track_points", out)
+    points = runner.replay(data_dir, "track_points", out, against=["boxes"])
     start_box_views_hourly(points, read_boxes(spark, data_dir), out).awaitTermination()
     return hourly_views(out)

@@ -16,7 +16,8 @@ TINY_LIMITS = {
     "spark.sightline.hotGroupRows": "8",
     "spark.sightline.broadcastRows": "3",
     "spark.sightline.pileSize": "2",
-    "spark.sightline.boxesAcrossTile": "0.5",
+    "spark.sightline.sectorBoxes": "6",
+    "spark.sightline.tileBoxes": "2",
     "spark.sightline.wideSceneTiles": "4",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
@@ -45,14 +46,25 @@ def strained_spark(spark):
     return session
 
 
+def _sample_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample_dir("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return _sample_dir("sf0.1")
 
 
 @pytest.fixture(scope="session")

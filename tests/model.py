@@ -35,6 +35,17 @@ class ExactFace:
         return first <= last
 
 
+def is_near_a_tie(boxes: dict[int, tuple], eye: tuple, box_id: int, name: str) -> bool:
+    """Whether another face is, but for rounding, as far or as steep as this one, or has a corner on its sight line."""
+    target = ExactFace(box_id, boxes[box_id], name, eye)
+    gaps = []
+    for other in (ExactFace(no, box, face, eye) for no, box in boxes.items() for face in FACE_NAMES):
+        gaps += [other.distance_sq - target.distance_sq, other.sine_sq - target.sine_sq]
+        gaps += [x * target.centre[1] - y * target.centre[0] for x, y in zip(*other.offsets[:2])]
+        gaps += [offset - target.centre[axis] for axis in (0, 1) for offset in other.offsets[axis]]
+    return any(0 < abs(gap) < 1e-14 for gap in gaps)
+
+
 def hidden_flags(boxes: dict[int, tuple], eye: tuple) -> dict[tuple[int, str], tuple[bool, bool]]:
     """For each box and face, whether the horizon rule and the line-of-sight rule hide it."""
     faces = [ExactFace(box_id, box, name, eye) for box_id, box in boxes.items() for name in FACE_NAMES]

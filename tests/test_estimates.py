@@ -6,10 +6,11 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from sightline.plans import estimates, sight_checks
+from sightline.plans import estimates, occlusion, sight_checks
 from sightline.plans.common_sql import BOX, FACING, statement
 from tests.comparing import run_sql
 from tests.model import share_in_sight
+from tests.tables import write_tables
 
 
 @pytest.fixture(params=[("spark", "medium_dir"), ("strained_spark", "awkward_dir")], ids=["sample", "awkward"])
@@ -31,13 +32,38 @@ def test_culling_is_safe_and_catches_most_of_every_view(setup):
     assert rows[rows.los_hidden].groupby("viewer_id").culled.mean().min() >= 0.9
 
 
-@pytest.mark.parametrize(("sample_size", "error"), [(6000, 1e-12), (2000, 0.03)])
-def test_visible_share(setup, sample_size, error):
+def test_visible_share(setup):
     sql = """SELECT viewer_id, count(*) AS n, avg((NOT los_hidden)::INT) AS truth FROM viewer_verdicts
         WHERE d2 IS NOT NULL GROUP BY 1"""
-    rows = beside_truth(estimates.approx_visible_share(*setup, sample_size), sql, setup[1], ["viewer_id"])
+    rows = beside_truth(estimates.approx_visible_share(*setup), sql, setup[1], ["viewer_id"])
     assert (rows.measured_faces == rows.n).all()
-    assert (rows.seen_share - rows.truth).abs().max() <= error
+    assert (rows.seen_share - rows.truth).abs().max() <= 0.03
+
+
+@pytest.fixture(scope="module")
+def city_dir(tmp_path_factory) -> str:
+    """14,400 blocks, seen from the street, from a roof, from the air and from afar."""
+    heights = np.random.default_rng(0).integers(1, 9, (120, 120))
+    boxes = [(120 * x + y, 1, 4 * x, 4 * y, 0, 4 * x + 3, 4 * y + 3, z) for (x, y), z in np.ndenumerate(heights)]
+    eyes = [(239.5, 239.5, 2), (100, 300, 9), (240, 240, 300), (-2000, 100, 20)]
+    return write_tables(tmp_path_factory.mktemp("city"), boxes=boxes, viewers=[(n, 1, *e) for n, e in enumerate(eyes)])
+
+
+@pytest.fixture(scope="module")
+def city_verdicts(spark, city_dir):
+    return occlusion.los_occlusion(spark, city_dir).toArrow().to_pandas()
+
+
+def test_a_city_is_really_sampled_and_within_the_tolerance(spark, city_dir, city_verdicts):
+    shares = estimates.approx_visible_share(spark, city_dir).toPandas().set_index("viewer_id").seen_share
+    errors = (shares - 1 + city_verdicts.groupby("viewer_id").los_hidden.mean()).abs()
+    assert 1e-6 < errors.max() <= 0.03
+
+
+def test_culling_a_city_skips_exact_tests_and_keeps_its_promises(spark, city_dir, city_verdicts):
+    rows = estimates.approx_occlusion_culling(spark, city_dir).toArrow().to_pandas().merge(city_verdicts)
+    assert not (rows.culled & ~rows.los_hidden).any()
+    assert 0.9 <= rows[rows.los_hidden].groupby("viewer_id").culled.mean().min() < 1
 
 
 def test_sight_distances_are_within_half_a_percent_in_rank(setup):

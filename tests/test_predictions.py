@@ -114,12 +114,11 @@ def test_viewpoints_are_settled_and_stored_as_viewers(request, out_dir, session,
     assert sorted(viewers.id) == list(range(1, 1 + len(rows.groupby(["scene_id", "viewpoint_no"]))))
 
 
-@pytest.mark.parametrize("summary_size", [2, 20])
-def test_a_scene_larger_than_its_summary_still_settles(spark, tmp_path, summary_size):
-    places = np.random.default_rng(0).normal(size=(400, 3)) + 30 * np.eye(4, 3)[np.arange(400) % 4]
+def test_seeding_finds_a_few_far_positions_among_thousands(spark, tmp_path):
+    places = np.random.default_rng(0).normal(size=(4000, 3)) + 10_000 * np.eye(4, 3)[np.arange(4000).clip(max=3)]
     data_dir = write_tables(
         tmp_path, track_points=[(no, 1, 1, *place, START, START) for no, place in enumerate(places)]
     )
     points = located(read_points(spark, data_dir))
-    centres = viewpoints.typical_viewpoints(points, 4, summary_size)
+    centres = viewpoints.typical_viewpoints(points, 4)
     assert settled_cost(viewpoints.with_nearest_viewpoint(points, centres).toPandas()) <= 1.1 * places.size

@@ -1,7 +1,6 @@
 """Reading and writing CSV reports. The broken lines here are made up for the tests."""
 
 import csv
-from itertools import groupby
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -69,22 +68,22 @@ def test_the_exported_report_is_whole_ordered_and_replaced_by_a_rerun(spark, awk
 def test_the_standard_form_survives_a_round_trip(strained_spark, awkward_dir, tmp_path, out_dir):
     first = exported_reports.write_report_csv(strained_spark, awkward_dir, out_dir).toArrow()
     header, *written = csv_lines(Output(strained_spark, out_dir).csv("reports"))
-    lines = [
-        (int(file_id), line_no, text)
-        for file_id, texts in groupby(written, lambda text: text.split(",")[0])
-        for line_no, text in enumerate([header, *texts], start=1)
-    ]
+    places = sorted(zip(first["file_id"].to_pylist(), first["row_no"].to_pylist()))
+    lines = [(file_id, row_no + 1, text) for (file_id, row_no), text in zip(places, written, strict=True)]
+    lines += [(file_id, 1, header) for file_id, row_no in places if row_no == 1]
+    assert header == HEADER
     again_dir = write_tables(tmp_path / "again", report_lines=lines)
     read_back = exported_reports.read_report_csv(strained_spark, again_dir)
     assert_same_rows(read_back.selectExpr("file_id", "line_no - 1 AS row_no", *REPORT_COLUMNS).toArrow(), first)
     assert_same_rows(exported_reports.write_report_csv(strained_spark, again_dir).toArrow(), first)
 
 
-def test_each_report_is_found_again_without_reading_the_others(spark, awkward_dir, out_dir):
-    exported_reports.write_report_csv(spark, awkward_dir, out_dir)
-    rows = exported_reports.write_report_csv(spark, awkward_dir, out_dir).orderBy("row_no").collect()
+def test_after_a_rerun_each_report_is_found_once_and_in_order(spark, awkward_dir, out_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 12)
+    exported_reports.write_report_csv(session, awkward_dir, out_dir)
+    rows = exported_reports.write_report_csv(session, awkward_dir, out_dir).orderBy("row_no").collect()
     archive = ReportArchive(Output(spark, out_dir), "file_id")
     for file_id in (1, 2, 12, 99):
-        found = archive.find(file_id, latest_only=True).collect()
-        assert sorted(map(repr, map(tuple, found))) == sorted(repr(row[2:]) for row in rows if row.file_id == file_id)
-    assert len(archive.files(12, latest_only=True)) == 1
+        assert archive.find(file_id).collect() == [row[2:] for row in rows if row.file_id == file_id]
+    assert len(archive.locate(1)) > 3 > len(archive.locate(12))

@@ -9,6 +9,7 @@ import pytest
 from sightline.catalogue import JOBS
 from sightline.plans import box_tables, rendering, rendering_sql, requests
 from sightline.sources.archive import ReportArchive
+from sightline.sources.buckets import BucketedTable
 from sightline.sources.store import KeyedTable, Output, Table
 from sightline.sources.tables import read_boxes, read_viewers
 from sightline.streaming import imports, reports, runner, tracks
@@ -87,6 +88,48 @@ def test_only_a_whole_report_is_imported(stopped_while_writing, spark, awkward_d
     assert list(Output(spark, out_dir).csv("report").parts()) == [0]
 
 
+@pytest.mark.parametrize(("position", "box_count"), [((9, 9, 9), 1), ((3, 3, 5), 2)], ids=["moved", "grown"])
+def test_a_stopped_report_is_not_resumed_for_other_input(
+    stopped_while_writing, spark, tmp_path, out_dir, position, box_count
+):
+    boxes = [(1, 1, *UNIT_BOX), (2, 1, *UNIT_BOX)]
+    with stopped_while_writing(out_dir, "markers", 0):
+        rendering.boxes_to_scene(spark, write_tables(tmp_path / "first", boxes=boxes[:1]), out_dir)
+    changed = write_tables(tmp_path / "then", boxes=boxes[:box_count])
+    objects = rendering.boxes_to_scene(spark, changed, out_dir, position)
+    assert objects.where("object_name = 'Viewer'").select("x1", "y1", "z1").collect() == [position]
+    assert objects.count() == 6 * box_count + 1
+
+
+def test_a_replay_takes_new_rows_and_refuses_other_changes(spark, tmp_path, out_dir):
+    boxes, viewers = [(1, 1, *UNIT_BOX), (2, 1, *UNIT_BOX)], [(1, 1, 3, 3, 5), (2, 1, 9, 9, 9)]
+
+    def run(box_count: int, viewer_count: int) -> list[int]:
+        folder = tmp_path / f"{box_count}-{viewer_count}"
+        data_dir = write_tables(folder, boxes=boxes[:box_count], viewers=viewers[:viewer_count])
+        return sorted(row.viewer_id for row in reports.stream_viewer_reports(spark, data_dir, out_dir).collect())
+
+    assert run(1, 1) == [1] * 6
+    assert run(1, 2) == [1] * 6 + [2] * 6
+    with pytest.raises(ValueError, match="other boxes"):
+        run(2, 2)
+    with pytest.raises(ValueError, match="no longer has"):
+        run(1, 1)
+
+
+def test_thirty_batches_read_no_more_files_than_the_first_few_and_lose_no_late_row(spark, out_dir):
+    totals, files_read = BucketedTable(Output(spark, out_dir).table("totals"), "day", 1024), []
+
+    def add_up(rows):
+        files_read.append(len(rows.inputFiles()))
+        return rows.groupBy("day").sum("points").toDF("day", "points")
+
+    for part in range(1, 31):
+        totals.merge(spark.sql(f"SELECT explode(array({part}, 1)) AS day, 1L AS points"), add_up, part)
+    assert max(files_read) == 1
+    assert dict(totals.read().collect()) == dict.fromkeys(range(2, 31), 1) | {1: 31}
+
+
 def test_a_queue_that_grows_after_a_stop_gets_one_report_per_run(stopped_while_writing, spark, tmp_path, out_dir):
     runs = [(1, 1, None, None, None, None, START), (2, 1, "los", *"0x0", START), (3, 1, "los", *"999", START)]
     short, grown = (write_tables(tmp_path / str(n), boxes=[(1, 1, *UNIT_BOX)], view_runs=runs[:n]) for n in (2, 3))

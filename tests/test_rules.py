@@ -6,7 +6,7 @@ import pytest
 
 from sightline.functions.faces import FACE_NAMES
 from sightline.plans import geometry, occlusion, reports, sight_checks
-from tests.model import hidden_flags
+from tests.model import hidden_flags, is_near_a_tie
 from tests.tables import START, UNIT_BOX, write_tables
 
 FOUR_BOXES = [UNIT_BOX, (1, 0, 0, 2, 1, 2), (0, 1, 0, 1, 2, 3), (1, 1, 0, 2, 2, 1)]
@@ -115,6 +115,22 @@ def test_random_scenes_match_the_exact_model(request, tmp_path, session):
         assert flags == hidden_flags(dict(enumerate(boxes, start=1)), eye), (boxes, eye)
 
 
+def test_decimal_coordinates_differ_from_the_exact_model_only_where_rounding_decides(spark, tmp_path):
+    dice = random.Random(0)
+
+    def tenths(count: int) -> tuple:
+        return tuple(dice.randint(-30, 30) / 10 for _ in range(count))
+
+    scenes = [([tenths(6) for _ in range(6)], tenths(3)) for _ in range(300)]
+    differing = 0
+    for (boxes, eye), flags in zip(scenes, flags_by_scene(spark, tmp_path, scenes)):
+        numbered = dict(enumerate(boxes, start=1))
+        for face, exact in hidden_flags(numbered, eye).items():
+            differing += flags[face] != exact
+            assert flags[face] == exact or is_near_a_tie(numbered, eye, *face), (boxes, eye, face)
+    assert differing < 0.005 * 300 * 36
+
+
 def test_stacks_match_the_exact_model(strained_spark, tmp_path):
     dice = random.Random(0)
 

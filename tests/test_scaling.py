@@ -8,14 +8,15 @@ import pytest
 
 from sightline import scratch
 from sightline.catalogue import JOBS
+from sightline.functions.faces import BOX_COORDINATES
 from sightline.functions.sight import nearest_sq
-from sightline.operators import blockers, graphs, numbering, sectors, skew
-from sightline.operators.box_index import BoxIndex, tile_size
-from sightline.operators.faces import measured_faces
+from sightline.operators import blockers, contacts, cover, graphs, numbering, sectors, skew
+from sightline.operators.box_index import BoxIndex
+from sightline.operators.crowds import Sectors
 from sightline.operators.horizon import faces_to_sweep
 from sightline.operators.line_of_sight import clear_in_sectors
 from sightline.operators.views import ViewsFromPosition
-from sightline.settings import BROADCAST_ROWS, WIDE_SCENE_TILES
+from sightline.settings import BROADCAST_ROWS, HOT_GROUP_ROWS, WIDE_SCENE_TILES
 from tests.comparing import assert_same_rows
 
 
@@ -53,12 +54,10 @@ def test_one_large_view_is_spread_over_many_bands(spark, position):
 
 def test_rings_keep_sectors_shallow_from_above_and_change_no_verdict(spark):
     views = ViewsFromPosition(grid_city(spark, 240), (-100, -100, 900))
-    plain, ringed = (
-        sectors.boxes_by_sector(sectors.pairs_with_sectors(views, rings=r), views.key) for r in (False, True)
-    )
+    plain, ringed = (sectors.copy_boxes(sectors.pairs_with_sectors(views, rings=r)) for r in (False, True))
     assert ringed.count() < 2 * plain.count()
     assert largest_share(ringed, "sector") < largest_share(plain, "sector") / 10
-    seen = [clear_in_sectors(measured_faces(boxes), views.key).select("box_id", "face_no") for boxes in (plain, ringed)]
+    seen = [clear_in_sectors(Sectors(boxes, views.key, False)).select("box_id", "face_no") for boxes in (plain, ringed)]
     assert_same_rows(*(faces.toArrow() for faces in seen))
 
 
@@ -113,10 +112,33 @@ def test_the_index_finds_the_same_boxes_whichever_side_is_broadcast(spark, broad
     assert sorted(map(tuple, found.select("id", "box_id").collect())) == expected
 
 
-def test_tiles_follow_the_units_of_the_boxes(spark):
-    boxes = grid_city(spark, 3)
-    shrunk = boxes.selectExpr(*(f"{name} / 1024 AS {name}" for name in ("x_min", "x_max", "y_min", "y_max")))
-    assert tile_size(boxes) == 1024 * tile_size(shrunk) == 16
+@pytest.mark.parametrize("side", [30, 90])
+def test_a_search_reads_few_tiles_whatever_the_size_and_units_of_a_scene(spark, side):
+    city = grid_city(spark, side)
+    fine = city.selectExpr("-1 - box_id AS box_id", "2L AS scene_id", *(f"{c} / 1000 AS {c}" for c in BOX_COORDINATES))
+    tower = city.selectExpr("box_id + 10000", "3L", "box_id % 7 / 64", "0D", "box_id", "5D", "5D", "box_id + 0.5D")
+    slab = spark.sql("SELECT 99999L, 1L, 0D, 0D, -1D, 999D, 999D, 0D")
+    index = BoxIndex(city.union(fine).union(tower).union(slab))
+    assert index._boxes.table.groupBy("scene_id", "tile").count().where("count > 16").isEmpty()
+    touches = " AND ".join(f"{a}_lo <= {a}_max AND {a}_min <= {a}_hi" for a in "xyz")
+    tiles_read = index.thinned.kept.join(index._leaves.table, "scene_id").where(touches).groupBy("scene_id").count()
+    assert all(count < 3 * side**2 for _, count in tiles_read.collect())
+    assert contacts.touching_pairs(index).count() == 2 * side**2
+
+
+def test_the_cover_of_a_scene_with_hundreds_of_viewers_is_the_plain_greedy_one(spark):
+    dice, session = random.Random(0), spark.newSession()
+    session.conf.set(HOT_GROUP_ROWS.key, 3000)
+    rows = [(1, viewer, box, dice.randrange(1, 64)) for viewer in range(300) for box in dice.sample(range(40), 20)]
+    sees = {viewer: set() for viewer in range(300)}
+    for _, viewer, box, mask in rows:
+        sees[viewer] |= {(box, face_no) for face_no in range(6) if mask >> face_no & 1}
+    covered, expected = set(), []
+    while new := sees[best := max(sees, key=lambda viewer: len(sees[viewer] - covered))] - covered:
+        covered |= new
+        expected.append((1, len(expected) + 1, best, len(new), len(covered)))
+    sightings = session.createDataFrame(rows, "scene_id BIGINT, viewer_id BIGINT, box_id BIGINT, seen INT")
+    assert sorted(cover.greedy_cover(sightings).collect()) == expected
 
 
 def test_rows_are_numbered_across_slices(strained_spark):
