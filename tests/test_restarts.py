@@ -37,13 +37,13 @@ def stopped_while_writing():
     """A context in which one write fails after its files are there but before they count."""
     publish, doomed = Table.publish, set()
 
-    def publish_or_stop(self, write, part=None):
+    def publish_or_stop(self, write, part=None, note=None):
         def write_and_check(folder: str) -> None:
             write(folder)
             if folder.rsplit("-", 1)[0] in doomed:
                 raise RuntimeError("stopped on purpose")
 
-        publish(self, write_and_check, part)
+        publish(self, write_and_check, part, note)
 
     @contextmanager
     def stopping(out_dir: str, table: str, part: int):
