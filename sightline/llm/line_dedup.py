@@ -48,5 +48,4 @@ def drop_boilerplate(docs: DataFrame, host: str = "source", max_ratio: float = 0
         .withField("text", F.expr(f"IF(removed IS NULL, row.text, {remaining})"))
         .withField("n_lines_removed", F.expr("bigint(coalesce(array_size(removed), 0))"))
     )
-    # As a generator, the struct is built once rather than once for each of its fields.
-    return rows.join(removals.hint("merge"), "row_key", "left").select(F.inline(F.array(cleaned)))
+    return rows.join(removals.hint("merge"), "row_key", "left").select(cleaned.alias("row")).select("row.*")

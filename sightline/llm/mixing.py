@@ -64,7 +64,7 @@ class Mix:
         """
         uses = picked_rows(self.docs, self.schedule.select("row_key", "epoch", "mix_start"))
         placed = F.col("row").withField("epoch", F.col("epoch")).withField("mix_start", F.col("mix_start"))
-        return uses.select(F.inline(F.array(placed)))
+        return uses.select(placed.alias("row")).select("row.*")
 
 
 def _with_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
@@ -116,7 +116,7 @@ def mix_sources(
     )
     budget = budget_share * total
     targets = _with_targets(stored(weights(sources.selectExpr("*", "queue.source AS source"))), budget, max_epochs)
-    sizes = join_groups(sizes, targets.select("queue", "source_size", "source_docs", "target"), ["queue"], "source_docs")
+    sizes = join_groups(sizes, targets.select(*sources.columns, "target"), ["queue"], "source_docs")
     queued = sizes.where("size > 0 AND target > 0").selectExpr(
         "row_key", "row_no", "queue", "size", "target", f"explode(sequence(1, {int(max_epochs)})) AS epoch"
     )
