@@ -28,7 +28,7 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     cleaned = F.col("document").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         cleaned = cleaned.withField("n_chars", F.coalesce(F.length("text").cast("BIGINT"), "document.n_chars"))
-    return drop_boilerplate(_beside_document(docs)).select(F.inline(F.array(cleaned)))
+    return drop_boilerplate(_beside_document(docs)).select(cleaned.alias("document")).select("document.*")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring the sources to their weights. A document comes back once for each use, under its own id."""
     uses = mix_sources(_beside_document(docs), cycling_weights(SOURCE_WEIGHTS)).documents()
-    return uses.select(F.inline(F.array(F.col("document").withField("text", F.col("text")))))
+    return uses.select(F.col("document").withField("text", F.col("text")).alias("document")).select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
