@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightline.llm.batches import decoded, utf8
-from sightline.llm.rows import join_groups, stored
+from sightline.llm.rows import first_turns, join_groups, stored
 from sightline.operators.frames import aggregate, spread
 from sightline.scratch import checkpoint
 
@@ -81,7 +81,7 @@ class _GramMatrix:
         blocks = [slice(first, first + _GRAMS_AT_ONCE) for first in range(0, len(self.grams), _GRAMS_AT_ONCE)]
         for batch in batched(texts, _TEXTS_AT_ONCE):
             presence, sizes = self._presence(batch)
-            sums = sum(presence[:, block].astype(kind) @ self.values[block].astype(kind, copy=False) for block in blocks)
+            sums = sum(presence[:, block].astype(kind) @ self.values[block].astype(kind) for block in blocks)
             yield from zip(batch, sums / np.sqrt(sizes)[:, None])
 
 
@@ -119,16 +119,12 @@ class LanguageModel:
 
 
 def _examples(labelled: DataFrame, limit: int) -> DataFrame:
-    """A sample that takes about equally from all languages, as far as they last. Only its texts are shuffled.
-
-    A document's ``turn`` is its expected rank in a shuffle of its language, so no language has to be sorted.
-    """
+    """A sample that takes about equally from all languages, as far as they last. Only its texts are shuffled."""
     named = labelled.where("doc_id IS NOT NULL AND lang IS NOT NULL").select("doc_id", "lang", "text")
     sizes = aggregate(named, ["lang"], "count(*) AS size")
     usable = named.where(r"text RLIKE r'\p{L}'")
-    turn = f"(shiftrightunsigned(xxhash64(doc_id), 1) / {2**63}D) * size AS turn"
-    drawn = join_groups(usable.drop("text"), sizes, ["lang"], "size").selectExpr("doc_id", "lang", turn)
-    chosen = checkpoint(drawn.orderBy("turn", "lang").limit(limit).distinct())
+    sized = join_groups(usable.drop("text"), sizes, ["lang"], "size")
+    chosen = checkpoint(first_turns(sized, "size", limit).distinct())
     texts = usable.withColumn("text", utf8("text")).join(F.broadcast(chosen), ["doc_id", "lang"])
     return stored(aggregate(spread(texts, "turn", "lang"), ["turn", "lang"], "min(text) AS text"))
 
@@ -142,7 +138,7 @@ def _landmarks(examples: DataFrame, training: Training) -> _GramMatrix:
         return pa.array(spectra, pa.list_(pa.int64()))
 
     first = examples.select("turn", "lang").orderBy("turn", "lang").limit(training.landmarks)
-    numbered = first.selectExpr("*", "row_number() OVER (PARTITION BY turn IS NULL ORDER BY turn, lang) - 1 AS landmark")
+    numbered = first.selectExpr("*", "row_number() OVER (ORDER BY turn, lang) - 1 AS landmark")
     uses = examples.join(F.broadcast(numbered), ["turn", "lang"]).select("landmark", F.explode(grams_of("text")))
     holders = aggregate(uses.toDF("landmark", "gram"), ["gram"], "collect_list(landmark) AS landmarks")
     table = holders.orderBy(F.size("landmarks").desc(), "gram").limit(training.max_grams).toArrow().sort_by("gram")

@@ -52,6 +52,16 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: s
     return salted_join(rows, groups, keys, hot)
 
 
+def first_turns(rows: DataFrame, size: str, limit: int) -> DataFrame:
+    """A random sample of ``limit`` rows that takes about equally from all groups, as far as they last.
+
+    A row's ``turn`` is its expected rank in a shuffle, by ``doc_id``, of the ``size`` rows of its group.
+    Late turns cannot be among the first, so only a few rows of each group are ever sorted.
+    """
+    drawn = rows.selectExpr("*", f"shiftrightunsigned(xxhash64(doc_id), 1) / {2**63}D * {size} AS turn")
+    return drawn.where(F.col("turn") <= 2 * limit + 100).orderBy("turn", *rows.columns).limit(limit)
+
+
 def running_totals(df: DataFrame, group: Sequence[str], order: Sequence[str], **amounts: str) -> DataFrame:
     """Add each amount's sum over the rows of the group up to and including this one, by ascending ``order``.
 
@@ -63,7 +73,7 @@ def running_totals(df: DataFrame, group: Sequence[str], order: Sequence[str], **
     sliced = stored(in_order.selectExpr("*", "spark_partition_id() AS slice"))
     part = [*group, "slice"]
     sums = aggregate(sliced, part, *(f"sum({amount}) AS {name}" for name, amount in amounts.items()))
-    earlier_slices = over(group or ["slice IS NULL"], "slice", ROWS_BEFORE)
+    earlier_slices = over(group, "slice", ROWS_BEFORE)
     shifts = sums.selectExpr(*part, *(f"coalesce(sum({name}) {earlier_slices}, 0) AS {name}" for name in amounts))
     so_far = over(part, ", ".join(order), ROWS_SO_FAR)
     totals = (f"{name} + sum({amount}) {so_far} AS {name}" for name, amount in amounts.items())

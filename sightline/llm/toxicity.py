@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from sightline.llm.batches import by_bytes, decoded, utf8
 from sightline.llm.block_max import BlockMaxIndex, Vector
-from sightline.llm.rows import stored
+from sightline.llm.rows import first_turns, stored
 from sightline.operators.frames import ROWS_SO_FAR, aggregate, over, spread
 from sightline.scratch import checkpoint, checkpoint_with
 
@@ -183,7 +183,7 @@ def _inverse_document_frequencies(counted: DataFrame, term_count: int) -> np.nda
 
 def _indexed(examples: DataFrame, vocabulary: list[str], idf: np.ndarray, neighbours: int) -> ToxicityModel:
     """A model that can vote. Examples with the same heaviest term share blocks, which keeps the bounds tight."""
-    table = examples.where("size(term_counts) > 0").toArrow().sort_by("draw")
+    table = examples.where("size(term_counts) > 0").toArrow().sort_by("turn")
     vectors = [_tf_idf(term_counts.as_py(), idf) for term_counts in table["term_counts"]]
     heaviest = [(vector.terms[vector.weights.argmax()], -vector.weights.max()) for vector in vectors]
     order = np.array(sorted(range(len(vectors)), key=heaviest.__getitem__), int)
@@ -215,7 +215,8 @@ def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
         votes = [model.vote(counts.as_py(), leave_out=own.as_py())[0] for own, counts in zip(ids, term_counts)]
         return pa.array(votes, pa.float64())
 
-    votes = spread(examples, "doc_id").select(F.round(vote_of_others("doc_id", "term_counts"), 3).alias("vote"), "toxic")
+    vote = F.round(vote_of_others("doc_id", "term_counts"), 3)
+    votes = spread(examples, "doc_id").withColumn("vote", vote)
     outcomes = sorted(votes.groupBy("vote", "toxic").count().collect())
     if not any(outcome.toxic for outcome in outcomes):
         return model
@@ -231,15 +232,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     """
     texts = docs.select("doc_id", utf8("text").alias("text"))
     verdicts = aggregate(labels.where("toxic IS NOT NULL"), ["doc_id"], "bool_or(boolean(toxic)) AS toxic")
-    drawn = verdicts.join(texts, "doc_id", "left_semi").withColumn("draw", F.xxhash64("doc_id"))
+    usable, count = checkpoint_with(verdicts.join(texts, "doc_id", "left_semi"), "count(*)")
     sample, toxic, clean = checkpoint_with(
-        drawn.orderBy("draw").limit(training.max_examples), "count_if(toxic)", "count_if(NOT toxic)"
+        first_turns(usable, f"{count}L", training.max_examples), "count_if(toxic)", "count_if(NOT toxic)"
     )
     vocabulary = _telling_terms(texts.join(F.broadcast(sample), "doc_id"), toxic, clean, training)
     counted = stored(_with_term_counts(texts, vocabulary))
     labelled = counted.join(F.broadcast(sample), "doc_id")
     examples = aggregate(labelled, sample.columns, "min_by(term_counts, text_hash) AS term_counts")
-    postings = F.expr(f"sum(size(term_counts)) {over(['draw IS NULL'], 'draw', ROWS_SO_FAR)}")
+    postings = F.expr(f"sum(size(term_counts)) {over([], 'turn', ROWS_SO_FAR)}")
     examples = checkpoint(examples.withColumn("postings", postings).where(F.col("postings") <= training.max_postings))
     idf = _inverse_document_frequencies(counted, len(vocabulary))
     return _calibrated(_indexed(examples, vocabulary, idf, training.neighbours), examples)
