@@ -87,3 +87,16 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how many words of every document a mix of the corpus's size takes, when sources weigh 1, 2, 3 in turn."""
     docs = read_documents(spark, data_dir).select("doc_id", "source", "text")
     return mix_sources(docs, cycling_weights(SOURCE_WEIGHTS)).usage()
+
+
+ALL = (
+    toxicity_scores,
+    document_languages,
+    token_length_profile,
+    without_boilerplate,
+    repeated_passages,
+    quality_verdicts,
+    near_duplicates,
+    packed_sequences,
+    source_mix,
+)

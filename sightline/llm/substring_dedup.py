@@ -161,7 +161,8 @@ def _repeated_spans(texts: DataFrame, width: int) -> DataFrame:
     covered = f"struct(ends[2 * i] AS start, ends[2 * i + 1] + {width - 1} AS stop)"
     spans = let(
         "zip_with(opening, closing, (a, b) -> struct(a.start AS start, b.stop AS stop))",
-        hits=f"filter(transform({places('int(size(ends) / 2)')}, i -> {covered}), hit -> hit.stop - hit.start >= {width})",
+        covers=f"transform({places('int(size(ends) / 2)')}, i -> {covered})",
+        hits=f"filter(covers, hit -> hit.stop - hit.start >= {width})",
         opening="filter(hits, (hit, i) -> coalesce(hit.start > get(hits, i - 1).stop, true))",
         closing="filter(hits, (hit, i) -> coalesce(hit.stop < get(hits, i + 1).start, true))",
     )
