@@ -57,7 +57,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links, remaining = checkpoint_with(links.distinct().selectExpr(_BOTH_WAYS), "count(*)")
         if not remaining:
             break
-        edges = links.repartitionByRange(remaining // chunk_size + 1, "a").sortWithinPartitions("a")
+        if remaining < chunk_size:
+            edges = links.coalesce(1)
+        else:
+            edges = links.repartitionByRange(remaining // chunk_size + 1, "a", "b").sortWithinPartitions("a")
     components, size = levels.pop()
     for parents, nodes in reversed(levels):
         roots = Lookup(components.toDF("component", "root"), size)
@@ -69,15 +72,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def paths_to_smallest(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """For each ``node``, the smallest it can reach (``root``), the ``hops`` to it and the next (``via``).
 
-    Every pass offers each node its neighbours' best routes, until no route improves.
+    In every pass, only the nodes whose route has just improved offer it to their neighbours.
     """
-    neighbours = checkpoint(union([edges.selectExpr(_BOTH_WAYS), nodes.selectExpr("node AS a", "node AS b")]))
+    neighbours = checkpoint(edges.selectExpr(_BOTH_WAYS))
     start = "named_struct('root', node, 'hops', 0, 'via', bigint(NULL)) AS route"
-    routes, size = checkpoint_with(nodes.selectExpr("node AS a", start), "count(*)")
-    improved = size
+    routes, improved = checkpoint_with(nodes.selectExpr("node AS a", start, "true AS is_new"), "count(*)")
     while improved:
-        offers = Lookup(routes.selectExpr("a AS b", "route AS known"), size).onto(neighbours, ["b"])
-        offer = "IF(a = b, known, named_struct('root', known.root, 'hops', known.hops + 1, 'via', b))"
-        best = aggregate(offers, ["a"], f"min({offer}) AS route", "min(IF(a = b, known, NULL)) AS earlier")
-        routes, improved = checkpoint_with(best, "count_if(route.root <> earlier.root OR route.hops <> earlier.hops)")
+        news = routes.where("is_new").selectExpr(
+            "a AS b", "named_struct('root', route.root, 'hops', route.hops + 1, 'via', a) AS offer"
+        )
+        offers = Lookup(news, improved).onto(neighbours, ["b"])
+        best = aggregate(union([routes, offers]), ["a"], "min(route) AS known", "min(offer) AS offer")
+        is_new = "offer IS NOT NULL AND (offer.root, offer.hops) < (known.root, known.hops) AS is_new"
+        updated = best.selectExpr("a", "least(known, offer) AS route", is_new)
+        routes, improved = checkpoint_with(updated, "count_if(is_new)")
     return routes.selectExpr("a AS node", "route.*")
