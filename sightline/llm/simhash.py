@@ -33,7 +33,9 @@ def _majority_bits(hash_lists: pa.Array) -> pa.Array:
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     """Each ``row_key`` with the ``bits`` of its SimHash."""
-    lowered = f"translate(row.text, '{ascii_uppercase}', '{ascii_lowercase}')"
+    # On ASCII text, lower() does the same as translate(), and far faster.
+    translated = f"translate(row.text, '{ascii_uppercase}', '{ascii_lowercase}')"
+    lowered = f"IF(octet_length(row.text) = length(row.text), lower(row.text), {translated})"
     split = keyed(docs).selectExpr("row_key", f"{words(lowered)} AS words")
     shingle = f"concat_ws(' ', {', '.join(f'get(words, i + {word})' for word in range(shingle_words))})"
     count = f"greatest(size(words) - {shingle_words - 1}, least(size(words), 1))"
@@ -73,7 +75,7 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = 3) -> DataFrame:
     are cut and varied in the same way, until every group is small. No pair is lost.
     """
     segments = max_distance // 2 + 1
-    rows, width = fingerprints.selectExpr("0L AS signature", "bits", "bits AS rest"), _BITS
+    rows, width = spread(fingerprints, "bits").selectExpr("0L AS signature", "bits", "bits AS rest"), _BITS
     small_groups = []
     while width >= 2 * segments:
         widths = [(width + segment) // segments for segment in range(segments)]
