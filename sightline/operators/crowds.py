@@ -46,15 +46,16 @@ class Meeting(NamedTuple):
 class Sectors:
     """The copies of boxes by sector: the ``ordinary`` sectors already brought together, and any crowded ones.
 
-    Sectors are counted only if they ``may_be_crowded``, so plans for other data stay plain.
+    Sectors are counted only if they ``may_be_crowded``, so plans for other data stay plain. None is crowded
+    that holds no more than the aggregate ``usual``.
     """
 
-    def __init__(self, copies: DataFrame, view: Sequence[str], may_be_crowded: bool):
+    def __init__(self, copies: DataFrame, view: Sequence[str], may_be_crowded: bool, usual: str = "0"):
         self.key = [*view, "sector"]
         self._crowds = None
         if may_be_crowded:
-            sizes = aggregate(copies, self.key, "count(*) AS crowd")
-            crowds = Lookup(sizes.where(f"crowd > {SECTOR_BOXES.of(copies)}"))
+            sizes = aggregate(copies, self.key, "count(*) AS crowd", f"{usual} AS usual")
+            crowds = Lookup(sizes.where(f"crowd > greatest(usual, {SECTOR_BOXES.of(copies)})").drop("usual"))
             self._crowds = crowds if crowds.rows else None
         self.ordinary = in_slots(self._outside_crowds(copies), self.key)
         if self._crowds:
@@ -63,8 +64,17 @@ class Sectors:
     @classmethod
     def of(cls, views: Views, pairs: DataFrame | None = None) -> "Sectors":
         """The sectors of some views, or of some of their ``pairs_with_sectors``."""
-        pairs = pairs_with_sectors(views) if pairs is None else pairs
-        return cls(copy_boxes(pairs), views.key, views.hot_scenes is not None)
+        return cls.of_copies(views, copy_boxes(pairs_with_sectors(views) if pairs is None else pairs))
+
+    @classmethod
+    def of_copies(cls, views: Views, copies: DataFrame) -> "Sectors":
+        """The same for boxes that are copied to their sectors already.
+
+        The sectors of an even city are a few times the root of its size deep. There are so many of them
+        that cells would only add work.
+        """
+        usual = "0" if views.has_stacks else "8 * sqrt(max(view_size))"
+        return cls(copies, views.key, views.hot_scenes is not None, usual)
 
     def _outside_crowds(self, rows: DataFrame) -> DataFrame:
         return self._crowds.onto(rows, self.key, "left").where("crowd IS NULL").drop("crowd") if self._crowds else rows

@@ -55,5 +55,5 @@ def unculled_faces(views: Views, recall: float) -> DataFrame:
     is_done = f"sum(faces) {over(sector)} <= {literal(1 - recall)} * all_faces AS is_done"
     remaining = checkpoint(swept.where("is_screened IS NOT TRUE").selectExpr(*boxes.columns, is_done).drop("slot"))
     spared = in_own_sector(measured_faces(remaining.where("is_done")).where("NOT under_top"))
-    clear = clear_in_sectors(Sectors(remaining.where("NOT is_done"), views.key, views.hot_scenes is not None))
+    clear = clear_in_sectors(Sectors.of_copies(views, remaining.where("NOT is_done")))
     return views.thinned.restore(union(faces.select(*views.key, "box_id", "face_no") for faces in (spared, clear)))

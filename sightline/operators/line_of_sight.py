@@ -73,4 +73,4 @@ def clear_among(views: Views, is_wanted: str, is_sparse: str) -> DataFrame:
     faces = measured_faces(pairs.where(is_sparse)).where(f"{EXPOSED} AND ({is_wanted})")
     wanted = faces.selectExpr(*views.key, f"{own_sector(faces)} AS sector", "true AS wanted").distinct()
     copies = attach(copy_boxes(pairs), wanted, sector, "left").where(f"wanted OR NOT ({is_sparse})")
-    return clear_in_sectors(Sectors(copies, views.key, views.hot_scenes is not None), targets=is_wanted)
+    return clear_in_sectors(Sectors.of_copies(views, copies), targets=is_wanted)

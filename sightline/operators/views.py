@@ -51,8 +51,8 @@ class Views:
         self.key_and_scene = list(dict.fromkeys([*key, *scene]))
         load = f"{JOINED_ROWS} + double(stack) * stack * right_rows"
         self.hot_scenes = hot = heaviest(self._scene_sizes(), load)
-        self._has_stacks = hot is not None and not hot.where(f"stack > {PILE_SIZE.of(boxes)}").isEmpty()
-        self.thinned = thin_piles(boxes, scene) if thin and self._has_stacks else unthinned(boxes)
+        self.has_stacks = hot is not None and not hot.where(f"stack > {PILE_SIZE.of(boxes)}").isEmpty()
+        self.thinned = thin_piles(boxes, scene) if thin and self.has_stacks else unthinned(boxes)
 
     def _scene_sizes(self) -> DataFrame:
         """Per scene: its boxes as ``left_rows``, its eyes as ``right_rows``, and its tallest ``stack``."""
@@ -81,7 +81,7 @@ class Views:
     def without_overtopped(self) -> "Views":
         """The same views with tall stacks cut down to their top, for finding the seen faces only."""
         pruned = copy(self)
-        if self._has_stacks:
+        if self.has_stacks:
             pruned.thinned = replace(self.thinned, kept=mark_overtopped(self.thinned.kept, self.scene))
         return pruned
 
