@@ -1,4 +1,5 @@
 """Operators that prepare a text corpus for training a language model.
 
-Each takes a DataFrame of documents with ``doc_id`` and ``text``. Nothing else in the library depends on them.
+Each takes a DataFrame of documents with an integer ``doc_id`` and ``text``. Nothing else in the library
+depends on them.
 """

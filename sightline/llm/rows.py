@@ -30,7 +30,9 @@ def keyed(docs: DataFrame) -> DataFrame:
     The key is never null, and only rows that are equal in every column share one.
     """
     rows = docs.select(F.struct("*").alias("row"))
-    return rows.selectExpr("struct(row.doc_id AS doc_id, xxhash64(string(row)) AS digest) AS row_key", "row")
+    # The cast gives the key the very type that it has once stored. Else a join would shuffle its rows again.
+    key = "CAST(struct(row.doc_id, xxhash64(string(row))) AS STRUCT<doc_id: BIGINT, digest: BIGINT>) AS row_key"
+    return rows.selectExpr(key, "row")
 
 
 def picked_rows(docs: DataFrame, picks: DataFrame) -> DataFrame:
