@@ -27,6 +27,8 @@ def by_bytes(batches: Iterator[pa.RecordBatch], column: str, budget: int) -> Ite
         piece = (np.cumsum(sizes) - sizes) // budget
         for first, stop in pairwise([*np.flatnonzero(np.diff(piece, prepend=-1)), len(batch)]):
             yield batch.slice(first, stop - first)
+    # The worker outlives its task, and should not sit idle on the memory that the task needed.
+    pa.default_memory_pool().release_unused()
 
 
 def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
