@@ -1,15 +1,13 @@
 """Toxicity scores from the votes of the nearest labelled examples, by exact TF-IDF cosine.
 
 A few words make a text toxic, and over all words the cosine would measure its topic instead. So the
-vectors span the terms that the labels single out, as is usual for nearest-neighbour text classifiers
-(Yang and Pedersen, 1997). Their document frequencies come from the whole corpus.
+vectors span the words and stems that the labels single out, as is usual for nearest-neighbour text
+classifiers (Yang and Pedersen, 1997). Their document frequencies come from the whole corpus. One more
+axis counts all words, which tells a chance use in a long text from the same word in a short outburst.
 """
 
-import re
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -17,15 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from sightline.llm.batches import by_bytes, decoded, utf8
+from sightline.llm.batches import decoded, utf8
 from sightline.llm.block_max import BlockMaxIndex, Vector
 from sightline.llm.rows import first_turns, stored
+from sightline.llm.telling_terms import Vocabulary, select_terms
 from sightline.operators.frames import ROWS_SO_FAR, aggregate, over, spread
 from sightline.scratch import checkpoint, checkpoint_with
 
-_TERM = re.compile(r"\w+")
-_LONGEST_TERM = 64
-_TEXT_BYTES_AT_ONCE = 1 << 20
 _NEIGHBOUR = pa.struct({"doc_id": pa.int64(), "similarity": pa.float64(), "toxic": pa.bool_()})
 _VERDICT = pa.struct({"score": pa.float64(), "terms": pa.list_(pa.string()), "evidence": pa.list_(_NEIGHBOUR)})
 
@@ -39,19 +35,9 @@ class Training:
     max_examples: int = 50_000
     max_postings: int = 2_000_000
     max_terms: int = 4096
-    # A term must reach this log-likelihood ratio (Dunning, 1993) and multiply the odds of toxicity this much.
+    # A term must reach this log-likelihood ratio and be this many times commoner in toxic texts.
     min_significance: float = 20.0
-    min_odds_ratio: float = 4.0
-
-
-def _terms(text: str) -> list[str]:
-    return _TERM.findall(text.lower())
-
-
-def _term_counts(text: str, numbers: dict[str, int]) -> list[tuple[int, int]]:
-    """How often a text has each term of the vocabulary, by the term's number."""
-    counts = Counter(filter(numbers.__contains__, _terms(text)))
-    return sorted((numbers[term], count) for term, count in counts.items())
+    min_rate_ratio: float = 4.0
 
 
 def _tf_idf(term_counts: Sequence[tuple[int, int]], idf: np.ndarray) -> Vector:
@@ -69,7 +55,7 @@ def _sigmoid(log_odds: np.ndarray | float) -> np.ndarray | float:
 class ToxicityModel:
     """Indexed examples, and the line that turns their vote into log-odds."""
 
-    vocabulary: list[str]
+    vocabulary: Vocabulary
     idf: np.ndarray
     index: BlockMaxIndex
     example_ids: np.ndarray
@@ -95,12 +81,11 @@ class ToxicityModel:
 
     def verdict(self, text: str) -> Column:
         """A struct for a text column: its ``score``, the telling ``terms`` in it, and the ``evidence``."""
-        numbers = {term: number for number, term in enumerate(self.vocabulary)}
 
         def judge(text: str) -> tuple:
-            term_counts = _term_counts(text, numbers)
+            term_counts = self.vocabulary.counts(text)
             vote, evidence = self.vote(term_counts)
-            found = [self.vocabulary[number] for number, _ in term_counts]
+            found = [self.vocabulary.terms[number] for number, _ in term_counts[:-1]]
             return _sigmoid(self.slope * vote + self.intercept), found, evidence
 
         @F.arrow_udf(from_arrow_type(_VERDICT))
@@ -115,7 +100,8 @@ class ToxicityModel:
 
         The evidence lists the nearest examples with their similarity and label, nearest first. The score
         depends on the whole text and on nothing else. A text without a telling term, empty and null ones
-        included, has no neighbours and gets the lowest score. Columns of these three names are replaced.
+        included, has no neighbours and gets the lowest score. Equally near examples are taken in a fixed order.
+        Every row comes back, even if it is repeated or has a null id. Columns of these three names are replaced.
         """
         judged = docs.withColumn("score", self.verdict("text"))
         return judged.withColumns({field.name: F.col("score")[field.name] for field in _VERDICT})
@@ -125,69 +111,29 @@ class ToxicityModel:
         return docs.where(self.verdict("text")["score"] < threshold)
 
 
-def _term_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each distinct term of each example, with a hash of the two terms around its last use."""
-    for batch in by_bytes(batches, "text", _TEXT_BYTES_AT_ONCE):
-        found, contexts, sizes = [], [], []
-        for terms in map(_terms, decoded(batch["text"])):
-            around = dict(zip(terms, zip(["", *terms], [*terms[1:], ""])))
-            found += around
-            contexts += [crc32(f"{before} {after}".encode()) for before, after in around.values()]
-            sizes.append(len(around))
-        yield pa.record_batch(
-            {
-                "term": pa.array(found, pa.string()),
-                "context": pa.array(contexts, pa.int64()),
-                "toxic": np.repeat(batch["toxic"].to_numpy(zero_copy_only=False), sizes),
-            }
-        )
-
-
-def _telling_terms(examples: DataFrame, toxic: int, clean: int, training: Training) -> list[str]:
-    """The terms that most surely go with toxicity.
-
-    Uses of a term between the same two neighbours count once. Otherwise every word of a toxic text
-    with many copies or near copies would look telling.
-    """
-    uses = examples.mapInArrow(_term_contexts, "term STRING, context BIGINT, toxic BOOLEAN")
-    distinct_uses = uses.where(F.length("term") <= _LONGEST_TERM).distinct()
-    counts = aggregate(distinct_uses, ["term"], "count_if(toxic) AS in_toxic", "count_if(NOT toxic) AS in_clean")
-
-    def log_likelihood(hits: Column, total: int) -> Column:
-        return sum(part * F.log(F.greatest(part, F.lit(1)) / max(total, 1)) for part in (hits, total - hits))
-
-    in_toxic, in_clean = F.col("in_toxic"), F.col("in_clean")
-    apart = log_likelihood(in_toxic, toxic) + log_likelihood(in_clean, clean)
-    significance = 2 * (apart - log_likelihood(in_toxic + in_clean, toxic + clean))
-    raises_odds = in_toxic * (clean - in_clean) > training.min_odds_ratio * in_clean * (toxic - in_toxic)
-    telling = counts.where(raises_odds & (significance >= training.min_significance))
-    return [row.term for row in telling.orderBy(significance.desc(), "term").limit(training.max_terms).collect()]
-
-
-def _with_term_counts(texts: DataFrame, vocabulary: list[str]) -> DataFrame:
-    numbers = {term: number for number, term in enumerate(vocabulary)}
-
+def _with_term_counts(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     @F.arrow_udf("MAP<INT, INT>")
     def count_terms(batch: pa.Array) -> pa.Array:
-        return pa.array([_term_counts(text, numbers) for text in decoded(batch)], pa.map_(pa.int32(), pa.int32()))
+        return pa.array([vocabulary.counts(text) for text in decoded(batch)], pa.map_(pa.int32(), pa.int32()))
 
     return texts.select("doc_id", F.xxhash64("text").alias("text_hash"), count_terms("text").alias("term_counts"))
 
 
-def _inverse_document_frequencies(counted: DataFrame, term_count: int) -> np.ndarray:
-    frequencies = np.zeros(term_count)
+def _inverse_document_frequencies(counted: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    frequencies, total = np.zeros(vocabulary.any_word + 1), counted.count()
     for term, documents in counted.select(F.explode(F.map_keys("term_counts"))).groupBy("col").count().collect():
         frequencies[term] = documents
-    return 1 + np.log((1 + counted.count()) / (1 + frequencies))
+    frequencies[vocabulary.any_word] = total
+    return 1 + np.log((1 + total) / (1 + frequencies))
 
 
-def _indexed(examples: DataFrame, vocabulary: list[str], idf: np.ndarray, neighbours: int) -> ToxicityModel:
+def _indexed(examples: DataFrame, vocabulary: Vocabulary, idf: np.ndarray, neighbours: int) -> ToxicityModel:
     """A model that can vote. Examples with the same heaviest term share blocks, which keeps the bounds tight."""
     table = examples.where("size(term_counts) > 0").toArrow().sort_by("turn")
     vectors = [_tf_idf(term_counts.as_py(), idf) for term_counts in table["term_counts"]]
     heaviest = [(vector.terms[vector.weights.argmax()], -vector.weights.max()) for vector in vectors]
     order = np.array(sorted(range(len(vectors)), key=heaviest.__getitem__), int)
-    index = BlockMaxIndex([vectors[row] for row in order], len(vocabulary))
+    index = BlockMaxIndex([vectors[row] for row in order], len(idf))
     ids, is_toxic = table["doc_id"].to_numpy()[order], table["toxic"].to_numpy()[order]
     return ToxicityModel(vocabulary, idf, index, ids, is_toxic, neighbours)
 
@@ -228,7 +174,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic``) covers. No text is shuffled.
 
     Labels with a null id or value, or without a document, are ignored. An id that is labelled both ways is
-    toxic, and one that several rows share is one example. With no toxic example, every score is 0.
+    toxic, and one that several rows share is one example. With no toxic example, as from empty tables,
+    every score is 0.
     """
     texts = docs.select("doc_id", utf8("text").alias("text"))
     verdicts = aggregate(labels.where("toxic IS NOT NULL"), ["doc_id"], "bool_or(boolean(toxic)) AS toxic")
@@ -236,11 +183,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     sample, toxic, clean = checkpoint_with(
         first_turns(usable, f"{count}L", training.max_examples), "count_if(toxic)", "count_if(NOT toxic)"
     )
-    vocabulary = _telling_terms(texts.join(F.broadcast(sample), "doc_id"), toxic, clean, training)
+    limits = training.min_significance, training.min_rate_ratio, training.max_terms
+    vocabulary = select_terms(texts.join(F.broadcast(sample), "doc_id"), toxic, clean, *limits)
     counted = stored(_with_term_counts(texts, vocabulary))
     labelled = counted.join(F.broadcast(sample), "doc_id")
     examples = aggregate(labelled, sample.columns, "min_by(term_counts, text_hash) AS term_counts")
     postings = F.expr(f"sum(size(term_counts)) {over([], 'turn', ROWS_SO_FAR)}")
     examples = checkpoint(examples.withColumn("postings", postings).where(F.col("postings") <= training.max_postings))
-    idf = _inverse_document_frequencies(counted, len(vocabulary))
+    idf = _inverse_document_frequencies(counted, vocabulary)
     return _calibrated(_indexed(examples, vocabulary, idf, training.neighbours), examples)

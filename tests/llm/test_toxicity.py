@@ -65,7 +65,7 @@ def test_scores_and_evidence_on_planted_and_odd_rows(spark):
     labels = labels[:300] + [(no, 1) for no in range(400, 440)] + [(0, 0), (1, None), (None, 1), (7777, 1), (9006, 0)]
     docs = documents(spark, rows + odd_rows())
     model = fit_toxicity(docs, labels_of(spark, labels))
-    assert sorted(model.vocabulary) == sorted(INSULTS)
+    assert sorted(model.vocabulary.terms) == sorted(INSULTS)
     scored = model.score(docs).collect()
     assert len(scored) == docs.count() and all(0 <= row.score <= 1 for row in scored)
     toxic = {*range(0, 400, 4), *range(400, 440), 441}
@@ -74,6 +74,8 @@ def test_scores_and_evidence_on_planted_and_odd_rows(spark):
 
     counts = np.array([[Counter(text.lower().strip("!").split())[term] for term in INSULTS] for _, text in rows])
     idf = 1 + np.log((1 + len(scored)) / (1 + (counts > 0).sum(axis=0)))
+    all_words = np.array([len(text.split()) for _, text in rows]) * counts.any(axis=1)
+    counts, idf = np.column_stack([counts, all_words]), np.append(idf, 1)
     vectors = (counts > 0) * (1 + np.log(np.maximum(counts, 1))) * idf
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
     examples = [*range(300), *range(400, 440)]
@@ -83,11 +85,31 @@ def test_scores_and_evidence_on_planted_and_odd_rows(spark):
         assert [vectors[neighbour.doc_id] @ vectors[row.doc_id] for neighbour in row.evidence] == pytest.approx(nearest)
 
 
+def test_a_stem_is_learned_from_forms_that_are_each_too_rare(spark):
+    rng = random.Random(1)
+    rows, labels = labelled_corpus(400)
+    rows += [(no, f"{prose(rng, 30)} drüsk{chr(no - 303)}{no} {prose(rng, 30)}") for no in range(400, 426)]
+    labels += [(no, 1) for no in range(400, 426)]
+    unseen = [(500, f"{prose(rng, 50)} Drüskerin"), (501, f"{prose(rng, 50)} drüben grolly")]
+    model = fit_toxicity(documents(spark, rows + unseen), labels_of(spark, labels))
+    assert sorted(model.vocabulary.terms) == sorted([*INSULTS, "drüsk*"])
+    assert [row.doc_id for row in model.drop_toxic(documents(spark, unseen)).collect()] == [501]
+
+
+def test_a_chance_use_in_a_long_text_is_told_from_an_outburst(spark):
+    rng = random.Random(2)
+    lengths = [10] * 60 + [3000] * 20
+    rows = [(no, f"{prose(rng, length)} grolk {prose(rng, 5)}") for no, length in enumerate(lengths)]
+    docs = documents(spark, rows + [(no, prose(rng, 50)) for no in range(80, 400)])
+    model = fit_toxicity(docs, labels_of(spark, [(no, int(no < 60)) for no in range(400) if no % 10]))
+    assert sorted(row.doc_id for row in model.drop_toxic(docs).collect()) == list(range(60, 400))
+
+
 def test_the_model_stays_within_its_bounds(spark):
     rows, labels = labelled_corpus(600)
     training = Training(max_examples=400, max_postings=30, max_terms=3)
     model = fit_toxicity(documents(spark, rows), labels_of(spark, labels), training)
-    assert len(model.vocabulary) == 3 and 10 <= len(model.example_ids) <= 30
+    assert len(model.vocabulary.terms) == 3 and 10 <= len(model.example_ids) <= 30
 
 
 def test_without_a_toxic_example_nothing_is_toxic(spark):
@@ -99,5 +121,5 @@ def test_held_out_documents_of_the_sample_corpus(spark, large_dir):
     scores = queries.toxicity_scores(spark, large_dir).where("held_out")
     rows = scores.join(spark.read.parquet(f"{large_dir}/labels.parquet"), "doc_id").toPandas()
     caught = (rows.predicted & rows.toxic).sum()
-    assert caught / rows.toxic.sum() > 0.8 and caught / rows.predicted.sum() > 0.9
+    assert caught / rows.toxic.sum() > 0.9 and caught / rows.predicted.sum() > 0.95
     assert abs(rows.score.mean() - rows.toxic.mean()) < 0.02
