@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: ``python corpus_pipeline.py DATA_DIR OUT_DIR``.
 
 Each stage takes a session, what the stage before it kept, and the data folder. All but the last return
-documents with the columns that they were given.
+documents with the columns that they were given, whatever their names. Every stage reads whole texts of
+any length, and turns an empty table into an empty table.
 """
 
 import argparse
@@ -19,12 +20,19 @@ from sightline.session import session_builder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that their nearest labelled examples vote toxic."""
+    """Drop the documents that their nearest labelled examples vote toxic.
+
+    Null and empty texts stay. Only the text decides, so repeated rows go or stay together.
+    """
     return toxicity_model(docs, sf_dir).drop_toxic(docs)
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines that a source repeats on many pages, and bring ``n_chars`` up to date."""
+    """Drop the lines that a source repeats on many pages, and bring ``n_chars`` up to date.
+
+    Every row counts as a page and stays, even if it is repeated or emptied. A null text stays null, and null
+    sources form one source.
+    """
     cleaned = F.col("document").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         cleaned = cleaned.withField("n_chars", F.coalesce(F.length("text").cast("BIGINT"), "document.n_chars"))
@@ -32,18 +40,28 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each SimHash group."""
+    """Keep the document with the smallest id of each SimHash group.
+
+    Null ids come last, and of rows with the same id a hash picks one. Texts without words, null ones included,
+    form one group.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights. A document comes back once for each use, under its own id."""
+    """Bring the sources to their weights. A document comes back once for each use, under its own id.
+
+    Null sources form one source, and each repeated row is a document. Texts without words are never used.
+    """
     uses = mix_sources(_beside_document(docs), cycling_weights(SOURCE_WEIGHTS)).documents()
     return uses.select(F.col("document").withField("text", F.col("text")).alias("document")).select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the documents and cut them into sequences, which carry their token ids."""
+    """Encode the documents and cut them into sequences, which carry their token ids.
+
+    Each repeated row is packed again. A null or empty text is one sequence that holds only the end token.
+    """
     return pack(docs).selectExpr(*PIECE_COLUMNS, "bucket", "batch_no", "ids")
 
 
