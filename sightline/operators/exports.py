@@ -5,16 +5,21 @@ from pyspark.sql import DataFrame
 from sightline.functions import faces as fx
 from sightline.functions.faces import AXES, BOX_COORDINATES, CORNER_COLUMNS
 from sightline.functions.numbers import filled, first_that_applies
+from sightline.operators.crowds import Sectors
 from sightline.operators.faces import measured_quads
 from sightline.operators.frames import aggregate
 from sightline.operators.horizon import band_of, band_scale, sweep
-from sightline.operators.line_of_sight import BLOCKER_MEASURES, unhidden
+from sightline.operators.line_of_sight import BLOCKER_MEASURES, clear_quads
 from sightline.operators.numbering import number_rows
 from sightline.operators.piles import thin_piles
 from sightline.operators.sectors import copy_to_sectors, count_sectors, sector_of
-from sightline.operators.skew import attach
+from sightline.operators.skew import Lookup, attach
 from sightline.operators.visibility import REPORT_COLUMNS, VIEWER_COLUMNS
-from sightline.scratch import checkpoint
+from sightline.scratch import checkpoint, checkpoint_with
+from sightline.settings import SECTOR_BOXES
+
+# The sectors of an even city hold up to this many faces, and are too many to gain from cells.
+_USUAL_SECTOR_FACES = "20 * sqrt(max(view_size))"
 
 
 def distinct_faces(rows: DataFrame) -> DataFrame:
@@ -70,10 +75,17 @@ def _clear_by_line_of_sight(lines: DataFrame) -> DataFrame:
     counted = count_sectors(quads, position, "1", "try_divide(1, stddev_pop(log2(dist_sq))) AS remoteness")
     scale = band_scale(lines, "view_size / 6", "remoteness")
     views = counted.selectExpr("*", "monotonically_increasing_id() AS view_no", f"{scale} AS band_scale")
-    quads = attach(quads, views, position)
+    views, view_count, largest_view = checkpoint_with(views, "count(*)", "coalesce(max(view_size), 0)")
+    quads = Lookup(views, view_count).onto(quads, position)
     swept = sweep(quads.selectExpr("*", f"{band_of('dist_sq')} AS band", f"{sector_of()} AS sector"), view)
-    footprints = quads.selectExpr(*view, "sectors", *BLOCKER_MEASURES).distinct()
-    clear = unhidden(swept, copy_to_sectors(footprints), [*view, "sector"])
+    targets = swept.selectExpr(
+        *("file_id", "line_no", "copies", "horizon_hidden", *view, "sector", "dx", "dy", "dz", "dist_sq", "steepness"),
+        f"coalesce({fx.face_number()}, 0) AS face_no",
+    )
+    # Quads of any boxes that are measured alike hide the same faces, and so count as one box.
+    distinct = quads.selectExpr(*view, "sectors", "view_size", *BLOCKER_MEASURES).distinct()
+    footprints = copy_to_sectors(distinct.selectExpr("*", f"xxhash64({', '.join(BLOCKER_MEASURES)}) AS box_id"))
+    clear = clear_quads(targets, Sectors(footprints, view, largest_view > SECTOR_BOXES.of(lines), _USUAL_SECTOR_FACES))
     return clear.selectExpr("file_id", "line_no", "horizon_hidden")
 
 

@@ -36,6 +36,10 @@ HIDES_CELL = "steepness > cell_max_steepness AND dist_sq <= cell_min_dist_sq AND
 )
 
 
+def _face_cells(walls: str | None = "true") -> CellRule:
+    return CellRule(["dz", "dist_sq"], _CELL_BOUNDS, _MAY_HIDE_CELL, walls and f"{walls} AND {HIDES_CELL}")
+
+
 def face_meetings(sectors: Sectors, targets: str, blockers: str = EXPOSED, walls: str | None = "true") -> list[Meeting]:
     """The measured faces that pass ``targets``, each with the faces that pass ``blockers`` and may hide it.
 
@@ -44,7 +48,7 @@ def face_meetings(sectors: Sectors, targets: str, blockers: str = EXPOSED, walls
     return sectors.meetings(
         lambda boxes: in_own_sector(measured_faces(boxes).where(targets)),
         lambda boxes: measured_faces(boxes).where(blockers),
-        CellRule(["dz", "dist_sq"], _CELL_BOUNDS, _MAY_HIDE_CELL, walls and f"{walls} AND {HIDES_CELL}"),
+        _face_cells(walls),
     )
 
 
@@ -63,6 +67,11 @@ def clear_in_sectors(sectors: Sectors, among: str = EXPOSED, targets: str = "tru
     return union(unhidden(*meeting) for meeting in face_meetings(sectors, f"({among}) AND ({targets})", among))
 
 
+def clear_quads(targets: DataFrame, footprints: Sectors) -> DataFrame:
+    """The measured quads, each with its ``sector``, that none of the measured ``footprints`` hides."""
+    return union(unhidden(*meeting) for meeting in footprints.meetings(targets, lambda quads: quads, _face_cells()))
+
+
 def clear_among(views: Views, is_wanted: str, is_sparse: str) -> DataFrame:
     """The wanted faces that no face at all hides.
 
