@@ -5,13 +5,15 @@ import random
 import pytest
 
 from sightline.catalogue import JOBS
+from sightline.functions.faces import FACE_NAMES
 from sightline.operators.crowds import Sectors
 from sightline.operators.line_of_sight import face_meetings
 from sightline.operators.views import ViewsFromPosition
+from sightline.settings import SECTOR_BOXES
 from sightline.sources.tables import read_boxes
 from tests.comparing import assert_same_rows, run_sql, sql_of
 from tests.model import hidden_flags
-from tests.tables import write_tables
+from tests.tables import HEADER, corners_of, write_tables
 from tests.test_rules import flags_by_scene
 
 EYES = [(30, 21, 2), (4, 40, 70), (4, 4, 99), (4, 4, 10.5), (-9, 0, -3)]
@@ -46,6 +48,23 @@ def test_crowded_scenes_match_sql(in_cells, crowded_dir, name):
     assert_same_rows(in_cells[(name,)].result(), run_sql(sql_of(name), crowded_dir))
 
 
+def report_lines(file_id: int, boxes: list[tuple], eye: tuple) -> list[tuple]:
+    rows = [(no, face, *corners_of(box, face), *eye, "true") for no, box in enumerate(boxes) for face in FACE_NAMES]
+    return [(file_id, no, line) for no, line in enumerate([HEADER, *(",".join(map(str, row)) for row in rows)], 1)]
+
+
+def test_the_audit_of_exported_towers_uses_cells_and_matches_sql(spark, tmp_path, monkeypatch):
+    lines = [line for file_id, eye in enumerate(EYES) for line in report_lines(file_id, tower(300), eye)]
+    data_dir = write_tables(tmp_path, report_lines=lines)
+    in_cells, divided = Sectors._in_cells, []
+    monkeypatch.setattr(Sectors, "_in_cells", lambda *given: divided.append(in_cells(*given)) or divided[-1])
+    session = spark.newSession()
+    session.conf.set(SECTOR_BOXES.key, 6)
+    audit = JOBS["report_audit"](session, data_dir).toArrow()
+    assert_same_rows(audit, run_sql(sql_of("report_audit"), data_dir))
+    assert divided[0].targets.count() > len(lines) / 2
+
+
 def test_small_towers_match_the_exact_model(strained_spark, tmp_path):
     scenes = [(tower(25), eye) for eye in EYES]
     for (boxes, eye), flags in zip(scenes, flags_by_scene(strained_spark, tmp_path, scenes)):
