@@ -48,3 +48,17 @@ def flat_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     _, offsets, data = strings.buffers()
     offsets = np.frombuffer(offsets, np.int64, len(strings) + 1, 8 * strings.offset)
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def by_rows(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in the same order, ``rows`` at a time; the last piece may have fewer."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= rows:
+            joined = pa.concat_batches(held)
+            whole = len(joined) - len(joined) % rows
+            yield from (joined.slice(first, rows) for first in range(0, whole, rows))
+            held = [joined.slice(whole)]
+    if sum(map(len, held)):
+        yield pa.concat_batches(held)

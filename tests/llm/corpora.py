@@ -2,7 +2,9 @@
 
 import random
 import re
+from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ _SCHEMA = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source": pa.str
 # Names that the operators use for working columns or results.
 CLASHING = (
     "row row_key row_no host size score terms evidence lang_pred n_tokens bits bytes start words kept weight target "
-    "epoch removed n_lines_removed anchors tokens i toxic draw turn bucket slice col"
+    "epoch removed n_lines_removed anchors tokens i toxic draw turn bucket slice col rank place buckets"
 ).split()
 
 
@@ -56,3 +58,11 @@ def odd_rows() -> list[tuple]:
 
 def same_rows(actual: list[tuple], expected: list[tuple]) -> bool:
     return sorted(repr(tuple(row)) for row in actual) == sorted(repr(tuple(row)) for row in expected)
+
+
+def sql_result(sql: str, data_dir: str) -> pa.Table:
+    """What a DuckDB statement gives over the Parquet files of a folder."""
+    with duckdb.connect() as connection:
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{path}')")
+        return connection.sql(sql).to_arrow_table()
