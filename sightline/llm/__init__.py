@@ -1,5 +1,5 @@
 """Operators that prepare a text corpus for training a language model.
 
-Each takes a DataFrame of documents with an integer ``doc_id`` and ``text``. Nothing else in the library
-depends on them.
+Most take a DataFrame of documents with an integer ``doc_id`` and ``text``; one takes embeddings, and one the turns
+of conversations. Nothing else in the library depends on them.
 """

@@ -17,7 +17,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     commands = parser.add_subparsers(required=True, metavar="QUERY")
     for query in queries.ALL:
         command = commands.add_parser(query.__name__, help=inspect.getdoc(query).replace("%", "%%"))
-        command.add_argument("--data-dir", required=True, help="folder with documents.parquet and labels.parquet")
+        command.add_argument("--data-dir", required=True, help="folder with the tables, such as documents.parquet")
         command.add_argument("--out-dir", required=True, help="folder for the result")
         command.set_defaults(query=query)
     options = parser.parse_args(arguments)

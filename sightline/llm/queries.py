@@ -1,4 +1,4 @@
-"""Each operator applied to the whole table ``documents`` of a data folder, with its production settings."""
+"""Each operator applied to a whole table of a data folder, with its production settings."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,11 +6,14 @@ from sightline.llm.language_id import fit_languages
 from sightline.llm.line_dedup import drop_boilerplate
 from sightline.llm.mixing import cycling_weights, mix_sources
 from sightline.llm.packing import pack
+from sightline.llm.prefix_trie import build_trie
 from sightline.llm.quality import judge_quality
+from sightline.llm.resampling import resample
 from sightline.llm.simhash import near_duplicate_groups
 from sightline.llm.substring_dedup import remove_repeats
 from sightline.llm.token_counts import length_profile, with_token_counts
 from sightline.llm.toxicity import ToxicityModel, fit_toxicity
+from sightline.llm.vector_search import quantized, top_k
 from sightline.sources.tables import table_path
 
 # A fifth of the documents is never learned from, so that models can be measured on it.
@@ -89,6 +92,23 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(docs, cycling_weights(SOURCE_WEIGHTS)).usage()
 
 
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh every document by its likeness to the table ``benchmark``, and draw a quarter of those long enough."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    return resample(docs, spark.read.parquet(table_path(data_dir, "benchmark"))).scores()
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth id of the table ``embeddings``, find the ten other rows with the greatest inner product."""
+    vectors = quantized(spark.read.parquet(table_path(data_dir, "embeddings")))
+    return top_k(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def shared_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the table ``conversations`` as a trie, which holds each distinct run of opening turns once."""
+    return build_trie(spark.read.parquet(table_path(data_dir, "conversations"))).with_texts()
+
+
 ALL = (
     toxicity_scores,
     document_languages,
@@ -99,4 +119,7 @@ ALL = (
     near_duplicates,
     packed_sequences,
     source_mix,
+    importance_sample,
+    nearest_vectors,
+    shared_prefixes,
 )

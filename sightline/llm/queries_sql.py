@@ -1,5 +1,14 @@
 """DuckDB statements of the corpus queries that SQL can express, by brute force."""
 
+
+def crc32_of(text: str) -> str:
+    """The CRC-32 of a text's UTF-8 bytes, worked out a bit at a time."""
+    digits = f"regexp_extract_all(hex(encode({text})), '..')"
+    steps = f"flatten([[('0x' || pair)::BIGINT, 0, 0, 0, 0, 0, 0, 0] FOR pair IN {digits}])"
+    step = f"lambda crc, byte: xor(xor(crc, byte) >> 1, (xor(crc, byte) & 1) * {0xEDB88320})"
+    return f"xor(list_reduce({steps}, {step}, {0xFFFFFFFF}), {0xFFFFFFFF})"
+
+
 WITHOUT_BOILERPLATE = r"""
 WITH pages AS MATERIALIZED (
     SELECT row_number() OVER () AS page, doc_id, source, text, count(*) OVER (PARTITION BY source) AS host_pages
@@ -61,3 +70,51 @@ SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base
     NOT base_failed AND host_failure_rate <= 0.5 AS kept, rule_failed, measured.host, host_docs, host_failure_rate
 FROM measured JOIN rates ON measured.host IS NOT DISTINCT FROM rates.host
 """
+
+NEAREST_VECTORS = """
+WITH vectors AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, vec_id, [floor(1024 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scores AS (
+    SELECT query.row_no, query.vec_id AS query_id, other.vec_id,
+        list_dot_product(query.vector, other.vector)::BIGINT AS score
+    FROM vectors query JOIN vectors other ON query.row_no <> other.row_no WHERE query.vec_id % 100 = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY row_no ORDER BY score DESC, vec_id)::INT AS rank, vec_id, score
+FROM scores QUALIFY rank <= 10
+"""
+
+IMPORTANCE_SAMPLE = rf"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS page, *, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (SELECT doc_id, text, false AS is_target FROM documents UNION ALL SELECT NULL, text, true FROM benchmark)
+), features AS MATERIALIZED (
+    SELECT page, is_target, feature FROM (
+        SELECT page, is_target, unnest([word, word || ' ' || following]) AS feature
+        FROM (SELECT page, is_target, unnest(words) AS word, unnest(words[2:]) AS following FROM texts)
+    ) WHERE feature IS NOT NULL
+), hashed AS MATERIALIZED (
+    SELECT page, is_target, bucket FROM features JOIN (
+        SELECT feature, {crc32_of("feature")} % 10000 AS bucket FROM (SELECT DISTINCT feature FROM features)
+    ) USING (feature)
+), gains AS (
+    SELECT bucket, floor(1000 * ln(
+        (t + 1) * (sum(s) OVER () + 10000)::DOUBLE / ((s + 1) * (sum(t) OVER () + 10000)::DOUBLE))) AS gain
+    FROM (SELECT bucket, count(*) FILTER (NOT is_target) AS s, count(*) FILTER (is_target) AS t FROM hashed GROUP BY 1)
+), weights AS (
+    SELECT page, count(*) AS features, floor(sum(gain) / count(*))::BIGINT AS mean
+    FROM hashed JOIN gains USING (bucket) GROUP BY page
+), scored AS (
+    SELECT doc_id, coalesce(features, 0) AS n_features, coalesce(mean, 0) AS weight, len(words) >= 20 AS eligible,
+        ('0x' || sha256(concat('7:', doc_id))[:8])::BIGINT::DOUBLE AS draw,
+        weight + floor(-1000 * ln(-ln((draw + 0.5) / 4294967296)))::BIGINT AS score
+    FROM texts LEFT JOIN weights USING (page) WHERE NOT is_target
+), placed AS (
+    SELECT *, row_number() OVER (PARTITION BY eligible ORDER BY score DESC, doc_id NULLS LAST) AS place,
+        25 * count(*) OVER (PARTITION BY eligible) // 100 AS quota
+    FROM scored
+)
+SELECT doc_id, n_features, weight, score, CASE WHEN eligible AND place <= quota THEN place END AS rank FROM placed
+"""

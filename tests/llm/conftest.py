@@ -2,16 +2,20 @@
 
 import pytest
 
+from sightline.llm.prefix_trie import FOREST_PATHS
 from sightline.llm.simhash import SIGNATURE_ROWS
 from sightline.llm.substring_dedup import BUCKET_BYTES, SEGMENT_WINDOWS
+from sightline.llm.vector_search import BLOCK_VALUES
 from tests.conftest import TINY_LIMITS
 
+_LIMITS = {SIGNATURE_ROWS: 30, BUCKET_BYTES: 500, SEGMENT_WINDOWS: 700, FOREST_PATHS: 20, BLOCK_VALUES: 200}
+
 
 @pytest.fixture(scope="session")
 def cramped_spark(spark):
     """A session whose limits are so low that small corpora take every path meant for huge, skewed ones."""
     session = spark.newSession()
-    for key, value in (TINY_LIMITS | {SIGNATURE_ROWS.key: 30, BUCKET_BYTES.key: 500, SEGMENT_WINDOWS.key: 700}).items():
+    for key, value in (TINY_LIMITS | {setting.key: limit for setting, limit in _LIMITS.items()}).items():
         session.conf.set(key, value)
     return session
 

@@ -22,8 +22,10 @@ def write_corpus(spark, folder: Path, rows: list[tuple], labels: list[tuple]) ->
 
 
 @pytest.fixture(scope="module")
-def from_nothing(side_by_side, spark, tmp_path_factory):
+def from_nothing(side_by_side, spark, small_dir, tmp_path_factory):
     data_dir = write_corpus(spark, tmp_path_factory.mktemp("empty"), [], [])
+    for table in ("benchmark", "embeddings", "conversations"):
+        spark.read.parquet(f"{small_dir}/{table}.parquet").limit(0).write.parquet(f"{data_dir}/{table}.parquet")
     return side_by_side("from_nothing", lambda job: job(spark.newSession(), data_dir).collect())
 
 
