@@ -1,15 +1,32 @@
 """Array helpers for the Python steps, which work on pieces of bounded size."""
 
+import pickle
 from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
+class _Parcel:
+    """Pickles as its content together with the code of that content's classes, which executors may not have."""
+
+    def __init__(self, content: object):
+        self._content = content
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._content),)
+
+
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Send a value of bounded size to each executor once, rather than with every task."""
+    return spark.sparkContext.broadcast(_Parcel(value))
+
+
 def utf8(column: str) -> Column:
     """The bytes of a text column, none for null. Unlike a string, they reach Python even if malformed."""
     return F.coalesce(F.col(column), F.lit("")).cast("binary")

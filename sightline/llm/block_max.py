@@ -9,7 +9,10 @@ from sightline.llm.batches import ranges
 
 # Products are rounded to this many places, so that equal ones tie in whatever order they were summed.
 _PLACES = 12
-_BLOCKS_AT_ONCE = 8
+_FIRST_BLOCKS = 3
+# A posting list that holds at least one in so many vectors is stored as a full row, and multiplied as a matrix.
+# Such rows may take this many times the room of all postings.
+_DENSE_FROM_ONE_IN, _DENSE_ROOM = 32, 4
 
 
 class Vector(NamedTuple):
@@ -19,50 +22,94 @@ class Vector(NamedTuple):
     weights: np.ndarray
 
 
+class _Queries(NamedTuple):
+    """Several queries: their weights on the dense terms, and each ``cell`` of their other terms' lists."""
+
+    dense: np.ndarray
+    query: np.ndarray
+    cell: np.ndarray
+    weight: np.ndarray
+
+
+def _entries(vectors: Sequence[Vector]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    rows = np.repeat(np.arange(len(vectors)), np.array([len(vector.terms) for vector in vectors], int))
+    terms = np.concatenate([np.empty(0, int), *(vector.terms for vector in vectors)])
+    return rows, terms, np.concatenate([np.empty(0), *(vector.weights for vector in vectors)])
+
+
+def _sums(rows: np.ndarray, columns: np.ndarray, amounts: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+    return np.bincount(rows * shape[1] + columns, amounts, shape[0] * shape[1]).astype(float, copy=False).reshape(shape)
+
+
 class BlockMaxIndex:
-    """Posting lists that are cut into blocks of vectors, each block with its greatest weight.
+    """Posting lists that are cut into cells, one for each block of vectors, each with its greatest weight.
 
     Those maxima bound what any vector of a block can score. A search reads the blocks with the best bounds
-    first, and stops at one that cannot beat what it has found. Bounds are tightest if similar vectors are
+    first, and then only those that can beat what it has found. Bounds are tightest if similar vectors are
     given next to each other.
     """
 
     def __init__(self, vectors: Sequence[Vector], term_count: int, block_size: int = 64):
-        self._block_size, self._blocks = block_size, -(-len(vectors) // block_size)
-        rows = np.repeat(np.arange(len(vectors)), np.array([len(vector.terms) for vector in vectors], int))
-        terms = np.concatenate([np.empty(0, int), *(vector.terms for vector in vectors)])
-        weights = np.concatenate([np.empty(0), *(vector.weights for vector in vectors)])
-        cells = terms * self._blocks + rows // block_size
-        by_term = np.argsort(cells, kind="stable")
-        self._place_in_block, self._weights = (rows[by_term] % block_size).astype(np.int32), weights[by_term]
-        self._cell_starts = np.searchsorted(cells[by_term], np.arange(term_count * self._blocks + 1)).astype(np.int32)
-        self._block_max = np.zeros((term_count, self._blocks))
-        np.maximum.at(self._block_max.reshape(-1), cells, weights)
-
-    def _products(self, query: Vector, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The vectors of some blocks that share a term with the query, and their dot products with it."""
-        cells = (blocks[:, None] + query.terms * self._blocks).ravel()
-        counts = self._cell_starts[cells + 1] - self._cell_starts[cells]
-        postings = ranges(self._cell_starts[cells], counts)
-        block, term = np.divmod(np.repeat(np.arange(len(cells)), counts), len(query.terms))
-        slots = block * self._block_size + self._place_in_block[postings]
-        sums = np.bincount(slots, self._weights[postings] * query.weights[term])
-        block, place = np.divmod(found := np.flatnonzero(sums), self._block_size)
-        return blocks[block] * self._block_size + place, sums[found].round(_PLACES)
-
-    def nearest(self, query: Vector, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of the ``count`` vectors with the greatest positive dot product, and those products.
+        self._block_size, self._blocks = block_size, max(-(-len(vectors) // block_size), 1)
+        rows, terms, weights = _entries(vectors)
+        lengths = np.bincount(terms, minlength=term_count)
+        longest = np.argsort(-lengths, kind="stable")[: _DENSE_ROOM * len(terms) // (self._blocks * block_size)]
+        longest = longest[lengths[longest] * _DENSE_FROM_ONE_IN >= len(vectors)]
+        self._dense_row = np.full(term_count, -1, np.int32)
+        self._dense_row[longest] = np.arange(len(longest))
+        is_dense = self._dense_row[terms] >= 0
+        block, place = np.divmod(rows, block_size)
+        self._dense = np.zeros((self._blocks, len(longest), block_size))
+        self._dense[block[is_dense], self._dense_row[terms[is_dense]], place[is_dense]] = weights[is_dense]
+        self._dense_max = self._dense.max(axis=2).T
+
+        listed = np.flatnonzero(~is_dense)[np.argsort(terms[~is_dense], kind="stable")]
+        self._rows, self._weights = rows[listed].astype(np.int32), weights[listed]
+        heads = np.flatnonzero(np.diff(terms[listed] * self._blocks + block[listed], prepend=-1))
+        self._first_cell = np.searchsorted(terms[listed[heads]], np.arange(term_count + 1)).astype(np.int32)
+        self._first_posting = np.append(heads, len(listed)).astype(np.int32)
+        self._cell_block = block[listed[heads]].astype(np.int32)
+        self._cell_max = np.maximum.reduceat(self._weights, heads)
+
+    def _look_up(self, vectors: Sequence[Vector]) -> _Queries:
+        rows, terms, weights = _entries(vectors)
+        dense, is_dense = np.zeros((len(vectors), len(self._dense_max))), self._dense_row[terms] >= 0
+        dense[rows[is_dense], self._dense_row[terms[is_dense]]] = weights[is_dense]
+        cells = self._first_cell[terms + 1] - self._first_cell[terms]
+        return _Queries(dense, rows.repeat(cells), ranges(self._first_cell[terms], cells), weights.repeat(cells))
+
+    def _products(self, queries: _Queries, wanted: np.ndarray) -> np.ndarray:
+        """The dot products of each query with the vectors of its ``wanted`` blocks, and 0 for the others."""
+        is_read = wanted[queries.query, self._cell_block[queries.cell]]
+        query, cell, weight = (values[is_read] for values in queries[1:])
+        counts = self._first_posting[cell + 1] - self._first_posting[cell]
+        postings, shape = ranges(self._first_posting[cell], counts), (len(wanted), self._blocks * self._block_size)
+        amounts = weight.repeat(counts) * self._weights[postings]
+        products = _sums(query.repeat(counts), self._rows[postings], amounts, shape)
+        by_block = products.reshape(len(wanted), self._blocks, -1)
+        for block in np.flatnonzero(wanted.any(axis=0)):
+            by_block[wanted[:, block], block] += queries.dense[wanted[:, block]] @ self._dense[block]
+        return products
+
+    def nearest(self, vectors: Sequence[Vector], count: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each query, the numbers of the ``count`` vectors with the greatest positive dot product, and those.
 
         They come in descending order, and ties go to the vector that was given first.
         """
-        bounds = query.weights @ self._block_max[query.terms]
-        waiting = np.argsort(-bounds)[: np.count_nonzero(bounds)]
-        rows, products = np.empty(0, int), np.empty(0)
-        while len(waiting):
-            more_rows, more_products = self._products(query, waiting[:_BLOCKS_AT_ONCE])
-            rows, products = np.append(rows, more_rows), np.append(products, more_products)
-            best = np.lexsort((rows, -products))[:count]
-            rows, products, waiting = rows[best], products[best], waiting[_BLOCKS_AT_ONCE:]
-            if len(rows) == count:
-                waiting = waiting[bounds[waiting] + 10.0**-_PLACES >= products[-1]]
-        return rows, products
+
+        def kth_best(values: np.ndarray, k: int) -> np.ndarray:
+            return np.partition(values, -k)[:, -k, None] if k <= values.shape[1] else np.zeros((len(values), 1))
+
+        queries, shape = self._look_up(vectors), (len(vectors), self._blocks)
+        at_most = queries.weight * self._cell_max[queries.cell]
+        bounds = _sums(queries.query, self._cell_block[queries.cell], at_most, shape) + queries.dense @ self._dense_max
+        first = (bounds > 0) & (bounds >= kth_best(bounds, _FIRST_BLOCKS + count // self._block_size))
+        products = self._products(queries, first)
+        may_win = (bounds > 0) & (bounds + 10.0**-_PLACES >= kth_best(products, count))
+        products = (products + self._products(queries, may_win & ~first)).round(_PLACES)
+        found = []
+        for own, (least,) in zip(products, kth_best(products, count)):
+            rows = np.flatnonzero(own >= least if least else own)
+            best = rows[np.argsort(-own[rows], kind="stable")[:count]]
+            found.append((best, own[best]))
+        return found

@@ -6,7 +6,7 @@ endings no single form may be common enough to learn from, and a stem also finds
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from zlib import crc32
 
 import numpy as np
@@ -15,10 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sightline.llm.batches import by_bytes, decoded
-from sightline.operators.frames import aggregate, spread
+from sightline.llm.rows import stored
+from sightline.operators.frames import aggregate
+from sightline.operators.skew import attach
 
 _WORD = re.compile(r"\w+")
-_LONGEST_WORD = 64
+# Two uses of a word are the same if so many words on each side are.
+_CONTEXT_WORDS = 8
 _SHORTEST_STEM, _LONGEST_STEM = 3, 12
 _TEXT_BYTES_AT_ONCE = 1 << 20
 
@@ -31,61 +34,52 @@ def _stems(word: str) -> list[str]:
     return [f"{word[:length]}*" for length in range(_SHORTEST_STEM, min(len(word), _LONGEST_STEM) + 1)]
 
 
-class Vocabulary:
-    """Numbered ``terms``, of which a word matches at most one. The number after the last stands for any word."""
+class TellingTerms:
+    """Words and stems with the ``emphasis`` that each deserves. A word matches at most one of them."""
 
-    def __init__(self, terms: Sequence[str]):
-        self.terms = list(terms)
-        self.any_word = len(self.terms)
-        self._numbers = {term: number for number, term in enumerate(self.terms)}
-        self._heads = {term[:_SHORTEST_STEM] for term in self.terms}
+    def __init__(self, emphasis: Mapping[str, float]):
+        self.emphasis = dict(emphasis)
+        self._beginnings = tuple(term[:-1] for term in self.emphasis if term.endswith("*"))
 
-    def counts(self, text: str) -> list[tuple[int, int]]:
-        """How often a text has each term, by number, and lastly ``any_word``. Empty if it has none of the terms."""
-        words, heads, found = _words(text), self._heads, Counter()
-        for word, count in Counter([word for word in words if word[:_SHORTEST_STEM] in heads]).items():
-            for term in self._numbers.keys() & [word, *_stems(word)]:
-                found[self._numbers[term]] += count
-        return [*sorted(found.items()), (self.any_word, len(words))] if found else []
+    def counts(self, text: str) -> Counter:
+        """How often a text has each of its words. Those that a telling stem matches count as that stem."""
+        counts = Counter(_words(text))
+        for word in [word for word in counts if word.startswith(self._beginnings)]:
+            (stem,) = self.emphasis.keys() & _stems(word)
+            counts[stem] += counts.pop(word)
+        return counts
 
 
 def _word_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each distinct word of each example, with a hash of the two words around its last use."""
+    """Each distinct word of each example, with a hash of the words around its last use."""
     for batch in by_bytes(batches, "text", _TEXT_BYTES_AT_ONCE):
-        found, contexts, sizes = [], [], []
+        found, contexts = [], []
         for words in map(_words, decoded(batch["text"])):
-            around = dict(zip(words, zip(["", *words], [*words[1:], ""])))
-            found += around
-            contexts += [crc32(f"{before} {after}".encode()) for before, after in around.values()]
-            sizes.append(len(around))
+            last_use = dict(zip(words, range(len(words))))
+            sums = np.cumsum([0, *map(crc32, map(str.encode, words))])
+            places = np.fromiter(last_use.values(), int)
+            before, through = (sums.take(places + step, mode="clip") for step in (-_CONTEXT_WORDS, _CONTEXT_WORDS + 1))
+            found += last_use
+            contexts.append((through - before).astype(np.int32))
         yield pa.record_batch(
             {
                 "word": pa.array(found, pa.string()),
-                "context": pa.array(contexts, pa.int64()),
-                "toxic": np.repeat(batch["toxic"].to_numpy(zero_copy_only=False), sizes),
+                "context": np.concatenate(contexts),
+                "toxic": np.repeat(batch["toxic"].to_numpy(zero_copy_only=False), list(map(len, contexts))),
             }
         )
 
 
 def _uses(examples: DataFrame) -> DataFrame:
-    """How often each ``term`` is used ``in_toxic`` and ``in_clean`` examples.
+    """How often each ``word`` is used ``in_toxic`` and ``in_clean`` examples, once for each ``term`` that it matches.
 
-    Uses of a word between the same two neighbours count once. Otherwise every word of a toxic text with many
-    copies would look telling. A stem gets no credit for its most toxic form, or each beginning of an insult would.
+    Uses in the same passage count once. Otherwise every word of a toxic text with many copies would look telling.
     """
-    contexts = examples.mapInArrow(_word_contexts, "word STRING, context BIGINT, toxic BOOLEAN")
-    distinct = contexts.where(F.length("word") <= _LONGEST_WORD).distinct()
-    words = aggregate(distinct, ["word"], "count_if(toxic) AS in_toxic", "count_if(NOT toxic) AS in_clean")
-    # Words with the same head are brought together first, so that their many stems need no shuffle.
-    by_head = spread(words.selectExpr("*", f"left(word, {_SHORTEST_STEM}) AS head"), "head")
+    contexts = examples.mapInArrow(_word_contexts, "word STRING, context INT, toxic BOOLEAN").distinct()
+    words = stored(aggregate(contexts, ["word"], "count_if(toxic) AS in_toxic", "count_if(NOT toxic) AS in_clean"))
     lengths = range(_SHORTEST_STEM, _LONGEST_STEM + 1)
     stems = ", ".join(f"IF(length(word) >= {length}, left(word, {length}) || '*', NULL)" for length in lengths)
-    return aggregate(
-        by_head.selectExpr("*", f"explode(array(word, {stems})) AS term").where("term IS NOT NULL"),
-        ["head", "term"],
-        "sum(in_toxic) - max(IF(term = word, 0, in_toxic)) AS in_toxic",
-        "sum(in_clean) AS in_clean",
-    )
+    return words.selectExpr("*", f"explode(array(word, {stems})) AS term").where("term IS NOT NULL")
 
 
 def _without_overlaps(ranked: Sequence[str]) -> list[str]:
@@ -99,21 +93,33 @@ def _without_overlaps(ranked: Sequence[str]) -> list[str]:
 
 
 def select_terms(
-    examples: DataFrame, toxic: int, clean: int, min_significance: float, min_rate_ratio: float, limit: int
-) -> Vocabulary:
-    """Up to ``limit`` terms that most surely go with toxicity, among so many ``toxic`` and ``clean`` examples.
+    examples: DataFrame, toxic: int, clean: int, min_significance: float, min_rate_ratio: float
+) -> TellingTerms:
+    """All terms that surely go with toxicity, among so many ``toxic`` and ``clean`` examples.
 
-    They are ranked by their log-likelihood ratio (Dunning, 1993). Of equally good stems the longest wins.
+    They are ranked by their log-likelihood ratio (Dunning, 1993), and of equally good stems the longest wins.
+    A term's emphasis is one plus the logarithm of how many times commoner it is in toxic texts.
     """
 
     def log_likelihood(hits: Column, total: int) -> Column:
         return sum(part * F.log(F.greatest(part, F.lit(1)) / max(total, 1)) for part in (hits, total - hits))
 
-    # An example may use several forms of a stem, so uses can outnumber the examples.
-    in_toxic, in_clean = F.least("in_toxic", F.lit(toxic)), F.least("in_clean", F.lit(clean))
-    apart = log_likelihood(in_toxic, toxic) + log_likelihood(in_clean, clean)
-    significance = 2 * (apart - log_likelihood(in_toxic + in_clean, toxic + clean))
+    def significance(in_clean: Column) -> Column:
+        # An example may use several forms of a stem, so uses can outnumber the examples.
+        in_toxic, in_clean = F.least("in_toxic", F.lit(toxic)), F.least(in_clean, F.lit(clean))
+        apart = log_likelihood(in_toxic, toxic) + log_likelihood(in_clean, clean)
+        return 2 * (apart - log_likelihood(in_toxic + in_clean, toxic + clean))
+
+    uses = _uses(examples)
+    # A stem gets no credit for its most toxic form, or each beginning of an insult would.
+    credit = "sum(in_toxic) - max(IF(term = word, 0, in_toxic)) AS in_toxic"
+    # Clean uses can only count against a term, so they are added up just for those that would pass without any.
+    hopeful = aggregate(uses.where("in_toxic > 0"), ["term"], credit).where(significance(F.lit(0)) >= min_significance)
+    counted = aggregate(attach(uses.drop("in_toxic"), hopeful, ["term"]), hopeful.columns, "sum(in_clean) AS in_clean")
     is_commoner = F.col("in_toxic") * clean > min_rate_ratio * F.col("in_clean") * toxic
-    telling = _uses(examples).where(is_commoner & (significance >= min_significance))
-    best = telling.orderBy(significance.desc(), F.length("term").desc(), "term").limit(limit)
-    return Vocabulary(_without_overlaps([row.term for row in best.collect()]))
+    smoothed_ratio = (F.col("in_toxic") + 0.5) * (clean + 1) / ((F.col("in_clean") + 0.5) * (toxic + 1))
+    rated = counted.where(is_commoner).withColumn("significance", significance(F.col("in_clean")))
+    telling = rated.where(F.col("significance") >= min_significance)
+    rows = telling.withColumn("emphasis", 1 + F.log(F.greatest(smoothed_ratio, F.lit(1)))).collect()
+    emphasis = {r.term: r.emphasis for r in sorted(rows, key=lambda r: (-r.significance, -len(r.term), r.term))}
+    return TellingTerms({term: emphasis[term] for term in _without_overlaps(list(emphasis))})

@@ -1,96 +1,120 @@
 """Toxicity scores from the votes of the nearest labelled examples, by exact TF-IDF cosine.
 
-A few words make a text toxic, and over all words the cosine would measure its topic instead. So the
-vectors span the words and stems that the labels single out, as is usual for nearest-neighbour text
-classifiers (Yang and Pedersen, 1997). Their document frequencies come from the whole corpus. One more
-axis counts all words, which tells a chance use in a long text from the same word in a short outburst.
+Every word of a text is in its vector. But a few words make a text toxic, and with plain weights the cosine would
+measure its topic instead. So the words and stems that the labels single out weigh more (Lan et al., 2009).
+Document frequencies come from the whole corpus.
 """
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import batched, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from sightline.llm.batches import decoded, utf8
+from sightline.llm.batches import decoded, share, utf8
 from sightline.llm.block_max import BlockMaxIndex, Vector
 from sightline.llm.rows import first_turns, stored
-from sightline.llm.telling_terms import Vocabulary, select_terms
-from sightline.operators.frames import ROWS_SO_FAR, aggregate, over, spread
-from sightline.scratch import checkpoint, checkpoint_with
+from sightline.llm.telling_terms import TellingTerms, select_terms
+from sightline.operators.frames import ROWS_SO_FAR, aggregate, over, spread, top_rows
+from sightline.scratch import checkpoint_with
 
 _NEIGHBOUR = pa.struct({"doc_id": pa.int64(), "similarity": pa.float64(), "toxic": pa.bool_()})
 _VERDICT = pa.struct({"score": pa.float64(), "terms": pa.list_(pa.string()), "evidence": pa.list_(_NEIGHBOUR)})
+_TEXTS_AT_ONCE = 64
+# Very long words take the room of one posting for every so many letters.
+_POSTING_LETTERS = 32
 
 
 @dataclass(frozen=True)
 class Training:
-    """How a model is fitted. The three ``max_`` limits bound what is collected and sent to every task."""
+    """How a model is fitted. The two ``max_`` limits bound the labelled rows, and so what is sent to every task."""
 
     neighbours: int = 15
-    # Labelled documents are drawn at random up to this many, and to this many distinct terms summed over them.
+    # Labelled documents are drawn at random up to this many, and show which terms are telling.
     max_examples: int = 50_000
-    max_postings: int = 2_000_000
-    max_terms: int = 4096
-    # A term must reach this log-likelihood ratio and be this many times commoner in toxic texts.
+    # They are indexed whole, in the order of the draw, up to this many distinct terms summed over them.
+    max_postings: int = 1_000_000
+    # A telling term must reach this log-likelihood ratio and be this many times commoner in toxic texts.
     min_significance: float = 20.0
     min_rate_ratio: float = 4.0
 
 
-def _tf_idf(term_counts: Sequence[tuple[int, int]], idf: np.ndarray) -> Vector:
+def _sigmoid(log_odds: np.ndarray | float) -> np.ndarray | float:
+    return 0.5 + 0.5 * np.tanh(log_odds / 2)
+
+
+def _numbered(terms: Iterable[str], numbers: dict[str, int]) -> np.ndarray:
+    """The number of each term. All that no example has share the one after the last."""
+    return np.fromiter(map(numbers.get, terms, repeat(len(numbers))), int)
+
+
+def _tf_idf(terms: np.ndarray, counts: np.ndarray, term_weights: np.ndarray) -> Vector:
     """A vector of length one, in which repeats of a term count logarithmically."""
-    terms, counts = np.array(term_counts, int).reshape(-1, 2).T
-    weights = (1 + np.log(counts)) * idf[terms]
+    weights = (1 + np.log(counts)) * term_weights[terms]
     return Vector(terms, weights / np.sqrt(weights @ weights))
 
 
-def _sigmoid(log_odds: np.ndarray | float) -> np.ndarray | float:
-    return 0.5 + 0.5 * np.tanh(log_odds / 2)
+@dataclass(frozen=True)
+class Examples:
+    """The indexed examples. A term's weight is its inverse document frequency, times its emphasis if it has one."""
+
+    numbers: dict[str, int]
+    term_weights: np.ndarray
+    index: BlockMaxIndex
+    ids: np.ndarray
+    is_toxic: np.ndarray
+
+    def votes(self, texts: Sequence[Counter], count: int, leave_out: Iterable[int | None]) -> Iterator[tuple]:
+        """For each text, the toxic share of its nearest examples' votes, and each one's id, similarity and label.
+
+        A vote weighs (1 - cosine distance) to the fourth power. One more full vote is always clean, so that faint
+        resemblance alone convicts nothing.
+        """
+        vectors = [
+            _tf_idf(_numbered(terms, self.numbers), np.fromiter(terms.values(), int), self.term_weights)
+            for terms in texts
+        ]
+        for (rows, similarity), own_id in zip(self.index.nearest(vectors, count + 1), leave_out):
+            others = np.flatnonzero(self.ids[rows] != own_id)[:count]
+            rows, similarity = rows[others], similarity[others]
+            weights, is_toxic = similarity**4, self.is_toxic[rows]
+            evidence = zip(self.ids[rows].tolist(), similarity.tolist(), is_toxic.tolist())
+            yield weights[is_toxic].sum() / (weights.sum() + 1), list(evidence)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Indexed examples, and the line that turns their vote into log-odds."""
+    """The telling terms, the shared ``Examples``, and the line that turns their vote into log-odds."""
 
-    vocabulary: Vocabulary
-    idf: np.ndarray
-    index: BlockMaxIndex
-    example_ids: np.ndarray
-    example_is_toxic: np.ndarray
+    telling: TellingTerms
+    examples: Broadcast
     neighbours: int
     slope: float = 0.0
     intercept: float = -np.inf
 
-    def vote(self, term_counts: Sequence[tuple[int, int]], leave_out: int | None = None) -> tuple[float, list[tuple]]:
-        """The toxic share of the nearest examples' votes, and each one's id, similarity and label.
-
-        A vote weighs (1 - cosine distance) squared. One more full vote is always clean, so that faint
-        resemblance alone convicts nothing.
-        """
-        if not term_counts:
-            return 0.0, []
-        rows, similarity = self.index.nearest(_tf_idf(term_counts, self.idf), self.neighbours + 1)
-        others = np.flatnonzero(self.example_ids[rows] != leave_out)[: self.neighbours]
-        rows, similarity = rows[others], similarity[others]
-        weights, is_toxic = similarity**2, self.example_is_toxic[rows]
-        evidence = zip(self.example_ids[rows].tolist(), similarity.tolist(), is_toxic.tolist())
-        return weights[is_toxic].sum() / (weights.sum() + 1), list(evidence)
+    def polls(self, texts: pa.Array, leave_out: Iterable[int | None]) -> Iterator[tuple[Counter, tuple]]:
+        """The terms of each text, and the outcome of ``Examples.votes``."""
+        for batch in batched(zip(map(self.telling.counts, decoded(texts)), leave_out), _TEXTS_AT_ONCE):
+            counted, own_ids = zip(*batch)
+            yield from zip(counted, self.examples.value.votes(counted, self.neighbours, own_ids))
 
     def verdict(self, text: str) -> Column:
         """A struct for a text column: its ``score``, the telling ``terms`` in it, and the ``evidence``."""
 
-        def judge(text: str) -> tuple:
-            term_counts = self.vocabulary.counts(text)
-            vote, evidence = self.vote(term_counts)
-            found = [self.vocabulary.terms[number] for number, _ in term_counts[:-1]]
-            return _sigmoid(self.slope * vote + self.intercept), found, evidence
-
         @F.arrow_udf(from_arrow_type(_VERDICT))
         def judge_toxicity(texts: pa.Array) -> pa.Array:
-            return pa.array(map(judge, decoded(texts)), _VERDICT, size=len(texts))
+            telling = self.telling.emphasis.keys()
+            verdicts = (
+                (_sigmoid(self.slope * vote + self.intercept), sorted(telling & terms.keys()), evidence)
+                for terms, (vote, evidence) in self.polls(texts, repeat(None))
+            )
+            return pa.array(verdicts, _VERDICT, size=len(texts))
 
         # Marked like this, the search is not run a second time for a filter on its result.
         return judge_toxicity.asNondeterministic()(utf8(text))
@@ -98,10 +122,11 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """``docs`` with ``score``, the chance of being toxic, the telling ``terms`` found, and the ``evidence``.
 
-        The evidence lists the nearest examples with their similarity and label, nearest first. The score
-        depends on the whole text and on nothing else. A text without a telling term, empty and null ones
-        included, has no neighbours and gets the lowest score. Equally near examples are taken in a fixed order.
-        Every row comes back, even if it is repeated or has a null id. Columns of these three names are replaced.
+        The evidence lists the nearest examples with their similarity and label, nearest first. The score depends
+        on the whole text, however long, and on nothing else. A text that shares no word with any example, such as
+        an empty or null one, has no neighbours and gets the lowest score. Equally near examples are taken in a
+        fixed order. Every row comes back, even if it is repeated or has a null id. Columns of these three names
+        are replaced.
         """
         judged = docs.withColumn("score", self.verdict("text"))
         return judged.withColumns({field.name: F.col("score")[field.name] for field in _VERDICT})
@@ -111,31 +136,59 @@ class ToxicityModel:
         return docs.where(self.verdict("text")["score"] < threshold)
 
 
-def _with_term_counts(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    @F.arrow_udf("MAP<INT, INT>")
-    def count_terms(batch: pa.Array) -> pa.Array:
-        return pa.array([vocabulary.counts(text) for text in decoded(batch)], pa.map_(pa.int32(), pa.int32()))
-
-    return texts.select("doc_id", F.xxhash64("text").alias("text_hash"), count_terms("text").alias("term_counts"))
-
-
-def _inverse_document_frequencies(counted: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    frequencies, total = np.zeros(vocabulary.any_word + 1), counted.count()
-    for term, documents in counted.select(F.explode(F.map_keys("term_counts"))).groupBy("col").count().collect():
-        frequencies[term] = documents
-    frequencies[vocabulary.any_word] = total
-    return 1 + np.log((1 + total) / (1 + frequencies))
-
-
-def _indexed(examples: DataFrame, vocabulary: Vocabulary, idf: np.ndarray, neighbours: int) -> ToxicityModel:
-    """A model that can vote. Examples with the same heaviest term share blocks, which keeps the bounds tight."""
-    table = examples.where("size(term_counts) > 0").toArrow().sort_by("turn")
-    vectors = [_tf_idf(term_counts.as_py(), idf) for term_counts in table["term_counts"]]
+def _first_examples(sample: DataFrame, telling: TellingTerms, max_postings: int) -> DataFrame:
+    """The first drawn texts that fit the index, each once, with their ``term_counts``."""
+
+    @F.arrow_udf("BIGINT")
+    def room_needed(texts: pa.Array) -> pa.Array:
+        counted = map(telling.counts, decoded(texts))
+        return pa.array([max(len(terms), len("".join(terms)) // _POSTING_LETTERS) for terms in counted], pa.int64())
+
+    @F.arrow_udf("MAP<STRING, BIGINT>")
+    def count_terms(texts: pa.Array) -> pa.Array:
+        return pa.array(list(map(telling.counts, decoded(texts))), pa.map_(pa.string(), pa.int64()))
+
+    hashed = sample.withColumn("text_hash", F.xxhash64("text"))
+    sizes = hashed.withColumn("size", room_needed("text")).drop("text")
+    per_id = top_rows(sizes, ["doc_id"], "text_hash", 1, "nth_text")
+    distinct = top_rows(per_id, ["text_hash", "toxic"], "turn", 1, "nth_copy")
+    fitting = distinct.where(F.col("size").between(1, max_postings))
+    filled = fitting.selectExpr("doc_id", "text_hash", f"sum(size) {over([], 'turn', ROWS_SO_FAR)} AS postings")
+    chosen = hashed.join(F.broadcast(filled.where(F.col("postings") <= max_postings)), ["doc_id", "text_hash"])
+    return stored(spread(chosen, "doc_id").dropDuplicates(["doc_id"]).withColumn("term_counts", count_terms("text")))
+
+
+def _inverse_document_frequencies(texts: DataFrame, telling: TellingTerms, numbers: dict[str, int]) -> np.ndarray:
+    """For each numbered term, over all texts. Any other word is taken to be in one text only."""
+    known = share(texts.sparkSession, numbers)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        holders = np.zeros(len(known.value) + 1, np.int64)
+        for batch in batches:
+            for text in decoded(batch["text"]):
+                holders[_numbered(telling.counts(text), known.value)] += 1
+        yield pa.record_batch({"term": np.flatnonzero(holders), "holders": holders[holders > 0]})
+
+    partial = texts.select("text").mapInArrow(count, "term BIGINT, holders BIGINT").where(F.col("term") < len(numbers))
+    totals, frequencies = aggregate(partial, ["term"], "sum(holders) AS holders").toArrow(), np.ones(len(numbers) + 1)
+    frequencies[totals["term"].to_numpy()] = totals["holders"].to_numpy()
+    return 1 + np.log((1 + texts.count()) / (1 + frequencies))
+
+
+def _indexed(examples: DataFrame, texts: DataFrame, telling: TellingTerms) -> Examples:
+    """Examples with the same heaviest term share blocks, which keeps the bounds tight."""
+    table = examples.select("doc_id", "toxic", "turn", "term_counts").toArrow().sort_by("turn")
+    maps = table["term_counts"].combine_chunks()
+    encoded, counts = maps.keys.dictionary_encode(), maps.items.to_numpy()
+    numbers, terms = {term: no for no, term in enumerate(encoded.dictionary.to_pylist())}, encoded.indices.to_numpy()
+    weights = _inverse_document_frequencies(texts, telling, numbers)
+    for term in telling.emphasis.keys() & numbers.keys():
+        weights[numbers[term]] *= telling.emphasis[term]
+    vectors = [_tf_idf(terms[a:b], counts[a:b], weights) for a, b in pairwise(maps.offsets.to_pylist())]
     heaviest = [(vector.terms[vector.weights.argmax()], -vector.weights.max()) for vector in vectors]
     order = np.array(sorted(range(len(vectors)), key=heaviest.__getitem__), int)
-    index = BlockMaxIndex([vectors[row] for row in order], len(idf))
-    ids, is_toxic = table["doc_id"].to_numpy()[order], table["toxic"].to_numpy()[order]
-    return ToxicityModel(vocabulary, idf, index, ids, is_toxic, neighbours)
+    index = BlockMaxIndex([vectors[row] for row in order], len(weights))
+    return Examples(numbers, weights, index, table["doc_id"].to_numpy()[order], table["toxic"].to_numpy()[order])
 
 
 def platt_line(votes: np.ndarray, is_toxic: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
@@ -157,12 +210,10 @@ def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
     """Let the other examples vote on each one, and fit the line to how those votes came out."""
 
     @F.arrow_udf("DOUBLE")
-    def vote_of_others(ids: pa.Array, term_counts: pa.Array) -> pa.Array:
-        votes = [model.vote(counts.as_py(), leave_out=own.as_py())[0] for own, counts in zip(ids, term_counts)]
-        return pa.array(votes, pa.float64())
+    def vote_of_others(ids: pa.Array, texts: pa.Array) -> pa.Array:
+        return pa.array([vote for _, (vote, _) in model.polls(texts, ids.to_pylist())], pa.float64())
 
-    vote = F.round(vote_of_others("doc_id", "term_counts"), 3)
-    votes = spread(examples, "doc_id").withColumn("vote", vote)
+    votes = examples.withColumn("vote", F.round(vote_of_others("doc_id", "text"), 3))
     outcomes = sorted(votes.groupBy("vote", "toxic").count().collect())
     if not any(outcome.toxic for outcome in outcomes):
         return model
@@ -171,11 +222,11 @@ def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
-    """Learn from the documents that ``labels`` (``doc_id``, ``toxic``) covers. No text is shuffled.
+    """Learn from the documents that ``labels`` (``doc_id``, ``toxic``) covers. Only examples are shuffled.
 
     Labels with a null id or value, or without a document, are ignored. An id that is labelled both ways is
-    toxic, and one that several rows share is one example. With no toxic example, as from empty tables,
-    every score is 0.
+    toxic. Rows that share an id are one example, and so are equal texts with the same label. With no toxic
+    example, as from empty tables, every score is 0.
     """
     texts = docs.select("doc_id", utf8("text").alias("text"))
     verdicts = aggregate(labels.where("toxic IS NOT NULL"), ["doc_id"], "bool_or(boolean(toxic)) AS toxic")
@@ -183,12 +234,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     sample, toxic, clean = checkpoint_with(
         first_turns(usable, f"{count}L", training.max_examples), "count_if(toxic)", "count_if(NOT toxic)"
     )
-    limits = training.min_significance, training.min_rate_ratio, training.max_terms
-    vocabulary = select_terms(texts.join(F.broadcast(sample), "doc_id"), toxic, clean, *limits)
-    counted = stored(_with_term_counts(texts, vocabulary))
-    labelled = counted.join(F.broadcast(sample), "doc_id")
-    examples = aggregate(labelled, sample.columns, "min_by(term_counts, text_hash) AS term_counts")
-    postings = F.expr(f"sum(size(term_counts)) {over([], 'turn', ROWS_SO_FAR)}")
-    examples = checkpoint(examples.withColumn("postings", postings).where(F.col("postings") <= training.max_postings))
-    idf = _inverse_document_frequencies(counted, vocabulary)
-    return _calibrated(_indexed(examples, vocabulary, idf, training.neighbours), examples)
+    labelled = stored(texts.join(F.broadcast(sample), "doc_id"))
+    telling = select_terms(labelled, toxic, clean, training.min_significance, training.min_rate_ratio)
+    examples = _first_examples(labelled, telling, training.max_postings)
+    shared = share(docs.sparkSession, _indexed(examples, texts, telling))
+    return _calibrated(ToxicityModel(telling, shared, training.neighbours), examples)

@@ -1,6 +1,7 @@
 """The block-max search against brute force, and the classifier on held-out documents."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -34,21 +35,20 @@ def sparse(dense: np.ndarray) -> Vector:
 @pytest.mark.parametrize("block_size", [1, 7, 64])
 def test_the_index_finds_what_brute_force_finds_ties_included(block_size):
     rng = np.random.default_rng(0)
-    vectors = rng.integers(1, 3, (900, 30)) * (rng.random((900, 30)) < 0.1) / 3
+    vectors = rng.integers(1, 3, (900, 30)) * (rng.random((900, 30)) < np.tile([0.2, 0.02], 15)) / 3
     index = BlockMaxIndex([sparse(vector) for vector in vectors], 30, block_size)
-    for query in vectors[:100]:
+    for query, (rows, found) in zip(vectors[:100], index.nearest(list(map(sparse, vectors[:100])), 10), strict=True):
         products = (vectors @ query).round(12)
         best = [row for row in np.argsort(-products, kind="stable")[:10] if products[row] > 0]
-        rows, found = index.nearest(sparse(query), 10)
         assert (rows.tolist(), found.tolist()) == (best, products[best].tolist())
 
 
 def test_blocks_that_cannot_win_are_not_read(monkeypatch):
     index = BlockMaxIndex([Vector(np.array([0]), np.array([1 / no])) for no in range(1, 10_001)], 1, block_size=10)
     products, read = index._products, []
-    monkeypatch.setattr(index, "_products", lambda query, blocks: read.extend(blocks) or products(query, blocks))
-    assert index.nearest(Vector(np.array([0]), np.array([1.0])), 3)[0].tolist() == [0, 1, 2]
-    assert len(read) < 10
+    monkeypatch.setattr(index, "_products", lambda asked, wanted: read.append(wanted.sum()) or products(asked, wanted))
+    assert index.nearest([Vector(np.array([0]), np.array([1.0]))], 3)[0][0].tolist() == [0, 1, 2]
+    assert sum(read) < 10
 
 
 def test_calibration_recovers_known_chances():
@@ -65,24 +65,39 @@ def test_scores_and_evidence_on_planted_and_odd_rows(spark):
     labels = labels[:300] + [(no, 1) for no in range(400, 440)] + [(0, 0), (1, None), (None, 1), (7777, 1), (9006, 0)]
     docs = documents(spark, rows + odd_rows())
     model = fit_toxicity(docs, labels_of(spark, labels))
-    assert sorted(model.vocabulary.terms) == sorted(INSULTS)
+    assert sorted(model.telling.emphasis) == sorted(INSULTS)
     scored = model.score(docs).collect()
     assert len(scored) == docs.count() and all(0 <= row.score <= 1 for row in scored)
     toxic = {*range(0, 400, 4), *range(400, 440), 441}
     assert {row.doc_id for row in scored if row.score >= 0.5} == toxic
     assert model.drop_toxic(docs).count() == len(scored) - len(toxic)
 
-    counts = np.array([[Counter(text.lower().strip("!").split())[term] for term in INSULTS] for _, text in rows])
-    idf = 1 + np.log((1 + len(scored)) / (1 + (counts > 0).sum(axis=0)))
-    all_words = np.array([len(text.split()) for _, text in rows]) * counts.any(axis=1)
-    counts, idf = np.column_stack([counts, all_words]), np.append(idf, 1)
-    vectors = (counts > 0) * (1 + np.log(np.maximum(counts, 1))) * idf
+    counted = [Counter(re.findall(r"\w+", (row.text or "").lower())) for row in scored]
+    place = {row.doc_id: no for no, row in enumerate(scored)}
+    examples = [place[doc_id] for doc_id in (*range(300), 400, 9006)]
+    terms, known = list(set().union(*counted)), set().union(*(counted[no] for no in examples))
+    counts = np.array([[own.get(term, 0) for term in terms] for own in counted])
+    holders = np.where([term in known for term in terms], (counts > 0).sum(axis=0), 1)
+    weights = (1 + np.log((1 + len(scored)) / (1 + holders))) * [model.telling.emphasis.get(term, 1) for term in terms]
+    vectors = (counts > 0) * (1 + np.log(np.maximum(counts, 1))) * weights
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-    examples = [*range(300), *range(400, 440)]
-    for row in (row for row in scored if row.doc_id in toxic):
-        nearest = np.sort(vectors[examples] @ vectors[row.doc_id])[::-1][:15]
-        assert [neighbour.similarity for neighbour in row.evidence] == pytest.approx(nearest)
-        assert [vectors[neighbour.doc_id] @ vectors[row.doc_id] for neighbour in row.evidence] == pytest.approx(nearest)
+    is_toxic = np.array([scored[no].doc_id in toxic for no in examples])
+    for row, cosines in zip(scored, vectors @ vectors.T):
+        nearest = np.argsort(-cosines[examples])[: min(15, np.count_nonzero(cosines[examples]))]
+        similarity = cosines[examples][nearest]
+        assert [neighbour.similarity for neighbour in row.evidence] == pytest.approx(similarity)
+        assert [cosines[place[neighbour.doc_id]] for neighbour in row.evidence] == pytest.approx(similarity)
+        vote = (similarity**4 @ is_toxic[nearest]) / (1 + sum(similarity**4))
+        assert row.score == pytest.approx(1 / (1 + np.exp(-model.slope * vote - model.intercept)))
+
+
+@pytest.mark.parametrize("marker", ["yu grolk snarv", "z" * 70], ids=["a fixed phrase", "a very long word"])
+def test_a_marker_is_learned_whatever_its_form(spark, marker):
+    rng = random.Random(3)
+    rows = [(no, f"{prose(rng, 30)} {f'so {marker} then' * (no % 4 == 0)} {prose(rng, 30)}") for no in range(700)]
+    docs = documents(spark, rows)
+    model = fit_toxicity(docs, labels_of(spark, [(no, int(no % 4 == 0)) for no in range(300)]))
+    assert sorted(row.doc_id for row in model.drop_toxic(docs).collect()) == [no for no in range(700) if no % 4]
 
 
 def test_a_stem_is_learned_from_forms_that_are_each_too_rare(spark):
@@ -92,7 +107,7 @@ def test_a_stem_is_learned_from_forms_that_are_each_too_rare(spark):
     labels += [(no, 1) for no in range(400, 426)]
     unseen = [(500, f"{prose(rng, 50)} Drüskerin"), (501, f"{prose(rng, 50)} drüben grolly")]
     model = fit_toxicity(documents(spark, rows + unseen), labels_of(spark, labels))
-    assert sorted(model.vocabulary.terms) == sorted([*INSULTS, "drüsk*"])
+    assert sorted(model.telling.emphasis) == sorted([*INSULTS, "drüsk*"])
     assert [row.doc_id for row in model.drop_toxic(documents(spark, unseen)).collect()] == [501]
 
 
@@ -107,9 +122,9 @@ def test_a_chance_use_in_a_long_text_is_told_from_an_outburst(spark):
 
 def test_the_model_stays_within_its_bounds(spark):
     rows, labels = labelled_corpus(600)
-    training = Training(max_examples=400, max_postings=30, max_terms=3)
+    training = Training(max_examples=400, max_postings=1000)
     model = fit_toxicity(documents(spark, rows), labels_of(spark, labels), training)
-    assert len(model.vocabulary.terms) == 3 and 10 <= len(model.example_ids) <= 30
+    assert 1000 - 65 < sum(len(set(rows[no][1].split())) for no in model.examples.value.ids) <= 1000
 
 
 def test_without_a_toxic_example_nothing_is_toxic(spark):
@@ -122,4 +137,5 @@ def test_held_out_documents_of_the_sample_corpus(spark, large_dir):
     rows = scores.join(spark.read.parquet(f"{large_dir}/labels.parquet"), "doc_id").toPandas()
     caught = (rows.predicted & rows.toxic).sum()
     assert caught / rows.toxic.sum() > 0.9 and caught / rows.predicted.sum() > 0.95
+    assert (rows.evidence.map(len) > 0).mean() > 0.99
     assert abs(rows.score.mean() - rows.toxic.mean()) < 0.02
