@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sightline.llm.batches import decoded, utf8
 from sightline.llm.rows import first_turns, join_groups, stored
-from sightline.operators.frames import aggregate, spread
+from sightline.operators.frames import ROWS_SO_FAR, aggregate, over, spread
 from sightline.scratch import checkpoint
 
 UNDETERMINED = "und"
@@ -34,9 +34,10 @@ class Training:
     ridge: float = 0.01
     # Labelled documents are drawn at random, about equally from all languages, up to this many.
     max_examples: int = 12_000
-    # The first so many of them are the landmarks, described by the n-grams that most landmarks have.
+    # The first so many of them are the landmarks, each with all its n-grams. No further one is taken once their
+    # distinct n-grams, summed over them, reach the second number.
     landmarks: int = 256
-    max_grams: int = 2**16
+    max_postings: int = 2_000_000
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
@@ -60,28 +61,39 @@ def spectrum(text: str, longest_gram: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _GramMatrix:
-    """A matrix with a row for each of some sorted n-gram hashes."""
+    """A matrix with a row for each of some sorted n-gram hashes. One of zeros and ones is kept as ``bits`` bits."""
 
     grams: np.ndarray
     values: np.ndarray
     longest_gram: int
-
-    def _presence(self, texts: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
-        """Which of the n-grams each text has, and how many it has in all."""
-        presence, sizes = np.zeros((len(texts), len(self.grams)), bool), np.zeros(len(texts))
-        for row, text in enumerate(texts):
-            own = spectrum(text, self.longest_gram)
-            columns = np.minimum(np.searchsorted(self.grams, own), len(self.grams) - 1)
-            presence[row, columns[self.grams[columns] == own]], sizes[row] = True, len(own)
-        return presence, sizes
+    bits: int = 0
+
+    def blocks(self, rows: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """Some rows, a few at a time, with their places among those asked for."""
+        for first in range(0, max(len(rows), 1), _GRAMS_AT_ONCE):
+            places = slice(first, first + _GRAMS_AT_ONCE)
+            block = self.values[rows[places]]
+            yield places, np.unpackbits(block, axis=1, count=self.bits).astype(np.float32) if self.bits else block
+
+    def _presence(self, texts: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The rows that any of the texts has, which of those each text has, and how many n-grams it has in all."""
+        is_used, found, sizes = np.zeros(len(self.grams), bool), [], []
+        for own in (spectrum(text, self.longest_gram) for text in texts):
+            rows = np.minimum(np.searchsorted(self.grams, own), len(self.grams) - 1)
+            found.append(rows[self.grams[rows] == own])
+            sizes.append(len(own))
+            is_used[found[-1]] = True
+        numbers = np.cumsum(is_used)
+        presence = np.zeros((len(texts), numbers[-1]), bool)
+        for text_no, rows in enumerate(found):
+            presence[text_no, numbers[rows] - 1] = True
+        return np.flatnonzero(is_used), presence, np.array(sizes)
 
     def products(self, texts: Iterable[str]) -> Iterator[tuple[str, np.ndarray]]:
         """Each text, and its presence vector of length one multiplied by the matrix."""
-        kind = np.result_type(self.values, np.float32)
-        blocks = [slice(first, first + _GRAMS_AT_ONCE) for first in range(0, len(self.grams), _GRAMS_AT_ONCE)]
         for batch in batched(texts, _TEXTS_AT_ONCE):
-            presence, sizes = self._presence(batch)
-            sums = sum(presence[:, block].astype(kind) @ self.values[block].astype(kind) for block in blocks)
+            rows, presence, sizes = self._presence(batch)
+            sums = sum(presence[:, places].astype(block.dtype) @ block for places, block in self.blocks(rows))
             yield from zip(batch, sums / np.sqrt(sizes)[:, None])
 
 
@@ -97,6 +109,7 @@ class LanguageModel:
 
         A text that is null or has no letter is ``und`` with score 0, and so is every text if nothing was
         learned. Ties go to the first language by code point. Columns of these two names are replaced.
+        Every row comes back, repeated or not and however long its text, so an empty table stays empty.
         """
         if not self.languages:
             return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
@@ -138,15 +151,19 @@ def _landmarks(examples: DataFrame, training: Training) -> _GramMatrix:
         return pa.array(spectra, pa.list_(pa.int64()))
 
     first = examples.select("turn", "lang").orderBy("turn", "lang").limit(training.landmarks)
-    numbered = first.selectExpr("*", "row_number() OVER (ORDER BY turn, lang) - 1 AS landmark")
-    uses = examples.join(F.broadcast(numbered), ["turn", "lang"]).select("landmark", F.explode(grams_of("text")))
-    holders = aggregate(uses.toDF("landmark", "gram"), ["gram"], "collect_list(landmark) AS landmarks")
-    table = holders.orderBy(F.size("landmarks").desc(), "gram").limit(training.max_grams).toArrow().sort_by("gram")
-    landmarks = table["landmarks"].combine_chunks()
-    columns = landmarks.flatten().to_numpy()
-    presence = np.zeros((len(table), columns.max() + 1), bool)
-    presence[landmarks.value_parent_indices().to_numpy(), columns] = True
-    return _GramMatrix(table["gram"].to_numpy().astype(np.uint32), presence, training.longest_gram)
+    texts = examples.join(F.broadcast(first), ["turn", "lang"])
+    spectra = stored(texts.select("turn", "lang", grams_of("text").alias("grams")))
+    order = f"size > {training.max_postings}, turn, lang"
+    before = spectra.selectExpr("turn", "lang", "size(grams) AS size").selectExpr(
+        "*", f"sum(size) {over([], order, ROWS_SO_FAR)} - size AS postings"
+    )
+    chosen = spectra.join(F.broadcast(before.where(F.col("postings") < training.max_postings)), ["turn", "lang"])
+    lists = chosen.toArrow().sort_by("postings")["grams"].combine_chunks()
+    grams, rows = np.unique(lists.flatten().to_numpy().astype(np.uint32), return_inverse=True)
+    byte, bit = np.divmod(lists.value_parent_indices().to_numpy(), 8)
+    presence = np.zeros((len(grams), byte.max() + 1), np.uint8)
+    np.add.at(presence, (rows, byte), (128 >> bit).astype(np.uint8))
+    return _GramMatrix(grams, presence, training.longest_gram, len(lists))
 
 
 def nystrom_ridge(to_landmarks: np.ndarray, between_landmarks: np.ndarray, targets: np.ndarray, ridge: float):
@@ -178,10 +195,11 @@ def fit_languages(labelled: DataFrame, training: Training = Training()) -> Langu
     table = table.sort_by([("lang", "ascending"), ("turn", "ascending")])
     languages = table["lang"].combine_chunks().dictionary_encode()
     targets = np.eye(len(languages.dictionary))[languages.indices.to_numpy()]
-    presence = landmarks.values.astype(np.float32)
-    scales = 1 / np.sqrt(np.maximum(landmarks.values.sum(axis=0), 1))
+    every_gram = np.arange(len(landmarks.grams))
+    shared_grams = sum((block.T @ block).astype(float) for _, block in landmarks.blocks(every_gram))
+    scales = 1 / np.sqrt(shared_grams.diagonal())
     to_landmarks = table["overlaps"].combine_chunks().flatten().to_numpy().reshape(len(table), -1) * scales
-    between_landmarks = presence.T @ presence * np.outer(scales, scales)
+    between_landmarks = shared_grams * np.outer(scales, scales)
     coefficients = nystrom_ridge(to_landmarks, between_landmarks, targets, training.ridge) * scales[:, None]
-    weights = (presence @ coefficients.astype(np.float32)).astype(np.float64)
+    weights = np.vstack([block @ coefficients for _, block in landmarks.blocks(every_gram)])
     return LanguageModel(languages.dictionary.to_pylist(), _GramMatrix(landmarks.grams, weights, training.longest_gram))

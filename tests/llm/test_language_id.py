@@ -42,6 +42,29 @@ def test_with_every_example_a_landmark_it_is_exact_kernel_ridge_regression(spark
     assert [row.score for row in predicted] == pytest.approx(fits.max(axis=1).clip(0, 1), abs=1e-5)
 
 
+def test_with_few_landmarks_and_many_n_grams_it_is_the_plain_nystrom_model(spark):
+    rng = random.Random(2)
+    # Two made-up languages that draw on overlapping ranges of Chinese characters.
+    texts = ["".join(chr(0x4E00 + 900 * (no % 2) + rng.randrange(1500)) for _ in range(2500)) for no in range(40)]
+    docs = documents(spark, [(no, text, None, "ab"[no % 2]) for no, text in enumerate(texts)])
+    model = fit_languages(docs.where("doc_id < 30"), Training(landmarks=12, ridge=0.1))
+    first = language_id._examples(docs.where("doc_id < 30"), 100).orderBy("turn", "lang").limit(12)
+    landmarks = [row.text.decode() for row in first.collect()]
+    to_landmarks = kernel(texts, landmarks)
+    normal = to_landmarks[:30].T @ to_landmarks[:30] + 0.1 * kernel(landmarks, landmarks)
+    fits = to_landmarks @ np.linalg.solve(normal, to_landmarks[:30].T @ np.tile(np.eye(2), (15, 1)))
+    assert len(model.weights.grams) > 2**16
+    scores = [row.score for row in model.predict(docs).orderBy("doc_id").collect()]
+    assert scores == pytest.approx(fits.max(axis=1).clip(0, 1), abs=1e-3)
+
+
+def test_the_bound_on_postings_leaves_out_whole_landmarks(spark):
+    rng = random.Random(3)
+    docs = documents(spark, [(no, prose(rng, 30), None, "aa") for no in range(20)])
+    model = fit_languages(docs, Training(max_postings=1))
+    assert any(np.array_equal(model.weights.grams, spectrum(row.text, 4)) for row in docs.collect())
+
+
 def test_a_rare_language_is_learned_and_odd_rows_get_a_defined_answer(spark):
     rng = random.Random(1)
     languages = ["aa"] * 300 + ["bb"] * 40 + ["cc"] * 2
