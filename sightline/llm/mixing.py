@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightline.llm.rows import join_groups, keyed, picked_rows, running_totals, stored
-from sightline.llm.text import words
+from sightline.llm.text import first_words, words
 from sightline.operators.frames import aggregate
 from sightline.scratch import checkpoint_with
 
@@ -47,23 +47,26 @@ class Mix:
 
     def usage(self) -> DataFrame:
         """Per input row: ``doc_id``, ``size``, its source's ``source_size`` and ``target``, and the words ``taken``."""
-        uses = aggregate(self.schedule, ["row_no"], "count(*) AS uses")
+        uses = aggregate(self.schedule, ["row_no"], "sum(words) AS taken")
         return self.sizes.join(uses, "row_no", "left").selectExpr(
             "row_key.doc_id AS doc_id",
             "size",
             "source_size",
             "target",
-            "size * coalesce(uses, 0) AS taken",
+            "coalesce(taken, 0) AS taken",
             "queue.source AS source",
         )
 
     def documents(self) -> DataFrame:
         """The input rows once per use, with ``epoch`` and ``mix_start``, the words of the mix before them.
 
-        Sort by ``mix_start`` for the order of training. Columns of these two names are replaced.
+        A source's last use may hold only the start of its text. Sort by ``mix_start`` for the order of training.
+        Columns of these two names are replaced.
         """
-        uses = picked_rows(self.docs, self.schedule.select("row_key", "epoch", "mix_start"))
-        placed = F.col("row").withField("epoch", F.col("epoch")).withField("mix_start", F.col("mix_start"))
+        uses = picked_rows(self.docs, self.schedule.drop("row_no"))
+        text = F.expr(f"IF(words < size, {first_words('row.text', 'words')}, row.text)")
+        cut = F.col("row").withField("text", text)
+        placed = cut.withField("epoch", F.col("epoch")).withField("mix_start", F.col("mix_start"))
         return uses.select(placed.alias("row")).select("row.*")
 
 
@@ -96,7 +99,8 @@ def mix_sources(
 
     Each source is shuffled anew for each epoch. A use finishes at the virtual time "words of its source
     so far, divided by the source's target". All uses are sorted by that time and cut off at the budget.
-    Documents stay whole, so a source may fall short of its target by up to one of them.
+    The use that would carry a source past its target ends at that word. So however long its texts are, no
+    source falls a word short, and all of them together exceed their targets by less than a word each.
 
     Shuffles and ties depend only on the rows and ``seed``, so reruns agree. Each repeated row is a document
     of its own, and null sources form one source. Documents without words and sources without a positive
@@ -122,7 +126,15 @@ def mix_sources(
     )
     shuffled = ["epoch", f"xxhash64({int(seed)}L, epoch, row_key)", "row_key", "row_no"]
     served = running_totals(queued, ["queue"], shuffled, source_words="size")
-    timed = served.selectExpr("row_key", "row_no", "queue", "size", "epoch", "source_words / target AS finish")
-    merged = running_totals(stored(timed), [], ["finish", "queue", "epoch", "row_no"], mix_words="size")
-    within_budget = merged.where(F.col("mix_words") <= budget)
-    return Mix(docs, sizes, within_budget.selectExpr("row_key", "row_no", "epoch", "mix_words - size AS mix_start"))
+    # The margin keeps a target that is a whole number from being rounded to one word less.
+    left = "floor(target * (1 + 1e-12D)) - (source_words - size)"
+    timed = served.selectExpr(
+        *("row_key", "row_no", "queue", "size", "epoch"),
+        f"IF({left} > 0, least(size, {left}), size) AS words",
+        "(source_words - size + words) / target AS finish",
+    )
+    merged = running_totals(stored(timed), [], ["finish", "queue", "epoch", "row_no"], mix_words="words")
+    schedule = merged.where(F.col("mix_words") <= budget).selectExpr(
+        "row_key", "row_no", "epoch", "size", "words", "mix_words - words AS mix_start"
+    )
+    return Mix(docs, sizes, schedule)

@@ -8,6 +8,12 @@ def words(text: str) -> str:
     return f"regexp_extract_all(coalesce({text}, ''), {_WORD}, 0)"
 
 
+def first_words(text: str, count: str) -> str:
+    """The start of a text, up to the end of its word number ``count``."""
+    spaced_word = r"r'\G[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++'"
+    return f"array_join(slice(regexp_extract_all({text}, {spaced_word}, 0), 1, int({count})), '')"
+
+
 def has_word(text: str) -> str:
     """Whether a text is more than white space."""
     return f"{text} RLIKE {_WORD}"

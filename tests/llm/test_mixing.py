@@ -6,6 +6,7 @@ from itertools import accumulate
 
 import pytest
 
+from sightline.llm import queries
 from sightline.llm.mixing import cycling_weights, mix_sources, named_weights
 from sightline.llm.rows import running_totals
 from tests.llm.corpora import documents, odd_rows, prose, same_rows, words_of
@@ -28,9 +29,9 @@ def uneven_rows() -> list[tuple]:
     return [(no, prose(rng, rng.randint(1, 30)), source) for no, source in enumerate(sources)]
 
 
-def test_each_source_comes_within_a_document_of_its_target(either_spark):
-    rows = uneven_rows() + [row for row in odd_rows() if len(words_of(row[1])) < 100] + [(9999, "", "wordless")]
-    sizes, taken = Counter(), Counter()
+def test_each_source_comes_within_a_few_words_of_its_target(either_spark):
+    rows = uneven_rows() + odd_rows() + [(9999, "", "wordless")]
+    sizes, taken, cut_short = Counter(), Counter(), Counter()
     for _, text, source, *_ in rows:
         sizes[source] += len(words_of(text))
     targets = plain_targets(sizes)
@@ -38,11 +39,38 @@ def test_each_source_comes_within_a_document_of_its_target(either_spark):
     assert same_rows([(row.doc_id, row.size) for row in usage], [(row[0], len(words_of(row[1]))) for row in rows])
     for row in usage:
         assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
-        assert row.taken in (0, row.size, 2 * row.size, 3 * row.size)
+        assert 0 <= row.taken <= 3 * row.size
         taken[row.source] += row.taken
-    assert taken["Small"] == 3 * sizes["Small"]
-    assert all(abs(taken[source] - targets[source]) < 100 for source in sizes)
-    assert sizes.total() - 100 < taken.total() <= sizes.total()
+        cut_short[row.source] += row.taken % max(row.size, 1) > 0
+    assert taken["Small"] == 3 * sizes["Small"] and max(cut_short.values()) == 1
+    assert all(-1 < taken[source] - targets[source] < len(sizes) for source in sizes)
+    assert sizes.total() - len(sizes) < taken.total() <= sizes.total()
+
+
+def test_uses_and_texts_are_those_of_a_plain_queue(spark):
+    rng = random.Random(1)
+    rows = [(no, f" {prose(rng, 100)}\n", "ac"[no % 2]) for no in range(100)] + [(100, prose(rng, 20_000), "b")]
+    targets, texts = {"a": 5000, "b": 10_000, "c": 15_000}, {no: text for no, text, _ in rows}
+    mix = mix_sources(documents(spark, rows), cycling_weights((1, 2, 3)))
+    shuffled = mix.sizes.selectExpr("*", "explode(array(1, 2, 3)) AS epoch").selectExpr(
+        "epoch", "xxhash64(0L, epoch, row_key)", "queue.source", "row_key.doc_id", "size"
+    )
+    served, queue, taken = Counter(), [], Counter()
+    for _, _, source, doc_id, size in sorted(shuffled.collect()):
+        if count := min(size, targets[source] - served[source]):
+            served[source] += count
+            taken[doc_id] += count
+            queue.append((served[source] / targets[source], source, doc_id, count))
+    uses = mix.documents().orderBy("mix_start").collect()
+    assert served == targets
+    assert [(use.doc_id, len(words_of(use.text))) for use in uses] == [use[2:] for use in sorted(queue)]
+    assert all(texts[use.doc_id].startswith(use.text) for use in uses)
+    assert Counter(dict(mix.usage().select("doc_id", "taken").collect())) == taken
+
+
+def test_every_source_of_the_sample_corpus_gets_its_target(spark, medium_dir):
+    sources = queries.source_mix(spark, medium_dir).groupBy("source", "target").sum("taken").collect()
+    assert all(taken == pytest.approx(target, rel=0.002) for _, target, taken in sources)
 
 
 def test_the_mix_is_in_order_of_virtual_time_whatever_the_partitioning(spark):
