@@ -5,12 +5,13 @@ length, each piece is a sequence of its own, and a batch is drawn from the bucke
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sightline.llm.batches import binary_array, by_bytes, flat_bytes, utf8
 from sightline.llm.rows import join_groups, running_totals, stored
@@ -31,20 +32,27 @@ def binary_pieces(doc_tokens: np.ndarray, top_bucket: int) -> tuple[np.ndarray,
     return doc, start, bucket
 
 
+def _by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first, stop in pairwise([0, *pc.run_end_encode(batch["split"]).run_ends.to_pylist()]):
+            yield batch.slice(first, stop - first)
+
+
 def _decompose(docs: DataFrame, top_bucket: int, end_id: int, tokenizer_path: str | None) -> DataFrame:
-    """The pieces, each with the ``task`` that cut it and its ``place`` among that task's pieces of its bucket."""
+    """The pieces, each with its ``split`` of the input and its ``place`` among that split's pieces of its bucket."""
     definition = share_tokenizer(docs.sparkSession, tokenizer_path)
     end = end_id.to_bytes(ID_BYTES, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(definition.value)
-        filled = np.zeros(top_bucket + 1, np.int64)
-        for batch in by_bytes(batches, "text", TEXT_BYTES_AT_ONCE):
+        filled = {}
+        for batch in by_bytes(_by_split(batches), "text", TEXT_BYTES_AT_ONCE):
+            split = batch["split"][0].as_py()
             ids, offsets = flat_bytes(pc.binary_join_element_wise(encode(batch["text"]), end, b""))
             doc_tokens = np.diff(offsets) // ID_BYTES
             doc, start, bucket = binary_pieces(doc_tokens, top_bucket)
-            so_far = filled + np.cumsum(bucket[:, None] == np.arange(top_bucket + 1), axis=0)
-            filled = so_far[-1]
+            so_far = filled.get(split, 0) + np.cumsum(bucket[:, None] == np.arange(top_bucket + 1), axis=0)
+            filled[split] = so_far[-1]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(doc),
@@ -52,13 +60,15 @@ def _decompose(docs: DataFrame, top_bucket: int, end_id: int, tokenizer_path: st
                     "ids": binary_array(ids, ID_BYTES << bucket),
                     "doc_tokens": doc_tokens[doc],
                     "bucket": bucket.astype(np.int32),
-                    "task": np.full(len(doc), TaskContext.get().partitionId()),
+                    "split": batch["split"].take(doc),
                     "place": so_far[np.arange(len(doc)), bucket] - 1,
                 }
             )
 
-    texts = docs.select(docs["doc_id"].cast("BIGINT").alias("doc_id"), utf8("text").alias("text"))
-    schema = "doc_id BIGINT, start BIGINT, ids BINARY, doc_tokens BIGINT, bucket INT, task BIGINT, place BIGINT"
+    # Spark deals files to tasks by size. Their names and offsets tell in what order the rows were written.
+    split = F.format_string("%s %020d %010d", F.input_file_name(), F.input_file_block_start(), F.spark_partition_id())
+    texts = docs.select(docs["doc_id"].cast("BIGINT").alias("doc_id"), utf8("text").alias("text"), split.alias("split"))
+    schema = "doc_id BIGINT, start BIGINT, ids BINARY, doc_tokens BIGINT, bucket INT, split STRING, place BIGINT"
     return texts.mapInArrow(cut, schema)
 
 
@@ -75,23 +85,24 @@ def pack(
     its ``ids`` as little-endian unsigned 32-bit numbers. Sequences of equal length form a ``bucket``, the
     logarithm of the length. ``sequence_id`` counts from 0 through the buckets, longest first, and within a
     bucket each ``batch_no`` but the last holds exactly ``batch_tokens`` tokens. Numbers follow the order of
-    the input: only counts are shuffled to find them.
+    the input, and of its files by name: only counts are shuffled to find them.
 
     A null or empty text is one sequence holding ``end_id``. A repeated row is packed again, a null
-    ``doc_id`` is carried along, other columns are ignored, and an empty table gives no rows.
+    ``doc_id`` is carried along, other columns are ignored, and an empty table gives no rows. A very long
+    text gives as many sequences of ``max_length`` as it fills.
     """
     if max_length < 1 or max_length.bit_count() != 1 or batch_tokens < 1 or batch_tokens % max_length:
         raise ValueError("max_length must be a power of two, and batch_tokens a multiple of it.")
     top_bucket = max_length.bit_length() - 1
     pieces = stored(_decompose(docs, top_bucket, end_id, tokenizer_path))
-    parts = checkpoint(aggregate(pieces, ["bucket", "task"], "count(*) AS size"))
+    parts = checkpoint(aggregate(pieces, ["bucket", "split"], "count(*) AS size"))
     bucket_sizes = dict(aggregate(parts, ["bucket"], "sum(size)").collect())
     first_ids = ", ".join(
         f"{sum(size for longer, size in bucket_sizes.items() if longer > bucket)}L" for bucket in range(top_bucket + 1)
     )
-    parts = running_totals(parts, ["bucket"], ["task"], filled="size")
+    parts = running_totals(parts, ["bucket"], ["split"], filled="size")
     in_bucket = "(filled - size + place)"
-    return join_groups(pieces, parts, ["bucket", "task"], "size").selectExpr(
+    return join_groups(pieces, parts, ["bucket", "split"], "size").selectExpr(
         f"array({first_ids})[bucket] + {in_bucket} AS sequence_id",
         "bucket",
         f"{in_bucket} DIV shiftright({batch_tokens}L, bucket) AS batch_no",
