@@ -17,6 +17,7 @@ from sightline.llm.queries import PIECE_COLUMNS, SOURCE_WEIGHTS, read_documents,
 from sightline.llm.rows import stored
 from sightline.llm.simhash import drop_near_duplicates
 from sightline.session import session_builder
+from sightline.settings import partitions
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,10 +34,7 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     Every row counts as a page and stays, even if it is repeated or emptied. A null text stays null, and null
     sources form one source.
     """
-    cleaned = F.col("document").withField("text", F.col("text"))
-    if "n_chars" in docs.columns:
-        cleaned = cleaned.withField("n_chars", F.coalesce(F.length("text").cast("BIGINT"), "document.n_chars"))
-    return drop_boilerplate(_beside_document(docs)).select(cleaned.alias("document")).select("document.*")
+    return _with_new_text(drop_boilerplate(_beside_document(docs)))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,12 +47,13 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights. A document comes back once for each use, under its own id.
+    """Bring the sources to their weights, and the rows into the order of the mix, which packing then keeps.
 
+    A document comes back once for each use, under its own id, and a source's last use ends at its target.
     Null sources form one source, and each repeated row is a document. Texts without words are never used.
     """
     uses = mix_sources(_beside_document(docs), cycling_weights(SOURCE_WEIGHTS)).documents()
-    return uses.select(F.col("document").withField("text", F.col("text")).alias("document")).select("document.*")
+    return _with_new_text(uses.repartitionByRange(partitions(docs), "mix_start").sortWithinPartitions("mix_start"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,6 +69,14 @@ def _beside_document(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "source", "text", F.struct("*").withField("text", F.lit("")).alias("document"))
 
 
+def _with_new_text(changed: DataFrame) -> DataFrame:
+    """The documents that ``_beside_document`` put aside, with the ``text`` that an operator gave and its length."""
+    document = F.col("document").withField("text", F.col("text"))
+    if "n_chars" in changed.schema["document"].dataType.names:
+        document = document.withField("n_chars", F.coalesce(F.length("text").cast("BIGINT"), "document.n_chars"))
+    return changed.select(document.alias("document")).select("document.*")
+
+
 STAGES = [
     ("toxicity", remove_toxic),
     ("line_dedup", remove_boilerplate),
