@@ -28,7 +28,8 @@ def drop_boilerplate(docs: DataFrame, host: str = "source", max_ratio: float = 0
 
     Every row is a page and comes back, even if it is repeated or nothing of it is left. Null hosts form one
     host. A null text counts as a page and stays null. Other columns pass through whatever their names, and an
-    empty table gives no rows. Only hashes are shuffled to decide, and texts once.
+    empty table gives no rows. Every line of a very long text is judged. Only hashes are shuffled to decide, and
+    texts once.
     """
     rows = keyed(docs)
     pages = rows.select("row_key", F.struct(F.col("row")[host].alias("name")).alias("host"), "row.text")

@@ -10,7 +10,7 @@ from sightline.llm.text import has_word, lines, places, words
 from sightline.operators.frames import aggregate
 from sightline.scratch import checkpoint_with
 
-# The prior never counts for fewer or more documents than this.
+# By default the prior never counts for fewer or more documents than this.
 PRIOR_STRENGTHS = (2.0, 1000.0)
 
 
@@ -65,12 +65,17 @@ def _measure(texts: DataFrame) -> DataFrame:
     return counted.withColumn("n_repeat_words", F.expr(f"bigint(size({covered}))")).drop("windows")
 
 
-def beta_prior(mean: float | None, variance: float | None, mean_inverse_size: float | None) -> tuple[float, float]:
+def beta_prior(
+    mean: float | None,
+    variance: float | None,
+    mean_inverse_size: float | None,
+    strengths: tuple[float, float] = PRIOR_STRENGTHS,
+) -> tuple[float, float]:
     """The alpha and beta that explain the hosts' failure rates, by the method of moments.
 
     Rates vary by chance, more so on small hosts. The less they vary beyond that, the stronger the prior.
     """
-    weakest, strongest = PRIOR_STRENGTHS
+    weakest, strongest = strengths
     mean, strength = mean or 0.0, strongest
     if variance and mean_inverse_size < 1:
         correlation = (variance / (mean * (1 - mean)) - mean_inverse_size) / (1 - mean_inverse_size)
@@ -79,18 +84,25 @@ def beta_prior(mean: float | None, variance: float | None, mean_inverse_size: fl
     return mean * strength, (1 - mean) * strength
 
 
-def judge_quality(docs: DataFrame, host: str = "source", rules: Rules = Rules(), max_rate: float = 0.5) -> DataFrame:
+def judge_quality(
+    docs: DataFrame,
+    host: str = "source",
+    rules: Rules = Rules(),
+    max_rate: float = 0.5,
+    prior_strengths: tuple[float, float] = PRIOR_STRENGTHS,
+) -> DataFrame:
     """Measure every document, and keep it if it passes the base rules and its ``host`` is trusted.
 
     A host is trusted while its ``host_failure_rate`` is at most ``max_rate``. That is the share of its
     documents that break a rule, shrunk towards the rate of all hosts by an empirical beta prior, so a few
-    bad pages do not condemn a small host.
+    bad pages do not condemn a small host. ``prior_strengths`` are the fewest and the most documents that the prior
+    may count for: unbounded, it would be infinite where hosts differ only by chance.
 
     One row per input row, repeated or not: ``doc_id``, ``n_words``, ``word_chars``, ``n_symbols``,
     ``n_dup_lines`` (lines with a word that equal an earlier one), ``n_repeat_words`` (words in three-word
     windows that the text has twice), ``base_failed``, ``kept``, ``rule_failed``, ``host``, ``host_docs`` and
     ``host_failure_rate``. A null text has no words and fails. Null hosts form one host. Other columns are
-    ignored, and an empty table gives no rows. No text is shuffled.
+    ignored, and an empty table gives no rows. Texts are measured whole, however long, and none is shuffled.
     """
     measures = _measure(docs.select("doc_id", F.struct(F.col(host).alias("name")).alias("host"), "text"))
     judged = stored(
@@ -102,7 +114,7 @@ def judge_quality(docs: DataFrame, host: str = "source", rules: Rules = Rules(),
         "var_samp(failures / host_docs)",
         "avg(1 / host_docs)",
     )
-    alpha, beta = beta_prior(*moments)
+    alpha, beta = beta_prior(*moments, prior_strengths)
     shrunk = (F.col("failures") + alpha) / (F.col("host_docs") + alpha + beta)
     # Rounded, so that a host exactly at the limit does not depend on the order of summation.
     rates = hosts.withColumn("host_failure_rate", F.round(shrunk, 10))

@@ -83,5 +83,6 @@ def with_fingerprints(docs: DataFrame, text: str = "text", name: str = "anchors"
     """``docs`` with the ``anchors`` of the column ``text`` as the column ``name``, which replaces any of that name.
 
     Each row is handled alone and nothing is shuffled, so null ids, repeated rows and empty tables pass through.
+    A very long text has anchors all along it.
     """
     return docs.withColumn(name, anchors(f"`{text}`", k, s))

@@ -15,7 +15,10 @@ from sightline.scratch import checkpoint_with
 
 
 def with_token_counts(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """``docs`` with ``n_tokens``, the encoded length of ``text``; 0 for null. A column of that name is replaced."""
+    """``docs`` with ``n_tokens``, the encoded length of the whole ``text``, however long; 0 for null.
+
+    A column of that name is replaced.
+    """
     definition = share_tokenizer(docs.sparkSession, tokenizer_path)
 
     @F.arrow_udf("BIGINT")

@@ -68,6 +68,7 @@ def test_the_prior_recovers_the_distribution_of_host_rates():
     variance = sum((rate - mean) ** 2 for rate in rates) / (len(rates) - 1)
     assert beta_prior(mean, variance, 1 / 40) == pytest.approx((3, 12), rel=0.1)
     assert sum(beta_prior(0.5, 0.5, 1.0)) == sum(beta_prior(None, None, None)) == PRIOR_STRENGTHS[1]
+    assert sum(beta_prior(mean, variance, 1 / 40, strengths=(0, 5))) == pytest.approx(5)
 
 
 @pytest.mark.parametrize("name", ["without_boilerplate", "quality_verdicts"])

@@ -9,7 +9,9 @@ import pytest
 import corpus_pipeline
 from sightline.llm import queries
 from sightline.llm.__main__ import main
+from sightline.llm.mixing import cycling_weights, mix_sources
 from sightline.llm.rows import stored
+from sightline.llm.token_counts import with_token_counts
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.llm.test_toxicity import labelled_corpus, labels_of
 
@@ -67,3 +69,16 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert ids["line_dedup"] - ids["simhash_near_dedup"] == Counter([401, 402, 9001, 9002, 9006, None])
     assert ids["mixing"].keys() < ids["simhash_near_dedup"].keys() and ids["mixing"][9006] == 3
     assert Counter(piece.doc_id for piece in kept["packing"] if piece.start == 0) == ids["mixing"]
+
+
+def test_the_sequences_of_each_length_follow_the_order_of_the_mix(spark):
+    session, rng = spark.newSession(), random.Random(0)
+    session.conf.set("spark.sql.shuffle.partitions", 12)
+    docs = documents(session, [(no, prose(rng, rng.randint(1, 60)), "abc"[no % 3]) for no in range(400)], False)
+    planned = mix_sources(corpus_pipeline._beside_document(docs), cycling_weights(queries.SOURCE_WEIGHTS))
+    uses = with_token_counts(planned.documents()).orderBy("mix_start").collect()
+    mixed = stored(corpus_pipeline.mix(session, docs, ""))
+    pieces = corpus_pipeline.pack_sequences(session, mixed, "").orderBy("sequence_id").collect()
+    for bucket in range(8):
+        expected = [use.doc_id for use in uses if (use.n_tokens + 1) >> bucket & 1]
+        assert [piece.doc_id for piece in pieces if piece.bucket == bucket] == expected

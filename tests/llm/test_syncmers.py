@@ -59,3 +59,23 @@ def test_likeness_runs_from_unrelated_to_equal(spark):
     assert equal[::2] == both_empty[::2] == (1, True)
     assert unrelated[::2] == one_empty[::2] == (0, False)
     assert 0.8 < last_word_changed[0] < 1 and 0.8 < shifted[0] < 1
+
+
+def plain_likeness(one: str, other: str) -> float:
+    def first_ends(text: str) -> dict[tuple, int]:
+        padded = [""] * 11 + words_of(text) + [""] * 11
+        return {tuple(padded[end : end + 12]): end for end in closed_positions(words_of(text), 12, 2)}
+
+    left, right = first_ends(one), first_ends(other)
+    shifts = [None, *(end - right[kmer] for kmer, end in left.items() if kmer in right), None]
+    matched = sum(shift in (0, before, after) for before, shift, after in zip(shifts, shifts[1:], shifts[2:]))
+    return matched / (len(left) + len(right) - matched)
+
+
+def test_likeness_is_that_of_plain_loops_for_short_and_very_long_texts(spark):
+    rng = random.Random(2)
+    texts = [prose(rng, size, "a b") for size in (1, 5, 40, 300, 300, 100_000, 20)]
+    pairs = list(zip(texts, texts[1:]))
+    pairs += [(text, text[: len(text) - len(text) // 4] + following[: len(text) // 4]) for text, following in pairs]
+    pairs += [(text, f"{text[len(text) // 2 :]} {text[: len(text) // 2]}") for text in texts]
+    assert [row[0] for row in compared(spark, *pairs)] == pytest.approx([plain_likeness(*p) for p in pairs], abs=1e-3)
