@@ -6,22 +6,25 @@ over. So the leading digit of the sort is a window's anchor, which equal windows
 neighbouring ones: a whole run of suffixes travels as one short string.
 
 1. Count the anchors, without any text. A bucket with one member is already sorted: its windows are unique.
-2. Fetch the bytes of the other runs, and merge equal runs. Cut crowded buckets again by longer anchors.
-3. Sort each bucket's suffixes by their bytes, a digit at a time.
+2. Fetch the bytes of the other runs, and merge equal runs.
+3. Deal a crowded bucket into shards. Each drops all but two of any equal windows, and anchors the rest where
+   they depart from a sample of the bucket. What the sample lacks is rare, so the new buckets are small.
+4. Sort each bucket's suffixes by their bytes, a digit at a time.
 
 Each step passes on what is unique, so a group of copies is only ever counted, however large it is.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightline.llm.batches import binary_array, by_bytes, flat_bytes, ranges, utf8
 from sightline.llm.rows import stored
-from sightline.llm.suffix_sort import DIGIT_BYTES, cut_runs, unique_windows
+from sightline.llm.suffix_sort import DIGIT_BYTES, cut_runs, gram_hashes, unique_windows
 from sightline.llm.text import let, places
 from sightline.operators.frames import aggregate, spread, union
 from sightline.operators.skew import Lookup
@@ -37,6 +40,9 @@ _BYTES_AT_ONCE = 1 << 18
 # Rows that share this key have the same text, and so the same result.
 _KEY = ["id_hash", "text_hash"]
 _PLACE = "id_hash BIGINT, text_hash BIGINT, start BIGINT"
+_RUN = f"{_PLACE}, bytes BINARY, copies BIGINT, anchor BIGINT"
+# The sample of a crowded bucket, which every shard gets, is this many times smaller than a shard.
+_SHARD_TO_SAMPLE = 8
 
 
 def _place(strings: pa.RecordBatch, rows: np.ndarray, offsets: np.ndarray) -> dict:
@@ -77,39 +83,79 @@ def _suspect_stretches(segments: DataFrame, width: int, anchor_width: int) -> Da
     return stretches.selectExpr(*_KEY, "gap.start AS start", f"{its_bytes} AS bytes", "1L AS copies")
 
 
-def _distinct_runs(strings: DataFrame, width: int, anchor_width: int) -> DataFrame:
-    """Each distinct run of the strings with its number of ``copies``. Its place counts only if that is one."""
+def _parts(strings: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
+    """Some ranges of some of the strings, as strings of their own."""
+    data, offsets = flat_bytes(strings["bytes"])
+    content = binary_array(data[ranges(offsets[rows] + starts, sizes)], sizes)
+    return pa.record_batch(_place(strings, rows, starts) | {"bytes": content, "copies": strings["copies"].take(rows)})
+
+
+def _cut(
+    strings: Iterator[pa.RecordBatch], width: int, anchor_width: int, common: Sequence[int] = ()
+) -> Iterator[pa.RecordBatch]:
+    # The longer the anchor, the shorter the runs and the more they overlap.
+    for batch in by_bytes(strings, "bytes", 1 + _BYTES_AT_ONCE * (width - anchor_width + 1) // width):
+        runs = cut_runs(*flat_bytes(batch["bytes"]), width, anchor_width, common)
+        parts = _parts(batch, runs.string, runs.start, runs.windows + width - 1)
+        yield parts.append_column("anchor", pa.array(runs.anchor))
+
+
+def _sift(runs: pa.RecordBatch, width: int, with_witnesses: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sort the suffixes of each bucket. For each range of ``unique_windows``: its run, its start there and its size."""
+    data, offsets = flat_bytes(runs["bytes"])
+    windows = np.diff(offsets) - width + 1
+    buckets = np.repeat(runs["anchor"].to_numpy(), windows)
+    kept = unique_windows(data, ranges(offsets[:-1], windows), buckets, width, with_witnesses)
+    heads = np.flatnonzero(np.diff(kept, prepend=-2) != 1)
+    run = np.searchsorted(offsets, kept[heads], "right") - 1
+    return run, kept[heads] - offsets[run], np.diff(heads, append=len(kept))
+
+
+def _divided(crowded: DataFrame, width: int, anchor_width: int) -> DataFrame:
+    """New runs for the buckets that hold ``load`` bytes each. A run gives about one, however large its bucket."""
+
+    def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard = pa.concat_batches(list(batches))
+        sample, runs = shard.filter(shard["is_sample"]), shard.filter(pc.invert(shard["is_sample"]))
+        if len(runs):
+            joined = np.frombuffer(b"".join(sorted(sample["bytes"].to_pylist())), np.uint8)
+            run, start, windows = _sift(runs, width, with_witnesses=True)
+            kept = _parts(runs, run, start, windows + width - 1)
+            yield from _cut([kept], width, anchor_width, np.sort(gram_hashes(joined, anchor_width - 1)))
+
+    limit = BUCKET_BYTES.of(crowded)
+    shards = f"ceil(load / {limit})"
+    dealt = crowded.selectExpr("*", f"pmod(hash(bytes), {shards}) AS shard", "false AS is_sample")
+    sample = crowded.where(f"pmod(xxhash64(bytes), load) < {limit // _SHARD_TO_SAMPLE}").selectExpr(
+        "*", f"explode(sequence(0L, {shards} - 1)) AS shard", "true AS is_sample"
+    )
+    return spread(union([dealt, sample]), "anchor", "shard").groupBy("anchor", "shard").applyInArrow(divide, _RUN)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The longer the anchor, the shorter the runs and the more they overlap.
-        for batch in by_bytes(batches, "bytes", 1 + _BYTES_AT_ONCE * (width - anchor_width + 1) // width):
-            data, offsets = flat_bytes(batch["bytes"])
-            runs = cut_runs(data, offsets, width, anchor_width)
-            sizes = runs.windows + width - 1
-            content = {
-                "bytes": binary_array(data[ranges(offsets[runs.string] + runs.start, sizes)], sizes),
-                "copies": batch["copies"].take(runs.string),
-                "anchor": runs.anchor,
-            }
-            yield pa.record_batch(_place(batch, runs.string, runs.start) | content)
 
-    runs = strings.mapInArrow(cut, f"{_PLACE}, bytes BINARY, copies BIGINT, anchor BIGINT")
+def _distinct(runs: DataFrame) -> DataFrame:
+    """Each distinct run with its number of ``copies``. Its place counts only if that is one."""
     only_place = (f"max({column}) AS {column}" for column in (*_KEY, "start"))
-    return aggregate(runs, ["anchor", "bytes"], "sum(copies) AS copies", *only_place)
+    return stored(aggregate(runs, ["anchor", "bytes"], "sum(copies) AS copies", *only_place))
 
 
 def _small_buckets(strings: DataFrame, width: int, anchor_width: int) -> DataFrame:
-    """Runs that hold every window of the strings once, with equal windows under one anchor, and few under each."""
-    runs = stored(_distinct_runs(strings, width, anchor_width))
-    if anchor_width == width:
-        return runs
-    loads = aggregate(runs, ["anchor"], "sum(length(bytes)) AS load")
-    crowded = Lookup(loads.where(F.col("load") > BUCKET_BYTES.of(runs)))
-    if not crowded.rows:
-        return runs
-    marked = crowded.onto(runs, ["anchor"], "left")
-    divided = _small_buckets(marked.where("load IS NOT NULL"), width, width - (width - anchor_width) // 4)
-    return union([marked.where("load IS NULL").drop("load"), divided])
+    """Runs with equal windows under one anchor, and few under each.
+
+    They hold every unique window of the strings once, and every repeated one at least twice.
+    """
+    small, first_width = [], anchor_width
+    runs = _distinct(strings.mapInArrow(lambda batches: _cut(batches, width, first_width), _RUN))
+    while anchor_width < width:
+        loads = aggregate(runs, ["anchor"], "sum(length(bytes)) AS load")
+        crowded = Lookup(loads.where(F.col("load") > BUCKET_BYTES.of(runs)))
+        if not crowded.rows:
+            break
+        marked = crowded.onto(runs, ["anchor"], "left")
+        # Anchors grow, so that text made of few building blocks is divided too, at last by its whole windows.
+        anchor_width = min(2 * anchor_width if small else anchor_width + 1, width)
+        small.append(marked.where("load IS NULL").drop("load"))
+        runs = _distinct(_divided(marked.where("load IS NOT NULL"), width, anchor_width))
+    return union([*small, runs])
 
 
 def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,13 +176,8 @@ def _unique_spans(runs: DataFrame, width: int) -> DataFrame:
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_buckets(batches):
-            data, offsets = flat_bytes(batch["bytes"])
-            windows = np.diff(offsets) - width + 1
-            buckets = np.repeat(batch["anchor"].to_numpy(), windows)
-            unique = unique_windows(data, ranges(offsets[:-1], windows), buckets, width)
-            heads = np.flatnonzero(np.diff(unique, prepend=-2) != 1)
-            run = np.searchsorted(offsets, unique[heads], "right") - 1
-            spans = _place(batch, run, unique[heads] - offsets[run]) | {"windows": np.diff(heads, append=len(unique))}
+            run, start, windows = _sift(batch, width, with_witnesses=False)
+            spans = _place(batch, run, start) | {"windows": windows}
             yield pa.record_batch(spans).filter(batch["copies"].to_numpy()[run] == 1)
 
     return spread(runs, "anchor").sortWithinPartitions("anchor").mapInArrow(sort, f"{_PLACE}, windows BIGINT")
@@ -179,7 +220,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
     One row per input row: ``doc_id``, ``n_bytes``, the maximal removed ``spans`` as byte offsets ``start`` and
     ``stop``, and the ``kept`` bytes, which may begin or end inside a character. A null text is empty. Repeated
     rows are copies of each other. Null ids are carried along, other columns are ignored, and an empty table
-    gives no rows.
+    gives no rows. A very long text is searched in segments, at a cost in proportion to its length.
     """
     if min_bytes < DIGIT_BYTES:
         raise ValueError(f"min_bytes must be at least {DIGIT_BYTES}.")
@@ -189,6 +230,6 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
     marked = texts.join(_repeated_spans(texts, min_bytes).hint("merge"), _KEY, "left").selectExpr(
         "doc_id", "bytes", "bigint(length(bytes)) AS n_bytes", "coalesce(spans, array()) AS spans"
     )
-    part = "string(substring(bytes, gap.start + 1, gap.stop - gap.start))"
-    kept = f"binary(concat_ws('', transform({_gaps('spans', '0L', 'n_bytes')}, gap -> {part})))"
+    part = "string(substring(whole, gap.start + 1, gap.stop - gap.start))"
+    kept = let(f"binary(concat_ws('', transform({_gaps('spans', '0L', 'n_bytes')}, gap -> {part})))", whole="bytes")
     return marked.selectExpr("doc_id", "n_bytes", "spans", f"{kept} AS kept")

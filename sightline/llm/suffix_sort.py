@@ -1,6 +1,6 @@
 """The array work of substring deduplication: cutting strings into runs of windows, and sorting their suffixes."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -45,15 +45,31 @@ def _mix(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def _anchor_moves(data: np.ndarray, width: int, anchor_width: int) -> tuple[np.ndarray, np.ndarray]:
+def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` bytes from every place."""
+    if len(data) < size:
+        return np.empty(0, np.uint64)
+    return _widen(_digits(data, "<") * _MIXERS[1], DIGIT_BYTES, size, _mix)
+
+
+def _commonness(data: np.ndarray, anchor_width: int, common: np.ndarray) -> np.ndarray:
+    """For each possible anchor, 0 if it is one byte off a ``common`` substring, 2 if it is within them, else 1."""
+    shorter = gram_hashes(data, anchor_width - 1)
+    is_common = common.take(np.searchsorted(common, shorter), mode="clip") == shorter
+    return np.where(is_common[:-1] == is_common[1:], 1 + is_common[1:], 0).astype(np.uint64)
+
+
+def _anchor_moves(data: np.ndarray, width: int, anchor_width: int, common: Sequence[int]) -> tuple[np.ndarray, ...]:
     """The windows whose anchor stands elsewhere than that of the window before, and those anchors' hashes."""
     place_bits = np.uint64(2 ** (_WINDOWS_AT_ONCE + width).bit_length() - 1)
     every_place = np.arange(_WINDOWS_AT_ONCE + width, dtype=np.uint64)
     moves, anchors, last_place = [], [], -1
     for first in range(0, len(data) - width + 1, _WINDOWS_AT_ONCE):
-        digits = _digits(data[first : first + _WINDOWS_AT_ONCE + width - 1], "<")
-        hashes = _widen(digits * _MIXERS[1], DIGIT_BYTES, anchor_width, _mix)
-        ranked = hashes & ~place_bits | every_place[: len(hashes)]
+        part = data[first : first + _WINDOWS_AT_ONCE + width - 1]
+        ranks = hashes = gram_hashes(part, anchor_width)
+        if len(common):
+            ranks = _commonness(part, anchor_width, common) << np.uint64(62) | hashes >> np.uint64(2)
+        ranked = ranks & ~place_bits | every_place[: len(hashes)]
         places = (_widen(ranked, 1, width - anchor_width + 1, np.minimum) & place_bits).view(np.int64)
         moved = np.flatnonzero(np.diff(places, prepend=last_place - first) != 0)
         moves.append(first + moved)
@@ -62,13 +78,16 @@ def _anchor_moves(data: np.ndarray, width: int, anchor_width: int) -> tuple[np.n
     return np.concatenate(moves), np.concatenate(anchors).view(np.int64)
 
 
-def cut_runs(data: np.ndarray, offsets: np.ndarray, width: int, anchor_width: int) -> Runs:
+def cut_runs(data: np.ndarray, offsets: np.ndarray, width: int, anchor_width: int, common: Sequence[int] = ()) -> Runs:
     """Cut the windows of strings that are at least ``width`` bytes long into runs.
 
     A window's anchor is the first of its substrings of ``anchor_width`` bytes with the least hash (Roberts
     et al., 2004), so equal windows have equal anchors. A string is cut alike whatever strings are beside it.
+
+    ``common`` holds sorted hashes of substrings one byte shorter than an anchor. Anchors that just depart from
+    those come first, so the windows around an edit, or the end of a shared passage, stay in one run.
     """
-    moves, anchors = _anchor_moves(data, width, anchor_width)
+    moves, anchors = _anchor_moves(data, width, anchor_width, common)
     starts = np.sort(np.concatenate([moves, offsets[:-1]]))
     string = np.searchsorted(offsets, starts, "right") - 1
     windows = np.minimum(np.append(starts[1:], len(data)), offsets[string + 1] - width + 1) - starts
@@ -82,12 +101,15 @@ def cut_runs(data: np.ndarray, offsets: np.ndarray, width: int, anchor_width: in
     )
 
 
-def unique_windows(data: np.ndarray, suffixes: np.ndarray, buckets: np.ndarray, width: int) -> np.ndarray:
+def unique_windows(
+    data: np.ndarray, suffixes: np.ndarray, buckets: np.ndarray, width: int, with_witnesses: bool = False
+) -> np.ndarray:
     """The ``suffixes`` of ``data`` whose first ``width`` bytes no other in their bucket has, in ascending order.
 
     This is a most-significant-digit radix sort that stops at depth ``width``. Each pass orders every group by
     its next digit and splits it where digits differ. A suffix that is alone needs no further pass, and the
     groups left at the end are exactly the repeated windows. The suffixes of a bucket must be adjacent.
+    ``with_witnesses`` adds the first two of each such group, which is enough to show that it is repeated.
     """
     digits = _digits(data, ">")
     opens_group = np.append(True, buckets[1:] != buckets[:-1])
@@ -106,4 +128,6 @@ def unique_windows(data: np.ndarray, suffixes: np.ndarray, buckets: np.ndarray,
         suffixes, opens_group = suffixes[~alone], opens_group[~alone]
         if not len(suffixes):
             break
+    if with_witnesses:
+        unique.append(suffixes[opens_group | np.roll(opens_group, 1)])
     return np.sort(np.concatenate(unique))

@@ -61,21 +61,52 @@ def test_the_sample_corpus(spark, small_dir):
     assert same_rows(queries.repeated_passages(spark, small_dir).collect(), expected)
 
 
+def as_strings(spark, texts: list[str]):
+    return documents(spark, list(enumerate(texts))).selectExpr(
+        "doc_id AS id_hash", "0L AS text_hash", "0L AS start", "binary(text) AS bytes", "1L AS copies"
+    )
+
+
+def near_copies(count: int) -> list[str]:
+    rng = random.Random(0)
+    words = prose(rng, 120).split()
+    edits = ({rng.randrange(120): prose(rng, 1) for _ in range(2)} for _ in range(count))
+    return [" ".join(changed.get(place, word) for place, word in enumerate(words)) for changed in edits]
+
+
 def test_a_passage_in_every_document_leaves_no_crowded_bucket(spark):
     session, rng = spark.newSession(), random.Random(0)
     session.conf.set(BUCKET_BYTES.key, 5000)
     passage = prose(rng, 100)
-    docs = documents(session, [(no, f"{prose(rng, 50)}{passage}{prose(rng, 50)}") for no in range(300)])
-    strings = docs.selectExpr(
-        "doc_id AS id_hash", "0L AS text_hash", "0L AS start", "binary(text) AS bytes", "1L AS copies"
-    )
-    runs = substring_dedup._small_buckets(strings, 200, 32).collect()
-    loads = Counter()
-    for run in runs:
+    texts = [f"{prose(rng, 50)}{passage}{prose(rng, 50)}" for _ in range(300)]
+    loads, held, anchors = Counter(), Counter(), {}
+    for run in substring_dedup._small_buckets(as_strings(session, texts), 200, 32).collect():
         loads[run.anchor] += len(run.bytes)
+        for window in (run.bytes[start : start + 200].decode() for start in range(len(run.bytes) - 199)):
+            held[window] += run.copies
+            assert anchors.setdefault(window, run.anchor) == run.anchor
     assert max(loads.values()) <= 5000
-    windows = sum(len(row.text) - 199 for row in docs.collect())
-    assert sum((len(run.bytes) - 199) * run.copies for run in runs) == windows
+    given = Counter(text[start : start + 200] for text in texts for start in range(len(text) - 199))
+    assert held.keys() == given.keys() and all(min(count, 2) <= held[w] <= count for w, count in given.items())
+
+
+def test_near_copies_give_as_few_runs_each_in_a_large_group_as_in_a_small_one(spark, monkeypatch):
+    session, distinct, made, per_document = spark.newSession(), substring_dedup._distinct, [], []
+    session.conf.set(BUCKET_BYTES.key, 100_000)
+    monkeypatch.setattr(substring_dedup, "_distinct", lambda runs: made.append(runs.count()) or distinct(runs))
+    for count in (1000, 16_000):
+        made.clear()
+        substring_dedup._small_buckets(as_strings(session, near_copies(count)), 200, 32)
+        assert len(made) > 1
+        per_document.append(sum(made) / count)
+    assert per_document[1] < 1.2 * per_document[0]
+
+
+def test_divided_buckets_of_near_copies_lose_no_window(spark):
+    session, texts = spark.newSession(), near_copies(1500)
+    session.conf.set(BUCKET_BYTES.key, 20_000)
+    found = remove_repeats(documents(session, list(enumerate(texts)))).orderBy("doc_id").collect()
+    assert [(r.n_bytes, list(map(tuple, r.spans)), bytes(r.kept)) for r in found] == brute_force(texts, 200)
 
 
 few_letters = st.lists(st.sampled_from([b"a", b"b", b"\xff", b"abababab", b"aaaaaaaaaaaa"]), min_size=30).map(b"".join)
