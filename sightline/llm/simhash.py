@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sightline.llm.rows import join_groups, keyed, picked_rows, stored
 from sightline.llm.text import places, words
-from sightline.operators.frames import aggregate, spread, union
+from sightline.operators.frames import aggregate, keep, spread, union
 from sightline.operators.graphs import connected_components
 from sightline.operators.skew import Lookup, attach
 from sightline.settings import Setting
@@ -44,50 +44,87 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     return hashed.select("row_key", F.arrow_udf(_majority_bits, "BIGINT")("col").alias("bits"))
 
 
-def _variants(rows: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """Cut the bits in ``rest`` into segments, and extend ``signature`` by each segment with each bit left open.
-
-    The bits outside that segment, closed up, are the new ``rest``.
-    """
+def _segments(bits: str, widths: Sequence[int]) -> list[tuple[str, str]]:
+    """For each segment of a column of bits, its value and the other bits closed up."""
     segments, low = [], 0
     for width in widths:
-        value = f"shiftrightunsigned(shiftleft(rest, {_BITS - low - width}), {_BITS - width})"
-        above = f"shiftleft(shiftrightunsigned(rest, {low + width}), {low})" if low + width < _BITS else "0L"
-        segments.append(f"struct({low} AS low, {width} AS width, {value} AS value, {above} | (rest & {2**low - 1}L))")
+        value = f"shiftrightunsigned(shiftleft({bits}, {_BITS - low - width}), {_BITS - width})"
+        above = f"shiftleft(shiftrightunsigned({bits}, {low + width}), {low})" if low + width < _BITS else "0L"
+        segments.append((value, f"{above} | ({bits} & {2**low - 1}L)"))
         low += width
-    cut = rows.selectExpr("bits", "signature", f"inline(array({', '.join(segments)})) AS (low, width, value, rest)")
-    opened = cut.selectExpr("*", "explode(sequence(0, width - 1)) AS wildcard")
-    signature = "xxhash64(signature, low + wildcard, value | shiftleft(1L, wildcard))"
-    return opened.selectExpr(f"{signature} AS signature", "bits", "rest")
+    return segments
+
+
+def _cut(rows: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """A row for each segment of ``rest``. The ``route`` lists the segments taken so far, as the digits of a number."""
+    segments = ", ".join(
+        f"struct(route * {len(widths) + 1} + {no + 1}, {widths[no]}, {value}, {rest})"
+        for no, (value, rest) in enumerate(_segments("rest", widths))
+    )
+    kept = ("bits", "signature", "hidden", "opened")
+    return rows.selectExpr(*kept, f"inline(array({segments})) AS (route, width, value, rest)")
 
 
-def _verified(rows: DataFrame, max_distance: int) -> DataFrame:
-    indexed = spread(rows.select("signature", "bits"), "signature")
-    pairs = indexed.toDF("signature", "a").join(indexed.toDF("signature", "b").hint("merge"), "signature")
-    return pairs.where(f"a < b AND bit_count(a ^ b) <= {int(max_distance)}").select("a", "b")
+def _variants(segments: DataFrame) -> DataFrame:
+    """Extend ``signature`` by the segment as it is, and by the segment with each bit left open as a wildcard."""
+    varied = segments.selectExpr("*", "explode(sequence(-1, width - 1)) AS place")
+    opened = varied.selectExpr("*", "IF(place < 0, 0L, shiftleft(1L, place)) AS wildcard")
+    return opened.withColumn("signature", F.expr("xxhash64(signature, route, place, value | wildcard)"))
+
+
+def _verified(rows: DataFrame, cuts: Sequence[Sequence[int]], max_distance: int) -> DataFrame:
+    """Join equal signatures whose ``hidden`` bits differ under every wildcard, and keep the close pairs.
+
+    A pair counts only on the route that takes, at each cut, the first segment in which it nearly agrees.
+    """
+    lower = rows.where("hidden <= (hidden ^ opened)").selectExpr(
+        "xxhash64(signature, hidden ^ opened) AS meeting", "bits AS a", "route", "opened"
+    )
+    upper = rows.where("hidden >= (hidden ^ opened)").selectExpr("xxhash64(signature, hidden) AS meeting", "bits AS b")
+    pairs = spread(lower, "meeting").join(spread(upper, "meeting").hint("merge"), "meeting")
+    close = pairs.where(f"(a < b OR opened > 0) AND bit_count(a ^ b) BETWEEN 1 AND {int(max_distance)}")
+    routed = close.selectExpr("a", "b", "route", "0L AS first_route", "a ^ b AS differing")
+    for widths in cuts:
+        steps = " ".join(
+            f"WHEN bit_count({value}) <= 1 THEN struct(first_route * {len(widths) + 1} + {no + 1}, {rest})"
+            for no, (value, rest) in enumerate(_segments("differing", widths))
+        )
+        step = f"CASE WHEN first_route = route THEN struct(route + 0, 0L) {steps} END"
+        routed = routed.selectExpr("a", "b", "route", f"{step} AS step").selectExpr(
+            "a", "b", "route", "step.col1 AS first_route", "step.col2 AS differing"
+        )
+    return keep(routed, "first_route = route", ["least(a, b) AS a", "greatest(a, b) AS b"])
 
 
 def close_pairs(fingerprints: DataFrame, max_distance: int = 3) -> DataFrame:
-    """All ``a < b`` among the distinct ``bits`` that differ in at most ``max_distance`` places, some repeatedly.
+    """Each ``a < b`` among the distinct ``bits`` that differ in at most ``max_distance`` places, once.
 
     Cut into ``max_distance // 2 + 1`` segments, such a pair differs by at most one bit in some segment, so it
-    shares one of that segment's variants with a wildcard. Where too many share a variant, their other bits
-    are cut and varied in the same way, until every group is small. No pair is lost.
+    shares that segment or one of its variants with a wildcard. Where too many may share a variant, their other
+    bits are cut and varied in the same way, until every group is small. No pair is lost.
     """
-    segments = max_distance // 2 + 1
-    rows, width = spread(fingerprints, "bits").selectExpr("0L AS signature", "bits", "bits AS rest"), _BITS
-    small_groups = []
-    while width >= 2 * segments:
-        widths = [(width + segment) // segments for segment in range(segments)]
-        rows, width = _variants(rows, widths), width - min(widths)
-        sizes = aggregate(rows, ["signature"], "count(*) AS sharing")
-        crowded = Lookup(stored(sizes.where(F.col("sharing") > SIGNATURE_ROWS.of(rows))))
+    count, width = max_distance // 2 + 1, _BITS
+    start = (f"0L AS {name}" for name in ("signature", "route", "hidden", "opened"))
+    rows = spread(fingerprints, "bits").selectExpr("bits", "bits AS rest", *start)
+    cuts, small_groups = [], []
+    while width >= 2 * count:
+        cuts.append([(width + segment) // count for segment in range(count)])
+        segments, width = _cut(rows, cuts[-1]), width - min(cuts[-1])
+        rows = _variants(segments).selectExpr(
+            *("bits", "rest", "signature", "route"),
+            "2 * hidden + bit_count(value & wildcard) AS hidden",
+            "2 * opened + bit_count(wildcard) AS opened",
+        )
+        # A variant joins two values of a segment, so it is enough to count those.
+        values = aggregate(segments, ["signature", "route", "width", "value"], "count(*) AS sharing")
+        frequent = values.where(2 * F.col("sharing") > SIGNATURE_ROWS.of(rows))
+        crowded = Lookup(aggregate(_variants(frequent), ["signature"], "max(sharing) AS sharing"))
         if not crowded.rows:
             break
         marked = crowded.onto(rows, ["signature"], "left")
         small_groups.append(marked.where("sharing IS NULL"))
         rows = stored(marked.where("sharing IS NOT NULL").drop("sharing"))
-    return _verified(union([*small_groups, rows]), max_distance)
+    return _verified(union([*small_groups, rows]), cuts, max_distance)
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
@@ -111,7 +148,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 
     There is one row per input row, repeated or not. Null texts and those without words have fingerprint
     zero. A null ``doc_id`` is a member like any other, and names a group only if all its ids are null.
-    Other columns are ignored, and an empty table gives no rows.
+    Other columns are ignored, and an empty table gives no rows. Every shingle of a very long text counts.
     """
     prints, groups = _grouped(docs.select("doc_id", "text"), shingle_words, max_distance)
     return join_groups(prints, groups, ["bits"], "copies").selectExpr(

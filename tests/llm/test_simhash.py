@@ -56,11 +56,11 @@ def test_exactly_one_row_of_each_group_stays(spark, corpus):
 
 
 @pytest.mark.parametrize(("session", "max_distance"), [("spark", 1), ("spark", 3), ("spark", 4), ("cramped_spark", 3)])
-def test_no_close_pair_is_lost_in_a_dense_cluster(request, session, max_distance):
+def test_each_close_pair_of_a_dense_cluster_is_found_once(request, session, max_distance):
     rng = random.Random(max_distance)
     centre, prints = rng.getrandbits(64), set()
     for places in [range(64)] * 60 + [range(40, 64)] * 60:
         prints.add((centre ^ sum(1 << bit for bit in rng.sample(places, rng.randint(0, 3)))) - 2**63)
     fingerprints = request.getfixturevalue(session).createDataFrame([(bits,) for bits in prints], "bits BIGINT")
-    found = set(map(tuple, close_pairs(fingerprints, max_distance).distinct().collect()))
-    assert found == {(a, b) for a, b in combinations(sorted(prints), 2) if distance(a, b) <= max_distance}
+    found = sorted(map(tuple, close_pairs(fingerprints, max_distance).collect()))
+    assert found == [(a, b) for a, b in combinations(sorted(prints), 2) if distance(a, b) <= max_distance]
