@@ -36,7 +36,8 @@ HIDES_CELL = "steepness > cell_max_steepness AND dist_sq <= cell_min_dist_sq AND
 )
 
 
-def _face_cells(walls: str | None = "true") -> CellRule:
+def face_cells(walls: str | None = "true") -> CellRule:
+    """How the measured faces of a crowded sector are put into cells."""
     return CellRule(["dz", "dist_sq"], _CELL_BOUNDS, _MAY_HIDE_CELL, walls and f"{walls} AND {HIDES_CELL}")
 
 
@@ -48,7 +49,7 @@ def face_meetings(sectors: Sectors, targets: str, blockers: str = EXPOSED, walls
     return sectors.meetings(
         lambda boxes: in_own_sector(measured_faces(boxes).where(targets)),
         lambda boxes: measured_faces(boxes).where(blockers),
-        _face_cells(walls),
+        face_cells(walls),
     )
 
 
@@ -69,7 +70,7 @@ def clear_in_sectors(sectors: Sectors, among: str = EXPOSED, targets: str = "tru
 
 def clear_quads(targets: DataFrame, footprints: Sectors) -> DataFrame:
     """The measured quads, each with its ``sector``, that none of the measured ``footprints`` hides."""
-    return union(unhidden(*meeting) for meeting in footprints.meetings(targets, lambda quads: quads, _face_cells()))
+    return union(unhidden(*meeting) for meeting in footprints.meetings(targets, lambda quads: quads, face_cells()))
 
 
 def clear_among(views: Views, is_wanted: str, is_sparse: str) -> DataFrame:

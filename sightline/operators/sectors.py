@@ -14,12 +14,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from sightline.functions.numbers import INFINITY
+from sightline.functions.numbers import INFINITY, finite
 from sightline.operators.frames import aggregate
 from sightline.operators.slots import in_slots
 from sightline.operators.views import Views
 from sightline.scratch import checkpoint
-from sightline.settings import HOT_GROUP_ROWS
+from sightline.settings import BELT_BOXES, HOT_GROUP_ROWS, VAST_VIEW_BOXES
 
 # Bearings are in turns. The margin absorbs their rounding, since an exact test always follows.
 _MARGIN = "1e-9D"
@@ -76,7 +76,11 @@ def count_sectors(rectangles: DataFrame, view: Sequence[str], fineness: str = "1
 
 
 def _count_sectors_and_rings(boxes: DataFrame, view: Sequence[str], fineness: str) -> DataFrame:
-    """``count_sectors``, with ``ring_scale`` rings per doubling of squared distance; 0 for none."""
+    """``count_sectors``, with ``ring_scale`` rings per doubling of squared distance; 0 for none.
+
+    A vast view also gets a number of ``belts`` and their depth, which a few strays far out do not stretch.
+    """
+    log_distance = finite(f"ln({FAR_SIDE_SQ}) / 2")
     counted = count_sectors(
         boxes,
         view,
@@ -85,18 +89,28 @@ def _count_sectors_and_rings(boxes: DataFrame, view: Sequence[str], fineness: st
         "max(z - least(z_min, z_max)) AS deepest",
         "avg(z - greatest(z_min, z_max)) AS usual_drop",
         "avg(arc) * 2 * pi() AS usual_girth",
+        f"sqrt(12) * exp(avg({log_distance})) * stddev_pop({log_distance}) AS depth",
     )
     ring_depth = "4 * log2(deepest / usual_drop + usual_girth)"
     is_worth_it = f"view_size > {HOT_GROUP_ROWS.of(boxes) // 4} AND usual_drop > 0 AND rim_sq > 0"
     scale = f"IF({is_worth_it}, floor(1 / greatest({ring_depth}, 1 / {_MOST_RINGS_PER_DOUBLING})), 0) AS ring_scale"
-    return counted.selectExpr("* EXCEPT (usual_drop, usual_girth)", scale)
+    is_vast = f"view_size > {VAST_VIEW_BOXES.of(boxes)} AND depth > 0"
+    belts = f"IF({is_vast}, ceil(2 * view_size / sectors / {BELT_BOXES.of(boxes)}), 0) AS belts"
+    return counted.selectExpr(
+        "* EXCEPT (usual_drop, usual_girth, depth)", scale, belts, "try_divide(depth, belts) AS belt_depth"
+    )
 
 
-def pairs_with_sectors(views: Views, fineness: str = "1", rings: bool = True) -> DataFrame:
-    """The boxes and eyes to judge, with the division into sectors that suits each view."""
+def eyes_with_sectors(views: Views, fineness: str = "1", rings: bool = True) -> DataFrame:
+    """The eyes that have something to judge, each with the division into sectors that suits its view."""
     count = _count_sectors_and_rings if rings and views.hot_scenes is not None else count_sectors
     eyes = count(views.pairs_to_judge().selectExpr("*", *_BOX_EXTENT), views.eyes.columns, fineness)
-    return views.pairs_to_judge(checkpoint(eyes.na.fill(0)))
+    return checkpoint(eyes.na.fill(0))
+
+
+def pairs_with_sectors(views: Views, fineness: str = "1", rings: bool = True) -> DataFrame:
+    """The boxes to judge, each with the ``eyes_with_sectors`` of its scene."""
+    return views.pairs_to_judge(eyes_with_sectors(views, fineness, rings).drop("belts", "belt_depth"))
 
 
 def copy_to_sectors(rectangles: DataFrame) -> DataFrame:

@@ -80,11 +80,16 @@ class Lookup:
         self.rows = rows
         self.is_small = rows <= BROADCAST_ROWS.of(table)
 
-    def onto(self, df: DataFrame, keys: Sequence[str], how: str = "inner", distinct: bool = False) -> DataFrame:
-        """``df``, or its ``distinct`` rows, with the columns of the matching rows of the table."""
+    def onto(
+        self, df: DataFrame, keys: Sequence[str], how: str = "inner", distinct: bool = False, is_even: bool = False
+    ) -> DataFrame:
+        """``df``, or its ``distinct`` rows, with the columns of the matching rows of the table.
+
+        If ``df`` ``is_even`` over the keys, it is not computed an extra time to find the hot ones.
+        """
         if self.is_small:
             return (df.distinct() if distinct else df).join(F.broadcast(self.table), list(keys), how)
-        return salted_join(df, self.table, keys, hot_keys(df, self.table, keys), how, distinct)
+        return salted_join(df, self.table, keys, None if is_even else hot_keys(df, self.table, keys), how, distinct)
 
 
 def attach(df: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from sightline.functions import faces as fx
 from sightline.functions.faces import AXES, CORNER_COLUMNS
 from sightline.functions.numbers import INFINITY
-from sightline.operators.crowds import Sectors
+from sightline.operators.belts import clear_faces
 from sightline.operators.faces import each_face
 from sightline.operators.horizon import contenders, faces_to_sweep
-from sightline.operators.line_of_sight import BLOCKER_MEASURES, clear_in_sectors, unhidden
+from sightline.operators.line_of_sight import BLOCKER_MEASURES, unhidden
 from sightline.operators.views import Views
 from sightline.settings import HOT_GROUP_ROWS, partitions
 
@@ -61,7 +61,7 @@ def seen_faces(views: Views, rules: Rules = Rules.LINE_OF_SIGHT) -> DataFrame:
     if Rules(rules) is Rules.BOTH:
         seen = clear_of_both_rules(contending_faces(views, "NOT under_top"), views.key).selectExpr(*columns)
     else:
-        seen = clear_in_sectors(Sectors.of(views)).selectExpr(*columns, f"{fx.area()} AS area")
+        seen = clear_faces(views).selectExpr(*columns, "area")
     return views.thinned.restore(seen)
 
 

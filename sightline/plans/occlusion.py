@@ -10,12 +10,11 @@ from sightline.functions.faces import AXES, BOX_COORDINATES
 from sightline.functions.numbers import filled
 from sightline.functions.sight import angle_of
 from sightline.operators import edits
-from sightline.operators.crowds import Sectors
+from sightline.operators.belts import clear_faces
 from sightline.operators.faces import each_face, located, measured_faces
 from sightline.operators.frames import aggregate, over, union
 from sightline.operators.history import periods_in_view
 from sightline.operators.horizon import faces_to_sweep, horizon_steps, sweep
-from sightline.operators.line_of_sight import clear_in_sectors
 from sightline.operators.skew import Lookup
 from sightline.operators.views import Views
 from sightline.operators.visibility import (
@@ -69,7 +68,7 @@ def rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
             views.eyes.selectExpr(*viewer),
             each_face(views.all_pairs()).selectExpr(*viewer, "1L AS faces", f"bigint({fx.is_measured()}) AS measured"),
             contending.where("NOT horizon_hidden").selectExpr(*viewer, "copies AS above"),
-            clear_in_sectors(Sectors.of(views)).selectExpr(*viewer, "copies AS clear"),
+            clear_faces(views).selectExpr(*viewer, "copies AS clear"),
             clear_of_both_rules(contending, views.key).selectExpr(*viewer, "copies AS seen"),
         ]
     )

@@ -25,6 +25,15 @@ BROADCAST_ROWS = Setting("spark.sightline.broadcastRows", 200_000)
 PILE_SIZE = Setting("spark.sightline.pileSize", 500)
 # A sector with more boxes than this is divided into cells.
 SECTOR_BOXES = Setting("spark.sightline.sectorBoxes", 1500)
+# A view of more boxes than this is judged in belts, which are about so many boxes deep.
+VAST_VIEW_BOXES = Setting("spark.sightline.vastViewBoxes", 200_000)
+BELT_BOXES = Setting("spark.sightline.beltBoxes", 16)
+# Time is cut into epochs for a sector in which more versions of boxes than this have come to an end.
+EPOCH_VERSIONS = Setting("spark.sightline.epochVersions", 100)
+# In a scene with more viewers than this, the lines between them are drawn on demand.
+MANY_VIEWERS = Setting("spark.sightline.manyViewers", 500)
+# A stream stores about so many rows in each file that a later batch may open or skip.
+FILE_ROWS = Setting("spark.sightline.fileRows", 50_000)
 # The smallest tiles of the box index hold this many boxes.
 TILE_BOXES = Setting("spark.sightline.tileBoxes", 16)
 # A scene with more tiles than this is searched through levels of larger tiles.
