@@ -67,14 +67,14 @@ class Sectors:
         return cls.of_copies(views, copy_boxes(pairs_with_sectors(views) if pairs is None else pairs))
 
     @classmethod
-    def of_copies(cls, views: Views, copies: DataFrame) -> "Sectors":
-        """The same for boxes that are copied to their sectors already.
+    def of_copies(cls, views: Views, copies: DataFrame, *also: str) -> "Sectors":
+        """The same for boxes that are copied to their sectors already, and ``also`` kept apart by other columns.
 
         The sectors of an even city are a few times the root of its size deep. There are so many of them
         that cells would only add work.
         """
         usual = "0" if views.has_stacks else "8 * sqrt(max(view_size))"
-        return cls(copies, views.key, views.hot_scenes is not None, usual)
+        return cls(copies, [*views.key, *also], views.hot_scenes is not None, usual)
 
     def _outside_crowds(self, rows: DataFrame) -> DataFrame:
         return self._crowds.onto(rows, self.key, "left").where("crowd IS NULL").drop("crowd") if self._crowds else rows

@@ -1,21 +1,65 @@
 """When each face was in view, as boxes were edited.
 
-A scene is not judged again for every edit. All versions of its boxes meet once, and a face is in view for
-its version's period less the periods of the versions that hide it. Times are in microseconds.
+A scene is not judged again for every edit. The versions of its boxes meet once, and a face is in view for
+its version's period less the periods of the versions that hide it. Where much was edited, time is part of the
+join key, so versions that are far apart in time never meet. Times are in microseconds.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from sightline.operators.crowds import Meeting, Sectors
 from sightline.operators.edits import ALWAYS, NEVER
 from sightline.operators.frames import ROWS_SO_FAR, aggregate, over, union
 from sightline.operators.line_of_sight import EXPOSED, HIDES, blocking_faces, face_meetings
+from sightline.operators.numbering import number_rows
+from sightline.operators.sectors import copy_boxes, pairs_with_sectors
+from sightline.operators.skew import Lookup, attach
 from sightline.operators.slots import join_within
 from sightline.operators.views import Views
+from sightline.scratch import write_through
+from sightline.settings import EPOCH_VERSIONS
 
 _FACE = ["viewer_id", "box_id", "face_no"]
 
 
+def _cut_into_epochs(versions: DataFrame, sector: Sequence[str]) -> DataFrame:
+    """Cut the time of each sector after every so many starts and ends, and each version at those cuts.
+
+    An epoch has twice as many of those as the sector ever has boxes at once. So there are at most twice as many
+    pieces as versions, however long some boxes stand and however often others change.
+    """
+    events = versions.selectExpr("*", "posexplode(array(until, since)) AS (is_start, time)")
+    in_turn = write_through(number_rows(events, sector, ["time", "is_start", "box_id"], "event_no"))
+    starts = number_rows(in_turn.where("is_start = 1"), sector, ["event_no"], "start_no")
+    at_once = f"greatest(max(2 * start_no - event_no), {EPOCH_VERSIONS.of(versions)} DIV 4) AS at_once"
+    placed = attach(in_turn, aggregate(starts, sector, at_once), sector).selectExpr(
+        "*", "event_no DIV (2 * at_once) AS epoch"
+    )
+    openings = aggregate(placed, [*sector, "epoch"], "min(time) AS opens")
+    epochs = openings.selectExpr("*", f"lead(opens, 1, {NEVER}) {over(sector, 'epoch')} AS closes")
+    spans = aggregate(placed, versions.columns, "sequence(min(epoch), max(epoch)) AS epochs")
+    pieces = attach(spans.selectExpr("*", "explode(epochs) AS epoch"), epochs, [*sector, "epoch"]).selectExpr(
+        "* EXCEPT (since, until, epochs, opens, closes)",
+        "greatest(since, opens) AS since",
+        "least(until, closes) AS until",
+    )
+    return write_through(pieces.where("since < until"))
+
+
+def in_epochs(copies: DataFrame, view: Sequence[str]) -> DataFrame:
+    """Give versions, copied to their sectors, an ``epoch``. Two that coexist in a sector have pieces in the same."""
+    sector = [*view, "sector"]
+    ended = aggregate(copies.where(f"until < {NEVER}"), sector, "count(*) AS ended")
+    busy = Lookup(ended.where(f"ended > {EPOCH_VERSIONS.of(copies)}"))
+    if not busy.rows:
+        return copies.selectExpr("*", "0L AS epoch")
+    marked = write_through(busy.onto(copies, sector, "left"))
+    calm = marked.where("ended IS NULL").selectExpr(*copies.columns, "0L AS epoch")
+    return calm.unionByName(_cut_into_epochs(marked.where("ended IS NOT NULL").drop("ended"), sector))
+
+
 def _steps(faces: DataFrame, start: str, stop: str, rise: int) -> DataFrame:
     return faces.selectExpr(*_FACE, f"stack(2, {start}, {rise}, {stop}, {-rise}) AS (time, step)")
 
@@ -35,7 +79,8 @@ def _changes(meeting: Meeting) -> DataFrame:
 
 def periods_in_view(versions: DataFrame, viewers: DataFrame) -> DataFrame:
     """Each longest period, ``since`` to ``until``, in which a viewer sees a face by line of sight."""
-    sectors = Sectors.of(Views(versions, viewers, thin=False))
+    views = Views(versions, viewers, thin=False)
+    sectors = Sectors.of_copies(views, in_epochs(copy_boxes(pairs_with_sectors(views)), views.key), "epoch")
     meetings = face_meetings(sectors, EXPOSED, walls=f"since = {ALWAYS} AND until = {NEVER}")
     net = aggregate(union(map(_changes, meetings)), [*_FACE, "time"], "sum(step) AS step").where("step <> 0")
     levels = net.selectExpr(
