@@ -60,4 +60,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 # Jobs that start from the path of some files instead.
-FILE_JOBS: dict[str, Callable[..., DataFrame]] = {"import_csv_files": handover.import_csv_files}
+FILE_JOBS: dict[str, Callable[..., DataFrame]] = {
+    "import_csv_files": handover.import_csv_files,
+    "publish_boxes": handover.publish_boxes,
+}

@@ -19,6 +19,11 @@ def split_fields(line: str) -> str:
     )
 
 
+def as_field(text: str) -> str:
+    """A text as one field, in quotes if it is empty or holds a quote, a comma or a line break."""
+    return rf"""IF({text} RLIKE r'\A\z|[",\r\n]', concat('"', replace({text}, '"', '""'), '"'), {text})"""
+
+
 def field_text(field: str) -> str:
     """The text of a field from ``split_fields``, with doubled quotes made single."""
     return f"""replace({field}, '""', '"')"""

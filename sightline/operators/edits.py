@@ -1,6 +1,7 @@
 """A feed of inserts, updates and deletes on boxes, in which the latest edit of each box wins."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sightline.functions.faces import BOX_COORDINATES
 from sightline.functions.numbers import finite, first_that_applies
@@ -47,6 +48,11 @@ def latest_versions(edits: DataFrame, *within: str) -> DataFrame:
     )
 
 
+def last_of(versions: DataFrame, *keys: str) -> DataFrame:
+    """Of the versions that share some keys, the one from the latest edit."""
+    return top_rows(versions, keys, "edited_at DESC, last_edit_id DESC", 1, "place").drop("place")
+
+
 def newer_than_stored(versions: DataFrame, stored: DataFrame) -> DataFrame:
     """The versions that supersede what is stored, with the box's ``former_scene_id`` if it had one."""
     known = stored.selectExpr(
@@ -61,6 +67,19 @@ def standing(versions: DataFrame) -> DataFrame:
     return versions.where("NOT deleted").selectExpr("box_id", "scene_id", *BOX_COORDINATES)
 
 
+def after_edits(boxes: DataFrame, edits: DataFrame) -> DataFrame:
+    """The boxes that exist once all valid edits are applied."""
+    latest = latest_versions(edits)
+    return boxes.join(latest, "box_id", "left_anti").unionByName(standing(latest))
+
+
+def arrivals_and_departures(changes: DataFrame) -> DataFrame:
+    """The rows from ``newer_than_stored`` as each scene sees them: a box that leaves one is ``deleted`` there."""
+    leaving = changes.where("former_scene_id IS NOT NULL AND (deleted OR former_scene_id <> scene_id)")
+    departures = leaving.withColumns({"scene_id": F.col("former_scene_id"), "deleted": F.lit(True)})
+    return changes.where("NOT deleted").union(departures).drop("former_scene_id")
+
+
 def touched_scenes(changes: DataFrame) -> DataFrame:
     """The scenes that the rows from ``newer_than_stored`` take a box from or put one in."""
     scenes = changes.selectExpr("explode(array(former_scene_id, IF(deleted, NULL, scene_id))) AS scene_id")

@@ -1,6 +1,6 @@
 """The contents of the handed-over files, in DuckDB SQL."""
 
-from sightline.plans.common_sql import MATERIAL, REPORT, statement
+from sightline.plans.common_sql import BOX, CORNERS, MATERIAL, REPORT, faces_of, judged, measured, statement
 
 EXPORT_SCENE_FILES = statement(
     f"""SELECT 'scene_' || scene_id || '.csv' AS file_name,
@@ -8,6 +8,33 @@ EXPORT_SCENE_FILES = statement(
     FROM fixed_verdicts"""
 )
 
+PUBLISH_SCENE_CHANGES = statement(
+    """SELECT scene_id, CASE WHEN NOT bool_or(was_there) THEN 'added' WHEN NOT bool_or(is_there) THEN 'emptied'
+            WHEN bool_and(was_there AND is_there) THEN 'unchanged' ELSE 'changed' END AS status,
+        'scene_' || scene_id || '.csv' AS file_name, coalesce(max(lines), 0) AS faces,
+        coalesce(max(visible_lines), 0) AS visible_faces
+    FROM either_state LEFT JOIN file_sizes USING (scene_id) GROUP BY scene_id""",
+    either_state=f"""SELECT scene_id, bool_or(NOT edited) AS was_there, bool_or(edited) AS is_there
+        FROM (SELECT *, false AS edited FROM tidy_boxes UNION ALL BY NAME SELECT *, true AS edited FROM merged_boxes)
+        GROUP BY scene_id, box_id, {BOX}""",
+    final_faces=measured(f"({faces_of('merged_boxes')}), (SELECT 3::DOUBLE AS x, 3::DOUBLE AS y, 5::DOUBLE AS z)"),
+    file_sizes=f"""SELECT scene_id, count(*) AS lines, count(*) FILTER (visible) AS visible_lines
+        FROM ({judged("final_faces", "final_faces", "scene_id")}) GROUP BY scene_id""",
+)
+
+EXPORT_VIEW_MODELS = statement(
+    f"""SELECT 'view_' || viewer_id || '.obj' AS file_name, object_name, {CORNERS}, radius, material,
+        (material = 'NotVisibleMaterial')::DOUBLE AS r, (material = 'VisibleMaterial')::DOUBLE AS g,
+        (material = 'ViewerMaterial')::DOUBLE AS b, 1::DOUBLE AS a
+    FROM (
+        SELECT viewer_id, 'Box_' || box_id || '_' || face AS object_name, {CORNERS}, {MATERIAL} AS material
+        FROM standard_report WHERE d2 IS NOT NULL
+        UNION ALL BY NAME
+        SELECT DISTINCT viewer_id, 'Viewer' AS object_name, round(x, 6) AS x1, round(y, 6) AS y1, round(z, 6) AS z1,
+            0.1::DOUBLE AS radius, 'ViewerMaterial' AS material
+        FROM standard_report WHERE x + y + z IS NOT NULL)"""
+)
+
 _PIXELS = "unnest(range(floor({0}_min - z_max / 2)::BIGINT - 1, ceil({0}_max - z_min / 2)::BIGINT + 1)) AS p{0}"
 
 RENDER_SCENE_IMAGES = statement(

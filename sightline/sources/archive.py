@@ -1,22 +1,51 @@
-"""Many CSV reports, packed into few files and found again through an index.
+"""Many CSV reports, packed into few files and found again through an index of byte offsets.
 
 A file for each report would mean millions of tiny files. Here the reports lie one after another in sorted
-files of the standard 18 columns. Beside them, ``_index`` has each report's range of rows in each file.
+files of the standard 18 columns. Beside them, ``_index`` has each report's ranges of bytes. Reading a report
+fetches those bytes and no others, and a large one is fetched by many tasks.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
+import pyarrow as pa
+from pyarrow import csv
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from sightline.operators.frames import aggregate, union
-from sightline.operators.visibility import REPORT_COLUMNS
-from sightline.scratch import checkpoint, file_system_of
-from sightline.sources.report_csv import REPORT_SCHEMA
-from sightline.sources.store import CSV_OPTIONS, Output
+from sightline.operators.frames import ROWS_SO_FAR, aggregate, over
+from sightline.scratch import checkpoint
+from sightline.sources.files import address_of, write_in_order
+from sightline.sources.report_csv import HEADER, REPORT_SCHEMA, report_line
+from sightline.sources.store import Output
 
 # A row's number within its partition is in the lower 33 bits of this id.
 _PLACE = f"monotonically_increasing_id() % {2**33}L AS place"
-_INDEX_SCHEMA = "report_id BIGINT, file_no INT, first_row BIGINT, last_row BIGINT, part INT"
+_INDEX_SCHEMA = "report_id BIGINT, part INT, file_no INT, offset BIGINT, size BIGINT"
+_LINES_PER_RANGE = 50_000
+_FILE_NAME = "part-%05d.csv"
+
+
+class ByteRange(NamedTuple):
+    """Whole lines of one report: ``size`` bytes from ``offset`` in the file at ``address``."""
+
+    address: str
+    offset: int
+    size: int
+
+    def rows(self, schema: pa.Schema) -> pa.Table:
+        """Fetch and parse the lines. PyArrow must know the file system."""
+        files, path = FileSystem.from_uri(self.address)
+        with files.open_input_file(path) as file:
+            lines = file.read_at(self.size, self.offset)
+        return csv.read_csv(
+            pa.BufferReader(lines),
+            csv.ReadOptions(column_names=schema.names, block_size=self.size, use_threads=False),
+            csv.ParseOptions(newlines_in_values=True),
+            csv.ConvertOptions(column_types=schema),
+        )
 
 
 class ReportArchive:
@@ -38,11 +67,19 @@ class ReportArchive:
 
         def write(folder: str) -> None:
             # Each partition becomes the file of its number. The checkpoint keeps files and index in step.
-            placed = checkpoint(rows.selectExpr("*", "spark_partition_id() AS file_no", _PLACE))
-            placed.select(*REPORT_COLUMNS).write.options(**CSV_OPTIONS, maxRecordsPerFile=0).csv(folder)
-            ranges = aggregate(placed, [self._key, "file_no"], "min(place) AS first_row", "max(place) AS last_row")
-            index = ranges.withColumnRenamed(self._key, "report_id").selectExpr("*", f"{part} AS part")
-            index.sortWithinPartitions("report_id").write.parquet(f"{folder}/_index/ranges")
+            named = f"{self._key} AS report_id", f"{report_line()} AS line"
+            lines = checkpoint(rows.selectExpr(*named, "spark_partition_id() AS file_no", _PLACE))
+            pieces = lines.selectExpr("*", f"format_string('{_FILE_NAME}', file_no) AS file_name")
+            write_in_order(pieces, folder, rf"concat(IF(place = 0, '{HEADER}\n', ''), line, '\n')")
+            ranges = aggregate(
+                lines.selectExpr("*", f"place DIV {_LINES_PER_RANGE} AS stretch"),
+                ["file_no", "stretch", "report_id"],
+                "min(place) AS first_row",
+                "sum(octet_length(line) + 1) AS size",
+            )
+            offset = f"{len(HEADER) + 1} + sum(size) {over(['file_no'], 'first_row', ROWS_SO_FAR)} - size AS offset"
+            index = ranges.selectExpr("report_id", f"{part} AS part", "file_no", offset, "size")
+            index.orderBy("report_id").write.parquet(f"{folder}/_index/bytes")
 
         self.reports.publish(write, part, {"replaces": replaces})
 
@@ -52,22 +89,20 @@ class ReportArchive:
             if self.reports.note(part)["replaces"]:
                 return
 
-    def locate(self, report_id: int) -> list[tuple[str, int, int]]:
-        """The files that hold a report, in order, each with its first and last row there, counted from 0."""
+    def locate(self, report_id: int) -> list[ByteRange]:
+        """Where the lines of a report are, in order. Any tool that can seek in a file can read them."""
         spark, folders = self.reports.spark, dict(self._current_parts())
-        index = spark.read.schema(_INDEX_SCHEMA).parquet(*(f"{folder}/_index/ranges" for folder in folders.values()))
-        located = []
-        for row in index.where(f"report_id = {int(report_id)}").orderBy("part", "file_no").collect():
-            files, pattern = file_system_of(spark, f"{folders[row.part]}/part-{row.file_no:05d}-*.csv")
-            located.append((files.globStatus(pattern)[0].getPath().toString(), row.first_row, row.last_row))
-        return located
+        index = spark.read.schema(_INDEX_SCHEMA).parquet(*(f"{folder}/_index/bytes" for folder in folders.values()))
+        ranges = sorted(index.where(f"report_id = {int(report_id)}").collect())
+        homes = {part: address_of(spark, folders[part]) for part in {row.part for row in ranges}}
+        return [ByteRange(f"{homes[row.part]}/{_FILE_NAME % row.file_no}", row.offset, row.size) for row in ranges]
 
     def find(self, report_id: int) -> DataFrame:
         """The 18 columns of one report, in the order in which they were stored. An unknown id has no rows."""
-        # With multiLine a file is one partition, so its rows can be counted. A union keeps the order of files.
-        reader = self.reports.spark.read.options(**CSV_OPTIONS, multiLine=True).schema(REPORT_SCHEMA)
-        pieces = [
-            reader.csv(path).selectExpr("*", _PLACE).where(f"place BETWEEN {first} AND {last}")
-            for path, first, last in self.locate(report_id)
-        ]
-        return union(pieces or [reader.csv([])]).drop("place").na.fill("", ["face"])
+        ranges, schema = self.locate(report_id), to_arrow_schema(StructType.fromDDL(REPORT_SCHEMA))
+
+        def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for number in (number for batch in batches for number in batch["id"].to_pylist()):
+                yield from ranges[number].rows(schema).to_batches()
+
+        return self.reports.spark.range(0, len(ranges), 1, max(len(ranges), 1)).mapInArrow(fetch, REPORT_SCHEMA)

@@ -6,15 +6,16 @@ and joined onto the lines, so the lines of one huge file are parsed by many task
 
 from pyspark.sql import DataFrame
 
-from sightline.functions.csv_text import field_text, split_fields
-from sightline.functions.faces import CORNER_COLUMNS
-from sightline.functions.numbers import are_decimals, first_that_applies, is_bad_number
-from sightline.operators.frames import keep, split_code, union
+from sightline.functions.csv_text import as_field, field_text, split_fields
+from sightline.functions.faces import AXES, CORNER_COLUMNS, FACE_NAMES, FACE_NUMBERS, coordinate_of
+from sightline.functions.numbers import are_decimals, filled, first_that_applies, is_bad_number
+from sightline.operators.frames import keep, split_code
 from sightline.operators.skew import Lookup
 from sightline.operators.visibility import REPORT_COLUMNS, VIEWER_COLUMNS
 
 _NUMBERS = (*CORNER_COLUMNS, *VIEWER_COLUMNS)
 _PLACES = [f"at_{name}" for name in REPORT_COLUMNS]
+HEADER = ",".join(REPORT_COLUMNS)
 REPORT_SCHEMA = f"box_id BIGINT, face STRING, {', '.join(f'{name} DOUBLE' for name in _NUMBERS)}, visible BOOLEAN"
 
 _BOX_ID_PATTERN = r"\A[0-9]{1,18}\z"
@@ -83,9 +84,21 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return keep(parsed, "reason IS NOT NULL", ["file_id", "line_no", "line_text", "reason"])
 
 
-def as_file_pieces(report: DataFrame, files: DataFrame) -> DataFrame:
-    """For ``write_files``: a header for each of the ``files``, then the lines of its ``file_name`` by box and face."""
-    fields = ", ".join(f"coalesce(string({column}), '')" for column in REPORT_COLUMNS)
-    lines = report.selectExpr("file_name", "struct(box_id, face) AS place", f"concat_ws(',', {fields}) AS text")
-    headers = files.selectExpr("file_name", f"'{','.join(REPORT_COLUMNS)}' AS text")
-    return union([lines, headers]).selectExpr("file_name", "place", r"binary(concat(text, '\n')) AS content")
+def _joined(*fields: str) -> str:
+    return f"concat_ws(',', {', '.join(f"coalesce(string({field}), '')" for field in fields)})"
+
+
+def report_line() -> str:
+    """A report row as a line of CSV, without its end. Null is an empty field."""
+    return _joined(*(as_field(name) if name == "face" else name for name in REPORT_COLUMNS))
+
+
+def lines_of_box() -> str:
+    """The six lines, with their ends, of a row from ``judge``; null if it has no ``box_id``."""
+
+    def line(face_no: int) -> str:
+        numbers = [*(coordinate_of(face_no, int(name[1]), name[0]) for name in CORNER_COLUMNS), *AXES]
+        visible = f"bit_get(coalesce(seen, 0), {face_no}) = 1 OR NOT {filled(*dict.fromkeys(numbers))}"
+        return rf"box_id, ',{FACE_NAMES[face_no]},', {_joined(*numbers, visible)}, '\n'"
+
+    return f"concat({', '.join(map(line, FACE_NUMBERS))})"

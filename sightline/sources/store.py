@@ -49,13 +49,6 @@ class Table:
         """Where the files of the last complete part are, for readers outside Spark."""
         return self.parts()[self.next_part() - 1]
 
-    def latest_file(self, name: str) -> str:
-        """The path of a file in the last complete part that has one of that name."""
-        for folder in reversed(self.parts().values()):
-            if self._files.exists(file_system_of(self.spark, f"{folder}/{name}")[1]):
-                return f"{folder}/{name}"
-        raise FileNotFoundError(f"No part of {self.path} has a file {name}.")
-
     def publish(self, write: Callable[[str], None], part: int | None = None, note: dict | None = None) -> None:
         """Let ``write`` fill a new folder, and make it the given part unless that is there already."""
         if part is None:

@@ -82,18 +82,19 @@ def table_digest(spark: SparkSession, data_dir: str, name: str) -> str:
     return str(rows.selectExpr(f"sum(CAST(xxhash64({values}) AS DECIMAL(28)))").first()[0])
 
 
-def _of_scene(rows: DataFrame, scene: int | None) -> DataFrame:
-    return rows if scene is None else rows.where(f"scene_id = {int(scene)}")
+def of_scene(scene: int | None) -> str:
+    """The test for the rows of one scene, or of all."""
+    return "true" if scene is None else f"scene_id = {int(scene)}"
 
 
 def read_boxes(spark: SparkSession, data_dir: str, scene: int | None = None) -> DataFrame:
     """The tidied boxes of all scenes, or of one."""
-    return tidy_boxes(_of_scene(read_table(spark, data_dir, "boxes"), scene))
+    return tidy_boxes(read_table(spark, data_dir, "boxes").where(of_scene(scene)))
 
 
 def read_viewers(spark: SparkSession, data_dir: str, scene: int | None = None) -> DataFrame:
     """The tidied viewers of all scenes, or of one."""
-    return tidy_viewers(_of_scene(read_table(spark, data_dir, "viewers"), scene))
+    return tidy_viewers(read_table(spark, data_dir, "viewers").where(of_scene(scene)))
 
 
 def read_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,3 +87,23 @@ def test_after_a_rerun_each_report_is_found_once_and_in_order(spark, awkward_dir
     for file_id in (1, 2, 12, 99):
         assert archive.find(file_id).collect() == [row[2:] for row in rows if row.file_id == file_id]
     assert len(archive.locate(1)) > 3 > len(archive.locate(12))
+
+
+def test_finding_a_report_reads_its_own_bytes_and_no_others(spark, tmp_path, out_dir, monkeypatch):
+    monkeypatch.setattr("sightline.sources.archive._LINES_PER_RANGE", 40)
+    faces = ["top", "", 'a "b", c', "two\nlines\r\n", "\r", " é😀 ", "\0", "\x1f" * 9, "#", "\\", "NA"]
+    quoted = ['"' + face.replace('"', '""') + '"' for face in faces]
+    lines = [(file_id, 1, HEADER) for file_id in range(60)]
+    lines += [(file_id, no + 2, line(str(no), quoted[no % 11])) for file_id in range(60) for no in range(file_id * 2)]
+    rows = exported_reports.write_report_csv(spark, write_tables(tmp_path / "in", report_lines=lines), out_dir)
+    expected = [row[2:] for row in rows.where("file_id = 50").orderBy("row_no").collect()]
+    archive = ReportArchive(Output(spark, out_dir), "file_id")
+    ranges = archive.locate(50)
+    assert len(ranges) > 2 and sum(own.size for own in ranges) < 100 * len(expected)
+    for path in Path(archive.reports.latest_folder()).glob("*.csv"):
+        content = path.read_bytes()
+        spoiled = bytearray(b'"' * len(content))
+        for _, offset, size in (own for own in ranges if own.address.endswith(path.name)):
+            spoiled[offset : offset + size] = content[offset : offset + size]
+        path.write_bytes(spoiled)
+    assert archive.find(50).collect() == expected and {row[1] for row in expected} == set(faces)
