@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sightline.operators import meshes
-from sightline.operators.frames import aggregate, union
-from sightline.operators.visibility import VIEWER_COLUMNS
+from sightline.operators.frames import aggregate, top_rows, union
+from sightline.operators.skew import attach
 from sightline.scratch import checkpoint
-from sightline.settings import partitions
 from sightline.sources import report_csv
-from sightline.sources.buckets import BucketedTable
+from sightline.sources.logs import SortedLog
 from sightline.sources.store import Output
 from sightline.streaming import runner
 
@@ -17,60 +16,68 @@ _COUNTS = ("visible_meshes", "hidden_meshes", "rejected_lines")
 
 
 def _add_up(tallies: DataFrame) -> DataFrame:
-    """One tally per file. ``line_no`` and the viewer columns are those of its first accepted line."""
+    """One tally per file. ``line_no`` is that of its first accepted line."""
     return aggregate(
         tallies,
         ["file_id"],
         "coalesce(bool_or(header_ok), false) AS header_ok",
         *(f"coalesce(sum({name}), 0) AS {name}" for name in _COUNTS),
         "min(line_no) AS line_no",
-        *(f"min_by({name}, line_no) AS {name}" for name in VIEWER_COLUMNS),
     )
 
 
-def _by_file(out: Output, name: str, buckets: int = 1) -> BucketedTable:
-    return BucketedTable(out.table(name), "file_id", buckets)
+def _by_file(out: Output, name: str) -> SortedLog:
+    return SortedLog(out.table(name), "file_id")
 
 
-def start_report_import(
-    lines: DataFrame, out: Output, every: str | None = None, buckets: int | None = None
-) -> StreamingQuery:
+def _tallies(out: Output) -> SortedLog:
+    return SortedLog(out.table("tallies"), "file_id", _add_up)
+
+
+def _markers(out: Output) -> SortedLog:
+    def earliest(markers: DataFrame) -> DataFrame:
+        return top_rows(markers, ["file_id"], "line_no", 1, "place").drop("place")
+
+    return SortedLog(out.table("markers"), "file_id", earliest)
+
+
+def start_report_import(lines: DataFrame, out: Output, every: str | None = None) -> StreamingQuery:
     """Append arriving lines to ``meshes`` or ``rejected_lines``, and keep ``tallies`` and ``markers``.
 
-    A line that comes before its header stays in ``waiting_lines``. What is known about the files lies in
-    ``buckets``, by default one per shuffle partition, and a batch reads only those of its own files.
+    A line that comes before its header goes to ``waiting_lines``, and is imported by the batch that brings the
+    header. A batch writes only what it adds to each table, and looks up only the headers of its own files.
     """
-    headers, waiting, tallies = (
-        _by_file(out, name, buckets or partitions(lines)) for name in ("headers", "waiting_lines", "tallies")
-    )
+    headers, waiting = _by_file(out, "headers"), _by_file(out, "waiting_lines")
+    tallies, markers = _tallies(out), _markers(out)
 
     def handle(batch: DataFrame, part: int) -> None:
-        touched = tallies.buckets_of(batch)
-        headers.rewrite(headers.with_stored(report_csv.read_headers(batch), touched, part), touched, part)
-        body = waiting.with_stored(batch.where("line_no > 1"), touched, part)
-        parsed = checkpoint(report_csv.parse_lines(body, headers.read(touched)))
+        new_headers, body = report_csv.read_headers(batch), batch.where("line_no > 1")
+        headers.append(new_headers, part)
+        if waiting.table.parts():
+            body = body.unionByName(waiting.of_keys(new_headers, before=part))
+        parsed = checkpoint(report_csv.parse_lines(body, headers.of_keys(batch)))
         accepted, refused = report_csv.accepted(parsed), report_csv.rejected(parsed)
         rejected = refused.where("reason <> 'no_header'")
         out.table("meshes").append(meshes.face_meshes(accepted, ["file_id", "line_no"]), part)
         out.table("rejected_lines").append(rejected, part)
-        waiting.rewrite(refused.where("reason = 'no_header'").drop("reason"), touched, part)
+        waiting.append(refused.where("reason = 'no_header'").drop("reason"), part)
+        markers.append(meshes.markers(meshes.first_positions(accepted)), part)
         counted = [
             batch.select("file_id"),
-            headers.read(touched),
+            new_headers,
             accepted.selectExpr("*", "bigint(visible) AS visible_meshes", "bigint(NOT visible) AS hidden_meshes"),
             rejected.selectExpr("file_id", "1L AS rejected_lines"),
         ]
-        tallies.rewrite(_add_up(tallies.with_stored(_add_up(union(counted)), touched, part)), touched, part)
-        of_batch = tallies.read(touched).join(batch.select("file_id").distinct(), "file_id", "left_semi")
-        markers = meshes.markers(meshes.first_positions(of_batch.where("line_no IS NOT NULL")))
-        out.keyed("markers", "file_id").upsert(markers, part)
+        tallies.append(_add_up(union(counted)), part)
 
     return runner.start(lines.dropDuplicates(["file_id", "line_no"]), handle, out, every)
 
 
 def _still_waiting(out: Output) -> DataFrame:
-    waiting = _by_file(out, "waiting_lines").read(before=out.table("tallies").next_part())
-    return waiting.selectExpr("*", "'no_header' AS reason")
+    unfinished = out.table("tallies").next_part()
+    lines, headers = (_by_file(out, name).all(before=unfinished) for name in ("waiting_lines", "headers"))
+    headless = attach(lines, headers.select("file_id", "header_ok"), ["file_id"], "left").where("header_ok IS NULL")
+    return headless.selectExpr(*lines.columns, "'no_header' AS reason")
 
 
 def quarantined_lines(out: Output) -> DataFrame:
@@ -80,13 +87,13 @@ def quarantined_lines(out: Output) -> DataFrame:
 
 def file_markers(out: Output) -> DataFrame:
     """Each file's one viewer marker, which moves if an earlier line arrives late."""
-    return out.keyed("markers", "file_id").current()
+    return _markers(out).all()
 
 
 def file_tallies(out: Output) -> DataFrame:
     """What has been imported from each file so far. Lines that wait for a header count as rejected."""
     waiting = _still_waiting(out).selectExpr("file_id", "1L AS rejected_lines")
-    totals = _add_up(union([_by_file(out, "tallies").read(), waiting]))
+    totals = _add_up(union([_tallies(out).all(), waiting]))
     return totals.selectExpr("file_id", "header_ok", *_COUNTS, "line_no AS marker_line_no")
 
 

@@ -4,24 +4,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sightline.operators import edits
-from sightline.operators.frames import union
-from sightline.operators.views import Views, in_scenes_of
+from sightline.operators.frames import aggregate, union
+from sightline.operators.skew import attach
+from sightline.operators.views import Views
 from sightline.operators.visibility import Rules, flatten_report, judge
 from sightline.scratch import checkpoint
-from sightline.settings import HOT_GROUP_ROWS
-from sightline.sources.buckets import BucketedTable
+from sightline.sources.logs import SortedLog
 from sightline.sources.store import Output
 from sightline.sources.tables import read_boxes, read_viewers, tidy_viewers
 from sightline.streaming import runner
 
-_MOST_BUCKETS = 2**16
+
+def _laid_out(rows: DataFrame, out: Output, name: str) -> SortedLog:
+    """A table that does not change, stored once in files that each hold a range of scenes."""
+    by_scene = SortedLog(out.table(name), "scene_id")
+    by_scene.append(rows, part=0)
+    return by_scene
 
 
 def start_viewer_reports(viewers: DataFrame, boxes: DataFrame, out: Output, every: str | None = None) -> StreamingQuery:
-    """Judge each arriving viewer against its whole scene, and append its rows to ``report``."""
+    """Judge each arriving viewer against its whole scene, and append its rows to ``report``.
+
+    The first start lays the boxes out as ``scene_boxes``, of which a batch opens only its own scenes' files.
+    """
+    by_scene = _laid_out(boxes, out, "scene_boxes")
 
     def handle(batch: DataFrame, part: int) -> None:
-        judged = judge(Views(in_scenes_of(boxes, batch), batch), Rules.BOTH)
+        judged = judge(Views(by_scene.of_keys(batch), batch), Rules.BOTH)
         out.table("report").append(flatten_report(judged, "viewer_id"), part)
 
     return runner.start(tidy_viewers(viewers), handle, out, every)
@@ -35,50 +44,55 @@ def stream_viewer_reports(spark: SparkSession, data_dir: str, out_dir: str | Non
     return out.table("report").all()
 
 
+def _versions_by_id(out: Output) -> SortedLog:
+    return SortedLog(out.table("boxes"), "box_id", lambda versions: edits.last_of(versions, "box_id"))
+
+
+def _verdicts(out: Output) -> SortedLog:
+    def latest(judged: DataFrame) -> DataFrame:
+        last_parts = aggregate(judged, ["scene_id"], "max(part) AS part")
+        return attach(judged, last_parts, ["scene_id", "part"]).select(*judged.columns)
+
+    return SortedLog(out.table("verdicts"), "scene_id", latest)
+
+
 def start_report_refresh(
     feed: DataFrame, boxes: DataFrame, viewers: DataFrame, out: Output, every: str | None = None
 ) -> StreamingQuery:
     """Merge arriving edits into ``boxes``, and judge the scenes they touch again into ``verdicts``.
 
-    The boxes are stored in buckets twice, by id and as ``scene_boxes`` by scene. A batch reads only the
-    buckets of the boxes that it edits and of the scenes that it touches.
+    The boxes are logged twice, by id and as ``scene_boxes`` by scene. A batch writes only its own changes and the
+    verdicts of the scenes that they touch, and opens only the files that may hold those boxes and scenes.
     """
-    count = min(1 + boxes.count() // HOT_GROUP_ROWS.of(boxes), _MOST_BUCKETS)
-    by_id = BucketedTable(out.table("boxes"), "box_id", count)
-    by_scene = BucketedTable(out.table("scene_boxes"), "scene_id", count)
-    by_id.rewrite(edits.unedited(boxes), [], part=0)
-    by_scene.rewrite(boxes, [], part=0)
-    verdicts = out.keyed("verdicts", "scene_id")
+    by_id, verdicts, eyes = _versions_by_id(out), _verdicts(out), _laid_out(viewers, out, "scene_viewers")
+    by_scene = SortedLog(out.table("scene_boxes"), "scene_id", lambda rows: edits.last_of(rows, "scene_id", "box_id"))
+    for log in (by_id, by_scene):
+        log.append(edits.unedited(boxes), part=0)
     if not verdicts.table.parts():
-        verdicts.upsert(judge(Views(boxes, viewers), Rules.BOTH), part=0)
+        verdicts.append(judge(Views(boxes, viewers), Rules.BOTH).selectExpr("*", "0L AS part"), part=0)
 
     def handle(batch: DataFrame, part: int) -> None:
         out.table("invalid_edits").append(edits.invalid_edits(batch), part)
-        id_buckets = by_id.buckets_of(batch)
-        changes = checkpoint(edits.newer_than_stored(edits.latest_versions(batch), by_id.read(id_buckets, part)))
+        changes = checkpoint(edits.newer_than_stored(edits.latest_versions(batch), by_id.of_keys(batch, before=part)))
+        by_id.append(changes.drop("former_scene_id"), part)
+        by_scene.append(edits.arrivals_and_departures(changes), part)
         touched = edits.touched_scenes(changes)
-        scene_buckets = by_scene.buckets_of(touched)
-        for table, buckets, new_rows in (
-            (by_id, id_buckets, changes.drop("former_scene_id")),
-            (by_scene, scene_buckets, edits.standing(changes)),
-        ):
-            unchanged = table.read(buckets, part).join(changes, "box_id", "left_anti")
-            table.rewrite(unchanged.unionByName(new_rows), buckets, part)
-        judged = judge(Views(in_scenes_of(by_scene.read(scene_buckets), touched), viewers), Rules.BOTH)
+        standing = checkpoint(edits.standing(by_scene.of_keys(touched)))
+        judged = judge(Views(standing, eyes.of_keys(touched)), Rules.BOTH)
         # A row with only a scene id replaces the old verdicts even if the scene has lost its last box.
-        verdicts.upsert(union([judged, touched]), part)
+        verdicts.append(union([judged, touched]).selectExpr("*", f"{part}L AS part"), part)
 
     return runner.start(feed.dropDuplicates(["edit_id"]), handle, out, every)
 
 
 def current_boxes(out: Output) -> DataFrame:
     """The boxes as ``start_report_refresh`` has them now."""
-    return edits.standing(BucketedTable(out.table("boxes"), "box_id").read())
+    return edits.standing(_versions_by_id(out).all())
 
 
 def current_verdicts(out: Output) -> DataFrame:
     """What ``start_report_refresh`` has stored so far, one row per viewer and face."""
-    judged = out.keyed("verdicts", "scene_id").current().where("box_id IS NOT NULL")
+    judged = _verdicts(out).all().where("box_id IS NOT NULL")
     report = flatten_report(judged, "scene_id", "viewer_id")
     return report.selectExpr("scene_id", "viewer_id", "box_id", "face", "visible")
 
