@@ -46,6 +46,12 @@ def touches_rectangle(x: Reach, y: Reach) -> str:
     return "(" + " AND ".join(tests) + ")"
 
 
+def enters_rectangle(x: Reach, y: Reach) -> str:
+    """Whether some point of the sight line is strictly inside a rectangle on the ground."""
+    is_vertical = f"{x[0]} = 0 AND {y[0]} = 0"
+    return f"({_overlaps(x, '<')} AND {_overlaps(y, '<')} AND ({_passes_between_corners(x, y, '<')} OR {is_vertical}))"
+
+
 def enters_box(x: Reach, y: Reach, z: Reach) -> str:
     """Whether some point of the sight line is strictly inside a box. Grazing does not count."""
     tests = [_overlaps(reach, "<") for reach in (z, x, y)]

@@ -46,6 +46,12 @@ def enters(start: str, end: str) -> str:
     return _passes_through([_slab(p, f"{q} - {p}", f"b.{a}_min", f"b.{a}_max", "<") for a, p, q in ends], "<")
 
 
+def share_within_cell() -> tuple[str, str]:
+    """From and to what share of its length the sight line of a face lies over the ground cell ``cell_x, cell_y``."""
+    enter, leave = zip(*(_slab(a, f"c{a} - {a}", f"4 * cell_{a}", f"4 * (cell_{a} + 1)", "<") for a in "xy"))
+    return f"greatest(0, {', '.join(enter)})", f"least(1, {', '.join(leave)})"
+
+
 MEETS = _passes_through([_slab(f"f.{a}", f"f.c{a} - f.{a}", f"g.{a}_lo", f"g.{a}_hi", "<=") for a in "xy"], "<=")
 HIDES = f"g.slope > f.slope AND g.d2 <= f.d2 AND {MEETS}"
 OVERTOPS = "g.box_id <> f.box_id AND g.slope > f.slope AND g.d2 < f.d2"

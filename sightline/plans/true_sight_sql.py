@@ -1,6 +1,6 @@
 """True 3D sight lines against every solid box of their scene, in DuckDB SQL."""
 
-from sightline.plans.common_sql import FACING, enters, statement
+from sightline.plans.common_sql import FACING, enters, share_within_cell, statement
 
 _RAYS = f"""SELECT *, facing AND NOT blocked AS visible FROM (
     SELECT viewer_id, box_id, face, {FACING} AS facing,
@@ -52,3 +52,20 @@ GROUND_VIEWSHED = statement(
         AND spot_x BETWEEN x_min AND x_max AND spot_y BETWEEN y_min AND y_max), 0) AS spot_z
         FROM cells c WHERE pow(spot_x - x, 2) + pow(spot_y - y, 2) <= 1024""",
 )
+
+_Y_AT = "y + (cy - y) * CASE WHEN cx = x THEN {0} ELSE least(greatest((4 * (cell_x + {0}) - x) / (cx - x), 0), 1) END"
+
+BUILDING_HEIGHT_LIMITS = statement(
+    """SELECT scene_id, cell_x, cell_y, min(z + least((cz - z) * entering, (cz - z) * leaving)) AS z_limit,
+        count(DISTINCT viewer_id) AS viewer_count
+    FROM (SELECT *, {} AS entering, {} AS leaving FROM cells_near) WHERE entering < leaving GROUP BY ALL""".format(
+        *share_within_cell()
+    ),
+    traced=_RAYS,
+    strips=f"""SELECT *, {_Y_AT.format(0)} AS west_y, {_Y_AT.format(1)} AS east_y FROM (
+        SELECT scene_id, viewer_id, x, y, z, cx, cy, cz,
+            unnest(range(floor(least(x, cx) / 4)::BIGINT, floor(greatest(x, cx) / 4)::BIGINT + 1)) AS cell_x
+        FROM traced JOIN viewed_faces USING (viewer_id, box_id, face) WHERE visible)""",
+    cells_near="""SELECT *, unnest(range(floor(least(west_y, east_y) / 4)::BIGINT - 1,
+        floor(greatest(west_y, east_y) / 4)::BIGINT + 2)) AS cell_y FROM strips""",
+)

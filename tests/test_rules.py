@@ -5,7 +5,7 @@ import random
 import pytest
 
 from sightline.functions.faces import FACE_NAMES
-from sightline.plans import geometry, occlusion, reports, sight_checks
+from sightline.plans import geometry, occlusion, reports, sight_checks, true_sight
 from tests.model import hidden_flags, is_near_a_tie
 from tests.tables import START, UNIT_BOX, write_tables
 
@@ -144,6 +144,22 @@ def test_stacks_match_the_exact_model(strained_spark, tmp_path):
         assert flags == hidden_flags(dict(enumerate(boxes, start=1)), eye), (boxes, eye)
 
 
+def test_building_up_to_the_height_limits_hides_nothing_and_any_higher_does(spark, tmp_path):
+    def visible(name: str, more_boxes: list[tuple]) -> set[tuple]:
+        data_dir = write_tables(tmp_path / name, boxes=boxes + more_boxes, viewers=viewers)
+        return {row[:3] for row in true_sight.ray_visibility(spark, data_dir).where("visible AND box_id < 9").collect()}
+
+    def filled_to(extra: float) -> list[tuple]:
+        plots = enumerate((4 * cell.cell_x, 4 * cell.cell_y, cell.z_limit) for cell in cells)
+        return [(9 + no, 1, x, y, -99, x + 4, y + 4, z + extra) for no, (x, y, z) in plots]
+
+    boxes = [(1, 1, 600, -310, 0, 604, -300, 50), (2, 1, -9, 7, 0, -7, 9, 2), (3, 1, 0, 0, 0, 4, 4, 1)]
+    viewers = [(1, 1, 2, 2, 6), (2, 1, 0, 0, 3), (3, 1, -8, -20, 1)]
+    cells = true_sight.building_height_limits(spark, write_tables(tmp_path, boxes=boxes, viewers=viewers)).collect()
+    assert len(cells) > 200 and max(cell.viewer_count for cell in cells) == 3
+    assert visible("now", []) == visible("just under", filled_to(-1e-9)) > visible("just over", filled_to(1e-6))
+
+
 def test_position_must_be_finite(spark, four_boxes):
     with pytest.raises(ValueError, match="finite"):
         reports.visibility_at(spark, four_boxes, position=(0, float("nan"), 0))
