@@ -12,7 +12,7 @@ _PLACES = 12
 _FIRST_BLOCKS = 3
 # A posting list that holds at least one in so many vectors is stored as a full row, and multiplied as a matrix.
 # Such rows may take this many times the room of all postings.
-_DENSE_FROM_ONE_IN, _DENSE_ROOM = 32, 4
+_DENSE_FROM_ONE_IN, _DENSE_ROOM = 16, 4
 
 
 class Vector(NamedTuple):
@@ -49,7 +49,7 @@ class BlockMaxIndex:
     given next to each other.
     """
 
-    def __init__(self, vectors: Sequence[Vector], term_count: int, block_size: int = 64):
+    def __init__(self, vectors: Sequence[Vector], term_count: int, block_size: int = 256):
         self._block_size, self._blocks = block_size, max(-(-len(vectors) // block_size), 1)
         rows, terms, weights = _entries(vectors)
         lengths = np.bincount(terms, minlength=term_count)

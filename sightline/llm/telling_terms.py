@@ -5,35 +5,48 @@ endings no single form may be common enough to learn from, and a stem also finds
 """
 
 import re
-from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import pairwise
+from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sightline.llm.batches import by_bytes, decoded
+from sightline.llm.batches import by_bytes, by_rows, decoded
 from sightline.llm.rows import stored
 from sightline.operators.frames import aggregate
 from sightline.operators.skew import attach
 
-_WORD = re.compile(r"\w+")
+# Words are runs of letters, digits and underscores. A table of bytes finds the ASCII breaks far faster than a pattern.
+_ASCII_BREAKS = re.sub(rb"[^\w\x80-\xff]", b" ", bytes(range(256)))
+_OTHER_BREAKS = re.compile(r"[^\x00-\x7f\w]")
 # Two uses of a word are the same if so many words on each side are.
 _CONTEXT_WORDS = 8
 _SHORTEST_STEM, _LONGEST_STEM = 3, 12
-_TEXT_BYTES_AT_ONCE = 1 << 20
+_TEXTS_AT_ONCE, _TEXT_BYTES_AT_ONCE = 1024, 1 << 21
 
 
-def _words(text: str) -> list[str]:
-    return _WORD.findall(text.lower())
+def _spaced(text: str) -> bytes:
+    """The words of a text in lower case, with only spaces around them."""
+    lowered = text.lower()
+    return (lowered if lowered.isascii() else _OTHER_BREAKS.sub(" ", lowered)).encode().translate(_ASCII_BREAKS)
 
 
 def _stems(word: str) -> list[str]:
     return [f"{word[:length]}*" for length in range(_SHORTEST_STEM, min(len(word), _LONGEST_STEM) + 1)]
 
 
+class TermCounts(NamedTuple):
+    """The ``terms`` of several texts. Each of the ``texts`` is the places of its own among those, and their counts."""
+
+    terms: np.ndarray
+    texts: list[tuple[np.ndarray, np.ndarray]]
+
+
 class TellingTerms:
     """Words and stems with the ``emphasis`` that each deserves. A word matches at most one of them."""
 
@@ -41,22 +54,37 @@ class TellingTerms:
         self.emphasis = dict(emphasis)
         self._beginnings = tuple(term[:-1] for term in self.emphasis if term.endswith("*"))
 
-    def counts(self, text: str) -> Counter:
-        """How often a text has each of its words. Those that a telling stem matches count as that stem."""
-        counts = Counter(_words(text))
-        for word in [word for word in counts if word.startswith(self._beginnings)]:
-            (stem,) = self.emphasis.keys() & _stems(word)
-            counts[stem] += counts.pop(word)
-        return counts
+    def counts(self, texts: pa.Array) -> Iterator[TermCounts]:
+        """How often each text has each of its words. Those that a telling stem matches count as that stem.
+
+        Texts are counted many at a time, so that Python meets a word once for all of them.
+        """
+        slices = by_rows([pa.record_batch({"text": texts})], _TEXTS_AT_ONCE)
+        return (self._count(piece["text"]) for piece in by_bytes(slices, "text", _TEXT_BYTES_AT_ONCE))
+
+    def _count(self, texts: pa.Array) -> TermCounts:
+        split = pc.ascii_split_whitespace(pa.array(list(map(_spaced, decoded(texts))), pa.large_string()))
+        is_word = pc.not_equal(split.flatten(), "")
+        words = split.flatten().filter(is_word).dictionary_encode()
+        terms = words.dictionary.to_numpy(zero_copy_only=False, writable=True)
+        places, first_forms = np.arange(len(terms)), {}
+        for place in [place for place, word in enumerate(terms) if word.startswith(self._beginnings)]:
+            (terms[place],) = self.emphasis.keys() & _stems(terms[place])
+            places[place] = first_forms.setdefault(terms[place], place)
+        owners = pc.list_parent_indices(split).filter(is_word).to_numpy()
+        uses, counts = np.unique(owners * len(terms) + places[words.indices.to_numpy()], return_counts=True)
+        owners, own = np.divmod(uses, len(terms))
+        ends = np.searchsorted(owners, np.arange(len(texts) + 1))
+        return TermCounts(terms, [(own[first:stop], counts[first:stop]) for first, stop in pairwise(ends)])
 
 
 def _word_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each distinct word of each example, with a hash of the words around its last use."""
     for batch in by_bytes(batches, "text", _TEXT_BYTES_AT_ONCE):
         found, contexts = [], []
-        for words in map(_words, decoded(batch["text"])):
+        for words in (_spaced(text).split() for text in decoded(batch["text"])):
             last_use = dict(zip(words, range(len(words))))
-            sums = np.cumsum([0, *map(crc32, map(str.encode, words))])
+            sums = np.cumsum([0, *map(crc32, words)])
             places = np.fromiter(last_use.values(), int)
             before, through = (sums.take(places + step, mode="clip") for step in (-_CONTEXT_WORDS, _CONTEXT_WORDS + 1))
             found += last_use

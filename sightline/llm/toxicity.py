@@ -5,10 +5,9 @@ measure its topic instead. So the words and stems that the labels single out wei
 Document frequencies come from the whole corpus.
 """
 
-from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from itertools import batched, pairwise, repeat
+from itertools import batched, chain, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -17,16 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from sightline.llm.batches import decoded, share, utf8
+from sightline.llm.batches import share, utf8
 from sightline.llm.block_max import BlockMaxIndex, Vector
 from sightline.llm.rows import first_turns, stored
-from sightline.llm.telling_terms import TellingTerms, select_terms
+from sightline.llm.telling_terms import TellingTerms, TermCounts, select_terms
 from sightline.operators.frames import ROWS_SO_FAR, aggregate, over, spread, top_rows
 from sightline.scratch import checkpoint_with
 
 _NEIGHBOUR = pa.struct({"doc_id": pa.int64(), "similarity": pa.float64(), "toxic": pa.bool_()})
 _VERDICT = pa.struct({"score": pa.float64(), "terms": pa.list_(pa.string()), "evidence": pa.list_(_NEIGHBOUR)})
-_TEXTS_AT_ONCE = 64
+_SEARCHES_AT_ONCE = 128
 # Very long words take the room of one posting for every so many letters.
 _POSTING_LETTERS = 32
 
@@ -70,17 +69,16 @@ class Examples:
     ids: np.ndarray
     is_toxic: np.ndarray
 
-    def votes(self, texts: Sequence[Counter], count: int, leave_out: Iterable[int | None]) -> Iterator[tuple]:
+    def votes(self, counted: TermCounts, count: int, leave_out: Iterator[int | None]) -> Iterator[tuple]:
         """For each text, the toxic share of its nearest examples' votes, and each one's id, similarity and label.
 
         A vote weighs (1 - cosine distance) to the fourth power. One more full vote is always clean, so that faint
         resemblance alone convicts nothing.
         """
-        vectors = [
-            _tf_idf(_numbered(terms, self.numbers), np.fromiter(terms.values(), int), self.term_weights)
-            for terms in texts
-        ]
-        for (rows, similarity), own_id in zip(self.index.nearest(vectors, count + 1), leave_out):
+        numbers = _numbered(counted.terms, self.numbers)
+        vectors = (_tf_idf(numbers[own], counts, self.term_weights) for own, counts in counted.texts)
+        searches = (self.index.nearest(batch, count + 1) for batch in batched(vectors, _SEARCHES_AT_ONCE))
+        for (rows, similarity), own_id in zip(chain.from_iterable(searches), leave_out):
             others = np.flatnonzero(self.ids[rows] != own_id)[:count]
             rows, similarity = rows[others], similarity[others]
             weights, is_toxic = similarity**4, self.is_toxic[rows]
@@ -98,20 +96,20 @@ class ToxicityModel:
     slope: float = 0.0
     intercept: float = -np.inf
 
-    def polls(self, texts: pa.Array, leave_out: Iterable[int | None]) -> Iterator[tuple[Counter, tuple]]:
-        """The terms of each text, and the outcome of ``Examples.votes``."""
-        for batch in batched(zip(map(self.telling.counts, decoded(texts)), leave_out), _TEXTS_AT_ONCE):
-            counted, own_ids = zip(*batch)
-            yield from zip(counted, self.examples.value.votes(counted, self.neighbours, own_ids))
+    def polls(self, texts: pa.Array, leave_out: Iterator[int | None]) -> Iterator[tuple[list[str], tuple]]:
+        """The telling terms of each text, and the outcome of ``Examples.votes``."""
+        for counted in self.telling.counts(texts):
+            is_telling = np.array([term in self.telling.emphasis for term in counted.terms], bool)
+            found = (sorted(counted.terms[own[is_telling[own]]]) for own, _ in counted.texts)
+            yield from zip(found, self.examples.value.votes(counted, self.neighbours, leave_out))
 
     def verdict(self, text: str) -> Column:
         """A struct for a text column: its ``score``, the telling ``terms`` in it, and the ``evidence``."""
 
         @F.arrow_udf(from_arrow_type(_VERDICT))
         def judge_toxicity(texts: pa.Array) -> pa.Array:
-            telling = self.telling.emphasis.keys()
             verdicts = (
-                (_sigmoid(self.slope * vote + self.intercept), sorted(telling & terms.keys()), evidence)
+                (_sigmoid(self.slope * vote + self.intercept), terms, evidence)
                 for terms, (vote, evidence) in self.polls(texts, repeat(None))
             )
             return pa.array(verdicts, _VERDICT, size=len(texts))
@@ -139,14 +137,18 @@ class ToxicityModel:
 def _first_examples(sample: DataFrame, telling: TellingTerms, max_postings: int) -> DataFrame:
     """The first drawn texts that fit the index, each once, with their ``term_counts``."""
 
+    def terms_of(texts: pa.Array) -> Iterator[tuple[list[str], np.ndarray]]:
+        return ((terms[own].tolist(), counts) for terms, of_texts in telling.counts(texts) for own, counts in of_texts)
+
     @F.arrow_udf("BIGINT")
     def room_needed(texts: pa.Array) -> pa.Array:
-        counted = map(telling.counts, decoded(texts))
-        return pa.array([max(len(terms), len("".join(terms)) // _POSTING_LETTERS) for terms in counted], pa.int64())
+        sizes = [max(len(terms), len("".join(terms)) // _POSTING_LETTERS) for terms, _ in terms_of(texts)]
+        return pa.array(sizes, pa.int64())
 
     @F.arrow_udf("MAP<STRING, BIGINT>")
     def count_terms(texts: pa.Array) -> pa.Array:
-        return pa.array(list(map(telling.counts, decoded(texts))), pa.map_(pa.string(), pa.int64()))
+        entries = [sorted(zip(terms, counts.tolist())) for terms, counts in terms_of(texts)]
+        return pa.array(entries, pa.map_(pa.string(), pa.int64()))
 
     hashed = sample.withColumn("text_hash", F.xxhash64("text"))
     sizes = hashed.withColumn("size", room_needed("text")).drop("text")
@@ -165,8 +167,9 @@ def _inverse_document_frequencies(texts: DataFrame, telling: TellingTerms, numbe
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         holders = np.zeros(len(known.value) + 1, np.int64)
         for batch in batches:
-            for text in decoded(batch["text"]):
-                holders[_numbered(telling.counts(text), known.value)] += 1
+            for terms, of_texts in telling.counts(batch["text"]):
+                in_texts = np.bincount(np.concatenate([own for own, _ in of_texts]), minlength=len(terms))
+                np.add.at(holders, _numbered(terms, known.value), in_texts)
         yield pa.record_batch({"term": np.flatnonzero(holders), "holders": holders[holders > 0]})
 
     partial = texts.select("text").mapInArrow(count, "term BIGINT, holders BIGINT").where(F.col("term") < len(numbers))
@@ -211,7 +214,7 @@ def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
 
     @F.arrow_udf("DOUBLE")
     def vote_of_others(ids: pa.Array, texts: pa.Array) -> pa.Array:
-        return pa.array([vote for _, (vote, _) in model.polls(texts, ids.to_pylist())], pa.float64())
+        return pa.array([vote for _, (vote, _) in model.polls(texts, iter(ids.to_pylist()))], pa.float64())
 
     votes = examples.withColumn("vote", F.round(vote_of_others("doc_id", "text"), 3))
     outcomes = sorted(votes.groupBy("vote", "toxic").count().collect())

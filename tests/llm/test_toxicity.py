@@ -5,10 +5,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sightline.llm import queries
 from sightline.llm.block_max import BlockMaxIndex, Vector
+from sightline.llm.telling_terms import TellingTerms
 from sightline.llm.toxicity import Training, fit_toxicity, platt_line
 from tests.llm.corpora import documents, odd_rows, prose
 
@@ -139,3 +141,14 @@ def test_held_out_documents_of_the_sample_corpus(spark, large_dir):
     assert caught / rows.toxic.sum() > 0.9 and caught / rows.predicted.sum() > 0.95
     assert (rows.evidence.map(len) > 0).mean() > 0.99
     assert abs(rows.score.mean() - rows.toxic.mean()) < 0.02
+
+
+@pytest.mark.parametrize("letters", ["abAB_1 ,\n\0", "abß İΣ漢—\u00a0\u0301", " !"])
+def test_texts_counted_together_have_the_terms_that_each_has_alone(letters):
+    rng = random.Random(0)
+    texts = ["".join(rng.choices(letters, k=rng.randrange(40))) for _ in range(2500)]
+    counted = TellingTerms({"aba*": 2.0, "b": 3.0}).counts(pa.array(texts).cast(pa.binary()))
+    assert [dict(zip(terms[own], counts)) for terms, of_texts in counted for own, counts in of_texts] == [
+        Counter("aba*" if word.startswith("aba") else word for word in re.findall(r"\w+", text.lower()))
+        for text in texts
+    ]
