@@ -54,8 +54,8 @@ def _numbered(terms: Iterable[str], numbers: dict[str, int]) -> np.ndarray:
 
 
 def _tf_idf(terms: np.ndarray, counts: np.ndarray, term_weights: np.ndarray) -> Vector:
-    """A vector of length one, in which repeats of a term count logarithmically."""
-    weights = (1 + np.log(counts)) * term_weights[terms]
+    """A vector of length one, in which every use of a term counts: a word can be harmless once and abuse if dense."""
+    weights = counts * term_weights[terms]
     return Vector(terms, weights / np.sqrt(weights @ weights))
 
 

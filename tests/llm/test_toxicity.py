@@ -81,7 +81,7 @@ def test_scores_and_evidence_on_planted_and_odd_rows(spark):
     counts = np.array([[own.get(term, 0) for term in terms] for own in counted])
     holders = np.where([term in known for term in terms], (counts > 0).sum(axis=0), 1)
     weights = (1 + np.log((1 + len(scored)) / (1 + holders))) * [model.telling.emphasis.get(term, 1) for term in terms]
-    vectors = (counts > 0) * (1 + np.log(np.maximum(counts, 1))) * weights
+    vectors = counts * weights
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
     is_toxic = np.array([scored[no].doc_id in toxic for no in examples])
     for row, cosines in zip(scored, vectors @ vectors.T):
