@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from sightline.functions.csv_text import as_field, field_text, split_fields
 from sightline.functions.faces import AXES, CORNER_COLUMNS, FACE_NAMES, FACE_NUMBERS, coordinate_of
 from sightline.functions.numbers import are_decimals, filled, first_that_applies, is_bad_number
+from sightline.operators.copies import without_copies
 from sightline.operators.frames import keep, split_code
 from sightline.operators.skew import Lookup
 from sightline.operators.visibility import REPORT_COLUMNS, VIEWER_COLUMNS
@@ -38,6 +39,13 @@ def read_headers(lines: DataFrame) -> DataFrame:
     ).drop("names")
 
 
+def _with_places(body: DataFrame, headers: Lookup, resent: bool) -> DataFrame:
+    """Each line once, with its file's header. If that join has to shuffle the lines, it drops their copies too."""
+    if resent and headers.is_small:
+        body, resent = without_copies(body, ["file_id", "line_no"]), False
+    return headers.onto(body, ["file_id"], "left", distinct=resent).na.fill(0, _PLACES)
+
+
 def parse_lines(body: DataFrame, headers: DataFrame, resent: bool = False) -> DataFrame:
     """Each line, once even if lines are ``resent``, with its report columns and the ``reason`` to reject it or null."""
     field = {name: f"get(fields, at_{name})" for name in REPORT_COLUMNS}
@@ -54,8 +62,7 @@ def parse_lines(body: DataFrame, headers: DataFrame, resent: bool = False) -> Da
             "number_too_large": is_bad_number(f"greatest(greatest({numbers}), -least({numbers}))"),
         }
     )
-    with_places = Lookup(headers).onto(body, ["file_id"], "left", distinct=resent).na.fill(0, _PLACES)
-    parsed = split_code(with_places).selectExpr(
+    parsed = split_code(_with_places(body, Lookup(headers), resent)).selectExpr(
         "*",
         f"{split_fields('line_text')} AS fields",
         f"try_cast({field['box_id']} AS BIGINT) AS box_id",

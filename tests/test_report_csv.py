@@ -4,10 +4,16 @@ import csv
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pytest
+
+from sightline.operators.copies import split_by_copies, without_copies
 from sightline.operators.visibility import REPORT_COLUMNS
 from sightline.plans import exported_reports, reports
+from sightline.settings import BROADCAST_ROWS
 from sightline.sources.archive import ReportArchive
+from sightline.sources.report_csv import parse_reports
 from sightline.sources.store import Output, Table
+from sightline.sources.tables import read_table
 from tests.comparing import assert_same_rows
 from tests.tables import HEADER, write_tables
 
@@ -107,3 +113,29 @@ def test_finding_a_report_reads_its_own_bytes_and_no_others(spark, tmp_path, out
             spoiled[offset : offset + size] = content[offset : offset + size]
         path.write_bytes(spoiled)
     assert archive.find(50).collect() == expected and {row[1] for row in expected} == set(faces)
+
+
+def lines_with_a_hundred_resent(spark):
+    numbers = spark.range(0, 20_100, 1, spark.sparkContext.defaultParallelism).selectExpr("id % 20000 AS id")
+    return numbers.selectExpr("id % 7 AS file_id", "id DIV 7 AS line_no", "concat('line ', id) AS line_text")
+
+
+def test_only_resent_lines_are_set_aside_for_a_shuffle(spark):
+    lone, others = split_by_copies(lines_with_a_hundred_resent(spark), ["file_id", "line_no"])
+    assert 200 <= others.count() < 210
+    assert lone.count() + others.count() == 20_100
+
+
+@pytest.mark.parametrize("filter_words", [1, 200_000])
+def test_each_line_comes_once_however_full_the_filter_is(spark, filter_words):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_ROWS.key, filter_words)
+    lines = lines_with_a_hundred_resent(session)
+    assert_same_rows(without_copies(lines, ["file_id", "line_no"]).toArrow(), lines.distinct().toArrow())
+
+
+def test_lines_in_many_splits_parse_as_they_do_in_one(spark, small_dir):
+    lines = read_table(spark, small_dir, "report_lines")
+    in_splits = lines.repartition(spark.sparkContext.defaultParallelism)
+    assert lines.distinct().count() < lines.count()
+    assert_same_rows(parse_reports(in_splits).toArrow(), parse_reports(lines).toArrow())
