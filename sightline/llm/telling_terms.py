@@ -27,7 +27,7 @@ _OTHER_BREAKS = re.compile(r"[^\x00-\x7f\w]")
 # Two uses of a word are the same if so many words on each side are.
 _CONTEXT_WORDS = 8
 _SHORTEST_STEM, _LONGEST_STEM = 3, 12
-_TEXTS_AT_ONCE, _TEXT_BYTES_AT_ONCE = 1024, 1 << 21
+_TEXTS_AT_ONCE, _TEXT_BYTES_AT_ONCE = 1024, 1 << 20
 
 
 def _spaced(text: str) -> bytes:

@@ -25,7 +25,7 @@ from sightline.scratch import checkpoint_with
 
 _NEIGHBOUR = pa.struct({"doc_id": pa.int64(), "similarity": pa.float64(), "toxic": pa.bool_()})
 _VERDICT = pa.struct({"score": pa.float64(), "terms": pa.list_(pa.string()), "evidence": pa.list_(_NEIGHBOUR)})
-_SEARCHES_AT_ONCE = 128
+_SEARCHES_AT_ONCE = 48
 # Very long words take the room of one posting for every so many letters.
 _POSTING_LETTERS = 32
 
@@ -112,7 +112,8 @@ class ToxicityModel:
                 (_sigmoid(self.slope * vote + self.intercept), terms, evidence)
                 for terms, (vote, evidence) in self.polls(texts, repeat(None))
             )
-            return pa.array(verdicts, _VERDICT, size=len(texts))
+            pieces = [pa.array(piece, _VERDICT) for piece in batched(verdicts, _SEARCHES_AT_ONCE)]
+            return pa.chunked_array(pieces, _VERDICT).combine_chunks()
 
         # Marked like this, the search is not run a second time for a filter on its result.
         return judge_toxicity.asNondeterministic()(utf8(text))
