@@ -18,9 +18,9 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from sightline.llm.batches import share, utf8
 from sightline.llm.block_max import BlockMaxIndex, Vector
-from sightline.llm.rows import first_turns, stored
+from sightline.llm.rows import first_turns, running_totals, stored
 from sightline.llm.telling_terms import TellingTerms, TermCounts, select_terms
-from sightline.operators.frames import ROWS_SO_FAR, aggregate, over, spread, top_rows
+from sightline.operators.frames import aggregate, spread, top_rows
 from sightline.scratch import checkpoint_with
 
 _NEIGHBOUR = pa.struct({"doc_id": pa.int64(), "similarity": pa.float64(), "toxic": pa.bool_()})
@@ -155,9 +155,9 @@ def _first_examples(sample: DataFrame, telling: TellingTerms, max_postings: int)
     sizes = hashed.withColumn("size", room_needed("text")).drop("text")
     per_id = top_rows(sizes, ["doc_id"], "text_hash", 1, "nth_text")
     distinct = top_rows(per_id, ["text_hash", "toxic"], "turn", 1, "nth_copy")
-    fitting = distinct.where(F.col("size").between(1, max_postings))
-    filled = fitting.selectExpr("doc_id", "text_hash", f"sum(size) {over([], 'turn', ROWS_SO_FAR)} AS postings")
-    chosen = hashed.join(F.broadcast(filled.where(F.col("postings") <= max_postings)), ["doc_id", "text_hash"])
+    fitting = stored(distinct.where(F.col("size").between(1, max_postings)))
+    filled = running_totals(fitting, [], ["turn", "doc_id"], postings="size").where(F.col("postings") <= max_postings)
+    chosen = hashed.join(F.broadcast(filled.select("doc_id", "text_hash")), ["doc_id", "text_hash"])
     return stored(spread(chosen, "doc_id").dropDuplicates(["doc_id"]).withColumn("term_counts", count_terms("text")))
 
 
