@@ -26,7 +26,8 @@ PILE_SIZE = Setting("spark.sightline.pileSize", 500)
 # A sector with more boxes than this is divided into cells.
 SECTOR_BOXES = Setting("spark.sightline.sectorBoxes", 1500)
 # A view of more boxes than this is judged in belts, which are about so many boxes deep.
-VAST_VIEW_BOXES = Setting("spark.sightline.vastViewBoxes", 200_000)
+# In smaller views, the extra passes cost more than the tests that they save.
+VAST_VIEW_BOXES = Setting("spark.sightline.vastViewBoxes", 5_000_000)
 BELT_BOXES = Setting("spark.sightline.beltBoxes", 16)
 # Time is cut into epochs for a sector in which more versions of boxes than this have come to an end.
 EPOCH_VERSIONS = Setting("spark.sightline.epochVersions", 100)
