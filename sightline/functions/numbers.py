@@ -48,3 +48,9 @@ def is_bad_number(parsed: str) -> str:
 def first_that_applies(cases: dict[str, str]) -> str:
     """The first label whose condition holds, or null."""
     return "CASE " + " ".join(f"WHEN {test} THEN '{label}'" for label, test in cases.items()) + " END"
+
+
+def checksum(columns: list[str]) -> str:
+    """An aggregate that changes with any value in the columns, but not with the order of the rows."""
+    values = ", ".join(f"{column} IS NULL, {column}" for column in columns)
+    return f"sum(CAST(xxhash64({values}) AS DECIMAL(28)))"

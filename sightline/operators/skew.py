@@ -18,9 +18,20 @@ def heaviest(groups: DataFrame, load: str) -> DataFrame | None:
     At most two per partition are returned, which makes the list safe to broadcast. A group that
     misses the list weighs less than half an average partition, so it needs no splitting.
     """
+    return heaviest_with(groups, load)[0]
+
+
+def heaviest_with(groups: DataFrame, load: str, *totals: str) -> tuple[DataFrame | None, dict]:
+    """``heaviest``, and ``totals`` over all groups under new names. One query gives both, from one shuffle."""
     overloaded = groups.where(f"{load} > {HOT_GROUP_ROWS.of(groups)}")
-    listed = overloaded.orderBy(F.expr(load).desc()).limit(2 * partitions(groups)).toArrow()
-    return groups.sparkSession.createDataFrame(listed, groups.schema) if listed.num_rows else None
+    top = overloaded.orderBy(F.expr(load).desc()).limit(2 * partitions(groups))
+    if totals:
+        rows = union([top, groups.selectExpr("true AS is_total", *totals)]).toArrow()
+        listed = rows.filter(rows["is_total"].is_null()).select(groups.columns)
+        (values,) = rows.filter(rows["is_total"]).drop_columns(["is_total", *groups.columns]).to_pylist()
+    else:
+        listed, values = top.toArrow(), {}
+    return groups.sparkSession.createDataFrame(listed, groups.schema) if listed.num_rows else None, values
 
 
 def hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame | None:

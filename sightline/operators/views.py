@@ -7,10 +7,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from sightline.functions.faces import mask_of_faces
+from sightline.functions.numbers import checksum
 from sightline.operators.faces import Position, located, with_viewer
 from sightline.operators.frames import aggregate, union
 from sightline.operators.piles import drop_overtopped, mark_overtopped, thin_piles, unthinned
-from sightline.operators.skew import JOINED_ROWS, attach, balanced_join, heaviest, salted_join
+from sightline.operators.skew import JOINED_ROWS, attach, balanced_join, heaviest_with, salted_join
 from sightline.scratch import checkpoint
 from sightline.settings import PILE_SIZE
 
@@ -35,9 +36,12 @@ class Views:
 
     Building it counts the scenes once, to learn which are too large for one task and whether any
     has many boxes on one spot. Plans for data with neither stay plain. Without ``thin``, every box
-    of a pile is judged for itself.
+    of a pile is judged for itself. Views that are ``tallied`` learn their ``pair_count``, the size of
+    ``all_pairs``, from the same pass.
     """
 
+    _TOTALS = ("coalesce(sum(left_rows * right_rows), 0) AS pair_count",)
+
     def __init__(
         self,
         boxes: DataFrame,
@@ -45,12 +49,14 @@ class Views:
         key: Sequence[str] = ("viewer_id",),
         scene: Sequence[str] = ("scene_id",),
         thin: bool = True,
+        tallied: bool = False,
     ):
         self.boxes, self.eyes = boxes, eyes
         self.key, self.scene = list(key), list(scene)
         self.key_and_scene = list(dict.fromkeys([*key, *scene]))
         load = f"{JOINED_ROWS} + double(stack) * stack * right_rows"
-        self.hot_scenes = hot = heaviest(self._scene_sizes(), load)
+        hot, self._totals = heaviest_with(self._scene_sizes(), load, *(self._TOTALS if tallied else ()))
+        self.hot_scenes, self.pair_count = hot, self._totals.get("pair_count")
         self.has_stacks = hot is not None and not hot.where(f"stack > {PILE_SIZE.of(boxes)}").isEmpty()
         self.thinned = thin_piles(boxes, scene) if thin and self.has_stacks else unthinned(boxes)
 
@@ -98,16 +104,34 @@ class Views:
 class ViewsFromPosition(Views):
     """One view of every scene, all from the same position."""
 
-    def __init__(self, boxes: DataFrame, position: Position):
+    _SIZES = ("sum(count) AS left_rows", "1L AS right_rows", "max(count) AS stack")
+
+    def __init__(self, boxes: DataFrame, position: Position, tallied: bool = False):
         self.position = position
-        super().__init__(boxes, with_viewer(boxes.select("scene_id").distinct(), position), ["scene_id"])
+        eyes = with_viewer(boxes.select("scene_id").distinct(), position)
+        super().__init__(boxes, eyes, ["scene_id"], tallied=tallied)
 
     def _scene_sizes(self) -> DataFrame:
         shapes = self.boxes.selectExpr("scene_id", _SHAPE).groupBy("scene_id", "shape").count()
-        return aggregate(shapes, self.scene, "sum(count) AS left_rows", "1L AS right_rows", "max(count) AS stack")
+        return aggregate(shapes, self.scene, *self._SIZES)
 
     def all_pairs(self) -> DataFrame:
         return with_viewer(self.boxes, self.position)
 
     def _pair_kept_boxes(self, eyes: DataFrame | None) -> DataFrame:
         return with_viewer(self.thinned.kept, self.position) if eyes is None else super()._pair_kept_boxes(eyes)
+
+
+class ChecksummedViews(ViewsFromPosition):
+    """Tallied views from a position, whose one pass also gives a ``checksum`` of the boxes, in any order."""
+
+    _TOTALS = (*Views._TOTALS, "string(sum(hashes)) AS checksum")
+
+    def __init__(self, boxes: DataFrame, position: Position):
+        super().__init__(boxes, position, tallied=True)
+        self.checksum = self._totals["checksum"]
+
+    def _scene_sizes(self) -> DataFrame:
+        measures = "count(*) AS count", f"{checksum(self.boxes.columns)} AS hashes"
+        shapes = aggregate(self.boxes.selectExpr("*", _SHAPE), ["scene_id", "shape"], *measures)
+        return aggregate(shapes, self.scene, *self._SIZES, "sum(hashes) AS hashes")

@@ -82,14 +82,14 @@ def flatten_report(judged: DataFrame, *leading: str) -> DataFrame:
     )
 
 
-def order_report(judged: DataFrame, *leading: str, several_eyes: bool = False) -> DataFrame:
+def order_report(judged: DataFrame, pair_count: int, *leading: str, several_eyes: bool = False) -> DataFrame:
     """The report in one global order: the leading columns, box, face, then viewer position.
 
     Boxes are sorted while they are still one row, and their faces come out in order by themselves,
-    unless a box can have ``several_eyes``. Sorting samples ``judged``, so checkpoint it first. A report
-    small enough for one task is not divided, and so becomes one file.
+    unless a box can have ``several_eyes``. Sorting samples ``judged``, so checkpoint it first. The
+    ``pair_count`` of its views sizes the work: a report small enough for one task becomes one file.
     """
-    tasks = min(partitions(judged), 1 + 6 * judged.count() // HOT_GROUP_ROWS.of(judged))
+    tasks = min(partitions(judged), 1 + 6 * pair_count // HOT_GROUP_ROWS.of(judged))
     in_ranges = judged.repartitionByRange(tasks, *leading, "box_id")
     report = flatten_report(in_ranges.sortWithinPartitions(*leading, "box_id"), *leading)
     return report.sortWithinPartitions(*leading, "box_id", "face", *VIEWER_COLUMNS) if several_eyes else report

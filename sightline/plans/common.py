@@ -22,10 +22,10 @@ def stored_views(spark: SparkSession, data_dir: str) -> Views:
     return Views(read_boxes(spark, data_dir), read_viewers(spark, data_dir))
 
 
-def distinct_views(spark: SparkSession, data_dir: str, scene: int | None = None) -> Views:
+def distinct_views(spark: SparkSession, data_dir: str, scene: int | None = None, tallied: bool = False) -> Views:
     """One view for each stored position in a scene, named by the smallest viewer id there."""
     positions = aggregate(read_viewers(spark, data_dir, scene), ["scene_id", *AXES], "min(viewer_id) AS viewer_id")
-    return Views(read_boxes(spark, data_dir, scene), positions)
+    return Views(read_boxes(spark, data_dir, scene), positions, tallied=tallied)
 
 
 def with_scene_kind(per_scene: DataFrame, data_dir: str) -> DataFrame:

@@ -16,8 +16,9 @@ from sightline.sources.uploads import Uploads
 
 
 def _report_from_position(boxes: DataFrame, position: Position, rules: Rules, out: Output) -> DataFrame:
-    judged = checkpoint(judge(ViewsFromPosition(boxes, position), rules))
-    out.csv("report").replace(visibility.order_report(judged))
+    views = ViewsFromPosition(boxes, position, tallied=True)
+    judged = checkpoint(judge(views, rules))
+    out.csv("report").replace(visibility.order_report(judged, views.pair_count))
     return visibility.flatten_report(judged)
 
 
@@ -28,8 +29,9 @@ def visibility_from_viewers(
 
     Stores the CSV ``report``, and returns its rows with ``viewer_id``.
     """
-    judged = checkpoint(judge(distinct_views(spark, data_dir, scene), Rules.BOTH))
-    Output(spark, out_dir).csv("report").replace(visibility.order_report(judged, several_eyes=True))
+    views = distinct_views(spark, data_dir, scene, tallied=True)
+    judged = checkpoint(judge(views, Rules.BOTH))
+    Output(spark, out_dir).csv("report").replace(visibility.order_report(judged, views.pair_count, several_eyes=True))
     return visibility.flatten_report(judged, "viewer_id")
 
 
@@ -68,8 +70,8 @@ def order_report(
     spark: SparkSession, data_dir: str, position: Position = DEFAULT_POSITION, scene: int | None = None
 ) -> DataFrame:
     """Give the report from one position sorted by box and face, for a sink of the caller's own."""
-    judged = judge(ViewsFromPosition(read_boxes(spark, data_dir, scene), position), Rules.BOTH)
-    return visibility.order_report(checkpoint(judged))
+    views = ViewsFromPosition(read_boxes(spark, data_dir, scene), position, tallied=True)
+    return visibility.order_report(checkpoint(judge(views, Rules.BOTH)), views.pair_count)
 
 
 def rebuild_and_report(
@@ -85,7 +87,7 @@ def rebuild_and_report(
     stored = out.table("boxes")
     numbered = number_rows(uploads.accepted(), ["upload_id"], ["row_no"], "id")
     stored.replace(numbered.selectExpr("id", "upload_id AS scene_id", *BOX_COORDINATES))
-    judged = judge(ViewsFromPosition(tidy_boxes(stored.latest()), position), Rules.BOTH)
-    judged = checkpoint(judged.withColumnRenamed("scene_id", "upload_id"))
-    out.csv("report").replace(visibility.order_report(judged, "upload_id"))
+    views = ViewsFromPosition(tidy_boxes(stored.latest()), position, tallied=True)
+    judged = checkpoint(judge(views, Rules.BOTH).withColumnRenamed("scene_id", "upload_id"))
+    out.csv("report").replace(visibility.order_report(judged, views.pair_count, "upload_id"))
     return visibility.flatten_report(judged, "upload_id")

@@ -33,12 +33,13 @@ def validate_requests(requests: DataFrame) -> DataFrame:
 
 
 def _run_batch(runs: DataFrame, boxes: DataFrame, out: Output, part: int) -> None:
-    def judged_under(rules: Rules) -> DataFrame:
+    def views_under(rules: Rules) -> Views:
         eyes = runs.where(f"rules = '{rules.value}'").selectExpr("run_id", "scene_id", *AXES)
-        return judge(Views(boxes, eyes, ["run_id"]), rules)
+        return Views(boxes, eyes, ["run_id"], tallied=True)
 
-    judged = checkpoint(union(map(judged_under, Rules)))
-    ReportArchive(out, "run_id").add(order_report(judged, "run_id"), part)
+    views = [views_under(rules) for rules in Rules]
+    judged = checkpoint(union(map(judge, views, Rules)))
+    ReportArchive(out, "run_id").add(order_report(judged, sum(some.pair_count for some in views), "run_id"), part)
     counts = aggregate(flatten_report(judged, "run_id"), ["run_id"], "count(*) AS judged", "count_if(visible) AS seen")
     outcomes = runs.join(counts, "run_id", "left").selectExpr(
         "run_id",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sightline.functions.faces import AXES, BOX_COORDINATES
-from sightline.functions.numbers import finite
+from sightline.functions.numbers import checksum, finite
 
 
 def _columns(names: tuple[str, ...], kind: str) -> str:
@@ -78,8 +78,7 @@ def tidy_points(points: DataFrame) -> DataFrame:
 def table_digest(spark: SparkSession, data_dir: str, name: str) -> str:
     """A checksum of a table's rows, in any order, by which a resumed job notices that its input has changed."""
     rows = read_table(spark, data_dir, name)
-    values = ", ".join(f"{column} IS NULL, {column}" for column in rows.columns)
-    return str(rows.selectExpr(f"sum(CAST(xxhash64({values}) AS DECIMAL(28)))").first()[0])
+    return str(rows.selectExpr(checksum(rows.columns)).first()[0])
 
 
 def of_scene(scene: int | None) -> str:
