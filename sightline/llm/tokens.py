@@ -14,16 +14,17 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
-from sightline.llm.batches import binary_array, decoded, flat_bytes
+from sightline.llm.batches import binary_array, by_bytes, decoded, flat_bytes
 
 # From an array of texts to the array of their ids.
 Encoder = Callable[[pa.Array], pa.Array]
 
 ID_BYTES = 4
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
-# The more text is encoded at once, the more of its words repeat. It takes about eight times this much memory.
+# The more text is encoded at once, the more of its words repeat. It takes about five times this much memory.
 TEXT_BYTES_AT_ONCE = 32 << 20
 
+_SLICE_BYTES = 1 << 20
 _WORDS_AT_ONCE = 500
 _LATIN_1_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 # A tokenizer with these two steps lowers the case, drops white space and encodes each word on its own.
@@ -105,9 +106,20 @@ class _WordEncoder:
         self._plain_word = f"^(?P<letters>[{_LATIN_1_LETTERS}]*)(?P<marks>[{marks}]*)$"
 
     def encode_texts(self, texts: pa.Array) -> pa.Array:
-        words = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
-        ids, offsets = flat_bytes(_each_once(self._encode_words, words.values))
-        return binary_array(ids, np.diff(offsets[words.offsets.to_numpy()]))
+        """Only a slice of the texts is spelled out at a time. The others are places in a common list of words."""
+        if not len(texts):
+            return pa.array([], pa.binary())
+        slices, text_ends, encoded = [], [], []
+        for piece in by_bytes([pa.record_batch({"text": texts.cast(pa.binary())})], "text", _SLICE_BYTES):
+            words = pc.ascii_split_whitespace(piece["text"].view(pa.string()))
+            slices.append(words.values.dictionary_encode())
+            text_ends.append(words.offsets.to_numpy())
+        slices = pa.chunked_array(slices).unify_dictionaries().chunks
+        word_ids = self._encode_words(slices[0].dictionary)
+        for words, ends in zip(slices, text_ends):
+            ids, offsets = flat_bytes(word_ids.take(words.indices))
+            encoded.append(binary_array(ids, np.diff(offsets[ends])))
+        return pa.concat_arrays(encoded)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Most words are plain letters and then punctuation. Those two parts can go straight to the merges."""
