@@ -1,6 +1,8 @@
 """Array helpers for the Python steps, which work on pieces of bounded size."""
 
+import ctypes
 import pickle
+import sys
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -11,6 +13,8 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 class _Parcel:
     """Pickles as its content together with the code of that content's classes, which executors may not have."""
@@ -27,6 +31,22 @@ def share(spark: SparkSession, value: object) -> Broadcast:
     return spark.sparkContext.broadcast(_Parcel(value))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """From now on, have the session hand Python 4 MB at a time, unless it has a limit of its own.
+
+    A batch is copied several times on its way, all outside the heap, where executors have the least room.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
+def _release_memory() -> None:
+    """A worker outlives its task, and should not sit idle on the memory that the task needed."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def utf8(column: str) -> Column:
     """The bytes of a text column, none for null. Unlike a string, they reach Python even if malformed."""
     return F.coalesce(F.col(column), F.lit("")).cast("binary")
@@ -44,8 +64,7 @@ def by_bytes(batches: Iterator[pa.RecordBatch], column: str, budget: int) -> Ite
         piece = (np.cumsum(sizes) - sizes) // budget
         for first, stop in pairwise([*np.flatnonzero(np.diff(piece, prepend=-1)), len(batch)]):
             yield batch.slice(first, stop - first)
-    # The worker outlives its task, and should not sit idle on the memory that the task needed.
-    pa.default_memory_pool().release_unused()
+    _release_memory()
 
 
 def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -53,6 +72,14 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
 
 
+def places_in(vocabulary: pa.Array, distinct: pa.Array) -> np.ndarray:
+    """Where each string is in the vocabulary, or else its length. Only the strings are put in a hash table."""
+    matches = pc.index_in(vocabulary, distinct)
+    places = np.full(len(distinct), len(vocabulary))
+    places[matches.drop_null().to_numpy()] = np.flatnonzero(matches.is_valid())
+    return places
+
+
 def binary_array(data: np.ndarray | bytes, sizes: np.ndarray) -> pa.Array:
     """Consecutive pieces of ``data`` as an Arrow array, without copying them."""
     offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sightline.llm.batches import prefer_small_batches
 from sightline.llm.language_id import fit_languages
 from sightline.llm.line_dedup import drop_boilerplate
 from sightline.llm.mixing import cycling_weights, mix_sources
@@ -36,6 +37,7 @@ def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, with the telling terms and the nearest labelled examples as evidence."""
+    prefer_small_batches(spark)
     docs = read_documents(spark, data_dir).select("doc_id", "text")
     scored = toxicity_model(docs, data_dir).score(docs)
     return scored.selectExpr(

@@ -14,17 +14,17 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
-from sightline.llm.batches import binary_array, by_bytes, decoded, flat_bytes
+from sightline.llm.batches import binary_array, decoded, flat_bytes, places_in
 
 # From an array of texts to the array of their ids.
 Encoder = Callable[[pa.Array], pa.Array]
 
 ID_BYTES = 4
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
-# The more text is encoded at once, the more of its words repeat. It takes about five times this much memory.
-TEXT_BYTES_AT_ONCE = 32 << 20
+# Encoding takes about eight times this much memory.
+TEXT_BYTES_AT_ONCE = 4 << 20
 
-_SLICE_BYTES = 1 << 20
+_REMEMBERED_BYTES = 12 << 20
 _WORDS_AT_ONCE = 500
 _LATIN_1_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 # A tokenizer with these two steps lowers the case, drops white space and encodes each word on its own.
@@ -86,13 +86,31 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
     return pa.array([_ids(tokenizer, text).tobytes() for text in decoded(texts)], pa.binary())
 
 
-def _each_once(encode: Encoder, strings: pa.Array) -> pa.Array:
-    distinct = strings.dictionary_encode()
-    return encode(distinct.dictionary).take(distinct.indices)
+class _EachOnce:
+    """Hands an encoder only the strings that it has not met yet, and forgets them all when they take too much room."""
+
+    def __init__(self, encode: Encoder):
+        self._encode = encode
+        self._forget()
+
+    def _forget(self) -> None:
+        self._strings, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def __call__(self, strings: pa.Array) -> pa.Array:
+        if self._strings.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        distinct = strings.dictionary_encode()
+        places = places_in(self._strings, distinct.dictionary)
+        is_new = places == len(self._strings)
+        new = distinct.dictionary.filter(is_new)
+        places[is_new] += np.arange(len(new))
+        self._ids = pa.concat_arrays([self._ids, self._encode(new)])
+        self._strings = pa.concat_arrays([self._strings, new])
+        return self._ids.take(places).take(distinct.indices)
 
 
 class _WordEncoder:
-    """Encodes each distinct word of a batch once, which is about ten times faster than encoding its texts."""
+    """Encodes each distinct word once, which is about ten times faster than encoding the texts."""
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
@@ -104,27 +122,17 @@ class _WordEncoder:
         special = {token.content[0] for token in tokenizer.get_added_tokens_decoder().values()}
         marks = "".join(f"\\{mark}" for mark in punctuation if mark not in special)
         self._plain_word = f"^(?P<letters>[{_LATIN_1_LETTERS}]*)(?P<marks>[{marks}]*)$"
+        self._word_ids, self._part_ids = _EachOnce(self._encode_words), _EachOnce(self._merge)
 
     def encode_texts(self, texts: pa.Array) -> pa.Array:
-        """Only a slice of the texts is spelled out at a time. The others are places in a common list of words."""
-        if not len(texts):
-            return pa.array([], pa.binary())
-        slices, text_ends, encoded = [], [], []
-        for piece in by_bytes([pa.record_batch({"text": texts.cast(pa.binary())})], "text", _SLICE_BYTES):
-            words = pc.ascii_split_whitespace(piece["text"].view(pa.string()))
-            slices.append(words.values.dictionary_encode())
-            text_ends.append(words.offsets.to_numpy())
-        slices = pa.chunked_array(slices).unify_dictionaries().chunks
-        word_ids = self._encode_words(slices[0].dictionary)
-        for words, ends in zip(slices, text_ends):
-            ids, offsets = flat_bytes(word_ids.take(words.indices))
-            encoded.append(binary_array(ids, np.diff(offsets[ends])))
-        return pa.concat_arrays(encoded)
+        words = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
+        ids, offsets = flat_bytes(self._word_ids(words.values))
+        return binary_array(ids, np.diff(offsets[words.offsets.to_numpy()]))
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Most words are plain letters and then punctuation. Those two parts can go straight to the merges."""
         plain = pc.extract_regex(words, self._plain_word)
-        parts = (_each_once(self._merge, pc.utf8_lower(part.fill_null(""))) for part in plain.flatten())
+        parts = (self._part_ids(pc.utf8_lower(part.fill_null(""))) for part in plain.flatten())
         others = _encode_whole(self._tokenizer, words.filter(plain.is_null()).view(pa.binary()))
         return pc.replace_with_mask(pc.binary_join_element_wise(*parts, b""), plain.is_null(), others)
 

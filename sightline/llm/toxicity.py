@@ -5,7 +5,7 @@ measure its topic instead. So the words and stems that the labels single out wei
 Document frequencies come from the whole corpus.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import batched, chain, pairwise, repeat
 
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from sightline.llm.batches import share, utf8
+from sightline.llm.batches import places_in, share, utf8
 from sightline.llm.block_max import BlockMaxIndex, Vector
 from sightline.llm.rows import first_turns, running_totals, stored
 from sightline.llm.telling_terms import TellingTerms, TermCounts, select_terms
@@ -48,9 +48,10 @@ def _sigmoid(log_odds: np.ndarray | float) -> np.ndarray | float:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
 
-def _numbered(terms: Iterable[str], numbers: dict[str, int]) -> np.ndarray:
-    """The number of each term. All that no example has share the one after the last."""
-    return np.fromiter(map(numbers.get, terms, repeat(len(numbers))), int)
+def _numbered(terms: np.ndarray | list[str], vocabulary: pa.Array) -> np.ndarray:
+    """The place of each term in the vocabulary. All that it lacks share the one after the last."""
+    distinct = pa.array(terms, vocabulary.type).dictionary_encode()
+    return places_in(vocabulary, distinct.dictionary)[distinct.indices.to_numpy()]
 
 
 def _tf_idf(terms: np.ndarray, counts: np.ndarray, term_weights: np.ndarray) -> Vector:
@@ -63,7 +64,7 @@ def _tf_idf(terms: np.ndarray, counts: np.ndarray, term_weights: np.ndarray) ->
 class Examples:
     """The indexed examples. A term's weight is its inverse document frequency, times its emphasis if it has one."""
 
-    numbers: dict[str, int]
+    vocabulary: pa.Array
     term_weights: np.ndarray
     index: BlockMaxIndex
     ids: np.ndarray
@@ -75,7 +76,7 @@ class Examples:
         A vote weighs (1 - cosine distance) to the fourth power. One more full vote is always clean, so that faint
         resemblance alone convicts nothing.
         """
-        numbers = _numbered(counted.terms, self.numbers)
+        numbers = _numbered(counted.terms, self.vocabulary)
         vectors = (_tf_idf(numbers[own], counts, self.term_weights) for own, counts in counted.texts)
         searches = (self.index.nearest(batch, count + 1) for batch in batched(vectors, _SEARCHES_AT_ONCE))
         for (rows, similarity), own_id in zip(chain.from_iterable(searches), leave_out):
@@ -161,9 +162,9 @@ def _first_examples(sample: DataFrame, telling: TellingTerms, max_postings: int)
     return stored(spread(chosen, "doc_id").dropDuplicates(["doc_id"]).withColumn("term_counts", count_terms("text")))
 
 
-def _inverse_document_frequencies(texts: DataFrame, telling: TellingTerms, numbers: dict[str, int]) -> np.ndarray:
-    """For each numbered term, over all texts. Any other word is taken to be in one text only."""
-    known = share(texts.sparkSession, numbers)
+def _inverse_document_frequencies(texts: DataFrame, telling: TellingTerms, vocabulary: pa.Array) -> np.ndarray:
+    """For each term of the vocabulary, over all texts. Any other word is taken to be in one text only."""
+    known = share(texts.sparkSession, vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         holders = np.zeros(len(known.value) + 1, np.int64)
@@ -173,8 +174,9 @@ def _inverse_document_frequencies(texts: DataFrame, telling: TellingTerms, numbe
                 np.add.at(holders, _numbered(terms, known.value), in_texts)
         yield pa.record_batch({"term": np.flatnonzero(holders), "holders": holders[holders > 0]})
 
-    partial = texts.select("text").mapInArrow(count, "term BIGINT, holders BIGINT").where(F.col("term") < len(numbers))
-    totals, frequencies = aggregate(partial, ["term"], "sum(holders) AS holders").toArrow(), np.ones(len(numbers) + 1)
+    partial = texts.select("text").mapInArrow(count, "term BIGINT, holders BIGINT")
+    totals = aggregate(partial.where(F.col("term") < len(vocabulary)), ["term"], "sum(holders) AS holders").toArrow()
+    frequencies = np.ones(len(vocabulary) + 1)
     frequencies[totals["term"].to_numpy()] = totals["holders"].to_numpy()
     return 1 + np.log((1 + texts.count()) / (1 + frequencies))
 
@@ -184,15 +186,16 @@ def _indexed(examples: DataFrame, texts: DataFrame, telling: TellingTerms) -> Ex
     table = examples.select("doc_id", "toxic", "turn", "term_counts").toArrow().sort_by("turn")
     maps = table["term_counts"].combine_chunks()
     encoded, counts = maps.keys.dictionary_encode(), maps.items.to_numpy()
-    numbers, terms = {term: no for no, term in enumerate(encoded.dictionary.to_pylist())}, encoded.indices.to_numpy()
-    weights = _inverse_document_frequencies(texts, telling, numbers)
-    for term in telling.emphasis.keys() & numbers.keys():
-        weights[numbers[term]] *= telling.emphasis[term]
+    vocabulary, terms = encoded.dictionary, encoded.indices.to_numpy()
+    weights = _inverse_document_frequencies(texts, telling, vocabulary)
+    for number, emphasis in zip(_numbered(list(telling.emphasis), vocabulary), telling.emphasis.values()):
+        if number < len(vocabulary):
+            weights[number] *= emphasis
     vectors = [_tf_idf(terms[a:b], counts[a:b], weights) for a, b in pairwise(maps.offsets.to_pylist())]
     heaviest = [(vector.terms[vector.weights.argmax()], -vector.weights.max()) for vector in vectors]
     order = np.array(sorted(range(len(vectors)), key=heaviest.__getitem__), int)
     index = BlockMaxIndex([vectors[row] for row in order], len(weights))
-    return Examples(numbers, weights, index, table["doc_id"].to_numpy()[order], table["toxic"].to_numpy()[order])
+    return Examples(vocabulary, weights, index, table["doc_id"].to_numpy()[order], table["toxic"].to_numpy()[order])
 
 
 def platt_line(votes: np.ndarray, is_toxic: np.ndarray, counts: np.ndarray) -> tuple[float, float]:

@@ -53,12 +53,13 @@ def test_malformed_bytes_are_encoded_as_the_replacement_character(encode, ids_of
     assert unpacked(encode(pa.array([b"Caf\xe9 \xc3 ok."]))[0].as_py()) == ids_of("Caf\ufffd \ufffd ok.")
 
 
-def test_texts_in_different_slices_share_one_list_of_words(encode, ids_of, monkeypatch):
-    monkeypatch.setattr("sightline.llm.tokens._SLICE_BYTES", 8)
+@pytest.mark.parametrize("room", [0, 100, 1 << 20])
+def test_words_of_earlier_batches_are_remembered_or_forgotten_without_changing_ids(encode, ids_of, monkeypatch, room):
+    monkeypatch.setattr("sightline.llm.tokens._REMEMBERED_BYTES", room)
     # Made up for the test; one text is deliberately corrupted.
-    texts = [b"", b"one two, three", b" \n", b"Three two one!", b"Caf\xe9 two", b"", "zwölf 你 one".encode() * 40, b""]
-    encoded = encode(pa.array([b"skipped", *texts]).slice(1)).to_pylist()
-    assert list(map(unpacked, encoded)) == [ids_of(text.decode(errors="replace")) for text in texts]
+    texts = [b"", b"one two, three", b" \n", b"Three two one!", b"Caf\xe9 two", "zwölf 你 one".encode() * 40]
+    for text in texts * 2:
+        assert unpacked(encode(pa.array([text]))[0].as_py()) == ids_of(text.decode(errors="replace"))
 
 
 def test_a_tokenizer_that_keeps_white_space_gets_whole_texts():
