@@ -51,13 +51,14 @@ def _cut_into_epochs(versions: DataFrame, sector: Sequence[str]) -> DataFrame:
 def in_epochs(copies: DataFrame, view: Sequence[str]) -> DataFrame:
     """Give versions, copied to their sectors, an ``epoch``. Two that coexist in a sector have pieces in the same."""
     sector = [*view, "sector"]
-    ended = aggregate(copies.where(f"until < {NEVER}"), sector, "count(*) AS ended")
-    busy = Lookup(ended.where(f"ended > {EPOCH_VERSIONS.of(copies)}"))
+    counts = aggregate(copies, sector, f"count_if(until < {NEVER}) AS ended", f"count_if(until = {NEVER}) AS lasting")
+    # Versions that last all meet anyway. Where they are the majority, epochs would only copy them.
+    busy = Lookup(counts.where(f"ended > greatest(lasting, {EPOCH_VERSIONS.of(copies)})").drop("lasting"))
     if not busy.rows:
         return copies.selectExpr("*", "0L AS epoch")
-    marked = write_through(busy.onto(copies, sector, "left"))
+    marked = busy.onto(copies, sector, "left")
     calm = marked.where("ended IS NULL").selectExpr(*copies.columns, "0L AS epoch")
-    return calm.unionByName(_cut_into_epochs(marked.where("ended IS NOT NULL").drop("ended"), sector))
+    return calm.unionByName(_cut_into_epochs(write_through(marked.where("ended IS NOT NULL").drop("ended")), sector))
 
 
 def _steps(faces: DataFrame, start: str, stop: str, rise: int) -> DataFrame:

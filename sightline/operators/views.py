@@ -11,9 +11,9 @@ from sightline.functions.numbers import checksum
 from sightline.operators.faces import Position, located, with_viewer
 from sightline.operators.frames import aggregate, union
 from sightline.operators.piles import drop_overtopped, mark_overtopped, thin_piles, unthinned
-from sightline.operators.skew import JOINED_ROWS, attach, balanced_join, heaviest_with, salted_join
+from sightline.operators.skew import JOINED_ROWS, attach, balanced_join, heaviest, heaviest_with, salted_join
 from sightline.scratch import checkpoint
-from sightline.settings import PILE_SIZE
+from sightline.settings import PILE_SIZE, fit_tasks, partitions
 
 # Boxes of about the same size and place on the ground share a shape. The odd shift keeps round numbers off its edges.
 _SCALE = "pow(2, floor(log2(greatest(abs(x_max - x_min), abs(y_max - y_min))) + 0.37D))"
@@ -37,7 +37,7 @@ class Views:
     Building it counts the scenes once, to learn which are too large for one task and whether any
     has many boxes on one spot. Plans for data with neither stay plain. Without ``thin``, every box
     of a pile is judged for itself. Views that are ``tallied`` learn their ``pair_count``, the size of
-    ``all_pairs``, from the same pass.
+    ``all_pairs``, from the same pass. That pass also sets the number of tasks for the work on the views.
     """
 
     _TOTALS = ("coalesce(sum(left_rows * right_rows), 0) AS pair_count",)
@@ -55,7 +55,13 @@ class Views:
         self.key, self.scene = list(key), list(scene)
         self.key_and_scene = list(dict.fromkeys([*key, *scene]))
         load = f"{JOINED_ROWS} + double(stack) * stack * right_rows"
-        hot, self._totals = heaviest_with(self._scene_sizes(), load, *(self._TOTALS if tallied else ()))
+        sizes, work = self._scene_sizes(), f"coalesce(sum({JOINED_ROWS}), 0D) AS work"
+        tasks_before = partitions(boxes)
+        hot, self._totals = heaviest_with(sizes, load, work, *(self._TOTALS if tallied else ()))
+        fit_tasks(boxes, self._totals["work"])
+        if hot is not None and partitions(boxes) > tasks_before and hot.count() >= 2 * tasks_before:
+            # The list was full, and scenes that missed it may be too much for the smaller tasks.
+            hot = heaviest(sizes, load)
         self.hot_scenes, self.pair_count = hot, self._totals.get("pair_count")
         self.has_stacks = hot is not None and not hot.where(f"stack > {PILE_SIZE.of(boxes)}").isEmpty()
         self.thinned = thin_piles(boxes, scene) if thin and self.has_stacks else unthinned(boxes)

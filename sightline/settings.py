@@ -1,6 +1,9 @@
 """Tuning knobs, read from the session. They choose between plans and never change a result."""
 
+import json
+import math
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame
 
@@ -19,6 +22,8 @@ class Setting:
 
 # A group that yields more rows than this is split over several tasks.
 HOT_GROUP_ROWS = Setting("spark.sightline.hotGroupRows", 50_000)
+# Large work gets a task for every so many boxes, or pairs of a box and an eye.
+TASK_ROWS = Setting("spark.sightline.taskRows", 250_000)
 # A lookup table is broadcast only if it was counted and has no more rows than this.
 BROADCAST_ROWS = Setting("spark.sightline.broadcastRows", 200_000)
 # More boxes than this on one footprint are thinned out before they are judged.
@@ -40,12 +45,54 @@ TILE_BOXES = Setting("spark.sightline.tileBoxes", 16)
 # A scene with more tiles than this is searched through levels of larger tiles.
 WIDE_SCENE_TILES = Setting("spark.sightline.wideSceneTiles", 2048)
 
+# What ``fit_tasks`` last chose, and which of Spark's settings it made for that.
+_FITTED_TASKS = Setting("spark.sightline.fitted.tasks", 0)
+_FITTED_SETTINGS = "spark.sightline.fitted.settings"
+_FITTING = Lock()
+
+
+def _configured_partitions(df: DataFrame) -> int:
+    spark = df.sparkSession
+    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+
 
 def partitions(df: DataFrame) -> int:
-    """Tasks to spread heavy work over: the configured shuffle partitions, else one per core.
+    """Tasks to spread heavy work over: the configured shuffle partitions, else one per core, or more by ``fit_tasks``.
 
     Boxes are small when shuffled and grow afterwards, so partitions sized by bytes would be too few.
     """
-    spark = df.sparkSession
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return int(configured or spark.sparkContext.defaultParallelism)
+    return max(_configured_partitions(df), _FITTED_TASKS.of(df))
+
+
+def fit_tasks(df: DataFrame, rows: float) -> None:
+    """Give the work that follows enough tasks for so many rows, so that the share of one does not grow with the data.
+
+    Spark sizes the shuffles of joins and groups only when a plan runs, so the number is kept in the session of
+    ``df`` until the next call. A setting that the caller has made is left alone.
+    """
+    conf, tasks = df.sparkSession.conf, math.ceil(rows / TASK_ROWS.of(df))
+    wanted = {
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": max(
+            tasks, int(conf.get("spark.sql.shuffle.partitions"))
+        ),
+        "spark.sql.files.minPartitionNum": tasks,
+        # Rows of ids and masks take ten times as much memory as they do in a shuffle.
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    }
+    with _FITTING:
+        made = json.loads(conf.get(_FITTED_SETTINGS, "{}"))
+        free = [key for key in wanted if conf.get(key, None) in (None, made.get(key))]
+        chosen = {key: str(wanted[key]) for key in free} if tasks > _configured_partitions(df) else {}
+        for key in free:
+            if key in chosen:
+                conf.set(key, chosen[key])
+            else:
+                conf.unset(key)
+        conf.set(_FITTED_SETTINGS, json.dumps(chosen))
+        conf.set(_FITTED_TASKS.key, tasks)
+
+
+def grow_tasks(df: DataFrame, rows: float) -> None:
+    """``fit_tasks`` for a later step of a job, which never takes tasks away from the other steps."""
+    if rows > partitions(df) * TASK_ROWS.of(df):
+        fit_tasks(df, rows)

@@ -48,3 +48,15 @@ def test_doubling_the_edits_of_one_box_doubles_the_pairs(spark, tmp_path):
         pieces = history.in_epochs(copy_boxes(pairs_with_sectors(views)), views.key)
         pairs.append(pairs_in(pieces, pieces, ["viewer_id", "sector", "epoch"]))
     assert pairs[1] < 2.1 * pairs[0] and pairs[1] < 8000**2 / 100
+
+
+def test_a_deep_sector_with_few_edits_for_its_size_is_not_cut(spark):
+    versions = spark.range(1200).selectExpr(
+        "1L AS viewer_id",
+        "0L AS sector",
+        "id % 1000 AS box_id",
+        f"IF(id < 1000, {edits.ALWAYS}, box_id) AS since",
+        f"IF(id < 200, box_id, {edits.NEVER}) AS until",
+    )
+    pieces = history.in_epochs(versions, ["viewer_id"])
+    assert_same_rows(pieces.toArrow(), versions.selectExpr("*", "0L AS epoch").toArrow())
