@@ -10,9 +10,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from sightline.functions import faces as fx
-from sightline.functions.faces import AXES, BOX_COORDINATES, CORNER_COLUMNS, FACE_NUMBERS, TOP
+from sightline.functions.faces import AXES, BOTTOM, BOX_COORDINATES, CORNER_COLUMNS, FACE_NUMBERS, TOP
 from sightline.functions.numbers import filled, literal
-from sightline.functions.sight import steepness
+from sightline.functions.sight import steepness, touches_rectangle
+from sightline.operators.frames import keep, split_code
 
 # The coordinate system that labels stored geometry. All measuring is planar regardless.
 SRID = 4326
@@ -126,20 +127,27 @@ def measure_all_faces(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _pick_measures(faces: DataFrame, kept: list[str]) -> DataFrame:
-    def side(axis: str, pick: str) -> str:
-        along = f"{pick}(to_{axis}_min, to_{axis}_max)"
-        return fx.per_face(lambda no: along if axis in fx.axes_along(no) else centre_offset(no, axis))
+def _side(face_no: int, axis: str, pick: str) -> str:
+    """The least or greatest offset from the eye to a known face on one axis."""
+    return f"{pick}(to_{axis}_min, to_{axis}_max)" if axis in fx.axes_along(face_no) else centre_offset(face_no, axis)
+
+
+def _offsets() -> list[str]:
+    return [f"{fx.per_face(partial(centre_offset, axis=axis))} AS d{axis}" for axis in AXES]
+
 
+def _footprint() -> list[str]:
+    sides = (("x", "least", "west"), ("x", "greatest", "east"), ("y", "least", "south"), ("y", "greatest", "north"))
+    return [f"{fx.per_face(partial(_side, axis=axis, pick=pick))} AS {name}" for axis, pick, name in sides]
+
+
+def _pick_measures(faces: DataFrame, kept: list[str]) -> DataFrame:
     return faces.selectExpr(
         *kept,
-        *(f"{fx.per_face(partial(centre_offset, axis=axis))} AS d{axis}" for axis in AXES),
+        *_offsets(),
         f"{fx.per_face('dist_sq_{}'.format)} AS dist_sq",
         f"{fx.per_face('steepness_{}'.format)} AS steepness",
-        f"{side('x', 'least')} AS west",
-        f"{side('x', 'greatest')} AS east",
-        f"{side('y', 'least')} AS south",
-        f"{side('y', 'greatest')} AS north",
+        *_footprint(),
         f"{fx.in_mask('faces_under_top')} AS under_top",
     )
 
@@ -163,6 +171,25 @@ def measure(faces: DataFrame) -> DataFrame:
     return _pick_measures(measure_all_faces(faces.where(fx.is_measured())), faces.columns)
 
 
+def with_outlines(faces: DataFrame) -> DataFrame:
+    """Give ``measured_faces`` back their offset and footprint, from the box and eye that they still have."""
+    return with_distances(faces).selectExpr(*faces.columns, *_offsets(), *_footprint())
+
+
+def clear_of_own_box(faces: DataFrame, columns: list[str]) -> DataFrame:
+    """Some columns of those ``measured_faces`` that no face of their own box hides by line of sight."""
+
+    def hides(no: int) -> str:
+        is_measured = f"NOT isnan({' + '.join(centre_offset(no, axis) for axis in AXES)})"
+        tests = [f"steepness_{no} > steepness", f"dist_sq_{no} <= dist_sq", is_measured]
+        # The footprint of a level face holds the centres of all six.
+        if no not in (TOP, BOTTOM):
+            tests.append(touches_rectangle(*((f"d{a}", _side(no, a, "least"), _side(no, a, "greatest")) for a in "xy")))
+        return " AND ".join(tests)
+
+    return keep(split_code(measure_all_faces(faces)), f"NOT ({' OR '.join(map(hides, FACE_NUMBERS))})", columns)
+
+
 def measured_quads(quads: DataFrame) -> DataFrame:
     """The same measures for free-standing quads of any shape, whose corners and eye are all filled."""
     return quads.na.fill(math.nan, [*CORNER_COLUMNS, *AXES]).selectExpr(

@@ -142,11 +142,22 @@ def sweep(faces: DataFrame, view: Sequence[str]) -> DataFrame:
 
 
 def contenders(faces: DataFrame, view: Sequence[str]) -> DataFrame:
-    """``sweep``, keeping only the few faces that are not outclassed, as a checkpoint."""
-    few = checkpoint(_sweep_each_band(faces, view).where("NOT outclassed").drop("horizon"))
-    if "band" in faces.columns:
-        few = checkpoint(_add_inner_bands(few, few, view).where("NOT outclassed"))
-    return few
+    """``sweep``, keeping only the few faces that are not outclassed, as a checkpoint.
+
+    Each tells whether it ``has_steeper_peer`` or ``has_flatter_peer`` at exactly its own distance.
+    """
+    peers = over(_sweep_group(faces, view), "dist_sq", "RANGE BETWEEN CURRENT ROW AND CURRENT ROW")
+    few = _sweep_each_band(faces, view).where("NOT outclassed").selectExpr(
+        "* EXCEPT (horizon)",
+        f"max(steepness) {peers} > steepness AS has_steeper_peer",
+        f"min(steepness) {peers} < steepness AS has_flatter_peer",
+    )
+    few = checkpoint(few)
+    if "band" not in faces.columns:
+        return few
+    # A view of one band is finished, and is not shuffled again.
+    in_bands = checkpoint(_add_inner_bands(few.where("band_scale > 0"), few, view).where("NOT outclassed"))
+    return few.where("band_scale = 0").unionByName(in_bands)
 
 
 def horizon_steps(views: Views) -> DataFrame:

@@ -6,10 +6,9 @@ from enum import Enum
 from pyspark.sql import DataFrame
 
 from sightline.functions import faces as fx
-from sightline.functions.faces import AXES, CORNER_COLUMNS
-from sightline.functions.numbers import INFINITY
+from sightline.functions.faces import AXES, BOX_COORDINATES, CORNER_COLUMNS
 from sightline.operators.belts import clear_faces
-from sightline.operators.faces import each_face
+from sightline.operators.faces import clear_of_own_box, each_face, with_outlines
 from sightline.operators.horizon import contenders, faces_to_sweep
 from sightline.operators.line_of_sight import BLOCKER_MEASURES, unhidden
 from sightline.operators.views import Views
@@ -32,7 +31,7 @@ def contending_faces(views: Views, among: str = "true") -> DataFrame:
     faces = faces_to_sweep(views).where(among)
     bands = [column for column in ("band", "band_scale") if column in faces.columns]
     narrow = faces.selectExpr(
-        *views.key_and_scene, *bands, "box_id", "copies", "face_no", "dx", "dy", *BLOCKER_MEASURES
+        *views.key_and_scene, *bands, "box_id", "copies", "face_no", "dist_sq", "steepness", *BOX_COORDINATES, *AXES
     )
     return contenders(narrow, views.key)
 
@@ -41,14 +40,17 @@ def clear_of_both_rules(contending: DataFrame, view: Sequence[str]) -> DataFrame
     """The contenders that neither rule hides.
 
     If the horizon rule spares a face, whatever else hides it is at exactly its distance or belongs
-    to its own box. Two small equi-joins then stand in for the whole spatial join.
+    to its own box. Its own row settles the second case, so only faces that share a distance are joined.
     """
-    # A plumb eye has a whole stack at distance 0. But nothing hides what is straight above it, so
-    # those faces get rings of their own, and what is straight below it hides nothing.
-    own_ring = f"IF(steepness < {INFINITY}, dist_sq, -1D - abs(double(box_id))) AS ring"
-    above = contending.where("NOT horizon_hidden").selectExpr("*", own_ring)
-    in_rings = contending.where(f"steepness > -{INFINITY}").selectExpr("*", "dist_sq AS ring")
-    return unhidden(unhidden(above, in_rings, [*view, "ring"]), contending, [*view, "box_id"])
+    spent = (*BOX_COORDINATES, *AXES, "band", "band_scale", "horizon_hidden", "outclassed")
+    kept = contending.drop(*spent, "has_steeper_peer", "has_flatter_peer").columns
+    faces = with_outlines(contending)
+    above = faces.where("NOT horizon_hidden")
+    measures = list(dict.fromkeys([*kept, "dx", "dy", *BLOCKER_MEASURES]))
+    in_doubt = clear_of_own_box(above.where("has_steeper_peer"), measures).selectExpr("*", "dist_sq AS ring")
+    in_rings = faces.where("has_flatter_peer").selectExpr("*", "dist_sq AS ring")
+    spared = unhidden(in_doubt, in_rings, [*view, "ring"]).select(kept)
+    return clear_of_own_box(above.where("NOT has_steeper_peer"), kept).union(spared)
 
 
 def seen_faces(views: Views, rules: Rules = Rules.LINE_OF_SIGHT) -> DataFrame:
