@@ -24,6 +24,8 @@ from sightline.operators.views import Views
 from sightline.scratch import checkpoint, checkpoint_with, write_through
 from sightline.settings import SECTOR_BOXES
 
+# Naming blockers sorts more faces than judging does, and keeps a group for each that is hidden.
+_EXPLAINING_WEIGHT = 2
 # Large views get sectors narrower than their average box, so that more boxes fill a whole sector.
 _FINER_WHEN_LARGE = "greatest(log10(count(*)) / 2 - 1, 1)"
 
@@ -65,6 +67,7 @@ def _with_nearest_blocker(meeting: Meeting, *also: str) -> DataFrame:
 
 
 def _fine_meetings(views: Views, targets: str) -> list[Meeting]:
+    views.make_room(_EXPLAINING_WEIGHT)
     return face_meetings(Sectors.of(views, pairs_with_sectors(views, _FINER_WHEN_LARGE)), targets)
 
 
