@@ -11,6 +11,7 @@ from tests.test_belts import session_with
 SIZED_JOBS = [
     "visibility_history",
     "removal_gain",
+    "blocker_chains",
 ]
 # One partition, and none merged, so that a few hundred rows stand for a full task.
 SMALL_TASKS = {
