@@ -12,6 +12,7 @@ SIZED_JOBS = [
     "visibility_history",
     "removal_gain",
     "blocker_chains",
+    "nearest_blocker",
 ]
 # One partition, and none merged, so that a few hundred rows stand for a full task.
 SMALL_TASKS = {
