@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sightline.functions.faces import TOP, area, in_mask, is_measured, mask_of_faces
 from sightline.operators.crowds import Meeting, Sectors
 from sightline.operators.faces import each_face
-from sightline.operators.frames import ROWS_BEFORE, aggregate, over, top_rows, union
+from sightline.operators.frames import ROWS_BEFORE, aggregate, over, spread, top_rows, union
 from sightline.operators.line_of_sight import (
     EXPOSED,
     HIDES,
@@ -28,6 +28,9 @@ from sightline.settings import SECTOR_BOXES
 _EXPLAINING_WEIGHT = 2
 # Large views get sectors narrower than their average box, so that more boxes fill a whole sector.
 _FINER_WHEN_LARGE = "greatest(log10(count(*)) / 2 - 1, 1)"
+# Every peel shuffles the boxes again. Views of up to so many stay together, and get wide sectors with few copies.
+_SMALL_VIEW = 1024
+_WIDER_WHEN_SMALL = f"least(count(*) / {_SMALL_VIEW}, 1)"
 
 
 def _front_blockers(faces: DataFrame, sector: Sequence[str]) -> DataFrame:
@@ -157,16 +160,27 @@ def worst_occluders(views: Views, count: int) -> DataFrame:
     return top_rows(views.thinned.restore(union(totals)), ["scene_id"], "hidden_faces DESC, box_id", count, "box_rank")
 
 
+def _with_layer(pairs: DataFrame, uncovered: DataFrame, view: Sequence[str]) -> DataFrame:
+    """Give each box the mask ``layer`` of its uncovered faces.
+
+    The boxes of a view travel in bundles, since rows that repeat one eye take far less room side by side.
+    """
+    masks = aggregate(uncovered, ["slot", *view, "view_size", "box_id"], f"{mask_of_faces()} AS mask").drop("slot")
+    bundle = f"pmod(xxhash64(box_id), view_size DIV {_SMALL_VIEW} + 1) AS bundle"
+    bundled = union([pairs, masks]).selectExpr("*", bundle)
+    layer = f"coalesce(bit_or(mask) {over([*view, 'bundle', 'box_id'])}, 0) AS layer"
+    return spread(bundled, *view, "bundle").selectExpr("*", layer).where("mask IS NULL")
+
+
 def peel_layers(views: Views, peels: int) -> DataFrame:
     """Each measured face with the ``layer_no`` of the peel that uncovers it, or null if none does."""
     pair_key = [*views.key, "box_id"]
-    untouched = pairs_with_sectors(views)
+    untouched = pairs_with_sectors(views, _WIDER_WHEN_SMALL)
     pairs = write_through(untouched.selectExpr("*", "0 AS peeled", "CAST(array() AS ARRAY<INT>) AS layers"))
     for _ in range(peels):
         sectors = Sectors.of(views, pairs.drop("layers").where("bit_count(peeled) < 6"))
         uncovered = clear_in_sectors(sectors, f"NOT {in_mask('peeled')} AND (bit_get(peeled, {TOP}) = 1 OR {EXPOSED})")
-        masks = aggregate(uncovered, pair_key, f"{mask_of_faces()} AS layer")
-        marked = pairs.join(masks.hint("merge"), pair_key, "left").na.fill(0, ["layer"])
+        marked = _with_layer(pairs, uncovered, views.key)
         pairs = write_through(
             marked.selectExpr(*untouched.columns, "peeled | layer AS peeled", "array_append(layers, layer) AS layers")
         )
