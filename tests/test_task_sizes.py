@@ -13,6 +13,7 @@ SIZED_JOBS = [
     "removal_gain",
     "blocker_chains",
     "nearest_blocker",
+    "top_occluders",
 ]
 # One partition, and none merged, so that a few hundred rows stand for a full task.
 SMALL_TASKS = {
