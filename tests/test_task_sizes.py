@@ -14,6 +14,7 @@ SIZED_JOBS = [
     "blocker_chains",
     "nearest_blocker",
     "top_occluders",
+    "ground_viewshed",
 ]
 # One partition, and none merged, so that a few hundred rows stand for a full task.
 SMALL_TASKS = {
