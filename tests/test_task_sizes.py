@@ -15,6 +15,7 @@ SIZED_JOBS = [
     "nearest_blocker",
     "top_occluders",
     "ground_viewshed",
+    "rule_accuracy",
 ]
 # One partition, and none merged, so that a few hundred rows stand for a full task.
 SMALL_TASKS = {
