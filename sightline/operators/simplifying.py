@@ -8,9 +8,14 @@ from sightline.functions import faces as fx
 from sightline.functions.faces import AXES
 from sightline.functions.numbers import literal
 from sightline.operators.faces import each_face
-from sightline.operators.frames import aggregate
+from sightline.operators.frames import aggregate, spread
 from sightline.operators.intervals import merge_intervals
 from sightline.operators.meshes import material_of
+from sightline.operators.skew import Lookup
+from sightline.scratch import checkpoint_with
+from sightline.settings import HOT_GROUP_ROWS, grow_tasks
+
+_SHEET = ["scene_id", "level", "face_no", "visible", "plane"]
 
 
 def _in_face_plane(boxes: DataFrame) -> DataFrame:
@@ -35,13 +40,8 @@ def _as_flat_box() -> list[str]:
     return [f"{fx.per_face(lambda no: source(no, a, end))} AS {a}_{end}" for a in AXES for end in ("min", "max")]
 
 
-def simplify(boxes: DataFrame, grids: Sequence[float]) -> DataFrame:
-    """Merge neighbouring faces of equal verdict into larger quads, once for each level of detail.
-
-    ``boxes`` carry a mask of faces ``seen``. Level 0 is exact. Each further level first grows every
-    face outward to the lines of its grid, so that more of them line up. Faces are then joined into
-    strips, and strips of equal length into sheets.
-    """
+def _rectangles(boxes: DataFrame, grids: Sequence[float]) -> DataFrame:
+    """Each face once per ``level``, grown outward to the lines of that level's grid."""
     levels = ", ".join(["double(NULL)", *map(literal, grids)])
     faces = _in_face_plane(boxes).selectExpr("*", f"posexplode(array({levels})) AS (level, grid)")
 
@@ -49,17 +49,39 @@ def simplify(boxes: DataFrame, grids: Sequence[float]) -> DataFrame:
         return f"coalesce({direction}({value} / grid) * grid, {value})"
 
     outward = fx.per_face(lambda no: snapped("ceil" if fx.plane_of(no)[1].endswith("max") else "floor", "plane"))
-    sheet = ["scene_id", "level", "face_no", "visible", "plane"]
-    rectangles = faces.selectExpr(
-        *sheet[:-1],
+    return faces.selectExpr(
+        *_SHEET[:-1],
         f"{outward} AS plane",
         *(f"{snapped('floor', f'least({side}_min, {side}_max)')} AS {side}_min" for side in "uv"),
         *(f"{snapped('ceil', f'greatest({side}_min, {side}_max)')} AS {side}_max" for side in "uv"),
     )
+
+
+def _merge(rectangles: DataFrame) -> DataFrame:
     total = "sum(source_faces) AS source_faces"
     distinct = aggregate(rectangles, rectangles.columns, "count(*) AS source_faces")
-    strips = merge_intervals(distinct, [*sheet, "v_min", "v_max"], "u_min", "u_max", total)
-    sheets = merge_intervals(strips, [*sheet, "u_min", "u_max"], "v_min", "v_max", total)
+    strips = merge_intervals(distinct, [*_SHEET, "v_min", "v_max"], "u_min", "u_max", total)
+    return merge_intervals(strips, [*_SHEET, "u_min", "u_max"], "v_min", "v_max", total)
+
+
+def simplify(boxes: DataFrame, grids: Sequence[float]) -> DataFrame:
+    """Merge neighbouring faces of equal verdict into larger quads, once for each level of detail.
+
+    ``boxes`` carry a mask of faces ``seen``. Level 0 is exact. Each further level first grows every
+    face outward to the lines of its grid, so that more of them line up. Faces are then joined into
+    strips, and strips of equal length into sheets.
+
+    A small scene goes to one task while it is still boxes. Only the faces of large scenes are shuffled.
+    """
+    boxes, count = checkpoint_with(boxes, "count(*)")
+    # Each level of a box passes through three groupings, and each weighs about as much as one view of it.
+    grow_tasks(boxes, 3 * (1 + len(grids)) * count)
+    most_boxes = HOT_GROUP_ROWS.of(boxes) // len(fx.FACE_NAMES)
+    large = Lookup(aggregate(boxes, ["scene_id"], "count(*) AS scene_size").where(f"scene_size > {most_boxes}"))
+    small = large.onto(boxes, ["scene_id"], "left").where("scene_size IS NULL") if large.rows else boxes
+    sheets = _merge(_rectangles(spread(small, "scene_id"), grids))
+    if large.rows:
+        sheets = sheets.union(_merge(_rectangles(large.onto(boxes, ["scene_id"]), grids)))
     return sheets.selectExpr("*", *_as_flat_box()).selectExpr(
         "scene_id",
         "level",
