@@ -16,6 +16,7 @@ SIZED_JOBS = [
     "top_occluders",
     "ground_viewshed",
     "rule_accuracy",
+    "edit_visibility_changes",
 ]
 # One partition, and none merged, so that a few hundred rows stand for a full task.
 SMALL_TASKS = {
