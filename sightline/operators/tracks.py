@@ -15,8 +15,8 @@ from sightline.operators.intervals import merge_intervals
 from sightline.operators.line_of_sight import EXPOSED, clear_in_sectors
 from sightline.operators.numbering import number_rows
 from sightline.operators.sectors import copy_boxes
-from sightline.scratch import checkpoint
-from sightline.settings import HOT_GROUP_ROWS
+from sightline.scratch import checkpoint, checkpoint_with
+from sightline.settings import HOT_GROUP_ROWS, grow_tasks
 
 CLOSE_RANGE = 12.0
 LONGEST_PAUSE_SECONDS = 60
@@ -45,7 +45,8 @@ class Surroundings:
         self._in_range = f"dist_sq <= {literal(reach * reach)}"
         pairs = index.search(points, "point_id", f"{nearest_sq('xy')} <= {literal(reach * reach)}")
         box_columns = [column for column in index.thinned.kept.columns if column != "scene_id"]
-        self._pairs = checkpoint(pairs.selectExpr(*points.columns, *box_columns))
+        self._pairs, count = checkpoint_with(pairs.selectExpr(*points.columns, *box_columns), "count(*)")
+        grow_tasks(points, count)
 
     def _seen(self) -> DataFrame:
         copies = copy_boxes(self._pairs.selectExpr("*", f"{_CLOSE_SECTORS} AS sectors"))

@@ -17,6 +17,7 @@ SIZED_JOBS = [
     "ground_viewshed",
     "rule_accuracy",
     "edit_visibility_changes",
+    "box_view_spells",
 ]
 # One partition, and none merged, so that a few hundred rows stand for a full task.
 SMALL_TASKS = {
