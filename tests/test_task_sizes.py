@@ -18,6 +18,7 @@ SIZED_JOBS = [
     "rule_accuracy",
     "edit_visibility_changes",
     "box_view_spells",
+    "approx_occlusion_culling",
 ]
 # One partition, and none merged, so that a few hundred rows stand for a full task.
 SMALL_TASKS = {
