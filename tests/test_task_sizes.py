@@ -19,6 +19,7 @@ SIZED_JOBS = [
     "edit_visibility_changes",
     "box_view_spells",
     "approx_occlusion_culling",
+    "building_height_limits",
 ]
 # One partition, and none merged, so that a few hundred rows stand for a full task.
 SMALL_TASKS = {
