@@ -20,6 +20,7 @@ SIZED_JOBS = [
     "box_view_spells",
     "approx_occlusion_culling",
     "building_height_limits",
+    "face_exposure_time",
 ]
 # One partition, and none merged, so that a few hundred rows stand for a full task.
 SMALL_TASKS = {
