@@ -21,6 +21,7 @@ SIZED_JOBS = [
     "approx_occlusion_culling",
     "building_height_limits",
     "face_exposure_time",
+    "viewer_overlap",
 ]
 # One partition, and none merged, so that a few hundred rows stand for a full task.
 SMALL_TASKS = {
