@@ -22,6 +22,7 @@ SIZED_JOBS = [
     "building_height_limits",
     "face_exposure_time",
     "viewer_overlap",
+    "greedy_viewer_cover",
 ]
 # One partition, and none merged, so that a few hundred rows stand for a full task.
 SMALL_TASKS = {
