@@ -14,7 +14,7 @@ from sightline.operators.skew import attach
 from sightline.operators.tracks import CLOSE_RANGE, Surroundings, timed_points
 from sightline.operators.views import Views
 from sightline.operators.visibility import seen_faces
-from sightline.plans.common import FACE, stored_views
+from sightline.plans.common import FACE, stored_boxes, stored_views
 from sightline.scratch import checkpoint
 from sightline.sources.tables import read_boxes, read_points, read_viewers
 
@@ -35,7 +35,7 @@ def approx_visible_share(spark: SparkSession, data_dir: str, tolerance: float =
     One rule serves scenes of every size: draw as many faces as keep three standard errors within
     ``tolerance``. All faces can still hide. A face that stands for a pile is always drawn, as it weighs much.
     """
-    boxes = read_boxes(spark, data_dir)
+    boxes = stored_boxes(spark, data_dir)
     sizes = aggregate(each_face(boxes).where(fx.has_corners()), ["scene_id"], "count(*) AS measured_faces")
     draws = f"ceil(measured_faces / (1 + measured_faces * {literal((tolerance / 3) ** 2)})) AS draws"
     eyes = checkpoint(attach(located(read_viewers(spark, data_dir)), sizes.selectExpr("*", draws), ["scene_id"]))

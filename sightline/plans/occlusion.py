@@ -25,7 +25,7 @@ from sightline.operators.visibility import (
     judge,
     seen_faces,
 )
-from sightline.plans.common import DISTANCE_AND_ANGLE, FACE, distinct_views, stored_views, with_scene_kind
+from sightline.plans.common import DISTANCE_AND_ANGLE, FACE, distinct_views, stored_boxes, stored_views, with_scene_kind
 from sightline.scratch import checkpoint
 from sightline.sources.store import Output
 from sightline.sources.tables import read_boxes, read_table, read_viewers
@@ -128,7 +128,7 @@ def eye_height_sweep(spark: SparkSession, data_dir: str, lifts: Sequence[int] =
         .selectExpr("*", f"explode(array({heights})) AS lift")
         .selectExpr("viewer_id", "lift", "scene_id", "x", "y", "z + lift AS z")
     )
-    views = Views(read_boxes(spark, data_dir), eyes, ["viewer_id", "lift"])
+    views = Views(stored_boxes(spark, data_dir), eyes, ["viewer_id", "lift"])
     masks = aggregate(seen_faces(views, Rules.BOTH), [*views.key, "box_id"], f"{fx.mask_of_faces()} AS seen")
     counts = aggregate(
         masks.selectExpr("*", f"max(IF(lift = 0, seen, 0)) {over(['viewer_id', 'box_id'])} AS unlifted"),

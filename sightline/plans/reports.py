@@ -8,10 +8,10 @@ from sightline.operators.faces import Position
 from sightline.operators.numbering import number_rows
 from sightline.operators.views import ViewsFromPosition
 from sightline.operators.visibility import Rules, judge
-from sightline.plans.common import DEFAULT_POSITION, distinct_views
+from sightline.plans.common import DEFAULT_POSITION, distinct_views, stored_boxes
 from sightline.scratch import checkpoint
 from sightline.sources.store import Output
-from sightline.sources.tables import read_boxes, read_table, tidy_boxes
+from sightline.sources.tables import read_table, tidy_boxes
 from sightline.sources.uploads import Uploads
 
 
@@ -43,7 +43,7 @@ def visibility_at(
     scene: int | None = None,
 ) -> DataFrame:
     """Judge every face under both rules from one position, in each scene or in one. Stores the CSV ``report``."""
-    return _report_from_position(read_boxes(spark, data_dir, scene), position, Rules.BOTH, Output(spark, out_dir))
+    return _report_from_position(stored_boxes(spark, data_dir, scene), position, Rules.BOTH, Output(spark, out_dir))
 
 
 def visibility_los_only(
@@ -54,7 +54,7 @@ def visibility_los_only(
     scene: int | None = None,
 ) -> DataFrame:
     """Judge every face by line of sight alone from one position, in each scene or in one. Stores the CSV ``report``."""
-    boxes = read_boxes(spark, data_dir, scene)
+    boxes = stored_boxes(spark, data_dir, scene)
     return _report_from_position(boxes, position, Rules.LINE_OF_SIGHT, Output(spark, out_dir))
 
 
@@ -62,7 +62,7 @@ def flatten_report(
     spark: SparkSession, data_dir: str, position: Position = DEFAULT_POSITION, scene: int | None = None
 ) -> DataFrame:
     """Give the report from one position as a flat table with ``scene_id``, unsorted and unstored."""
-    judged = judge(ViewsFromPosition(read_boxes(spark, data_dir, scene), position), Rules.BOTH)
+    judged = judge(ViewsFromPosition(stored_boxes(spark, data_dir, scene), position), Rules.BOTH)
     return visibility.flatten_report(judged, "scene_id")
 
 
@@ -70,7 +70,7 @@ def order_report(
     spark: SparkSession, data_dir: str, position: Position = DEFAULT_POSITION, scene: int | None = None
 ) -> DataFrame:
     """Give the report from one position sorted by box and face, for a sink of the caller's own."""
-    views = ViewsFromPosition(read_boxes(spark, data_dir, scene), position, tallied=True)
+    views = ViewsFromPosition(stored_boxes(spark, data_dir, scene), position, tallied=True)
     return visibility.order_report(checkpoint(judge(views, Rules.BOTH)), views.pair_count)
 
 

@@ -67,3 +67,14 @@ def test_fitting_follows_the_work_and_spares_the_settings_of_the_caller(spark):
     assert (partitions(rows), session.conf.get(fitted), session.conf.get(own)) == (20, "20", "5")
     fit_tasks(rows, 10)
     assert (partitions(rows), session.conf.get(fitted, None), session.conf.get(own)) == (3, None, "5")
+
+
+def fullest_task(spark, name: str, data_dir: str) -> float:
+    """The rows that a task of a job's fullest stage reads, as a multiple of its intended share."""
+    session = session_with(spark, SMALL_TASKS)
+    return cost_of(session, lambda: JOBS[name](session, data_dir)).rows_per_task / SMALL_TASKS[TASK_ROWS.key]
+
+
+def test_the_pass_that_counts_the_scenes_gets_enough_tasks_itself(spark, tmp_path):
+    data_dir = write_tables(tmp_path, boxes=villages(100)["boxes"], viewers=villages(4)["viewers"])
+    assert fullest_task(spark, "blocker_chains", data_dir) < 3
