@@ -17,7 +17,7 @@ from sightline.operators.line_of_sight import (
     clear_in_sectors,
     face_meetings,
 )
-from sightline.operators.sectors import FAR_SIDE_SQ, copy_boxes, pairs_with_sectors
+from sightline.operators.sectors import FAR_SIDE_SQ, SMALL_VIEW, WIDER_WHEN_SMALL, copy_boxes, pairs_with_sectors
 from sightline.operators.skew import Lookup, attach
 from sightline.operators.slots import join_within
 from sightline.operators.views import Views
@@ -28,9 +28,8 @@ from sightline.settings import SECTOR_BOXES
 _EXPLAINING_WEIGHT = 2
 # Large views get sectors narrower than their average box, so that more boxes fill a whole sector.
 _FINER_WHEN_LARGE = "greatest(log10(count(*)) / 2 - 1, 1)"
-# Every peel shuffles the boxes again. Views of up to so many stay together, and get wide sectors with few copies.
-_SMALL_VIEW = 1024
-_WIDER_WHEN_SMALL = f"least(count(*) / {_SMALL_VIEW}, 1)"
+# Small views are widened less than for a verdict, since a face does not stop at the first blocker that it meets.
+_EXPLAINING_FINENESS = f"{_FINER_WHEN_LARGE} * sqrt({WIDER_WHEN_SMALL})"
 
 
 def _front_blockers(faces: DataFrame, sector: Sequence[str]) -> DataFrame:
@@ -71,7 +70,7 @@ def _with_nearest_blocker(meeting: Meeting, *also: str) -> DataFrame:
 
 def _fine_meetings(views: Views, targets: str) -> list[Meeting]:
     views.make_room(_EXPLAINING_WEIGHT)
-    return face_meetings(Sectors.of(views, pairs_with_sectors(views, _FINER_WHEN_LARGE)), targets)
+    return face_meetings(Sectors.of(views, pairs_with_sectors(views, _EXPLAINING_FINENESS)), targets)
 
 
 def nearest_blockers(views: Views) -> DataFrame:
@@ -167,7 +166,7 @@ def _with_layer(pairs: DataFrame, uncovered: DataFrame, view: Sequence[str]) ->
     The boxes of a view travel in bundles, since rows that repeat one eye take far less room side by side.
     """
     masks = aggregate(uncovered, ["slot", *view, "view_size", "box_id"], f"{mask_of_faces()} AS mask").drop("slot")
-    bundle = f"pmod(xxhash64(box_id), view_size DIV {_SMALL_VIEW} + 1) AS bundle"
+    bundle = f"pmod(xxhash64(box_id), view_size DIV {SMALL_VIEW} + 1) AS bundle"
     bundled = union([pairs, masks]).selectExpr("*", bundle)
     layer = f"coalesce(bit_or(mask) {over([*view, 'bundle', 'box_id'])}, 0) AS layer"
     return spread(bundled, *view, "bundle").selectExpr("*", layer).where("mask IS NULL")
@@ -176,7 +175,7 @@ def _with_layer(pairs: DataFrame, uncovered: DataFrame, view: Sequence[str]) ->
 def peel_layers(views: Views, peels: int) -> DataFrame:
     """Each measured face with the ``layer_no`` of the peel that uncovers it, or null if none does."""
     pair_key = [*views.key, "box_id"]
-    untouched = pairs_with_sectors(views, _WIDER_WHEN_SMALL)
+    untouched = pairs_with_sectors(views, WIDER_WHEN_SMALL)
     pairs = write_through(untouched.selectExpr("*", "0 AS peeled", "CAST(array() AS ARRAY<INT>) AS layers"))
     for _ in range(peels):
         sectors = Sectors.of(views, pairs.drop("layers").where("bit_count(peeled) < 6"))

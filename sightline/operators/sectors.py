@@ -3,7 +3,8 @@
 All sight lines of a view start at its eye, so a line can only meet boxes that span its bearing.
 The circle is cut into equal sectors and each box is copied to those it spans. A sector is made
 about as wide as the average box looks from that eye, so a box has about two copies whether the
-scene is small, vast or far away, and a vast scene is spread over thousands of join keys.
+scene is small, vast or far away, and a vast scene is spread over thousands of join keys. In a small
+view the second copy costs more than the tests that it saves, so its sectors can be made wider.
 
 From high above, most faces are visible and would each be tested against a whole sector. But shadows
 are short from there. So a large view's sectors are also cut into rings, a few shadows deep, and a box
@@ -27,6 +28,10 @@ _NARROWEST_SECTOR = "1e-7D"
 # Rings cover this many doublings of squared distance inward from the rim, and are never finer than this.
 _RING_DOUBLINGS, _MOST_RINGS_PER_DOUBLING = 20, 64
 
+SMALL_VIEW = 1024
+# A ``fineness`` that gives views of fewer boxes wide sectors, so that most of their boxes are shuffled and sorted once.
+WIDER_WHEN_SMALL = f"least(count(*) / {SMALL_VIEW}, 1)"
+
 _BOX_EXTENT = (
     "least(x_min, x_max) - x AS west",
     "greatest(x_min, x_max) - x AS east",
