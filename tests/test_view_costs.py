@@ -13,3 +13,7 @@ def shuffled_per_pair(spark, name: str, folder) -> float:
 
 def test_naming_blockers_copies_few_boxes(spark, tmp_path):
     assert shuffled_per_pair(spark, "nearest_blocker", tmp_path) < 3.3
+
+
+def test_comparing_the_rules_with_true_sight_copies_few_boxes(spark, tmp_path):
+    assert shuffled_per_pair(spark, "rule_accuracy", tmp_path) < 12
