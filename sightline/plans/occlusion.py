@@ -27,6 +27,7 @@ from sightline.operators.visibility import (
 )
 from sightline.plans.common import DISTANCE_AND_ANGLE, FACE, distinct_views, stored_boxes, stored_views, with_scene_kind
 from sightline.scratch import checkpoint
+from sightline.settings import grow_tasks
 from sightline.sources.store import Output
 from sightline.sources.tables import read_boxes, read_table, read_viewers
 
@@ -145,8 +146,10 @@ def edit_visibility_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only scenes that an edit touches are judged, before and after in a single pass.
     """
-    boxes = read_boxes(spark, data_dir)
-    latest = edits.latest_versions(read_table(spark, data_dir, "box_edits"))
+    boxes, feed = stored_boxes(spark, data_dir), read_table(spark, data_dir, "box_edits")
+    # Both states are built before their views are counted. They hold at most every box twice and one for each edit.
+    grow_tasks(boxes, 2 * boxes.count() + feed.count())
+    latest = edits.latest_versions(feed)
     changes = checkpoint(edits.newer_than_stored(latest, edits.unedited(boxes)))
     edited = changes.selectExpr("box_id", "true AS box_edited")
     touched = Lookup(edits.touched_scenes(changes))

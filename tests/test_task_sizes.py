@@ -78,3 +78,8 @@ def fullest_task(spark, name: str, data_dir: str) -> float:
 def test_the_pass_that_counts_the_scenes_gets_enough_tasks_itself(spark, tmp_path):
     data_dir = write_tables(tmp_path, boxes=villages(100)["boxes"], viewers=villages(4)["viewers"])
     assert fullest_task(spark, "blocker_chains", data_dir) < 3
+
+
+def test_a_long_feed_of_edits_gets_more_tasks_however_few_the_boxes(spark, tmp_path):
+    edits = [(no, 1000 + no, 100 + no // 25, "insert", no, 0, 0, no + 1, 3, 9, at(no), START) for no in range(2500)]
+    assert fullest_task(spark, "edit_visibility_changes", write_tables(tmp_path, **villages(4), box_edits=edits)) < 3
