@@ -10,33 +10,37 @@ from sightline.functions.faces import AXES, FACE_NUMBERS, TOP
 from sightline.functions.numbers import literal
 from sightline.operators.crowds import Sectors
 from sightline.operators.faces import centre_offset, measure_all_faces, measured_faces
-from sightline.operators.frames import ROWS_BEFORE, over, split_code, union
+from sightline.operators.frames import ROWS_BEFORE, over, union
 from sightline.operators.line_of_sight import clear_in_sectors
 from sightline.operators.sectors import boxes_by_sector, in_own_sector, own_sector, pairs_with_sectors
 from sightline.operators.views import Views
 from sightline.scratch import checkpoint
 
-_ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 _FAR_SIDE_SQ = " + ".join(f"greatest(to_{a}_min * to_{a}_min, to_{a}_max * to_{a}_max)" for a in "xy")
 
 
 def _outlines(boxes: DataFrame) -> DataFrame:
-    """Add what the sweep needs of each box, and how many measured faces it has in this sector."""
-
-    def is_here(face_no: int) -> str:
-        dx, dy, dz = (centre_offset(face_no, axis) for axis in AXES)
-        return f"int(NOT isnan({dx} + {dy} + {dz}) AND {own_sector(boxes, dx, dy, f'dist_sq_{face_no}')} <=> sector)"
-
-    return split_code(measure_all_faces(boxes)).selectExpr(
+    """Add what the sweep needs of each box."""
+    return measure_all_faces(boxes).selectExpr(
         *boxes.columns,
         f"least({', '.join(map('dist_sq_{}'.format, FACE_NUMBERS))}) AS nearest",
         f"greatest({', '.join(map('steepness_{}'.format, FACE_NUMBERS))}) AS steepest",
         f"IF(fills_sector AND NOT isnan(dist_sq_{TOP} + to_z_max), steepness_{TOP}, NULL) AS screen",
         f"{_FAR_SIDE_SQ} AS far_side",
-        f"{' + '.join(map(is_here, FACE_NUMBERS))} AS faces_here",
     )
 
 
+def _with_face_count(boxes: DataFrame) -> DataFrame:
+    """Add how many measured ``faces`` each box and its copies have in this sector."""
+
+    def is_here(face_no: int) -> str:
+        dx, dy, dz = (centre_offset(face_no, axis) for axis in AXES)
+        return f"int(NOT isnan({dx} + {dy} + {dz}) AND {own_sector(boxes, dx, dy, f'dist_sq_{face_no}')} <=> sector)"
+
+    faces = f"({' + '.join(map(is_here, FACE_NUMBERS))}) * copies AS faces"
+    return measure_all_faces(boxes).selectExpr(*boxes.columns, faces)
+
+
 def unculled_faces(views: Views, recall: float) -> DataFrame:
     """All faces that the line-of-sight rule spares, and at most ``1 - recall`` of each view's hidden ones.
 
@@ -48,12 +52,13 @@ def unculled_faces(views: Views, recall: float) -> DataFrame:
     nearer = over(sector, "nearest, box_id", ROWS_BEFORE)
     swept = _outlines(boxes).selectExpr(
         *boxes.columns,
-        "faces_here * copies AS faces",
         f"max(screen) {nearer} > steepest AND max_by(far_side, screen) {nearer} <= nearest AS is_screened",
-        f"sum(faces_here * copies) {over(sector, 'nearest, box_id', _ALL_ROWS)} AS all_faces",
     )
-    is_done = f"sum(faces) {over(sector)} <= {literal(1 - recall)} * all_faces AS is_done"
-    remaining = checkpoint(swept.where("is_screened IS NOT TRUE").selectExpr(*boxes.columns, is_done).drop("slot"))
+    # Counting after the sweep keeps both generated functions short. ``split_code`` would cost a second shuffle.
+    unscreened = f"sum(IF(is_screened, 0, faces)) {over(sector)}"
+    is_done = f"{unscreened} <= {literal(1 - recall)} * sum(faces) {over(sector)} AS is_done"
+    counted = _with_face_count(swept).selectExpr("*", is_done)
+    remaining = checkpoint(counted.where("is_screened IS NOT TRUE").drop("slot", "is_screened", "faces"))
     spared = in_own_sector(measured_faces(remaining.where("is_done")).where("NOT under_top"))
     clear = clear_in_sectors(Sectors.of_copies(views, remaining.where("NOT is_done")))
     return views.thinned.restore(union(faces.select(*views.key, "box_id", "face_no") for faces in (spared, clear)))
