@@ -7,10 +7,27 @@ from sightline.functions.numbers import literal
 from sightline.functions.sight import enters_rectangle
 from sightline.operators.frames import aggregate, split_code
 from sightline.scratch import checkpoint
-from sightline.settings import partitions
+from sightline.settings import grow_tasks, partitions
 
 # A line is followed in stretches of 2 ** 6 strips, so that a very long one is shared among tasks.
 _STRETCH_BITS = 6
+# So many cells that a task remembers take about as much room as one box that it judges.
+_CELLS_PER_ROW = 6
+
+
+def _load(lines: DataFrame, size: str) -> float:
+    """The rows that following some lines amounts to: their stretches, or the cells that each viewer's lines pass.
+
+    A viewer's lines pass about two cells for each strip, and no more than lie within their bounds.
+    """
+    within = " * ".join(f"((greatest(max(d{a}), 0D) - least(min(d{a}), 0D)) / {size} + 2)" for a in "xy")
+    viewers = aggregate(
+        lines.selectExpr("*", f"greatest(abs(dx), abs(dy)) / {size} + 1 AS strips"),
+        ["scene_id", "viewer_id"],
+        f"sum(1 + strips / {2**_STRETCH_BITS}) AS stretches",
+        f"least(2 * sum(strips), {within}) AS cells",
+    )
+    return viewers.selectExpr(f"greatest(sum(stretches), sum(cells) / {_CELLS_PER_ROW}, 0D)").first()[0]
 
 
 def _stretches(lines: DataFrame, size: str) -> DataFrame:
@@ -20,6 +37,7 @@ def _stretches(lines: DataFrame, size: str) -> DataFrame:
     """
     # Of the lines that cover the same ground, such as those to the floors of a tower, only the lowest matters.
     lowest = checkpoint(aggregate(lines, ["scene_id", "viewer_id", *AXES, "dx", "dy"], "min(dz) AS dz"))
+    grow_tasks(lowest, _load(lowest, size))
     turned = lowest.selectExpr(
         *("scene_id", "viewer_id", "z", "dz"),
         "abs(dy) > abs(dx) AS swapped",

@@ -83,3 +83,12 @@ def test_the_pass_that_counts_the_scenes_gets_enough_tasks_itself(spark, tmp_pat
 def test_a_long_feed_of_edits_gets_more_tasks_however_few_the_boxes(spark, tmp_path):
     edits = [(no, 1000 + no, 100 + no // 25, "insert", no, 0, 0, no + 1, 3, 9, at(no), START) for no in range(2500)]
     assert fullest_task(spark, "edit_visibility_changes", write_tables(tmp_path, **villages(4), box_edits=edits)) < 3
+
+
+def test_longer_sight_lines_get_more_tasks_rather_than_larger_ones(spark, tmp_path):
+    def seen_from(distance: int) -> float:
+        viewers = [(0, 0, -distance, 9.25, distance)]
+        data_dir = write_tables(tmp_path / str(distance), boxes=villages(1)["boxes"], viewers=viewers)
+        return fullest_task(spark, "building_height_limits", data_dir)
+
+    assert seen_from(12_000) < 2.5 * seen_from(2000)
