@@ -8,13 +8,18 @@ from sightline.operators.box_index import BoxIndex
 from sightline.operators.faces import each_face, located, solid_boxes
 from sightline.operators.frames import aggregate
 from sightline.operators.tracks import CLOSE_RANGE, Surroundings
-from sightline.plans.common import FACE
-from sightline.sources.tables import read_boxes, read_points
+from sightline.plans.common import FACE, stored_boxes
+from sightline.settings import grow_tasks
+from sightline.sources.tables import read_boxes, read_points, read_table
 
 
 def _timed_sightings(spark: SparkSession, data_dir: str, reach: float) -> DataFrame:
+    index = BoxIndex(stored_boxes(spark, data_dir))
+    # The tracks are put in order before their surroundings are counted, and may far outnumber the boxes.
+    received = read_table(spark, data_dir, "track_points")
+    grow_tasks(received, received.count())
     timeline = tracks.timeline(tracks.timed_points(read_points(spark, data_dir)))
-    return Surroundings(timeline, BoxIndex(read_boxes(spark, data_dir)), reach).sightings()
+    return Surroundings(timeline, index, reach).sightings()
 
 
 def face_exposure_time(spark: SparkSession, data_dir: str, reach: float = CLOSE_RANGE) -> DataFrame:

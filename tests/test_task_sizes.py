@@ -92,3 +92,8 @@ def test_longer_sight_lines_get_more_tasks_rather_than_larger_ones(spark, tmp_pa
         return fullest_task(spark, "building_height_limits", data_dir)
 
     assert seen_from(12_000) < 2.5 * seen_from(2000)
+
+
+def test_many_track_points_get_more_tasks_however_few_the_boxes(spark, tmp_path):
+    points = [(no, no // 50, 0, 7.5 + 3 * no, 7.5, 6, at(no), START) for no in range(2500)]
+    assert fullest_task(spark, "face_exposure_time", write_tables(tmp_path, **villages(1), track_points=points)) < 3
