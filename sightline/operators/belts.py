@@ -21,7 +21,7 @@ from sightline.operators.crowds import Sectors
 from sightline.operators.faces import measured_faces
 from sightline.operators.frames import ROWS_BEFORE, aggregate, over, split_code, union
 from sightline.operators.line_of_sight import BLOCKER_MEASURES, EXPOSED, clear_in_sectors, face_cells, unhidden
-from sightline.operators.sectors import FAR_SIDE_SQ, copy_to_sectors, eyes_with_sectors, sector_of
+from sightline.operators.sectors import FAR_SIDE_SQ, WIDER_WHEN_SMALL, copy_to_sectors, eyes_with_sectors, sector_of
 from sightline.operators.skew import Lookup, attach
 from sightline.operators.views import Views
 from sightline.scratch import checkpoint, checkpoint_with, write_through
@@ -104,7 +104,7 @@ def clear_faces(views: Views) -> DataFrame:
 
     Only vast views are cut into belts, so plans for data without any stay plain.
     """
-    eyes, vast = eyes_with_sectors(views), []
+    eyes, vast = eyes_with_sectors(views, WIDER_WHEN_SMALL), []
     if "belts" in eyes.columns and not eyes.where("belts > 0").isEmpty():
         vast.append(clear_in_belts(views.pairs_to_judge(eyes.where("belts > 0")), views))
         eyes = eyes.where("belts = 0")

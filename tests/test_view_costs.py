@@ -21,3 +21,7 @@ def test_comparing_the_rules_with_true_sight_copies_few_boxes(spark, tmp_path):
 
 def test_the_culling_sweep_stays_where_its_sectors_were_brought_together(spark, tmp_path):
     assert shuffled_per_pair(spark, "approx_occlusion_culling", tmp_path) < 9
+
+
+def test_judging_by_line_of_sight_copies_few_boxes(spark, tmp_path):
+    assert shuffled_per_pair(spark, "viewer_overlap", tmp_path) < 7
