@@ -51,6 +51,7 @@ def _pick_while_large(sightings: DataFrame) -> tuple[list[DataFrame], DataFrame]
     if not large.rows:
         return [], sightings
     of_large = write_through(large.onto(sightings, ["scene_id"]))
+    of_small = large.onto(sightings, ["scene_id"], "left_anti")
     picks, covered = [], sightings.selectExpr("box_id", "seen AS covered").limit(0)
     while large.rows:
         gains = large.onto(gains, ["scene_id"])
@@ -63,9 +64,9 @@ def _pick_while_large(sightings: DataFrame) -> tuple[list[DataFrame], DataFrame]
         masks = union([covered, news.table.selectExpr("box_id", "added AS covered")])
         covered = write_through(aggregate(masks, ["box_id"], "bit_or(covered) AS covered"))
         large = _large_scenes(gains)
-    marked = attach(sightings, covered, ["box_id"], "left")
+    marked = attach(of_large, covered, ["box_id"], "left")
     remaining = marked.selectExpr("scene_id", "viewer_id", "box_id", "seen & ~coalesce(covered, 0) AS seen")
-    return picks, remaining.where("seen <> 0")
+    return picks, union([remaining, of_small.select(*remaining.columns)]).where("seen <> 0")
 
 
 def greedy_cover(sightings: DataFrame) -> DataFrame:
