@@ -8,7 +8,7 @@ from sightline.operators.faces import Position
 from sightline.operators.numbering import number_rows
 from sightline.operators.views import ViewsFromPosition
 from sightline.operators.visibility import Rules, judge
-from sightline.plans.common import DEFAULT_POSITION, distinct_views, stored_boxes
+from sightline.plans.common import DEFAULT_POSITION, distinct_views, store_report, stored_boxes
 from sightline.scratch import checkpoint
 from sightline.sources.store import Output
 from sightline.sources.tables import read_table, tidy_boxes
@@ -18,7 +18,7 @@ from sightline.sources.uploads import Uploads
 def _report_from_position(boxes: DataFrame, position: Position, rules: Rules, out: Output) -> DataFrame:
     views = ViewsFromPosition(boxes, position, tallied=True)
     judged = checkpoint(judge(views, rules))
-    out.csv("report").replace(visibility.order_report(judged, views.pair_count))
+    store_report(out, judged, views.pair_count)
     return visibility.flatten_report(judged)
 
 
@@ -30,8 +30,8 @@ def visibility_from_viewers(
     Stores the CSV ``report``, and returns its rows with ``viewer_id``.
     """
     views = distinct_views(spark, data_dir, scene, tallied=True)
-    judged = checkpoint(judge(views, Rules.BOTH))
-    Output(spark, out_dir).csv("report").replace(visibility.order_report(judged, views.pair_count, several_eyes=True))
+    judged = checkpoint(judge(views, Rules.BOTH, by_box=True))
+    store_report(Output(spark, out_dir), judged, views.pair_count, several_eyes=True)
     return visibility.flatten_report(judged, "viewer_id")
 
 
@@ -89,5 +89,5 @@ def rebuild_and_report(
     stored.replace(numbered.selectExpr("id", "upload_id AS scene_id", *BOX_COORDINATES))
     views = ViewsFromPosition(tidy_boxes(stored.latest()), position, tallied=True)
     judged = checkpoint(judge(views, Rules.BOTH).withColumnRenamed("scene_id", "upload_id"))
-    out.csv("report").replace(visibility.order_report(judged, views.pair_count, "upload_id"))
+    store_report(out, judged, views.pair_count, "upload_id")
     return visibility.flatten_report(judged, "upload_id")
