@@ -11,17 +11,20 @@ from pyspark.sql import DataFrame
 
 from sightline.operators.crowds import Meeting, Sectors
 from sightline.operators.edits import ALWAYS, NEVER
-from sightline.operators.frames import ROWS_SO_FAR, aggregate, over, union
+from sightline.operators.frames import ROWS_SO_FAR, aggregate, over, spread, union
 from sightline.operators.line_of_sight import EXPOSED, HIDES, blocking_faces, face_meetings
 from sightline.operators.numbering import number_rows
-from sightline.operators.sectors import copy_boxes, pairs_with_sectors
-from sightline.operators.skew import Lookup, attach
+from sightline.operators.sectors import WIDER_WHEN_SMALL, copy_boxes, pairs_with_sectors
+from sightline.operators.skew import Lookup, attach, heaviest
 from sightline.operators.slots import join_within
 from sightline.operators.views import Views
 from sightline.scratch import write_through
 from sightline.settings import EPOCH_VERSIONS
 
 _FACE = ["viewer_id", "box_id", "face_no"]
+_STANDS_ALWAYS = f"(since = {ALWAYS} AND until = {NEVER})"
+# Blockers are sorted for two joins rather than one, and every face in view keeps its spans of time.
+_HISTORY_WEIGHT = 2
 
 
 def _cut_into_epochs(versions: DataFrame, sector: Sequence[str]) -> DataFrame:
@@ -61,29 +64,54 @@ def in_epochs(copies: DataFrame, view: Sequence[str]) -> DataFrame:
     return calm.unionByName(_cut_into_epochs(write_through(marked.where("ended IS NOT NULL").drop("ended")), sector))
 
 
-def _steps(faces: DataFrame, start: str, stop: str, rise: int) -> DataFrame:
-    return faces.selectExpr(*_FACE, f"stack(2, {start}, {rise}, {stop}, {-rise}) AS (time, step)")
+def _steps(spans: DataFrame) -> DataFrame:
+    return spans.selectExpr(*_FACE, "stack(2, start, rise, stop, -rise) AS (time, step)")
 
 
 def _changes(meeting: Meeting) -> DataFrame:
-    """Steps of a level that is 1 while a face exists, less one for each face that hides it then."""
+    """Spans over which a level has a ``rise``: 1 while a face exists, less one for each face that hides it then."""
     targets, keys = meeting.targets, meeting.keys
     blockers = blocking_faces(meeting.blockers, keys, "since", "until")
+    # A box that always stands hides a face throughout or not at all.
+    passing = blocking_faces(meeting.blockers.where(f"NOT {_STANDS_ALWAYS}"), keys, "since", "until")
     throughout = f"blocker_since <= since AND until <= blocker_until AND {HIDES}"
     at_times = f"blocker_since < until AND since < blocker_until AND {HIDES}"
     open_to_view = join_within(targets, blockers, keys, throughout, "left_anti")
-    hidden = join_within(open_to_view, blockers, keys, at_times, "inner")
-    return _steps(open_to_view, "since", "until", 1).union(
-        _steps(hidden, "greatest(since, blocker_since)", "least(until, blocker_until)", -1)
+    numbered = open_to_view.selectExpr("*", "monotonically_increasing_id() AS target")
+    hidden = "greatest(since, blocker_since), least(until, blocker_until)"
+    spans = join_within(numbered, passing, keys, at_times, "left").selectExpr(
+        "*", f"stack(2, true, since, until, false, {hidden}) AS (is_own, start, stop)"
     )
+    # The join repeats a target's own span for each blocker. Grouping within the slot drops those without a shuffle.
+    return aggregate(
+        spans.where("is_own OR blocker_since IS NOT NULL"),
+        ["slot", "target", *_FACE, "is_own", "start", "stop"],
+        "IF(is_own, 1, -count(*)) AS rise",
+    ).select(*_FACE, "start", "stop", "rise")
+
+
+def _fineness(viewers: DataFrame) -> str:
+    """Wider sectors for small views, though less so than for a verdict, which stops at the first blocker.
+
+    Different eyes under one id share their sectors. The width would show in their periods, so it is then left alone.
+    """
+    shared_ids = viewers.distinct().na.fill(0, ["viewer_id"]).groupBy("viewer_id").count().where("count > 1")
+    return f"sqrt({WIDER_WHEN_SMALL})" if shared_ids.isEmpty() else "1"
 
 
 def periods_in_view(versions: DataFrame, viewers: DataFrame) -> DataFrame:
     """Each longest period, ``since`` to ``until``, in which a viewer sees a face by line of sight."""
     views = Views(versions, viewers, thin=False)
-    sectors = Sectors.of_copies(views, in_epochs(copy_boxes(pairs_with_sectors(views)), views.key), "epoch")
-    meetings = face_meetings(sectors, EXPOSED, walls=f"since = {ALWAYS} AND until = {NEVER}")
-    net = aggregate(union(map(_changes, meetings)), [*_FACE, "time"], "sum(step) AS step").where("step <> 0")
+    views.make_room(_HISTORY_WEIGHT)
+    # The pairs are also searched for busy and for crowded sectors, which would each time shuffle all versions again.
+    pairs = write_through(pairs_with_sectors(views, _fineness(viewers)).drop("scene_id"))
+    copies = copy_boxes(pairs).drop("deepest", "fills_sector")
+    sectors = Sectors.of_copies(views, in_epochs(copies, views.key), "epoch")
+    spans = union(map(_changes, face_meetings(sectors, EXPOSED, walls=_STANDS_ALWAYS)))
+    if heaviest(versions.where(f"until < {NEVER}").groupBy("box_id").count(), "count") is None:
+        # One shuffle serves the sums and the windows, unless a box has so many steps that they must cancel out first.
+        spans = spread(spans, "viewer_id", "box_id")
+    net = aggregate(_steps(spans), [*_FACE, "time"], "sum(step) AS step").where("step <> 0")
     levels = net.selectExpr(
         *_FACE,
         "time AS since",

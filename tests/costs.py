@@ -12,6 +12,9 @@ class Cost(NamedTuple):
 
     shuffled_rows: int
     rows_per_task: float
+    # What all stages read from shuffles, and from files.
+    fetched_rows: int
+    scanned_rows: int
 
 
 def cost_of(spark, work: Callable[[], DataFrame]) -> Cost:
@@ -29,6 +32,8 @@ def cost_of(spark, work: Callable[[], DataFrame]) -> Cost:
     return Cost(
         sum(stage.shuffleWriteRecords() for stage in stages),
         max(stage.shuffleReadRecords() / max(stage.numTasks(), 1) for stage in stages),
+        sum(stage.shuffleReadRecords() for stage in stages),
+        sum(stage.inputRecords() for stage in stages),
     )
 
 
