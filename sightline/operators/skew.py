@@ -11,6 +11,9 @@ from sightline.settings import BROADCAST_ROWS, HOT_GROUP_ROWS, partitions
 
 JOINED_ROWS = "double(left_rows) * greatest(right_rows, 1)"
 
+# The columns that name a row on the left of a join, and those that name one on the right.
+Ids = tuple[Sequence[str], Sequence[str]]
+
 
 def heaviest(groups: DataFrame, load: str) -> DataFrame | None:
     """The groups whose load is too much for one task, as a local table, or None if there are none.
@@ -41,9 +44,13 @@ def hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFram
     return heaviest(sizes, JOINED_ROWS)
 
 
-def _salt(df: DataFrame, keys: Sequence[str], hot: DataFrame, is_larger_side: str) -> DataFrame:
+def _hashes(ids: Ids) -> list[str]:
+    return [f"xxhash64({', '.join(columns)})" for columns in ids]
+
+
+def _salt(df: DataFrame, keys: Sequence[str], hot: DataFrame, is_larger_side: str, row_hash: str) -> DataFrame:
     shards = f"least(ceil({JOINED_ROWS} / {HOT_GROUP_ROWS.of(df)}) * 4, {4 * partitions(df)})"
-    own_shard = f"array(pmod(xxhash64({', '.join(df.columns)}), {shards}))"
+    own_shard = f"array(pmod({row_hash}, {shards}))"
     salts = (
         f"CASE WHEN left_rows IS NULL THEN array(0L) WHEN {is_larger_side} THEN {own_shard}"
         f" ELSE sequence(0L, {shards} - 1) END"
@@ -59,21 +66,34 @@ def salted_join(
     hot: DataFrame | None,
     how: str = "inner",
     distinct: bool = False,
+    ids: Ids | None = None,
 ) -> DataFrame:
     """Join, dealing the larger side of each hot key into shards and copying the smaller to all.
 
     The salt is a hash of the row, so a task that is run again deals its rows the same way.
     For an outer join, ``right`` must have at most one row per key. With ``distinct``, repeated
-    rows of ``left`` are dropped within the join's own shuffle.
+    rows of ``left`` are dropped within the join's own shuffle. Given ``ids``, only those are hashed,
+    and any ``salt`` stays in the result, for ``beside_join``.
     """
     on = list(keys)
     if hot is not None:
-        left = _salt(left, keys, hot, "left_rows >= right_rows")
-        right = _salt(right, keys, hot, "right_rows > left_rows")
+        left_hash, right_hash = _hashes(ids or (left.columns, right.columns))
+        left = _salt(left, keys, hot, "left_rows >= right_rows", left_hash)
+        right = _salt(right, keys, hot, "right_rows > left_rows", right_hash)
         on.append("salt")
     # Left to itself, Spark may broadcast one side and leave all the work to the other's few tasks.
     left = spread(left, *on)
-    return (left.distinct() if distinct else left).join(right.hint("merge"), on, how).drop("salt")
+    joined = (left.distinct() if distinct else left).join(right.hint("merge"), on, how)
+    return joined if ids else joined.drop("salt")
+
+
+def beside_join(df: DataFrame, keys: Sequence[str], hot: DataFrame | None, ids: Ids) -> DataFrame:
+    """Send each row, with any ``salt``, to the task in which ``salted_join`` makes the row with its keys and ids."""
+    if hot is None:
+        return spread(df, *keys)
+    left_hash, right_hash = _hashes(ids)
+    salted = _salt(df, keys, hot, "true", f"IF(left_rows >= right_rows, {left_hash}, {right_hash})")
+    return spread(salted, *keys, "salt")
 
 
 def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -28,10 +28,18 @@ class SortedLog:
 
     ``fold`` reduces the rows of each key to those that still count, such as the latest. Thanks to merged parts, a
     reader opens few of them however many batches came before. Part 0, the starting state, is never written again.
+
+    A log that is always ``read_whole`` gains nothing from narrow ranges, so its rows are written where and as they lie.
     """
 
-    def __init__(self, table: Table, key: str, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows):
-        self.table, self._key, self._fold = table, key, fold
+    def __init__(
+        self,
+        table: Table,
+        key: str,
+        fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        read_whole: bool = False,
+    ):
+        self.table, self._key, self._fold, self._read_whole = table, key, fold, read_whole
         self._note = cache(table.note)
 
     def _files(self, before: float, after: float = -1) -> Iterator[tuple[str, int, int]]:
@@ -57,13 +65,19 @@ class SortedLog:
         files = min(math.ceil(count / FILE_ROWS.of(rows)), _MOST_FILES)
 
         def write(folder: str) -> None:
-            # The hash divides a key with very many rows among several files.
-            dealt = rows.repartitionByRange(files, key, F.xxhash64(*rows.columns)) if files > 1 else rows.coalesce(1)
-            dealt.sortWithinPartitions(key).write.parquet(folder)
+            self._in_files(rows, files).write.parquet(folder)
             note["files"] = [("", first, last)] * files if files <= 1 else self._key_ranges(folder)
 
         self.table.publish(write, part, note)
 
+    def _in_files(self, rows: DataFrame, files: int) -> DataFrame:
+        if files <= 1:
+            return rows.coalesce(1).sortWithinPartitions(self._key)
+        if self._read_whole:
+            return rows.coalesce(files)
+        # The hash divides a key with very many rows among several files.
+        return rows.repartitionByRange(files, self._key, F.xxhash64(*rows.columns)).sortWithinPartitions(self._key)
+
     def _key_ranges(self, folder: str) -> list[tuple[str, int, int]]:
         keys = self.table.spark.read.parquet(folder).selectExpr("_metadata.file_name", self._key)
         return aggregate(keys, ["file_name"], f"min({self._key})", f"max({self._key})").collect()
