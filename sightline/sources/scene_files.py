@@ -6,6 +6,7 @@ from sightline.functions.faces import BOX_COORDINATES
 from sightline.functions.numbers import first_that_applies
 from sightline.operators.faces import Position
 from sightline.operators.frames import aggregate, union
+from sightline.operators.horizon import SCENE_LAYOUT, scene_layouts
 from sightline.operators.views import ViewsFromPosition, in_scenes_of
 from sightline.operators.visibility import Rules, judge
 from sightline.scratch import checkpoint, checkpoint_with
@@ -17,11 +18,14 @@ _NO_BOXES = "'no boxes'"
 
 
 def _digests(boxes: DataFrame, position: Position, rules: Rules) -> DataFrame:
-    """What each scene's report is ``made_from``: the parameters, and a checksum of its boxes in any order."""
+    """What each scene's report is ``made_from``: the parameters, and a checksum of its boxes in any order.
+
+    The same pass gives the scene's layout, for which judging would otherwise read all boxes again.
+    """
     values = ", ".join(f"{column} IS NULL, {column}" for column in ("box_id", *BOX_COORDINATES))
     sums = ", ".join(f"sum(CAST(xxhash64({seed}, {values}) AS DECIMAL(28)))" for seed in (1, 2))
     parameters = " ".join([rules.value, *map(repr, map(float, position))])
-    return aggregate(boxes, ["scene_id"], f"concat_ws(' ', '{parameters}', count(*), {sums}) AS made_from")
+    return scene_layouts(boxes, ["scene_id"], f"concat_ws(' ', '{parameters}', count(*), {sums}) AS made_from")
 
 
 def publish_reports(
@@ -42,12 +46,15 @@ def publish_reports(
         f"coalesce(made_from, {_NO_BOXES}) AS made_from",
         f"coalesce(known, {_NO_BOXES}) AS known",
         "is_settled",
+        *SCENE_LAYOUT,
     )
     is_due = "true" if always else "made_from <> known OR NOT is_settled"
     states, total, due_count = checkpoint_with(compared, "count(*)", f"count_if({is_due})")
     if due_count or not total:
         due = states.where(is_due)
-        judged = judge(ViewsFromPosition(boxes if due_count == total else in_scenes_of(boxes, due), position), rules)
+        due_boxes = boxes if due_count == total else in_scenes_of(boxes, due)
+        layouts = due.select("scene_id", *SCENE_LAYOUT)
+        judged = judge(ViewsFromPosition(due_boxes, position, layouts), rules)
         rows = checkpoint(judged).selectExpr("*", "concat('scene_', scene_id, '.csv') AS file_name", "box_id AS place")
         shelf.publish(due, union([rows, due.select("file_name")]), rf"coalesce({lines_of_box()}, '{HEADER}\n')")
     status = first_that_applies(
